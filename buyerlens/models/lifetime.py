@@ -13,6 +13,7 @@ not with the number of customers, so the repeated passes of a fit are cheap.
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from buyerlens.functions.dates import calendar_day, order_day
 from buyerlens.functions.numbers import ratio
 from buyerlens.models.likelihood import log_beta, log_gamma, maximize_likelihood
 from buyerlens.operators.purchases import clean_invoices, of_known_customers, purchase_aggregates
+from buyerlens.operators.rfm import UNCONVERTED, measure_buyers
 from buyerlens.session import run_together
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
@@ -34,12 +36,14 @@ _PURCHASE_START = {"r": 0.5, "alpha": 10.0, "a": 1.0, "b": 3.0}
 _VALUE_START = {"p": 2.0, "q": 3.0, "gamma": 40.0}
 
 
-def purchase_histories(shop: Shop, as_of: date | None = None) -> DataFrame:
-    """``buyer_totals`` with what the models need; all of one day's invoices are one purchase.
+def purchase_histories(
+    shop: Shop, rate: Decimal = UNCONVERTED, as_of: date | None = None
+) -> DataFrame:
+    """``rfm_metrics`` with what the models need; all of one day's invoices are one purchase.
 
     ``repeats`` counts the purchases after the first. ``weeks_active`` runs from the first to the
     last, and ``weeks_known`` from the first to ``as_of``, by default the day of the shop's last
-    purchase. ``mean_value`` is the spend per purchase after returns, at least 0.
+    purchase. ``mean_value`` is the spend per purchase in GBP after returns, at least 0.
     """
     histories = (
         clean_invoices(shop.before(as_of))
@@ -50,7 +54,7 @@ def purchase_histories(shop: Shop, as_of: date | None = None) -> DataFrame:
             *purchase_aggregates(),
         )
     )
-    histories = materialize(of_known_customers(histories, shop.customers))
+    histories = measure_buyers(of_known_customers(histories, shop.customers), rate)
     last_day = F.col("last_purchase").cast("date")
     as_of = as_of or histories.agg(F.max(last_day)).first()[0] or date.min
     return histories.withColumns(

@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +45,8 @@ class LinearModel:
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: Column) -> LinearModel:
-    """Learn the probability of a boolean outcome."""
-    return _fit(LogisticRegression(maxIter=100, tol=1e-6), rows, features, outcome)
+    """Learn the probability of a boolean outcome, in a few passes of reweighted least squares."""
+    return _fit(GeneralizedLinearRegression(family="binomial", tol=1e-4), rows, features, outcome)
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:

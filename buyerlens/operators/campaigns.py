@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from buyerlens.functions.display import look_up
 from buyerlens.functions.numbers import MONEY, or_zero, sum_money
 from buyerlens.operators.products import favourite_products
-from buyerlens.operators.ranking import with_position
+from buyerlens.operators.ranking import rank_rows
 from buyerlens.operators.sales import highest_first
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
@@ -37,17 +37,16 @@ def win_back_list(
 
     Priority 1 goes to the one who spent most. Only the listed customers' lines are grouped.
     """
-    listed = with_position(
+    contactable = (
         scores.where(F.col("segment").isin(*segments))
         .join(opted_out, "customer_id", "left_anti")
         .join(shop.customers, "customer_id")
-        .select("customer_id", "country", "segment", "recency", "monetary"),
-        highest_first("monetary"),
-        "priority",
+        .select("customer_id", "country", "segment", "recency", "monetary")
     )
+    listed, _ = rank_rows(contactable, highest_first("monetary"))
     favourites = favourite_products(replace(shop, customers=listed))
     return listed.join(favourites, "customer_id", "left").select(
-        "customer_id", "country", "segment", "recency", "monetary", "favourite_product", "priority"
+        *contactable.columns, "favourite_product", F.col("rank").alias("priority")
     )
 
 
@@ -70,14 +69,10 @@ def allocate_budget(
     if budget < 0 or saturation <= 0:
         raise ValueError("The budget can't be negative, and the saturation must be positive.")
     potential = F.col("expected_revenue") * or_zero(look_up(F.col("segment"), uplift))
-    ranked = with_position(
-        prospects.withColumns(
-            {"potential": potential, "height": F.ln(potential).cast("decimal(18,12)")}
-        ),
-        highest_first("height"),
-        "rank",
-        {"heights": "height"},
+    weighed = prospects.withColumns(
+        {"potential": potential, "height": F.ln(potential).cast("decimal(18,12)")}
     )
+    ranked, _ = rank_rows(weighed, highest_first("height"), {"heights": "height"})
     rank, height, heights = F.col("rank"), F.col("height"), F.col("heights")
     cost_to_reach = (heights - rank * height) * saturation
     num_funded, funded_heights = (
@@ -92,9 +87,10 @@ def allocate_budget(
         return F.when(count < num_funded, unrounded.cast(MONEY)).otherwise(budget).cast(MONEY)
 
     share = spent_on_first(rank, heights) - spent_on_first(rank - 1, heights - height)
+    share_won = 1 - F.exp(-F.col("budget") / saturation)
     allocation = materialize(
         ranked.withColumn("budget", or_zero(F.when(rank <= num_funded, share)).cast(MONEY))
-        .withColumn("expected_return", F.col("potential") * (1 - F.exp(-F.col("budget") / saturation)))
+        .withColumn("expected_return", F.col("potential") * share_won)
         .select(*prospects.columns, "budget", "expected_return")
     )
     one_row_per_segment = allocation.groupBy("segment").agg(

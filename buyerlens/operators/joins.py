@@ -33,7 +33,7 @@ def lookup_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = None if _is_small(lookup) or _is_small(rows) else _hot_keys(rows, keys)
+    hot = None if is_small(lookup) or is_small(rows) else _hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
 
@@ -58,7 +58,7 @@ def flag_matches(
     return matched.withColumn(flag, F.col(flag).isNotNull())
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

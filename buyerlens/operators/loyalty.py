@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import calendar_day, order_day
+from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import number_array, or_zero, percent, ratio, sum_money
 from buyerlens.operators.purchases import clean_invoices, of_known_customers
 from buyerlens.sources.tables import Shop
@@ -18,7 +19,7 @@ from buyerlens.sources.tables import Shop
 
 def order_days(shop: Shop) -> DataFrame:
     """``customer_id, day``: each day on which a known customer placed any order."""
-    days = shop.orders.dropna(subset=["customer_id", "invoice_date"])
+    days = shop.orders.where(not_null("customer_id", "invoice_date"))
     days = days.select("customer_id", order_day().alias("day")).distinct()
     return of_known_customers(days, shop.customers)
 

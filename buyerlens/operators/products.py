@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import ratio, sum_money
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.purchases import cleaned, customer_lines
@@ -47,11 +48,11 @@ def top_products_by_segment(shop: Shop, scores: DataFrame, min_lines: int, limit
     leaders of each partition.
     """
     orders = lookup_join(
-        shop.orders.select("invoice_no", "customer_id").dropna(),
+        shop.orders.select("invoice_no", "customer_id").where(not_null("customer_id")),
         scores.select("customer_id", "segment"),
         "customer_id",
     )
-    items = shop.items.select("invoice_no", "product_name").dropna()
+    items = shop.items.where(has_product_name()).select("invoice_no", "product_name")
     in_segment = Window.partitionBy("segment").orderBy(highest_first("times_sold", "product_name"))
     return (
         lookup_join(items, orders, "invoice_no")

@@ -6,41 +6,60 @@ than lines, leaves money in GBP and counts calendar days up to a given day.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.defaults import YEAR_END
 from buyerlens.functions.dates import calendar_days
+from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import or_zero, sum_money
 from buyerlens.functions.scores import DEFAULT_THRESHOLDS, Thresholds, score_digits
 from buyerlens.operators.joins import lookup_join
-from buyerlens.operators.purchases import invoice_totals
+from buyerlens.operators.purchases import invoice_totals, is_complete_line, of_known_customers
+from buyerlens.operators.rfm import measure_buyers, quintile_scores
+from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
 
 
+def _order_aggregates() -> list[Column]:
+    return [
+        F.max("invoice_date").alias("last_order_date"),
+        F.count("*").alias("frequency"),
+        sum_money("total").alias("monetary_value"),
+    ]
+
+
+def accounts(shop: Shop) -> DataFrame:
+    """Every order and every line, summed up by the customer id on the order.
+
+    The columns are ``has_order, customer_id, last_order_date, frequency, monetary_value`` and
+    ``invoices_with_amount``. Guests form the null account, and orders without lines count. Lines
+    without an order form one more account, whose ``has_order`` is null.
+    """
+    return (
+        shop.orders.withColumn("has_order", F.lit(True))
+        .join(invoice_totals(shop.items), "invoice_no", "full")
+        .groupBy("has_order", "customer_id")
+        .agg(*_order_aggregates(), F.count("total").alias("invoices_with_amount"))
+    )
+
+
 def order_totals(shop: Shop) -> DataFrame:
     """``customer_id, last_order_date, frequency, monetary_value`` for each id found on orders.
 
     Guests form the null group, and orders without lines count.
     """
-    return (
-        shop.orders.join(invoice_totals(shop.items), "invoice_no", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.max("invoice_date").alias("last_order_date"),
-            F.count("*").alias("frequency"),
-            sum_money("total").alias("monetary_value"),
-        )
-    )
+    orders = shop.orders.join(invoice_totals(shop.items), "invoice_no", "left")
+    return orders.groupBy("customer_id").agg(*_order_aggregates())
 
 
-def customer_profile(shop: Shop, as_of: date = YEAR_END) -> DataFrame:
-    """One row per customer. Without orders, ``frequency`` is 0 and the other measures are null."""
+def profile_from(customers: DataFrame, totals: DataFrame, as_of: date = YEAR_END) -> DataFrame:
+    """The ``customer_profile``, given ``order_totals`` or ``accounts``."""
     spend, orders = F.col("monetary_value"), F.col("frequency")
     # Cutting off the remainder first keeps the division from rounding before the final step.
     spend_in_mills = spend * 1000
     mean_in_mills = (spend_in_mills - spend_in_mills % orders) / orders
-    return shop.customers.join(order_totals(shop), "customer_id", "left").select(
+    return customers.join(totals, "customer_id", "left").select(
         "customer_id",
         "country",
         "last_order_date",
@@ -51,6 +70,38 @@ def customer_profile(shop: Shop, as_of: date = YEAR_END) -> DataFrame:
     )
 
 
+def customer_profile(shop: Shop, as_of: date = YEAR_END) -> DataFrame:
+    """One row per customer. Without orders, ``frequency`` is 0 and the other measures are null."""
+    return profile_from(shop.customers, order_totals(shop), as_of)
+
+
+def profile_and_scores(shop: Shop, as_of: date = YEAR_END) -> tuple[DataFrame, DataFrame]:
+    """The ``customer_profile`` and the quintile scores in GBP, from one pass over the lines."""
+    invoices = shop.items.groupBy("invoice_no").agg(
+        sum_money("line_total").alias("total"),
+        F.count_if(is_complete_line()).alias("clean_lines"),
+        sum_money(F.when(is_complete_line(), F.col("line_total"))).alias("clean_total"),
+    )
+
+    def if_clean(column: str) -> Column:
+        return F.when(not_null("invoice_date", "clean_total"), F.col(column))
+
+    totals = materialize(
+        shop.orders.join(invoices, "invoice_no", "left")
+        .groupBy("customer_id")
+        .agg(
+            *_order_aggregates(),
+            F.max(if_clean("invoice_date")).alias("last_purchase"),
+            F.sum(if_clean("clean_lines")).alias("num_lines"),
+            sum_money(if_clean("clean_total")).alias("spend"),
+        )
+    )
+    bought = totals.where(not_null("spend"))
+    bought = bought.select("customer_id", "last_purchase", "num_lines", "spend")
+    metrics = measure_buyers(of_known_customers(bought, shop.customers))
+    return profile_from(shop.customers, totals, as_of), quintile_scores(metrics)
+
+
 def fixed_scores(profile: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Each customer's three measures and their ``rfm_score`` from 111 to 555."""
     measures = ("recency_days", "frequency", "monetary_value")

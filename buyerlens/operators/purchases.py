@@ -8,8 +8,9 @@ invoice or customer is reduced in the tasks that read it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import sum_money
-from buyerlens.operators.joins import lookup_join
+from buyerlens.operators.joins import is_small, lookup_join
 from buyerlens.sources.tables import Shop
 
 LINE_NUMBERS = ("quantity", "unit_price", "line_total")
@@ -17,8 +18,7 @@ LINE_NUMBERS = ("quantity", "unit_price", "line_total")
 
 def is_complete_line() -> Column:
     """Whether a line has all its numbers. The product name may be missing."""
-    quantity, unit_price, line_total = (F.col(name).isNotNull() for name in LINE_NUMBERS)
-    return quantity & unit_price & line_total
+    return not_null(*LINE_NUMBERS)
 
 
 def cleaned(shop: Shop) -> Shop:
@@ -26,10 +26,22 @@ def cleaned(shop: Shop) -> Shop:
 
     Repeated lines and returns stay.
     """
-    usable_order = F.col("invoice_date").isNotNull() & F.col("customer_id").isNotNull()
+    usable_order = not_null("invoice_date", "customer_id")
     return shop.where_orders(usable_order).where_items(is_complete_line())
 
 
+def with_orders(shop: Shop, orders: DataFrame) -> Shop:
+    """The shop with one batch of orders in place of all.
+
+    If the batch is small enough to broadcast, other orders' lines are dropped as they are read,
+    so that the shuffles follow the size of the batch and not that of the line table.
+    """
+    invoices = orders.select("invoice_no")
+    if is_small(invoices):
+        return Shop(shop.customers, orders, shop.items.join(invoices, "invoice_no", "left_semi"))
+    return Shop(shop.customers, orders, shop.items)
+
+
 def of_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Keep the rows of known customers, once they are down to a few rows per customer."""
     return rows.join(customers.select("customer_id"), "customer_id", "left_semi")
@@ -37,19 +49,20 @@ def of_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def known_orders(shop: Shop, *columns: str) -> DataFrame:
     """``invoice_no``, ``customer_id`` and the given columns of known customers' orders."""
-    orders = shop.orders.select("invoice_no", "customer_id", *columns).dropna(subset="customer_id")
+    orders = shop.orders.where(not_null("customer_id"))
+    orders = orders.select("invoice_no", "customer_id", *columns)
     return lookup_join(orders, shop.customers.select("customer_id"), "customer_id", "left_semi")
 
 
 def customer_lines(shop: Shop, *columns: str) -> DataFrame:
     """``customer_id`` and the given columns of every line sold to a known customer."""
-    items = shop.items.select("invoice_no", *columns).dropna(subset="invoice_no")
+    items = shop.items.select("invoice_no", *columns).where(not_null("invoice_no"))
     return lookup_join(items, known_orders(shop), "invoice_no").select("customer_id", *columns)
 
 
 def order_lines(shop: Shop) -> DataFrame:
     """The numbers of every line sold to a known customer, with its order's customer and date."""
-    items = shop.items.select("invoice_no", *LINE_NUMBERS).dropna(subset="invoice_no")
+    items = shop.items.select("invoice_no", *LINE_NUMBERS).where(not_null("invoice_no"))
     lines = lookup_join(items, known_orders(shop, "invoice_date"), "invoice_no")
     return lines.select("invoice_no", "customer_id", "invoice_date", *LINE_NUMBERS)
 

@@ -7,17 +7,18 @@ The block totals tell which few blocks hold a quantile, and only those are sorte
 Edges are kept multiplied by the number of bins, which makes the interpolation exact.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import number_array, whole_quotient
+from buyerlens.operators.ranking import rank_rows
 from buyerlens.sources.scratch import materialize
 
 QUINTILES = 5
+MAX_BINS = 100
 
 # A block holds at most 3,200 distinct amounts in cents. And values in b different blocks add up
 # to about 8 b² or more in size, so the number of blocks grows with the root of the column's total.
@@ -26,7 +27,7 @@ BLOCK_WIDTH = 32
 
 def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often each non-null value of each measure occurs: ``*by, measure, value, n``."""
-    values = rows.unpivot(list(by), list(measures), "measure", "value").dropna(subset="value")
+    values = rows.unpivot(list(by), list(measures), "measure", "value").where(not_null("value"))
     return values.groupBy(*by, "measure", "value").agg(F.count("*").alias("n"))
 
 
@@ -36,8 +37,8 @@ def scaled_edges(counts: DataFrame, bins: int = QUINTILES, by: Sequence[str] = (
     ``size`` is the number of values. ``edges`` lists the ``bins + 1`` quantiles from the minimum
     to the maximum, each times ``bins``.
     """
-    if bins < 1:
-        raise ValueError("There must be at least one bin.")
+    if not 1 <= bins <= MAX_BINS:
+        raise ValueError(f"There must be from 1 to {MAX_BINS} bins.")
     # Struct keys are never null: null groups match, and both uses of the counts share a shuffle.
     counts = counts.select(
         F.struct(*by, "measure").alias("series"),
@@ -45,13 +46,13 @@ def scaled_edges(counts: DataFrame, bins: int = QUINTILES, by: Sequence[str] = (
         "value",
         "n",
     )
-    series = Window.partitionBy("series")
+    series, weights = Window.partitionBy("series"), _edge_weights(bins)
     block_start = F.sum("n").over(series.orderBy("block")) - F.col("n")
     wanted_blocks = (
         counts.groupBy("series", "block")
         .agg(F.sum("n").alias("n"))
         .withColumns({"start": block_start, "size": F.sum("n").over(series)})
-        .where(F.array_max(_edge_weights(bins)) > 0)
+        .where(F.array_max(weights) > 0)
         .withColumn("skipped", F.col("start") - block_start)
         .select("series", "block", "size", "skipped")
     )
@@ -60,7 +61,7 @@ def scaled_edges(counts: DataFrame, bins: int = QUINTILES, by: Sequence[str] = (
     return (
         counts.join(wanted_blocks, ["series", "block"])
         .withColumn("start", value_start)
-        .withColumn("weights", _edge_weights(bins))
+        .withColumn("weights", weights)
         .groupBy("series", "size")
         .agg(F.array(*edges).alias("edges"))
         .select("series.*", "size", "edges")
@@ -81,7 +82,7 @@ def _edge_weights(bins: int) -> Column:
     def weight(step: Column) -> Column:
         scaled_position = step * (F.col("size") - 1)
         lower, beyond = whole_quotient(scaled_position, bins), scaled_position % bins
-        return (if_covered(lower, bins - beyond) + if_covered(lower + 1, beyond)).cast("int")
+        return (if_covered(lower, bins - beyond) + if_covered(lower + 1, beyond)).cast("smallint")
 
     return F.transform(F.sequence(F.lit(0), F.lit(bins)), weight)
 
@@ -96,7 +97,7 @@ def value_bin(value: Column, edges: Column, bins: int = QUINTILES) -> Column:
         (scaled > edges[step]).cast("int") * (edges[step] != edges[step - 1]).cast("int")
         for step in range(1, bins + 1)
     ]
-    return reduce(operator.add, passed)
+    return sum(passed)
 
 
 def position_bin(position: Column, size: Column, bins: int = QUINTILES) -> Column:
@@ -105,33 +106,37 @@ def position_bin(position: Column, size: Column, bins: int = QUINTILES) -> Colum
     return F.when(position > 1, above_first).otherwise(0).cast("int")
 
 
-class TableEdges:
-    """The edges of some measures over a whole table, collected for use as literals.
+def table_edges(
+    rows: DataFrame, measures: Sequence[str], bins: int = QUINTILES
+) -> dict[str, Column]:
+    """Each measure's ``scaled_edges`` over a whole table, as an array literal.
 
-    That is one short row per measure, whatever the size of the table.
+    One short row per measure is collected, whatever the size of the table.
     """
+    edges = scaled_edges(value_counts(rows, measures), bins)
+    edge_type = edges.schema["edges"].dataType.elementType.simpleString()
+    found = {row.measure: row.edges for row in edges.collect()}
+    return {name: number_array(found.get(name, [0] * (bins + 1)), edge_type) for name in measures}
 
-    def __init__(self, counts: DataFrame, bins: int = QUINTILES) -> None:
-        edges = scaled_edges(counts, bins)
-        self._bins = bins
-        self._edge_type = edges.schema["edges"].dataType.elementType.simpleString()
-        self._by_measure = {row.measure: row for row in edges.collect()}
 
-    def size(self, measure: str) -> int:
-        """How many non-null values the measure has."""
-        return self._by_measure[measure].size if measure in self._by_measure else 0
+def key_bin(rows: DataFrame, key: Sequence[str], bins: int = QUINTILES) -> Column:
+    """The zero-based bin of a row's position in ascending order of a unique key.
 
-    def edges(self, measure: str) -> Column:
-        """The measure's scaled edges as an array literal."""
-        found = self._by_measure.get(measure)
-        return number_array(found.edges if found else [0] * (self._bins + 1), self._edge_type)
+    Only the keys are ranked. The last key of each bin is collected, and a row is binned by
+    comparing its own key with those.
+    """
+    ranked, size = rank_rows(rows.select(*key), key)
+    last_ranks = [step * (size - 1) // bins + 1 for step in range(1, bins) if size]
+    last_rows = {row["rank"]: row for row in ranked.where(F.col("rank").isin(last_ranks)).collect()}
+    last_keys = (F.struct(*(F.lit(last_rows[at][k]).alias(k) for k in key)) for at in last_ranks)
+    return sum(((F.struct(*key) > last).cast("int") for last in last_keys), F.lit(0))
 
 
 def with_quantile_bin(
     rows: DataFrame, column: str, bins: int = QUINTILES, name: str = "bin"
 ) -> DataFrame:
     """``rows`` with the zero-based quantile bin of one column."""
-    edges = TableEdges(value_counts(rows, [column]), bins).edges(column)
+    edges = table_edges(rows, [column], bins)[column]
     return rows.withColumn(name, value_bin(F.col(column), edges, bins))
 
 

@@ -1,4 +1,4 @@
-"""Positions and running totals over a whole table, without a window that holds every row.
+"""Ranks and running totals over a whole table, without a window that holds every row.
 
 The rows are sorted into ranges of about equal size and stored, so that the ranges stay the same
 for every later step and retry. Each range is numbered on its own and then shifted by the ranges
@@ -8,6 +8,7 @@ before it. One summary row per range is all that is collected.
 from collections.abc import Mapping, Sequence
 from decimal import Decimal, localcontext
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +17,21 @@ from buyerlens.functions.numbers import number_array, or_zero
 from buyerlens.sources.scratch import materialize
 
 
-def with_position(
+class Ranking(NamedTuple):
+    rows: DataFrame
+    size: int
+
+
+def rank_rows(
     rows: DataFrame,
     order_by: Sequence[Column | str],
-    name: str = "position",
     running_totals: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """``rows`` with their position from 1 in the given order.
+) -> Ranking:
+    """``rows`` with their ``rank`` from 1 in the given order, and how many there are.
 
-    The order must end in a unique key. That makes positions repeatable, and lets a value that
-    many rows share be split over several ranges. ``running_totals`` maps the names of further
-    new columns to the columns they sum up to and including each row.
+    The order must end in a unique key. That makes ranks repeatable, and lets a value that many
+    rows share be split over several ranges. ``running_totals`` maps the names of further new
+    columns to the columns they sum up to and including each row.
     """
     running_totals = running_totals or {}
     ranged = materialize(
@@ -51,8 +56,8 @@ def with_position(
         return number_array(sums, summaries.schema[field].dataType.simpleString())[F.col("_range")]
 
     first_row = number_array(per_range("_first_row"), "bigint")[F.col("_range")]
-    added = {name: of_earlier_ranges("_size") + (F.col("_row") - first_row) + 1}
+    added = {"rank": of_earlier_ranges("_size") + (F.col("_row") - first_row) + 1}
     so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     for total, column in running_totals.items():
         added[total] = of_earlier_ranges(total) + or_zero(F.sum(column).over(so_far))
-    return ranged.withColumns(added).drop("_range", "_row")
+    return Ranking(ranged.withColumns(added).drop("_range", "_row"), sum(per_range("_size")))

@@ -51,16 +51,16 @@ def resolved_rates(
 
 
 def latest_fetch(payloads: DataFrame) -> DataFrame:
-    """The most recent fetch; of simultaneous ones, the one logged last."""
-    return payloads.orderBy(F.desc("fetched_at"), F.desc("fetch_id")).limit(1)
+    """One row: the most recent fetch, of simultaneous ones the last logged. Null without any."""
+    latest = F.max(F.struct("fetched_at", "fetch_id", "payload"))
+    return payloads.agg(latest.alias("latest")).select("latest.*")
 
 
 def latest_rate(
     payloads: DataFrame, currency: str = SCORING_CURRENCY, fallback: Decimal = FALLBACK_RATE
 ) -> Decimal:
     """The rate that scoring uses: the latest fetch's, or the fallback if that one is unusable."""
-    latest = resolved_rates(latest_fetch(payloads), currency, fallback).collect()
-    return latest[0].rate if latest else fallback
+    return resolved_rates(latest_fetch(payloads), currency, fallback).first().rate
 
 
 def with_rate_at(rows: DataFrame, time: str, rates: DataFrame, fallback: Decimal) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,15 @@ from buyerlens.functions.scores import score_code, segment_label
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.purchases import buyer_totals
 from buyerlens.operators.quantiles import (
-    TableEdges,
+    key_bin,
     position_bin,
     scaled_edges,
+    table_edges,
     value_bin,
     value_counts,
 )
-from buyerlens.operators.ranking import with_position
+from buyerlens.operators.ranking import rank_rows
+from buyerlens.session import run_together
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
 
@@ -72,61 +75,59 @@ STANDARD_SCORING = Scoring()
 TEXTBOOK_SCORING = Scoring(frequency="orders", recency_top=5)
 
 
-def with_recency(totals: DataFrame) -> DataFrame:
-    """Add the whole days from each buyer's last purchase to the last purchase of anyone.
+def measure_buyers(
+    totals: DataFrame, rate: Decimal = UNCONVERTED, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
+    """``buyer_totals`` with ``recency``, ``frequency`` and the converted ``monetary``.
 
-    This reads ``totals`` once more, so they should be a stored table.
+    Recency counts the whole days from a buyer's last purchase to the last purchase of anyone.
+    The result is a plain projection of one stored table, and cheap to read several times.
     """
-    (latest,) = totals.agg(F.max("last_purchase").cast("string")).first()
-    snapshot = F.lit(latest).cast("timestamp_ntz")
-    return totals.withColumn("recency", elapsed_days(F.col("last_purchase"), snapshot))
+    buyers = materialize(totals)
+    (latest,) = buyers.agg(F.max("last_purchase").cast("string")).first()
+    return scoring.with_frequency(buyers).withColumns(
+        {
+            "recency": elapsed_days(F.col("last_purchase"), F.lit(latest).cast("timestamp_ntz")),
+            "monetary": convert_currency(F.col("spend"), rate),
+        }
+    )
 
 
 def rfm_metrics(
     shop: Shop, rate: Decimal = UNCONVERTED, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
-    """``buyer_totals`` with ``recency``, ``frequency`` and the converted ``monetary``.
-
-    The result is cheap to read several times.
-    """
-    totals = scoring.with_frequency(materialize(buyer_totals(shop)))
-    return with_recency(totals).withColumn("monetary", convert_currency(F.col("spend"), rate))
+    """Each buyer's totals and metrics, straight from the shop tables."""
+    return measure_buyers(buyer_totals(shop), rate, scoring)
 
 
-def frequency_ranks(totals: DataFrame, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
+def frequency_ranks(metrics: DataFrame) -> DataFrame:
     """``customer_id, frequency, rank, f_score``: ranks 1 to n by frequency, ties by id."""
-    frequencies = scoring.with_frequency(totals).select("customer_id", "frequency")
-    ranked = with_position(frequencies, _FREQUENCY_ORDER, "rank")
-    return ranked.withColumn("f_score", position_bin(F.col("rank"), F.lit(ranked.count())) + 1)
+    ranked, size = rank_rows(metrics.select("customer_id", "frequency"), _FREQUENCY_ORDER)
+    return ranked.withColumn("f_score", position_bin(F.col("rank"), F.lit(size)) + 1)
 
 
-def score_buyers(
-    totals: DataFrame, rate: Decimal = UNCONVERTED, scoring: Scoring = STANDARD_SCORING
-) -> DataFrame:
-    """Score ``buyer_totals`` against each other: their metrics, scores, code and segment.
+def quintile_scores(metrics: DataFrame, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
+    """Score ``recency``, ``frequency`` and ``monetary`` against all buyers, and add the segment.
 
     Equal recencies share a score, and so do equal amounts. Frequencies are mostly ties, so they
-    are scored by position, ties in order of id. The result is a plain projection of one stored
-    table, and cheap to read several times.
+    are scored by position, ties in order of id. The few edges are found first and become literals,
+    so the scores are a mere projection of ``metrics``, which is read several times.
     """
-    buyers = with_recency(with_position(scoring.with_frequency(totals), _FREQUENCY_ORDER))
-    # Only the sign of the rate can move an amount to another bin, so the bins are cut in cents.
-    buyers = buyers.withColumn("worth", F.col("spend") * int(Decimal(rate).compare(0)))
-    table = TableEdges(value_counts(buyers, ["recency", "worth"]))
-    scored = scoring.with_scores(
-        buyers.withColumn("monetary", convert_currency(F.col("spend"), rate)),
-        value_bin(F.col("recency"), table.edges("recency")),
-        position_bin(F.col("position"), F.lit(table.size("recency"))),
-        value_bin(F.col("worth"), table.edges("worth")),
+    edges, frequency_bin = run_together(
+        metrics.sparkSession,
+        partial(table_edges, metrics, ["recency", "monetary"]),
+        partial(key_bin, metrics, _FREQUENCY_ORDER),
     )
-    return scored.drop("position", "worth")
+    recency_bin = value_bin(F.col("recency"), edges["recency"])
+    money_bin = value_bin(F.col("monetary"), edges["monetary"])
+    return scoring.with_scores(metrics, recency_bin, frequency_bin, money_bin)
 
 
 def segment_customers(
     shop: Shop, rate: Decimal = UNCONVERTED, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
-    """Each buyer's metrics, scores and segment, straight from the shop tables."""
-    return score_buyers(buyer_totals(shop), rate, scoring)
+    """Each buyer's totals, metrics, scores and segment, straight from the shop tables."""
+    return quintile_scores(rfm_metrics(shop, rate, scoring), scoring)
 
 
 def score_within_groups(
@@ -136,7 +137,7 @@ def score_within_groups(
 
     Groups may be many and of any size, and null is a group like any other.
     """
-    buyers = with_position(metrics, [*by, *_FREQUENCY_ORDER]).withColumn("peers", F.struct(*by))
+    buyers = rank_rows(metrics, [*by, *_FREQUENCY_ORDER]).rows.withColumn("peers", F.struct(*by))
     edges = (
         scaled_edges(value_counts(buyers, ["recency", "spend"], by), by=by)
         .groupBy(F.struct(*by).alias("peers"), "size")
@@ -144,11 +145,11 @@ def score_within_groups(
         .agg(F.first("edges"))
         .withColumnsRenamed({"recency": "recency_edges", "spend": "spend_edges"})
     )
-    starts = buyers.groupBy("peers").agg((F.min("position") - 1).alias("start"))
+    starts = buyers.groupBy("peers").agg((F.min("rank") - 1).alias("start"))
     scored = scoring.with_scores(
         lookup_join(buyers, materialize(edges.join(starts, "peers")), "peers"),
         value_bin(F.col("recency"), F.col("recency_edges")),
-        position_bin(F.col("position") - F.col("start"), F.col("size")),
+        position_bin(F.col("rank") - F.col("start"), F.col("size")),
         value_bin(F.col("spend"), F.col("spend_edges")),
     )
-    return scored.drop("peers", "position", "start", "size", "recency_edges", "spend_edges")
+    return scored.drop("peers", "rank", "start", "size", "recency_edges", "spend_edges")

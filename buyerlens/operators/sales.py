@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from buyerlens.functions.numbers import ratio, sum_money
 from buyerlens.operators.profile import order_totals
 from buyerlens.operators.purchases import invoice_totals
-from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
 
 
@@ -83,31 +82,24 @@ def buyers_over_threshold(shop: Shop, over: Decimal) -> DataFrame:
     return totals.where(F.col("total") > over).orderBy(highest_first("total"))
 
 
-def buyers_above_average(shop: Shop) -> DataFrame:
+def buyers_above_average(accounts: DataFrame) -> DataFrame:
     """``customer_id, total`` of the ids on orders that spent more than the average invoice.
 
-    Invoices without an order count towards the average. They are carried along as one more
-    group, so that a single pass over the lines gives both the totals and the average.
+    The ``accounts`` give both the totals and the average, so they should be a stored table.
     """
-    orders = shop.orders.select("invoice_no", "customer_id", F.lit(True).alias("has_order"))
-    groups = materialize(
-        invoice_totals(shop.items)
-        .join(orders, "invoice_no", "left")
-        .groupBy("has_order", "customer_id")
-        .agg(sum_money("total").alias("total"), F.count("total").alias("invoices"))
-    )
-    overall = groups.agg(
-        F.struct(F.sum("total").alias("total"), F.sum("invoices").alias("invoices"))
+    overall = accounts.agg(
+        F.struct(F.sum("monetary_value").alias("total"), F.sum("invoices_with_amount").alias("n"))
     ).scalar()
-    above_exact_mean = F.col("total") * overall["invoices"] > overall["total"]
-    return groups.where(F.col("has_order") & above_exact_mean).select("customer_id", "total")
+    above_exact_mean = F.col("monetary_value") * overall["n"] > overall["total"]
+    above = accounts.where(F.col("has_order") & above_exact_mean)
+    return above.select("customer_id", F.col("monetary_value").alias("total"))
 
 
-def customers_above_average(shop: Shop) -> DataFrame:
+def customers_above_average(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """``customer_id, country, total_spent`` of the known customers above the average invoice."""
     return (
-        buyers_above_average(shop)
-        .join(shop.customers, "customer_id")
+        buyers_above_average(accounts)
+        .join(customers, "customer_id")
         .select("customer_id", "country", F.col("total").alias("total_spent"))
         .orderBy(highest_first("total_spent"))
     )

@@ -14,12 +14,13 @@ from buyerlens.operators.products import has_product_name
 from buyerlens.operators.purchases import customer_lines
 from buyerlens.operators.quantiles import QUINTILES, value_bin
 from buyerlens.operators.rfm import STANDARD_SCORING, Scoring
+from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
 
 INNER_SHARES = [step / QUINTILES for step in range(1, QUINTILES)]
 
-# The sketches of the line table's many partitions are merged in this many groups first.
-MERGE_GROUPS = 1000
+# The line table's partitions are sketched in this many groups, so that no task merges them all.
+SKETCH_GROUPS = 1000
 
 
 def _accuracy(rank_error: float) -> int:
@@ -137,21 +138,22 @@ def approx_top_products(items: DataFrame, share: float, error: float) -> DataFra
     are off by less than half of ``error`` times all lines, so every product with ``share`` of the
     lines is reported, and none with less than ``share - error``.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("The share must be at most 1, and the error between 0 and the share.")
-    tracked, lowest_share = math.ceil(6 / error), share - error / 2
-    sketch = F.expr(f"approx_top_k_accumulate(product_name, {tracked})")
-    leaders = F.expr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(4 / share)})"
+    if not 0.00002 <= error < share <= 1:
+        raise ValueError("The share must be at most 1, and the error from 0.00002 to the share.")
+    # The sketch's own error, and the count of a name it doesn't list, each stay below error / 4.
+    leaders = f"approx_top_k(product_name, {math.ceil(4 / error)}, {math.ceil(11 / error)})"
+    groups = materialize(
+        items.where(has_product_name())
+        .select("product_name", (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.expr(leaders).alias("leaders"), F.count("*").alias("lines"))
     )
     return (
-        items.where(has_product_name())
-        .select("product_name", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
-        .agg(leaders.alias("leaders"), F.sum("lines").alias("total_lines"))
-        .select(F.inline("leaders").alias("product_name", "times_sold"), "total_lines")
-        .where(F.col("times_sold") >= F.col("total_lines") * lowest_share)
+        groups.select(F.inline("leaders").alias("product_name", "times_sold"))
+        .groupBy("product_name")
+        .agg(F.sum("times_sold").alias("times_sold"))
+        .withColumn("total_lines", groups.agg(F.sum("lines")).scalar())
+        .where(F.col("times_sold") >= F.col("total_lines") * (share - error / 2))
     )
 
 
@@ -160,8 +162,9 @@ def approx_active_customers(
 ) -> DataFrame:
     """``as_of, window_days, active_customers``: who ordered 0 to ``window_days`` days before.
 
-    Each day's customers are sketched once. A window's count is the union of its days' sketches,
-    so the windows work on one row per calendar day.
+    Each day's customers are sketched once, and all that follows has one row per day and window.
+    The calendar is cut into blocks as long as the window. Any window is then the end of one block
+    and the start of the next, so two running unions per block serve all windows.
     """
     earliest = first_day - timedelta(max(windows))
     sketches = (
@@ -169,16 +172,21 @@ def approx_active_customers(
         .groupBy("day")
         .agg(F.hll_sketch_agg("customer_id", _register_bits(relative_error)).alias("sketch"))
     )
-
-    def estimate(window_days: int) -> Column:
-        days = Window.orderBy("day").rowsBetween(-window_days, 0)
-        customers = or_zero(F.hll_sketch_estimate(F.hll_union_agg("sketch").over(days)))
-        return F.struct(F.lit(window_days).alias("window_days"), customers.alias("active_customers"))
-
-    return (
+    in_block = Window.partitionBy("window_days", "block")
+    days = (
         calendar(sketches.sparkSession, earliest, last_day)
         .join(sketches, "day", "left")
-        .withColumn("estimates", F.array(*map(estimate, sorted(set(windows)))))
-        .where(F.col("day") >= calendar_day(first_day))
-        .select(F.col("day").alias("as_of"), F.inline("estimates"))
+        .withColumn("window_days", F.explode(number_array(set(windows), "int")))
+        .withColumn("block", F.floor(F.unix_date("day") / (F.col("window_days") + 1)))
+        .withColumn("head", F.hll_union_agg("sketch").over(in_block.orderBy("day")))
+        .withColumn("tail", F.hll_union_agg("sketch").over(in_block.orderBy(F.desc("day"))))
+    )
+    halves = F.stack(F.lit(2), "day", "head", F.date_add("day", "window_days"), "tail")
+    # The union of no sketches has Spark's default size, and can't be merged with the others.
+    filled_half = F.when(F.hll_sketch_estimate("half") > 0, F.col("half"))
+    return (
+        days.select("window_days", halves.alias("as_of", "half"))
+        .where(F.col("as_of").between(calendar_day(first_day), calendar_day(last_day)))
+        .groupBy("as_of", "window_days")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg(filled_half)).alias("active_customers"))
     )

@@ -7,6 +7,7 @@ from math import floor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import (
     MONEY,
     convert_currency,
@@ -16,7 +17,7 @@ from buyerlens.functions.numbers import (
     sum_money,
 )
 from buyerlens.operators.purchases import cleaned, invoice_totals, of_known_customers
-from buyerlens.operators.ranking import with_position
+from buyerlens.operators.ranking import rank_rows
 from buyerlens.operators.rates import with_rate_at
 from buyerlens.operators.sales import highest_first
 from buyerlens.sources.scratch import materialize
@@ -25,14 +26,14 @@ from buyerlens.sources.tables import Shop
 
 def paying_customers(profile: DataFrame) -> DataFrame:
     """``customer_id, total_spent`` of the customers with any amount, zero or negative included."""
-    return profile.select("customer_id", F.col("monetary_value").alias("total_spent")).dropna()
+    paying = profile.where(not_null("monetary_value"))
+    return paying.select("customer_id", F.col("monetary_value").alias("total_spent"))
 
 
 def revenue_concentration(spenders: DataFrame) -> DataFrame:
     """Every spender with their ``rank`` and the revenue of all ranks up to theirs."""
-    ranked = with_position(
-        spenders, highest_first("total_spent"), "rank", {"cumulative_spent": "total_spent"}
-    )
+    running_totals = {"cumulative_spent": "total_spent"}
+    ranked, _ = rank_rows(spenders, highest_first("total_spent"), running_totals)
     revenue = ranked.agg(F.sum("total_spent")).scalar()
     return ranked.withColumns(
         {

@@ -53,17 +53,15 @@ def score_method_agreement(
     spark: SparkSession, data_dir: str, *, as_of: date = YEAR_END
 ) -> DataFrame:
     """Quintile scores against fixed-threshold scores, to show where the two methods disagree."""
-    shop = read_shop(spark, data_dir)
-    fixed = profile.fixed_scores(profile.customer_profile(shop, as_of))
-    return breakdowns.score_agreement(fixed, rfm.segment_customers(shop))
+    profiles, scores = profile.profile_and_scores(read_shop(spark, data_dir), as_of)
+    return breakdowns.score_agreement(profile.fixed_scores(profiles), scores)
 
 
 def customer_overview(spark: SparkSession, data_dir: str, *, as_of: date = YEAR_END) -> DataFrame:
     """One record per customer with profile, both scores, segment and tags, for marketing tools."""
-    shop = read_shop(spark, data_dir)
+    profiles, scores = profile.profile_and_scores(read_shop(spark, data_dir), as_of)
     links = tags.named_links(*read_tags(spark, data_dir))
-    profiles = profile.customer_profile(shop, as_of)
-    return breakdowns.customer_overview(profiles, rfm.segment_customers(shop), links)
+    return breakdowns.customer_overview(profiles, scores, links)
 
 
 def win_back_list(

@@ -15,7 +15,7 @@ from buyerlens.plans.segmentation_sql import (
 
 MID_YEAR_SEGMENTS = segments_of(metrics_of("invoice_date < '2011-07-01'"))
 
-NAMED_LINKS = "SELECT * FROM customer_tags JOIN shop_tags USING (tag_id)"
+NAMED_LINKS = "SELECT DISTINCT * FROM customer_tags JOIN shop_tags USING (tag_id)"
 
 _SCORES_IN_POUNDS = scores_of(RFM_METRICS, money="spend")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.defaults import LAPSE_DAYS, PREDICTION_CUTOFF
-from buyerlens.functions.numbers import MONEY, convert_currency
+from buyerlens.functions.numbers import MONEY
 from buyerlens.models import clusters, lifetime, lookalikes, outlook
 from buyerlens.models.evaluation import area_under_roc, squared_errors
 from buyerlens.models.linear import LinearModel
@@ -149,14 +149,14 @@ def customer_lifetime_value(
     purchases over the next year, and the expected value of one.
     """
     rate = scoring_rate(spark, data_dir)
-    histories = lifetime.purchase_histories(read_shop(spark, data_dir))
+    histories = lifetime.purchase_histories(read_shop(spark, data_dir), rate)
     fitted = _lifetime_model(histories, model)
     save_parameters(spark, f"{output_folder(spark, output_dir)}/lifetime/model", fitted.parameters)
     return histories.select(
         "customer_id",
         "last_purchase",
         "purchases",
-        convert_currency(F.col("spend"), rate).alias("monetary"),
+        "monetary",
         fitted.p_alive().alias("p_alive"),
         fitted.expected_purchases(F.lit(lifetime.WEEKS_PER_YEAR)).alias("purchases_next_year"),
         (fitted.expected_value() * float(rate)).alias("value_per_purchase"),
@@ -179,12 +179,10 @@ def marketing_budget_allocation(
     spend on one customer that wins 63% of what marketing can win from them. ``model`` is a
     stored lifetime value model.
     """
-    histories = lifetime.purchase_histories(read_shop(spark, data_dir))
-    rate, fitted, scores = run_together(
-        spark,
-        partial(scoring_rate, spark, data_dir),
-        partial(_lifetime_model, histories, model),
-        partial(rfm.score_buyers, histories),
+    rate = scoring_rate(spark, data_dir)
+    histories = lifetime.purchase_histories(read_shop(spark, data_dir), rate)
+    fitted, scores = run_together(
+        spark, partial(_lifetime_model, histories, model), partial(rfm.quintile_scores, histories)
     )
     purchases = fitted.expected_purchases(F.lit(lifetime.WEEKS_PER_YEAR))
     revenue = (purchases * fitted.expected_value() * float(rate)).alias("expected_revenue")

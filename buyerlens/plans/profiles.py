@@ -12,7 +12,7 @@ from buyerlens.functions.dates import midnight
 from buyerlens.functions.numbers import sum_money
 from buyerlens.functions.scores import DEFAULT_THRESHOLDS, Thresholds
 from buyerlens.operators import profile
-from buyerlens.operators.purchases import of_known_customers
+from buyerlens.operators.purchases import of_known_customers, with_orders
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import materialize, output_folder, scratch_scope
 from buyerlens.sources.tables import Shop, read_shop, read_table
@@ -168,5 +168,6 @@ def incremental_customer_profile(
     loaded_before = [F.col("loaded_at") < midnight(day) for day in sorted(load_boundaries)]
     ends = [F.lit(False), *loaded_before, *([F.lit(True)] if include_rest else [])]
     for number, (in_earlier_load, up_to_this_load) in enumerate(pairwise(ends), start=1):
-        merge_order_load(table, shop.where_orders(~in_earlier_load & up_to_this_load), number)
+        orders = shop.orders.where(~in_earlier_load & up_to_this_load)
+        merge_order_load(table, with_orders(shop, orders), number)
     return table.read()

@@ -40,6 +40,10 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.customer_profile(read_shop(spark, data_dir))
 
 
+def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(profile.accounts(read_shop(spark, data_dir)))
+
+
 def top_customers(spark: SparkSession, data_dir: str, *, limit: int = TOP_CUSTOMERS) -> DataFrame:
     """The customers who spent most, with their country and number of orders."""
     return sales.top_customers(_profiles(spark, data_dir), limit)
@@ -82,12 +86,13 @@ def average_invoice_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose total spend exceeds the average invoice."""
-    return sales.customers_above_average(read_shop(spark, data_dir))
+    customers = read_table(spark, data_dir, "shop_customers")
+    return sales.customers_above_average(_accounts(spark, data_dir), customers)
 
 
 def buyers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids on orders, guests as one, whose spend exceeds the average invoice."""
-    return sales.buyers_above_average(read_shop(spark, data_dir))
+    return sales.buyers_above_average(_accounts(spark, data_dir))
 
 
 def buyers_over_threshold(
@@ -156,21 +161,18 @@ def sales_report_batch(
     """Write five sales reports, the profile, the fixed scores and the refreshed score table.
 
     Each replaces the folder of its name. The result lists each output's row count and a control
-    total, as read back. The profile is computed once for all the outputs that derive from it.
+    total, as read back. One pass over the lines serves all but the product report.
     """
     shop = read_shop(spark, data_dir)
     stored = read_table(spark, data_dir, "stored_scores")
     with scratch_scope(spark):
-        profiles, above_average = run_together(
-            spark,
-            partial(materialize, profile.customer_profile(shop, as_of)),
-            partial(sales.customers_above_average, shop),
-        )
+        accounts = _accounts(spark, data_dir)
+        profiles = materialize(profile.profile_from(shop.customers, accounts, as_of))
         outputs = {
             "top_customers": sales.top_customers(profiles, customer_limit),
             "country_revenue": sales.country_revenue(profiles, min_customers, revenue_over),
             "top_products": products.top_products(shop.since(since), min_lines, product_limit),
-            "customers_above_average": above_average,
+            "customers_above_average": sales.customers_above_average(accounts, shop.customers),
             "customer_ranking": sales.customer_ranking(profiles, customer_limit),
             "customer_profile": profiles,
             "fixed_scores": profile.fixed_scores(profiles, thresholds),

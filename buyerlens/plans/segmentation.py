@@ -160,7 +160,8 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's unique position by number of lines, and the score that follows from it."""
-    return rfm.frequency_ranks(purchases.buyer_totals(read_shop(spark, data_dir)))
+    totals = purchases.buyer_totals(read_shop(spark, data_dir))
+    return rfm.frequency_ranks(rfm.STANDARD_SCORING.with_frequency(totals))
 
 
 def quintile_edges(spark: SparkSession, data_dir: str) -> DataFrame:

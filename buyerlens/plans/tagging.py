@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.defaults import MID_YEAR, OPT_OUT_TAG, YEAR_END
+from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import or_zero
 from buyerlens.operators import history, profile, tag_changes, tags
 from buyerlens.operators.tag_changes import CANDIDATE_ORDER
@@ -82,7 +83,7 @@ class StoredTags:
 
 
 def _undecided(requests: DataFrame, key: Sequence[str], *decided: DataFrame) -> DataFrame:
-    known = reduce(DataFrame.union, (rows.select(*key).dropna() for rows in decided))
+    known = reduce(DataFrame.union, (rows.select(*key).where(not_null(*key)) for rows in decided))
     return requests.join(known, list(key), "left_anti")
 
 

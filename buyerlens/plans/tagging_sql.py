@@ -31,7 +31,7 @@ ANTI JOIN customer_tags USING (customer_id, tag_id)
 CUSTOMER_TAGS_LOAD = f"""
 SELECT customer_id, tag_id, min(request_id) AS request_id FROM ({ADDABLE_REQUESTS}) GROUP BY ALL
 UNION ALL
-SELECT customer_id, tag_id, NULL FROM customer_tags
+SELECT DISTINCT customer_id, tag_id, NULL FROM customer_tags
 """
 
 SEGMENT_TAG_SYNC = f"""

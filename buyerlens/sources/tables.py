@@ -60,8 +60,9 @@ def read_shop(spark: SparkSession, data_dir: str) -> Shop:
 
 
 def read_tags(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Read the links between customers and tags, and the tag dictionary."""
-    return read_table(spark, data_dir, "customer_tags"), read_table(spark, data_dir, "shop_tags")
+    """Read the links between customers and tags, each once, and the tag dictionary."""
+    links = read_table(spark, data_dir, "customer_tags").distinct()
+    return links, read_table(spark, data_dir, "shop_tags")
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -2,5 +2,6 @@
 
 No input promises a longest delay, and no row may be dropped for being late, so there are no
 watermarks. What must be remembered lives in Spark's state store where one streaming aggregation
-can say it, and otherwise in the stored table that each batch is merged into.
+can say it, and otherwise in the stored table that each batch is merged into. Tables that are not
+streamed are read as they stand when a batch runs.
 """

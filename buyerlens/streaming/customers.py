@@ -30,14 +30,14 @@ def stream_customer_totals(
     not do ahead of a second one. Only the customers in the batch are written.
     """
     folder = f"{output_folder(spark, output_dir)}/customer_totals"
-    shop = read_shop(spark, data_dir)
     totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, key=["customer_id"])
 
     def store(lines: DataFrame, version: int) -> None:
-        added = purchases.buyer_totals(replace(shop, items=lines))
+        added = purchases.buyer_totals(replace(read_shop(spark, data_dir), items=lines))
         totals.accumulate(added, version, _COMBINE_TOTALS)
 
-    run_stream(read_stream(spark, data_dir, "order_items", pace), store, folder, pace)
+    numbers = read_stream(spark, data_dir, "order_items", pace).drop("product_name")
+    run_stream(numbers, store, folder, pace)
     return totals.read().withColumnRenamed("num_lines", "frequency")
 
 
@@ -50,14 +50,14 @@ def stream_customer_segments(
     scored again from those totals, without going back to earlier orders.
     """
     folder = f"{output_folder(spark, output_dir)}/customer_segments"
-    shop = read_shop(spark, data_dir)
     totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, key=["customer_id"])
     published = VersionedTable(spark, f"{folder}/scores", SCORES)
 
     def store(orders: DataFrame, version: int) -> None:
-        added = purchases.buyer_totals(replace(shop, orders=orders))
+        added = purchases.buyer_totals(purchases.with_orders(read_shop(spark, data_dir), orders))
         totals.accumulate(added, version, _COMBINE_TOTALS)
-        published.replace(rfm.score_buyers(totals.read(), scoring_rate(spark, data_dir)), version)
+        metrics = rfm.measure_buyers(totals.read(), scoring_rate(spark, data_dir))
+        published.replace(rfm.quintile_scores(metrics), version)
 
     run_stream(read_stream(spark, data_dir, "shop_orders", pace), store, folder, pace)
     return published.read()
@@ -78,12 +78,12 @@ def stream_lapse_alerts(
     rows whose next day it changes, so a late order withdraws or corrects the alert it falls into.
     """
     folder = f"{output_folder(spark, output_dir)}/lapse_alerts"
-    shop = read_shop(spark, data_dir)
     schema = "customer_id bigint, last_order_day date, lapsed_on date, returned_on date"
     alerts = VersionedTable(spark, f"{folder}/alerts", schema, ["customer_id", "last_order_day"])
 
     def store(orders: DataFrame, version: int) -> None:
-        new_days = materialize(loyalty.order_days(replace(shop, orders=orders)))
+        shop = replace(read_shop(spark, data_dir), orders=orders)
+        new_days = materialize(loyalty.order_days(shop))
         their_rows = alerts.read(before=version).join(new_days, "customer_id", "left_semi")
         known_days = their_rows.select("customer_id", F.col("last_order_day").alias("day"))
         absences = loyalty.absences(known_days.union(new_days).distinct(), lapse_days)

@@ -9,12 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.functions.nulls import not_null
 from buyerlens.operators import feed
 from buyerlens.operators.tag_changes import PAIR, judge_link_ends
 from buyerlens.session import run_together
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import materialize, output_folder
-from buyerlens.sources.tables import read_table, read_tags
+from buyerlens.sources.tables import read_table
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -72,11 +73,13 @@ def stream_tag_requests(
     quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{request}, reason string")
     link = f"{INPUT_TABLES['customer_tags']}, first_requested_at timestamp_ntz, num_requests bigint"
     links = VersionedTable(spark, f"{folder}/customer_tags", link, key=PAIR)
-    customers = read_table(spark, data_dir, "shop_customers")
-    given_links, tags = read_tags(spark, data_dir)
-    links.create_if_missing(given_links)
+    links.create_if_missing(read_table(spark, data_dir, "customer_tags").distinct())
 
     def store(batch: DataFrame, version: int) -> None:
+        customers, tags, given_links = (
+            read_table(spark, data_dir, name)
+            for name in ("shop_customers", "shop_tags", "customer_tags")
+        )
         fresh = _first_deliveries(batch, "request_id", version, accepted, quarantine)
         judged = materialize(judge_link_ends(fresh, customers, tags))
         valid = judged.where(F.col("reason").isNull())
@@ -97,4 +100,4 @@ def stream_tag_requests(
         )
 
     run_stream(read_stream(spark, data_dir, "tag_link_requests", pace), store, folder, pace)
-    return links.read().dropna(subset="num_requests")
+    return links.read().where(not_null("num_requests"))

@@ -15,10 +15,11 @@ from buyerlens.sources.tables import table_path
 class Pace:
     """How many files a batch takes at most, and how often to look for new ones.
 
-    Without ``poll_seconds`` a job works off the files that are there and then returns.
+    Without ``poll_seconds`` a job works off the files that are there and then returns. Every batch
+    reads the static tables it is joined to, so a backlog is cheapest as one batch.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     poll_seconds: int | None = None
 
 
@@ -32,8 +33,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(path)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.parquet(path)
 
 
 def run_stream(

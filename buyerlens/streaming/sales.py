@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import order_day
+from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import sum_money
-from buyerlens.operators.purchases import invoice_totals
+from buyerlens.operators.purchases import invoice_totals, with_orders
 from buyerlens.operators.rates import quoted_rates
 from buyerlens.sources.scratch import output_folder
 from buyerlens.sources.tables import read_shop
@@ -30,7 +31,7 @@ def stream_invoice_totals(
     orders = read_stream(spark, data_dir, "shop_orders", pace).withColumn("is_order", F.lit(True))
     lines = read_stream(spark, data_dir, "order_items", pace).withColumn("is_order", F.lit(False))
     matched = (
-        orders.unionByName(lines.dropna(subset="invoice_no"), allowMissingColumns=True)
+        orders.unionByName(lines.where(not_null("invoice_no")), allowMissingColumns=True)
         .groupBy("invoice_no")
         .agg(
             F.max("is_order").alias("has_order"),
@@ -60,14 +61,14 @@ def stream_daily_country_revenue(
         "revenue decimal(28,2)"
     )
     table = VersionedTable(spark, f"{folder}/days", schema, key=["order_day", "country"])
-    shop = read_shop(spark, data_dir)
     allowed_delay = F.make_dt_interval(hours=F.lit(late_after_hours))
     is_late = F.col("loaded_at") - F.col("invoice_date") > allowed_delay
     combine = {"num_orders": F.sum, "late_orders": F.sum, "revenue": sum_money}
 
     def store(orders: DataFrame, version: int) -> None:
+        shop = with_orders(read_shop(spark, data_dir), orders)
         per_customer_and_day = (
-            orders.dropna(subset=["customer_id", "invoice_date"])
+            orders.where(not_null("customer_id", "invoice_date"))
             .join(invoice_totals(shop.items), "invoice_no", "left")
             .groupBy("customer_id", order_day().alias("order_day"))
             .agg(
