@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -34,7 +34,7 @@ class Clustering:
 
     mean: Point
     deviation: Point
-    centres: Sequence[Point] = ()
+    centres: Sequence[Point]
 
     def scale(self, metrics: DataFrame) -> DataFrame:
         """Add the ``FEATURES`` as standard scores; 0 for a feature that doesn't vary."""
@@ -51,7 +51,7 @@ class Clustering:
         def squared_distance(centre: Point) -> Column:
             return sum((F.col(name) - centre[name]) ** 2 for name in FEATURES)
 
-        distances = F.array(*map(squared_distance, self.centres)).cast("array<double>")
+        distances = F.array(*map(squared_distance, self.centres))
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         return self.scale(metrics).withColumn("cluster_id", nearest.cast("int"))
 
@@ -85,8 +85,9 @@ def fit_clusters(metrics: DataFrame, clusters: int, seed: int) -> Clustering:
     scaling = Clustering(
         mean={name: found[name].mean or 0.0 for name in FEATURES},
         deviation={name: found[name].deviation for name in FEATURES},
+        centres=[dict.fromkeys(FEATURES, 0.0)],
     )
-    if not found.size:
+    if not any(scaling.deviation.values()):
         return scaling
     partitions = max(math.ceil(found.size / _CUSTOMERS_PER_PARTITION), _MIN_PARTITIONS)
     laid_out = (
@@ -99,4 +100,4 @@ def fit_clusters(metrics: DataFrame, clusters: int, seed: int) -> Clustering:
     fitted = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02).fit(points)
     centres = [dict(zip(FEATURES, c.tolist(), strict=True)) for c in fitted.clusterCenters()]
     centres.sort(key=lambda centre: -centre["z_spend"])
-    return Clustering(scaling.mean, scaling.deviation, centres)
+    return replace(scaling, centres=centres)

@@ -38,7 +38,8 @@ def lookup_join(
         return rows.join(lookup, keys, how)
 
     def with_spread(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        return side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
 
     spread = F.coalesce("_spread", F.lit(1))
     # The partition id parts wholly equal rows. Unlike a random number or a row counter, it doesn't

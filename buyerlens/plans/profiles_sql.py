@@ -29,6 +29,8 @@ FIXED_SCORES = f"""
 SELECT customer_id, recency_days, frequency, monetary_value, rfm_score FROM ({FIXED_MARKS})
 """
 
+FIXED_SCORES_BY_SQL = FIXED_SCORES
+
 REFRESH_RECENCY_SCORES = f"""
 SELECT s.customer_id, coalesce(f.r_score, s.r_score) AS r_score, s.f_score, s.m_score
 FROM stored_scores s LEFT JOIN ({FIXED_MARKS}) f USING (customer_id)

@@ -27,8 +27,9 @@ SCORES = (
 )
 
 # Scored customers as stored for other systems: text id, money in cents and a load time.
+# Any computed amount fits, so a refresh can't fail on one after it has emptied the table.
 SCORES_TABLE = (
-    "customer_id string, recency int, frequency bigint, monetary decimal(18,2), "
+    "customer_id string, recency int, frequency bigint, monetary decimal(28,2), "
     "r_score int, f_score int, m_score int, rfm_score string, segment string, "
     "created_at timestamp"
 )

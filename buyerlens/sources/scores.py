@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.functions.numbers import MONEY
 from buyerlens.sources.schemas import SCORES, SCORES_TABLE, column_names
 
 SCORE_COLUMNS = column_names(SCORES)
@@ -13,7 +14,7 @@ def as_stored(scores: DataFrame) -> DataFrame:
     return scores.select(SCORE_COLUMNS).withColumns(
         {
             "customer_id": F.col("customer_id").cast("string"),
-            "monetary": F.col("monetary").cast("decimal(18,2)"),
+            "monetary": F.col("monetary").cast(MONEY),
         }
     )
 
@@ -37,7 +38,9 @@ def write_scores_table(scores: DataFrame, name: str, location: str | None = None
 
 def write_scores_csv(scores: DataFrame, path: str) -> None:
     """Replace the export: a folder of parts, each with a header, and money unrounded."""
-    scores.select(SCORE_COLUMNS).write.csv(path, mode="overwrite", header=True)
+    # Left to itself, the writer would put a zero amount as 0E-8.
+    plain = scores.withColumn("monetary", F.col("monetary").cast("string"))
+    plain.select(SCORE_COLUMNS).write.csv(path, mode="overwrite", header=True)
 
 
 def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
