@@ -24,7 +24,7 @@ def sum_converted(amount: Column | str) -> Column:
 def convert_currency(amount: Column, rate: Column | Decimal) -> Column:
     """``amount`` times ``rate`` with all eight decimals.
 
-    Multiplied directly, the two types would need more than 38 digits and Spark would round to
+    Multiplied directly, the two types would need more than 38 digits and Spark would keep only
     six decimals. Counting the rate in millionths keeps the product exact.
     """
     millionths = (F.lit(rate).cast(RATE) * 1_000_000).cast("decimal(18,0)")

@@ -14,7 +14,8 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,29 +100,24 @@ class LifetimeModel:
 
     parameters: Mapping[str, float]
 
+    @cached_property
     def p_alive(self) -> Column:
         """The chance that the customer hasn't left."""
         return 1 / (1 + F.exp(_log_odds_of_having_left(*self._literals(_PURCHASE_START))))
 
-    def expected_purchases(self, weeks: Column) -> Column:
+    def expected_purchases(self, weeks: float) -> Column:
         """The expected number of purchases over the coming weeks.
 
-        For a known chance of leaving this has a closed form. That chance is averaged out at two
-        points that match the mean, variance and skewness of what the history says about it.
+        For a known chance of leaving this has a closed form, which is averaged over that chance.
         """
-        r, alpha, a, b = self._literals(_PURCHASE_START)
-        b = b + F.col("repeats") + 1
-
-        def if_leaving_with(chance: Column) -> Column:
-            exposure = F.log1p(chance * weeks / (alpha + F.col("weeks_known")))
-            return -F.expm1(-(r + F.col("repeats")) * exposure) / chance
-
-        middle = (a + 1) / (a + b + 2)
-        reach = F.sqrt((a + 1) * (b + 1) / (a + b + 1)) / (a + b + 2)
-        low_weight = 0.5 + (middle - a / (a + b)) / (2 * reach)
-        low, high = if_leaving_with(middle - reach), if_leaving_with(middle + reach)
-        return self.p_alive() * (low_weight * low + (1 - low_weight) * high)
+        r, alpha = self._literals(["r", "alpha"])
+        shape, exposure = r + F.col("repeats"), weeks / (alpha + F.col("weeks_known"))
+        return self.p_alive * sum(
+            weight * -F.expm1(-shape * F.log1p(chance * exposure)) / chance
+            for chance, weight in self._chances_of_leaving
+        )
 
+    @cached_property
     def expected_value(self) -> Column:
         """The expected value of a purchase: between the customer's own mean and the shop's."""
         p, q, gamma = self._literals(_VALUE_START)
@@ -131,15 +127,21 @@ class LifetimeModel:
 
     def lifetime_value(self, years: int, discount_rate: float) -> Column:
         """The expected revenue of the coming years, each year's discounted from its middle."""
+        so_far = (self.expected_purchases(year * WEEKS_PER_YEAR) for year in range(1, years + 1))
+        return self.expected_value * sum(
+            (by_end - by_start) / (1 + discount_rate) ** (year + 0.5)
+            for year, (by_start, by_end) in enumerate(pairwise([0, *so_far]))
+        )
 
-        def add_year(so_far: Column, year: Column) -> Column:
-            # Purchases up to a year's end count at that year's discount, less the next year's.
-            share_kept = F.when(year < years, 1 - 1 / (1 + discount_rate)).otherwise(1.0)
-            discount = F.pow(F.lit(1 + discount_rate), 0.5 - year)
-            return so_far + self.expected_purchases(year * WEEKS_PER_YEAR) * discount * share_kept
-
-        purchases = F.aggregate(F.sequence(F.lit(1), F.lit(years)), F.lit(0.0), add_year)
-        return purchases * self.expected_value()
+    @cached_property
+    def _chances_of_leaving(self) -> list[tuple[Column, Column]]:
+        """Two weighted chances with the mean, variance and skewness that the history implies."""
+        a, b = self._literals(["a", "b"])
+        b = b + F.col("repeats") + 1
+        middle = (a + 1) / (a + b + 2)
+        reach = F.sqrt((a + 1) * (b + 1) / (a + b + 1)) / (a + b + 2)
+        low_weight = 0.5 + (middle - a / (a + b)) / (2 * reach)
+        return [(middle - reach, low_weight), (middle + reach, 1 - low_weight)]
 
     def _literals(self, names: Iterable[str]) -> list[Column]:
         return [F.lit(self.parameters[name]) for name in names]

@@ -1,15 +1,17 @@
-"""A join that stays balanced when a few keys hold much of the data.
+"""Joins that stay balanced when a few keys hold much of the data.
 
-Most jobs aggregate to one row per key before they join and need nothing from here. This is for
+Most jobs aggregate to one row per key before they join, and need no more. ``lookup_join`` is for
 the joins that must keep every row: one reseller's orders, one invoice's lines, one tag's links.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.nulls import not_null
 from buyerlens.sources.tables import literal_rows
 
 SAMPLE_FRACTION = 0.01
@@ -59,6 +61,12 @@ def flag_matches(
     return matched.withColumn(flag, F.col(flag).isNotNull())
 
 
+def not_yet_in(rows: DataFrame, tables: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, unique on ``key``, whose key is in none of the tables."""
+    known = reduce(DataFrame.union, (table.select(*key) for table in tables))
+    return rows.join(known.where(not_null(*key)), list(key), "left_anti")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -46,58 +46,58 @@ def scaled_edges(counts: DataFrame, bins: int = QUINTILES, by: Sequence[str] = (
         "value",
         "n",
     )
-    series, weights = Window.partitionBy("series"), _edge_weights(bins)
-    block_start = F.sum("n").over(series.orderBy("block")) - F.col("n")
+    series = Window.partitionBy("series")
+
+    def values_before(column: str) -> Column:
+        return F.sum("n").over(series.orderBy(column)) - F.col("n")
+
     wanted_blocks = (
         counts.groupBy("series", "block")
         .agg(F.sum("n").alias("n"))
-        .withColumns({"start": block_start, "size": F.sum("n").over(series)})
-        .where(F.array_max(weights) > 0)
-        .withColumn("skipped", F.col("start") - block_start)
+        .withColumns({"start": values_before("block"), "size": F.sum("n").over(series)})
+        .transform(_edges_touched, bins)
+        .drop("step", "weight")
+        .distinct()
+        .withColumn("skipped", F.col("start") - values_before("block"))
         .select("series", "block", "size", "skipped")
     )
-    value_start = F.col("skipped") + F.sum("n").over(series.orderBy("value")) - F.col("n")
-    edges = [F.sum(F.col("value") * F.col("weights")[step]) for step in range(bins + 1)]
     return (
         counts.join(wanted_blocks, ["series", "block"])
-        .withColumn("start", value_start)
-        .withColumn("weights", weights)
+        .withColumn("start", F.col("skipped") + values_before("value"))
+        .transform(_edges_touched, bins)
+        .groupBy("series", "size", "step")
+        .agg(F.sum(F.col("value") * F.col("weight").cast("smallint")).alias("edge"))
         .groupBy("series", "size")
-        .agg(F.array(*edges).alias("edges"))
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
         .select("series.*", "size", "edges")
     )
 
 
-def _edge_weights(bins: int) -> Column:
-    """For each edge, the weight out of ``bins`` that a run of sorted values has in it.
+def _edges_touched(runs: DataFrame, bins: int) -> DataFrame:
+    """Each run of sorted values once per edge it has a part in, with ``step`` and ``weight``.
 
-    The run covers ``n`` zero-based positions from ``start``, among ``size`` in all. An edge falls
-    between two neighbouring positions, which share the weight by how near they are.
+    A run covers ``n`` zero-based positions from ``start``, among ``size`` in all. Its weight is
+    ``bins`` for an edge that lies within it, and falls to 0 over the distance of one position.
     """
+    edge, first, last = "step * (size - 1)", f"start * {bins}", f"(start + n - 1) * {bins}"
+    return (
+        runs.selectExpr("*", f"explode(sequence(0, {bins})) AS step")
+        .selectExpr("*", f"{bins} - greatest({first} - {edge}, {edge} - {last}, 0) AS weight")
+        .where("weight > 0")
+    )
 
-    def if_covered(position: Column, weight: Column) -> Column:
-        offset = position - F.col("start")
-        return F.when((offset >= 0) & (offset < F.col("n")), weight).otherwise(0)
-
-    def weight(step: Column) -> Column:
-        scaled_position = step * (F.col("size") - 1)
-        lower, beyond = whole_quotient(scaled_position, bins), scaled_position % bins
-        return (if_covered(lower, bins - beyond) + if_covered(lower + 1, beyond)).cast("smallint")
-
-    return F.transform(F.sequence(F.lit(0), F.lit(bins)), weight)
 
+def bin_cuts(edges: Column) -> Column:
+    """Of ``scaled_edges``, those that end a bin: all above the minimum, each once."""
+    return F.array_remove(F.array_distinct(edges), F.get(edges, 0))
 
-def value_bin(value: Column, edges: Column, bins: int = QUINTILES) -> Column:
-    """The zero-based bin of a value, given ``scaled_edges``; null for a null value.
 
-    A value on an edge goes to the lower bin, and edges that coincide count once.
-    """
-    scaled = value * bins
-    passed = [
-        (scaled > edges[step]).cast("int") * (edges[step] != edges[step - 1]).cast("int")
-        for step in range(1, bins + 1)
-    ]
-    return sum(passed)
+def value_bin(value: Column, cuts: Column, bins: int = QUINTILES) -> Column:
+    """The zero-based bin of a value, given ``bin_cuts``. A value on a cut goes to the lower bin."""
+    scaled, found = value * bins, F.when(value.isNull(), None)
+    for number in range(bins - 1, 0, -1):
+        found = found.when(scaled > F.get(cuts, number - 1), number)
+    return found.otherwise(0)
 
 
 def position_bin(position: Column, size: Column, bins: int = QUINTILES) -> Column:
@@ -106,17 +106,20 @@ def position_bin(position: Column, size: Column, bins: int = QUINTILES) -> Colum
     return F.when(position > 1, above_first).otherwise(0).cast("int")
 
 
-def table_edges(
+def table_bins(
     rows: DataFrame, measures: Sequence[str], bins: int = QUINTILES
 ) -> dict[str, Column]:
-    """Each measure's ``scaled_edges`` over a whole table, as an array literal.
+    """Each measure's zero-based bin among all rows, with the edges as literals.
 
     One short row per measure is collected, whatever the size of the table.
     """
     edges = scaled_edges(value_counts(rows, measures), bins)
     edge_type = edges.schema["edges"].dataType.elementType.simpleString()
-    found = {row.measure: row.edges for row in edges.collect()}
-    return {name: number_array(found.get(name, [0] * (bins + 1)), edge_type) for name in measures}
+    found = dict.fromkeys(measures, [0]) | {row.measure: row.edges for row in edges.collect()}
+    return {
+        name: value_bin(F.col(name), bin_cuts(number_array(values, edge_type)), bins)
+        for name, values in found.items()
+    }
 
 
 def key_bin(rows: DataFrame, key: Sequence[str], bins: int = QUINTILES) -> Column:
@@ -136,8 +139,7 @@ def with_quantile_bin(
     rows: DataFrame, column: str, bins: int = QUINTILES, name: str = "bin"
 ) -> DataFrame:
     """``rows`` with the zero-based quantile bin of one column."""
-    edges = table_edges(rows, [column], bins)[column]
-    return rows.withColumn(name, value_bin(F.col(column), edges, bins))
+    return rows.withColumn(name, table_bins(rows, [column], bins)[column])
 
 
 def quantile_edges(rows: DataFrame, measures: Sequence[str], bins: int = QUINTILES) -> DataFrame:
@@ -153,10 +155,10 @@ def quantile_bands(rows: DataFrame, measures: Sequence[str], bins: int = QUINTIL
     The rows are scanned once; all else works on their distinct values.
     """
     counts = materialize(value_counts(rows, measures))
-    one_row_per_measure = F.broadcast(scaled_edges(counts, bins))
+    one_row_per_measure = scaled_edges(counts, bins).withColumn("cuts", bin_cuts(F.col("edges")))
     return (
-        counts.join(one_row_per_measure, "measure")
-        .groupBy("measure", value_bin(F.col("value"), F.col("edges"), bins).alias("bin"))
+        counts.join(F.broadcast(one_row_per_measure), "measure")
+        .groupBy("measure", value_bin(F.col("value"), F.col("cuts"), bins).alias("bin"))
         .agg(
             F.sum("n").alias("n"),
             F.min("value").alias("min_value"),

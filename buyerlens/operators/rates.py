@@ -26,11 +26,12 @@ def _replies(payloads: DataFrame) -> DataFrame:
 def quoted_rates(payloads: DataFrame) -> DataFrame:
     """``fetch_id, fetched_at, base, quote, rate`` for every usable entry. Works on streams."""
     reply = F.col("reply")
+    by_currency = F.try_variant_get(reply, "$.rates", "map<string,variant>")
     entries = _replies(payloads).select(
         "fetch_id",
         "fetched_at",
         strict_json.as_text(strict_json.member(reply, "base")).alias("base"),
-        F.explode(F.try_variant_get(reply, "$.rates", "map<string,variant>")).alias("quote", "rate"),
+        F.explode(by_currency).alias("quote", "rate"),
     )
     rates = entries.withColumn("rate", strict_json.as_number(F.col("rate"), RATE))
     return rates.where(F.col("rate").isNotNull())

@@ -15,10 +15,11 @@ from buyerlens.functions.scores import score_code, segment_label
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.purchases import buyer_totals
 from buyerlens.operators.quantiles import (
+    bin_cuts,
     key_bin,
     position_bin,
     scaled_edges,
-    table_edges,
+    table_bins,
     value_bin,
     value_counts,
 )
@@ -72,7 +73,6 @@ class Scoring:
 
 
 STANDARD_SCORING = Scoring()
-TEXTBOOK_SCORING = Scoring(frequency="orders", recency_top=5)
 
 
 def measure_buyers(
@@ -113,14 +113,12 @@ def quintile_scores(metrics: DataFrame, scoring: Scoring = STANDARD_SCORING) ->
     are scored by position, ties in order of id. The few edges are found first and become literals,
     so the scores are a mere projection of ``metrics``, which is read several times.
     """
-    edges, frequency_bin = run_together(
+    bins, frequency_bin = run_together(
         metrics.sparkSession,
-        partial(table_edges, metrics, ["recency", "monetary"]),
+        partial(table_bins, metrics, ["recency", "monetary"]),
         partial(key_bin, metrics, _FREQUENCY_ORDER),
     )
-    recency_bin = value_bin(F.col("recency"), edges["recency"])
-    money_bin = value_bin(F.col("monetary"), edges["monetary"])
-    return scoring.with_scores(metrics, recency_bin, frequency_bin, money_bin)
+    return scoring.with_scores(metrics, bins["recency"], frequency_bin, bins["monetary"])
 
 
 def segment_customers(
@@ -138,18 +136,18 @@ def score_within_groups(
     Groups may be many and of any size, and null is a group like any other.
     """
     buyers = rank_rows(metrics, [*by, *_FREQUENCY_ORDER]).rows.withColumn("peers", F.struct(*by))
-    edges = (
+    cuts = (
         scaled_edges(value_counts(buyers, ["recency", "spend"], by), by=by)
         .groupBy(F.struct(*by).alias("peers"), "size")
         .pivot("measure", ["recency", "spend"])
-        .agg(F.first("edges"))
-        .withColumnsRenamed({"recency": "recency_edges", "spend": "spend_edges"})
+        .agg(F.first(bin_cuts(F.col("edges"))))
+        .withColumnsRenamed({"recency": "recency_cuts", "spend": "spend_cuts"})
     )
     starts = buyers.groupBy("peers").agg((F.min("rank") - 1).alias("start"))
     scored = scoring.with_scores(
-        lookup_join(buyers, materialize(edges.join(starts, "peers")), "peers"),
-        value_bin(F.col("recency"), F.col("recency_edges")),
+        lookup_join(buyers, materialize(cuts.join(starts, "peers")), "peers"),
+        value_bin(F.col("recency"), F.col("recency_cuts")),
         position_bin(F.col("rank") - F.col("start"), F.col("size")),
-        value_bin(F.col("spend"), F.col("spend_edges")),
+        value_bin(F.col("spend"), F.col("spend_cuts")),
     )
-    return scored.drop("peers", "rank", "start", "size", "recency_edges", "spend_edges")
+    return scored.drop("peers", "rank", "start", "size", "recency_cuts", "spend_cuts")

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import calendar_day
-from buyerlens.functions.numbers import MONEY, number_array, or_zero
+from buyerlens.functions.numbers import MONEY, number_array
 from buyerlens.operators.loyalty import calendar, order_days
 from buyerlens.operators.products import has_product_name
 from buyerlens.operators.purchases import customer_lines
-from buyerlens.operators.quantiles import QUINTILES, value_bin
+from buyerlens.operators.quantiles import QUINTILES, bin_cuts, value_bin
 from buyerlens.operators.rfm import STANDARD_SCORING, Scoring
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
@@ -75,12 +75,11 @@ def approx_scores(
 
     def bin_of(name: str) -> Column:
         scaled = number_array([edge * QUINTILES for edge in found[name]], "double")
-        return value_bin(F.col(name).cast("double"), scaled)
+        return value_bin(F.col(name).cast("double"), bin_cuts(scaled))
 
     # Measured from a typical id, neighbouring ids stay apart as doubles even if they are huge.
-    tiebreak = (F.col("customer_id") - F.lit(found.customer_id[2]).cast("decimal(20,0)")).cast(
-        "double"
-    )
+    typical_id = F.lit(found.customer_id[2]).cast("decimal(20,0)")
+    tiebreak = (F.col("customer_id") - typical_id).cast("double")
     frequency_bin = _approx_position_bin(metrics, found.frequency[1:-1], tiebreak, accuracy)
     return scoring.with_scores(metrics, bin_of("recency"), frequency_bin, bin_of("monetary"))
 
@@ -107,7 +106,8 @@ def _approx_position_bin(
         ),
     ).first()
     passed = F.lit(0)
-    for share, edge, (below, tied, points) in zip(INNER_SHARES, edge_frequencies, ties, strict=True):
+    for share, edge, tie in zip(INNER_SHARES, edge_frequencies, ties, strict=True):
+        below, tied, points = tie
         share_of_tied = min(max((share * size - below) / tied, 0), 1)
         last_tied = points[round(share_of_tied * accuracy)]
         passed += ((frequency > edge) | (frequency == edge) & (tiebreak > last_tied)).cast("int")

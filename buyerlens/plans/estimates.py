@@ -13,7 +13,7 @@ from buyerlens.sources.tables import read_shop, read_table
 
 
 def approx_quintile_edges(spark: SparkSession, data_dir: str, *, error: float = 0.001) -> DataFrame:
-    """The inner quintile edges of recency, frequency and spend, off by ``error`` in rank at most."""
+    """The inner quintile edges of recency, frequency and spend, within ``error`` in rank."""
     metrics = rfm.rfm_metrics(read_shop(spark, data_dir))
     return sketches.approx_inner_edges(metrics, ["recency", "frequency", "spend"], error)
 

@@ -157,9 +157,9 @@ def customer_lifetime_value(
         "last_purchase",
         "purchases",
         "monetary",
-        fitted.p_alive().alias("p_alive"),
-        fitted.expected_purchases(F.lit(lifetime.WEEKS_PER_YEAR)).alias("purchases_next_year"),
-        (fitted.expected_value() * float(rate)).alias("value_per_purchase"),
+        fitted.p_alive.alias("p_alive"),
+        fitted.expected_purchases(lifetime.WEEKS_PER_YEAR).alias("purchases_next_year"),
+        (fitted.expected_value * float(rate)).alias("value_per_purchase"),
         (fitted.lifetime_value(years, discount_rate) * float(rate)).alias("lifetime_value"),
     )
 
@@ -184,8 +184,8 @@ def marketing_budget_allocation(
     fitted, scores = run_together(
         spark, partial(_lifetime_model, histories, model), partial(rfm.quintile_scores, histories)
     )
-    purchases = fitted.expected_purchases(F.lit(lifetime.WEEKS_PER_YEAR))
-    revenue = (purchases * fitted.expected_value() * float(rate)).alias("expected_revenue")
+    purchases = fitted.expected_purchases(lifetime.WEEKS_PER_YEAR)
+    revenue = (purchases * fitted.expected_value * float(rate)).alias("expected_revenue")
     prospects = materialize(scores.select("customer_id", "segment", revenue))
     if budget is None:
         expected = F.greatest(F.sum("expected_revenue"), F.lit(0))

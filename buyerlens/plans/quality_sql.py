@@ -45,22 +45,22 @@ FROM {table} ANTI JOIN {parent} USING ({column}) WHERE {column} IS NOT NULL GROU
 )
 
 CLEANING_AUDIT = """
-WITH judged AS (
+WITH checked AS (
     SELECT line_total,
            CASE WHEN o.invoice_no IS NULL THEN 'no_order'
                 WHEN o.customer_id IS NULL THEN 'guest'
                 WHEN c.customer_id IS NULL THEN 'unknown_customer'
                 WHEN invoice_date IS NULL THEN 'no_date'
                 WHEN quantity IS NULL OR unit_price IS NULL OR line_total IS NULL THEN 'incomplete'
-                ELSE 'kept' END AS verdict
+                ELSE 'kept' END AS fate
     FROM order_items i LEFT JOIN shop_orders o ON o.invoice_no = i.invoice_no
     LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
 ), outcomes AS (
     SELECT unnest(['no_order', 'guest', 'unknown_customer', 'no_date', 'incomplete', 'kept'])
            AS outcome
 )
-SELECT outcome, count(verdict) AS num_lines, coalesce(sum(line_total), 0)::DECIMAL(28,2) AS amount
-FROM outcomes LEFT JOIN judged ON outcome = verdict GROUP BY outcome
+SELECT outcome, count(fate) AS num_lines, coalesce(sum(line_total), 0)::DECIMAL(28,2) AS amount
+FROM outcomes LEFT JOIN checked ON outcome = fate GROUP BY outcome
 """
 
 LINE_TOTAL_MISMATCHES = """

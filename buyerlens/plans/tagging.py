@@ -5,18 +5,17 @@ tables. Each accepted row keeps the id of its request, and each refused request
 under its id. A request is therefore decided once, however often it is delivered.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.defaults import MID_YEAR, OPT_OUT_TAG, YEAR_END
-from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import or_zero
 from buyerlens.operators import history, profile, tag_changes, tags
+from buyerlens.operators.joins import not_yet_in
 from buyerlens.operators.tag_changes import CANDIDATE_ORDER
 from buyerlens.session import run_together
 from buyerlens.sources.schemas import INPUT_TABLES
@@ -54,11 +53,11 @@ class StoredTags:
     def add_names(self, candidates: DataFrame) -> None:
         """Add the undecided ``name_candidates`` to the dictionary, or to the quarantine."""
         stored = self.dictionary.read()
-        pending = _undecided(candidates, CANDIDATE_ORDER, stored, self.refused_names.read())
+        pending = not_yet_in(candidates, [stored, self.refused_names.read()], CANDIDATE_ORDER)
         with scratch_scope(self._spark):
-            judged = materialize(tag_changes.judge_names(pending, stored))
-            self.refused_names.append(judged.where(F.col("reason").isNotNull()))
-            accepted = judged.where(F.col("reason").isNull())
+            checked = materialize(tag_changes.check_names(pending, stored))
+            self.refused_names.append(checked.where(F.col("reason").isNotNull()))
+            accepted = checked.where(F.col("reason").isNull())
             self.dictionary.append(tag_changes.number_new_tags(accepted, stored, CANDIDATE_ORDER))
 
     def add_links(self, requests: DataFrame, customers: DataFrame) -> None:
@@ -68,12 +67,12 @@ class StoredTags:
         are still undecided, and the next run accepts them again.
         """
         stored, dictionary = self.links.read(), self.dictionary.read()
-        pending = _undecided(requests.distinct(), ["request_id"], stored, self.refused_links.read())
+        decided = [stored, self.refused_links.read()]
         with scratch_scope(self._spark):
-            pending = materialize(pending)
-            judged = materialize(tag_changes.judge_links(pending, stored, customers, dictionary))
-            self.refused_links.append(judged.where(F.col("reason").isNotNull()))
-            self.links.append(judged.where(F.col("reason").isNull()))
+            pending = materialize(not_yet_in(requests.distinct(), decided, ["request_id"]))
+            checked = materialize(tag_changes.check_links(pending, stored, customers, dictionary))
+            self.refused_links.append(checked.where(F.col("reason").isNotNull()))
+            self.links.append(checked.where(F.col("reason").isNull()))
 
     def sync_segments(self, scores: DataFrame, sync: int) -> None:
         """Leave each scored customer with the tag of their segment, and nobody with another."""
@@ -82,11 +81,6 @@ class StoredTags:
         self.links.replace(tag_changes.sync_segment_links(links, dictionary, scores, sync))
 
 
-def _undecided(requests: DataFrame, key: Sequence[str], *decided: DataFrame) -> DataFrame:
-    known = reduce(DataFrame.union, (rows.select(*key).where(not_null(*key)) for rows in decided))
-    return requests.join(known, list(key), "left_anti")
-
-
 def tag_dictionary_load(
     spark: SparkSession,
     data_dir: str,

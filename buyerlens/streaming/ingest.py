@@ -4,14 +4,15 @@ Every delivery ends up in one of two stored tables, accepted or refused, so thes
 the memory of what was seen. A repeat is recognised however much later it comes.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.nulls import not_null
 from buyerlens.operators import feed
-from buyerlens.operators.tag_changes import PAIR, judge_link_ends
+from buyerlens.operators.joins import not_yet_in
+from buyerlens.operators.tag_changes import PAIR, check_link_ends
 from buyerlens.session import run_together
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import materialize, output_folder
@@ -29,9 +30,9 @@ def _first_deliveries(
     """
     if version == 1:
         return batch.distinct()
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    seen = reduce(DataFrame.union, (table.read(before=version).select(key) for table in tables))
-    return batch.distinct().join(seen.where(F.col(key).between(lowest, highest)), key, "left_anti")
+    in_range = F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
+    seen = [table.read(before=version).where(in_range) for table in tables]
+    return not_yet_in(batch.distinct(), seen, [key])
 
 
 def stream_invoice_feed(
@@ -40,9 +41,7 @@ def stream_invoice_feed(
     """Store each good record of the export once, quarantine each bad one, and sum up the files."""
     folder = f"{output_folder(spark, output_dir)}/invoice_feed"
     fields = ", ".join(f"{name} {data_type}" for name, data_type in feed.FIELDS.items())
-    records = VersionedTable(
-        spark, f"{folder}/records", f"record_id bigint, file_name string, {fields}"
-    )
+    records = VersionedTable(spark, f"{folder}/records", f"{feed.RECORD_SCHEMA}, {fields}")
     quarantine = VersionedTable(spark, f"{folder}/quarantine", feed.QUARANTINE_SCHEMA)
 
     def store(batch: DataFrame, version: int) -> None:
@@ -81,8 +80,8 @@ def stream_tag_requests(
             for name in ("shop_customers", "shop_tags", "customer_tags")
         )
         fresh = _first_deliveries(batch, "request_id", version, accepted, quarantine)
-        judged = materialize(judge_link_ends(fresh, customers, tags))
-        valid = judged.where(F.col("reason").isNull())
+        checked = materialize(check_link_ends(fresh, customers, tags))
+        valid = checked.where(F.col("reason").isNull())
         added = (
             valid.groupBy(*PAIR)
             .agg(
@@ -95,7 +94,7 @@ def stream_tag_requests(
         run_together(
             spark,
             partial(accepted.append, valid, version),
-            partial(quarantine.append, judged.where(F.col("reason").isNotNull()), version),
+            partial(quarantine.append, checked.where(F.col("reason").isNotNull()), version),
             partial(links.accumulate, added, version, combine),
         )
 

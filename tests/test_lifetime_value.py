@@ -42,15 +42,16 @@ def test_the_fit_recovers_the_process_behind_simulated_customers(spark):
     model = lifetime.fit_lifetime(histories)
 
     assert model.parameters == pytest.approx(TRUTH, rel=0.15)
-    (expected,) = histories.agg(F.sum(model.expected_purchases(F.lit(weeks_ahead)))).first()
+    (expected,) = histories.agg(F.sum(model.expected_purchases(weeks_ahead))).first()
     assert expected == pytest.approx(purchases_ahead, rel=0.03)
 
 
 def test_expected_purchases_hold_up_on_later_orders(spark, sample_dir):
     histories = lifetime.purchase_histories(read_shop(spark, sample_dir), as_of=date(2011, 7, 1))
-    expected = lifetime.fit_lifetime(histories).expected_purchases(F.lit(26.0))
+    expected = lifetime.fit_lifetime(histories).expected_purchases(26.0)
     at_past_pace = F.col("repeats") / F.col("weeks_known") * 26
-    ids, model, naive = np.array(histories.select("customer_id", expected, at_past_pace).collect()).T
+    forecasts = histories.select("customer_id", expected, at_past_pace)
+    ids, model, naive = np.array(forecasts.collect()).T
     sql = f"""
         SELECT customer_id, count(DISTINCT invoice_date::DATE) FROM ({CLEAN_LINES})
         WHERE invoice_date >= '2011-07-01' AND invoice_date < '2011-12-30' GROUP BY customer_id
@@ -64,10 +65,10 @@ def test_expected_purchases_hold_up_on_later_orders(spark, sample_dir):
 
 def test_lifetime_value_discounts_each_years_purchases(spark):
     model = lifetime.LifetimeModel(TRUTH)
-    by_year = [model.expected_purchases(F.lit(n * lifetime.WEEKS_PER_YEAR)) for n in range(4)]
+    by_year = [model.expected_purchases(n * lifetime.WEEKS_PER_YEAR) for n in range(4)]
     total, value, *purchases = (
         literal_rows(spark, [(3, 4, 20.0, 30.0, 25.0)], HISTORY)
-        .select(model.lifetime_value(3, 0.1), model.expected_value(), *by_year)
+        .select(model.lifetime_value(3, 0.1), model.expected_value, *by_year)
         .first()
     )
     assert 25 < value < 30
@@ -79,7 +80,8 @@ def test_the_split_is_as_good_as_placing_each_cent_where_it_earns_most(spark, bu
     uplift, saturation, budget = {"a": 0.1, "b": 0.3}, 2.0, Decimal(budget)
     rows = [(key, "abc"[key % 3], float(key % 20) ** 2) for key in range(60)]
     potentials = [revenue * uplift.get(segment, 0) for _, segment, revenue in rows]
-    prospects = literal_rows(spark, rows, "customer_id int, segment string, expected_revenue double")
+    schema = "customer_id int, segment string, expected_revenue double"
+    prospects = literal_rows(spark, rows, schema)
 
     split = allocate_budget(prospects, budget, saturation, uplift).collect()
 

@@ -32,7 +32,7 @@ GROUP BY customer_id HAVING days_idle IS NOT NULL
 """
 
 
-@pytest.fixture(scope="module", params=[AWKWARD_SHOP, ONE_BUYER, {}], ids=["awkward", "one", "none"])
+@pytest.fixture(scope="module", params=[AWKWARD_SHOP, ONE_BUYER, {}], ids=["odd", "one", "none"])
 def odd_dir(request, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **request.param)
 

@@ -1,13 +1,12 @@
 """What keeps the jobs fast on large inputs, as far as their plans show it."""
 
 import re
-from dataclasses import replace
 
 import pytest
 
 from buyerlens.operators import purchases
 from buyerlens.plans import insights, profiles, sales, segmentation
-from buyerlens.sources.tables import read_shop
+from buyerlens.sources.tables import Shop, read_shop
 from tests.support import plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large", "whole_plans")
@@ -77,5 +76,5 @@ def test_tables_bucketed_by_invoice_are_not_shuffled_by_it(spark, tiny_dir):
         return spark.table(name)
 
     shop = read_shop(spark, tiny_dir)
-    shop = replace(shop, orders=bucketed(shop.orders, "orders"), items=bucketed(shop.items, "items"))
+    shop = Shop(shop.customers, bucketed(shop.orders, "orders"), bucketed(shop.items, "items"))
     assert shuffle_keys(plan_of(purchases.buyer_totals(shop))) == ["customer_id", "customer_id"]
