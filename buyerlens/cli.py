@@ -99,6 +99,11 @@ def _amount(text: str) -> Decimal:
         raise argparse.ArgumentTypeError(f"not a number: {text!r}") from None
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     """Add the flag for one parameter. A dataclass gives one flag for each of its fields."""
     if dataclasses.is_dataclass(kind):
@@ -142,6 +147,14 @@ def build_parser() -> argparse.ArgumentParser:
         result.add_argument("--show", type=int, default=20, metavar="N", help="print N rows")
         result.add_argument("--save", metavar="PATH", help="write all rows to a new folder instead")
         result.add_argument("--format", choices=_SAVE_OPTIONS, default="parquet")
+        command.add_argument(
+            "--conf",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="a Spark setting, in place of a recommended one; may be repeated",
+        )
     return parser
 
 
@@ -159,4 +172,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("buyerlens").setLevel(logging.INFO)
-    run(build_session(), arguments)
+    run(build_session(settings=dict(arguments.conf)), arguments)

@@ -17,11 +17,11 @@ from buyerlens.operators.purchases import clean_invoices, of_known_customers
 from buyerlens.sources.tables import Shop
 
 
-def order_days(shop: Shop) -> DataFrame:
+def order_days(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """``customer_id, day``: each day on which a known customer placed any order."""
-    days = shop.orders.where(not_null("customer_id", "invoice_date"))
+    days = orders.where(not_null("customer_id", "invoice_date"))
     days = days.select("customer_id", order_day().alias("day")).distinct()
-    return of_known_customers(days, shop.customers)
+    return of_known_customers(days, customers)
 
 
 def _with_next_day(days: DataFrame) -> DataFrame:
@@ -88,16 +88,16 @@ def calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
 
 
 def active_customers(
-    shop: Shop, first_day: date, last_day: date, windows: Sequence[int]
+    days: DataFrame, first_day: date, last_day: date, windows: Sequence[int]
 ) -> DataFrame:
     """``as_of, window_days, active_customers``: who ordered 0 to ``window_days`` days before.
 
-    The count is exact without any distinct count. An order day makes its customer active until
-    the window runs out or their next order day takes over, so each is one step up and one step
-    down in a running sum over the calendar.
+    The count is exact without any distinct count. Each of the ``order_days`` makes its customer
+    active until the window runs out or their next order day takes over, so it is one step up and
+    one step down in a running sum over the calendar.
     """
     earliest = first_day - timedelta(max(windows))
-    days = order_days(shop.since(earliest).before(last_day + timedelta(1)))
+    days = days.where(F.col("day").between(calendar_day(earliest), calendar_day(last_day)))
     each_window = F.explode(number_array(set(windows), "int"))
     span_end = F.least("next_day", F.date_add("day", F.col("window_days") + 1))
     steps = (

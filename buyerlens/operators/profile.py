@@ -29,7 +29,7 @@ def _order_aggregates() -> list[Column]:
     ]
 
 
-def accounts(shop: Shop) -> DataFrame:
+def accounts(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every order and every line, summed up by the customer id on the order.
 
     The columns are ``has_order, customer_id, last_order_date, frequency, monetary_value`` and
@@ -37,20 +37,20 @@ def accounts(shop: Shop) -> DataFrame:
     without an order form one more account, whose ``has_order`` is null.
     """
     return (
-        shop.orders.withColumn("has_order", F.lit(True))
-        .join(invoice_totals(shop.items), "invoice_no", "full")
+        orders.withColumn("has_order", F.lit(True))
+        .join(invoice_totals(items), "invoice_no", "full")
         .groupBy("has_order", "customer_id")
         .agg(*_order_aggregates(), F.count("total").alias("invoices_with_amount"))
     )
 
 
-def order_totals(shop: Shop) -> DataFrame:
+def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """``customer_id, last_order_date, frequency, monetary_value`` for each id found on orders.
 
     Guests form the null group, and orders without lines count.
     """
-    orders = shop.orders.join(invoice_totals(shop.items), "invoice_no", "left")
-    return orders.groupBy("customer_id").agg(*_order_aggregates())
+    invoices = orders.join(invoice_totals(items), "invoice_no", "left")
+    return invoices.groupBy("customer_id").agg(*_order_aggregates())
 
 
 def profile_from(customers: DataFrame, totals: DataFrame, as_of: date = YEAR_END) -> DataFrame:
@@ -72,7 +72,7 @@ def profile_from(customers: DataFrame, totals: DataFrame, as_of: date = YEAR_END
 
 def customer_profile(shop: Shop, as_of: date = YEAR_END) -> DataFrame:
     """One row per customer. Without orders, ``frequency`` is 0 and the other measures are null."""
-    return profile_from(shop.customers, order_totals(shop), as_of)
+    return profile_from(shop.customers, order_totals(shop.orders, shop.items), as_of)
 
 
 def profile_and_scores(shop: Shop, as_of: date = YEAR_END) -> tuple[DataFrame, DataFrame]:
@@ -109,10 +109,10 @@ def fixed_scores(profile: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     return profile.select("customer_id", *measures, score.alias("rfm_score"))
 
 
-def customer_recency(shop: Shop, as_of: date = YEAR_END) -> DataFrame:
+def customer_recency(customers: DataFrame, orders: DataFrame, as_of: date = YEAR_END) -> DataFrame:
     """The profile's ``customer_id`` and ``recency_days`` alone, which need no order lines."""
-    last_orders = shop.orders.groupBy("customer_id").agg(F.max("invoice_date").alias("last_order"))
-    return shop.customers.join(last_orders, "customer_id", "left").select(
+    last_orders = orders.groupBy("customer_id").agg(F.max("invoice_date").alias("last_order"))
+    return customers.join(last_orders, "customer_id", "left").select(
         "customer_id", calendar_days(F.col("last_order"), as_of).alias("recency_days")
     )
 

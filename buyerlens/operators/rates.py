@@ -1,5 +1,6 @@
 """Exchange rates from the logged replies of a rate service. No reply can make a job fail."""
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,8 @@ from buyerlens.functions.numbers import RATE
 from buyerlens.operators.joins import lookup_join
 from buyerlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def _replies(payloads: DataFrame) -> DataFrame:
     """The payloads with a parsed ``reply``, null where the text isn't valid JSON.
@@ -61,7 +64,10 @@ def latest_rate(
     payloads: DataFrame, currency: str = SCORING_CURRENCY, fallback: Decimal = FALLBACK_RATE
 ) -> Decimal:
     """The rate that scoring uses: the latest fetch's, or the fallback if that one is unusable."""
-    return resolved_rates(latest_fetch(payloads), currency, fallback).first().rate
+    latest = resolved_rates(latest_fetch(payloads), currency, fallback).first()
+    if latest.is_fallback:
+        log.warning("The latest fetch has no usable %s rate; going on with %s", currency, fallback)
+    return latest.rate
 
 
 def with_rate_at(rows: DataFrame, time: str, rates: DataFrame, fallback: Decimal) -> DataFrame:

@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.numbers import ratio, sum_money
-from buyerlens.operators.profile import order_totals
 from buyerlens.operators.purchases import invoice_totals
-from buyerlens.sources.tables import Shop
 
 
 def highest_first(value: str, key: str = "customer_id") -> list[Column]:
@@ -76,9 +74,9 @@ def average_invoice_total(items: DataFrame) -> DataFrame:
     )
 
 
-def buyers_over_threshold(shop: Shop, over: Decimal) -> DataFrame:
+def buyers_over_threshold(order_totals: DataFrame, over: Decimal) -> DataFrame:
     """``customer_id, total`` of the ids on orders that spent more than a fixed amount."""
-    totals = order_totals(shop).select("customer_id", F.col("monetary_value").alias("total"))
+    totals = order_totals.select("customer_id", F.col("monetary_value").alias("total"))
     return totals.where(F.col("total") > over).orderBy(highest_first("total"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import calendar_day
 from buyerlens.functions.numbers import MONEY, number_array
-from buyerlens.operators.loyalty import calendar, order_days
+from buyerlens.operators.loyalty import calendar
 from buyerlens.operators.products import has_product_name
 from buyerlens.operators.purchases import customer_lines
 from buyerlens.operators.quantiles import QUINTILES, bin_cuts, value_bin
@@ -158,22 +158,22 @@ def approx_top_products(items: DataFrame, share: float, error: float) -> DataFra
 
 
 def approx_active_customers(
-    shop: Shop, first_day: date, last_day: date, windows: Sequence[int], relative_error: float
+    days: DataFrame, first_day: date, last_day: date, windows: Sequence[int], relative_error: float
 ) -> DataFrame:
     """``as_of, window_days, active_customers``: who ordered 0 to ``window_days`` days before.
 
-    Each day's customers are sketched once, and all that follows has one row per day and window.
+    The ``order_days`` are sketched per day, and all that follows has one row per day and window.
     The calendar is cut into blocks as long as the window. Any window is then the end of one block
     and the start of the next, so two running unions per block serve all windows.
     """
     earliest = first_day - timedelta(max(windows))
     sketches = (
-        order_days(shop.since(earliest).before(last_day + timedelta(1)))
+        days.where(F.col("day").between(calendar_day(earliest), calendar_day(last_day)))
         .groupBy("day")
         .agg(F.hll_sketch_agg("customer_id", _register_bits(relative_error)).alias("sketch"))
     )
     in_block = Window.partitionBy("window_days", "block")
-    days = (
+    blocks = (
         calendar(sketches.sparkSession, earliest, last_day)
         .join(sketches, "day", "left")
         .withColumn("window_days", F.explode(number_array(set(windows), "int")))
@@ -185,7 +185,7 @@ def approx_active_customers(
     # The union of no sketches has Spark's default size, and can't be merged with the others.
     filled_half = F.when(F.hll_sketch_estimate("half") > 0, F.col("half"))
     return (
-        days.select("window_days", halves.alias("as_of", "half"))
+        blocks.select("window_days", halves.alias("as_of", "half"))
         .where(F.col("as_of").between(calendar_day(first_day), calendar_day(last_day)))
         .groupBy("as_of", "window_days")
         .agg(F.hll_sketch_estimate(F.hll_union_agg(filled_half)).alias("active_customers"))

@@ -54,8 +54,8 @@ def tag_overlap(links: DataFrame, tags: DataFrame) -> DataFrame:
     """For each two tags that share a customer: both audiences, their overlap and Jaccard index.
 
     No pairs are formed per customer. Customers who hold the same set of tags are counted together
-    first, and only the distinct sets are taken apart, in two steps with a shuffle between, so
-    that no task expands a whole set. A set is no longer than the dictionary.
+    first, then sets that end alike, and only what is left is taken apart. That work depends on
+    the dictionary, which also bounds the length of a set, and not on the number of customers.
     """
     tag_sets = materialize(
         named_links(links, tags)

@@ -3,21 +3,31 @@
 Each job reads the CSV export at ``scores_csv``. Without one, it scores the shop first.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.display import segment_color
 from buyerlens.operators import dashboard
 from buyerlens.operators.dashboard import ALL
+from buyerlens.operators.rfm import UNCONVERTED
 from buyerlens.plans.segmentation import current_scores
 from buyerlens.sources.outputs import replace_outputs
 from buyerlens.sources.scores import read_scores_csv, write_scores_csv
 from buyerlens.sources.scratch import fresh_folder, materialize, output_folder, scratch_scope
 
 
-def _scores(spark: SparkSession, data_dir: str, scores_csv: str | None, choice: str) -> DataFrame:
-    scores = read_scores_csv(spark, scores_csv) if scores_csv else current_scores(spark, data_dir)
-    return dashboard.select_segment(scores, choice)
+def _scores(
+    spark: SparkSession,
+    data_dir: str,
+    scores_csv: str | None,
+    choice: str = ALL,
+    rate: Decimal | None = None,
+) -> DataFrame:
+    if scores_csv:
+        return dashboard.select_segment(read_scores_csv(spark, scores_csv), choice)
+    return dashboard.select_segment(current_scores(spark, data_dir, rate=rate), choice)
 
 
 def _fresh_export(spark: SparkSession, data_dir: str) -> str:
@@ -78,7 +88,7 @@ def segment_kpis(
 
     Values compare exactly, so the last default shows what an empty selection looks like.
     """
-    totals = dashboard.segment_totals(_scores(spark, data_dir, scores_csv, ALL))
+    totals = dashboard.segment_totals(_scores(spark, data_dir, scores_csv))
     return dashboard.headline_figures(totals, choices).drop("revenue")
 
 
@@ -86,7 +96,7 @@ def segment_distribution(
     spark: SparkSession, data_dir: str, *, scores_csv: str | None = None, choice: str = ALL
 ) -> DataFrame:
     """The pie chart: customers per segment, and their share of those selected."""
-    totals = dashboard.segment_totals(_scores(spark, data_dir, scores_csv, choice))
+    totals = dashboard.segment_totals(_scores(spark, data_dir, scores_csv, choice, UNCONVERTED))
     return dashboard.segment_shares(totals, "customers")
 
 
@@ -102,7 +112,7 @@ def segment_actions(
     spark: SparkSession, data_dir: str, *, scores_csv: str | None = None
 ) -> DataFrame:
     """Each segment's size and its recommended marketing action."""
-    totals = dashboard.segment_totals(_scores(spark, data_dir, scores_csv, ALL))
+    totals = dashboard.segment_totals(_scores(spark, data_dir, scores_csv, rate=UNCONVERTED))
     return dashboard.segment_actions(totals)
 
 
@@ -122,6 +132,6 @@ def customer_scatter_sample(
     seed: int = 0,
 ) -> DataFrame:
     """A repeatable random sample of each segment's points, few enough to draw, with weights."""
-    points = dashboard.customer_points(_scores(spark, data_dir, scores_csv, ALL))
+    points = dashboard.customer_points(_scores(spark, data_dir, scores_csv))
     points = points.select("customer_id", "segment", "recency", "monetary", "marker_size")
     return dashboard.sample_per_segment(points, size, seed)

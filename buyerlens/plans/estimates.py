@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.defaults import YEAR_END, YEAR_START
 from buyerlens.functions.scores import DEFAULT_THRESHOLDS
 from buyerlens.operators import rfm, sketches
+from buyerlens.plans.loyalty import order_days
 from buyerlens.plans.segmentation import scoring_rate
 from buyerlens.sources.scores import SCORE_COLUMNS
 from buyerlens.sources.tables import read_shop, read_table
@@ -50,5 +51,5 @@ def approx_active_customers(
     relative_error: float = 0.006,
 ) -> DataFrame:
     """For every day, about how many customers were within each recency threshold."""
-    shop = read_shop(spark, data_dir)
-    return sketches.approx_active_customers(shop, first_day, last_day, windows, relative_error)
+    days = order_days(spark, data_dir)
+    return sketches.approx_active_customers(days, first_day, last_day, windows, relative_error)

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.defaults import YEAR_END, YEAR_START
 from buyerlens.functions.scores import DEFAULT_THRESHOLDS
 from buyerlens.operators import loyalty
-from buyerlens.sources.tables import read_shop
+from buyerlens.sources.tables import read_shop, read_tables
+
+
+def order_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day on which a known customer placed an order."""
+    return loyalty.order_days(*read_tables(spark, data_dir, "shop_customers", "shop_orders"))
 
 
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each customer takes to come back between purchases."""
-    return loyalty.purchase_intervals(loyalty.order_days(read_shop(spark, data_dir)))
+    return loyalty.purchase_intervals(order_days(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +34,4 @@ def active_customers(
     windows: tuple[int, ...] = DEFAULT_THRESHOLDS.max_recency_days,
 ) -> DataFrame:
     """For every day, exactly how many customers were within each recency threshold."""
-    return loyalty.active_customers(read_shop(spark, data_dir), first_day, last_day, windows)
+    return loyalty.active_customers(order_days(spark, data_dir), first_day, last_day, windows)

@@ -2,7 +2,7 @@
 
 from buyerlens.plans.segmentation_sql import CLEAN_LINES
 
-ORDER_DAYS = """
+DAYS_WITH_NEXT = """
 SELECT customer_id, invoice_date::DATE AS order_day,
        lead(order_day) OVER (PARTITION BY customer_id ORDER BY order_day) AS next_day
 FROM shop_orders JOIN shop_customers USING (customer_id)
@@ -12,7 +12,7 @@ WHERE invoice_date IS NOT NULL GROUP BY customer_id, order_day
 PURCHASE_INTERVALS = f"""
 SELECT customer_id, count(*) AS order_days, avg(next_day - order_day) AS mean_gap,
        median(next_day - order_day) AS median_gap, max(next_day - order_day)::INT AS max_gap
-FROM ({ORDER_DAYS}) GROUP BY customer_id
+FROM ({DAYS_WITH_NEXT}) GROUP BY customer_id
 """
 
 COHORT_RETENTION = f"""
@@ -34,6 +34,6 @@ SELECT as_of, window_days, count(DISTINCT customer_id) AS active_customers
 FROM (
     SELECT DATE '2011-01-01' + range::INT AS as_of, unnest([30, 60, 90, 120]) AS window_days
     FROM range(365)
-) LEFT JOIN ({ORDER_DAYS}) ON order_day BETWEEN as_of - window_days AND as_of
+) LEFT JOIN ({DAYS_WITH_NEXT}) ON order_day BETWEEN as_of - window_days AND as_of
 GROUP BY as_of, window_days
 """

@@ -1,8 +1,8 @@
 """Jobs that learn from the purchases: clusters, predictions, lookalikes, value and budgets.
 
-A job stores what it learned in ``<output_dir>/<job>/model``, and how well it did beside simple
-baselines in ``<output_dir>/<job>/quality``. Those that take a ``model`` path apply that stored
-model instead of learning anew.
+Under its own subfolder of ``output_dir``, a job stores what it learned as ``model`` and how well it
+did beside simple baselines as ``quality``, where it has either. Given the path of a stored
+``model``, it applies that instead of learning anew.
 """
 
 import logging

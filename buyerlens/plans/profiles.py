@@ -15,7 +15,7 @@ from buyerlens.operators import profile
 from buyerlens.operators.purchases import of_known_customers, with_orders
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import materialize, output_folder, scratch_scope
-from buyerlens.sources.tables import Shop, read_shop, read_table
+from buyerlens.sources.tables import Shop, read_shop, read_table, read_tables
 from buyerlens.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,8 @@ def refresh_recency_scores(
 ) -> DataFrame:
     """Reset the recency score of every known customer in the stored score table."""
     table = stored_scores_table(spark, output_folder(spark, output_dir))
-    recency = profile.customer_recency(read_shop(spark, data_dir), as_of)
+    customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
+    recency = profile.customer_recency(customers, orders, as_of)
     stored = _stored_scores(table, data_dir)
     table.replace(profile.refresh_recency_scores(stored, recency, thresholds))
     return table.read().drop("outcome")
@@ -134,7 +135,7 @@ def merge_order_load(table: VersionedTable, load: Shop, number: int) -> None:
         return
     if number > merged + 1:
         raise ValueError(f"Load {merged + 1} must be merged before load {number}.")
-    ordered = of_known_customers(profile.order_totals(load), load.customers)
+    ordered = of_known_customers(profile.order_totals(load.orders, load.items), load.customers)
     newcomers = load.customers.join(table.read(), "customer_id", "left_anti")
     changes = ordered.withColumn("last_load", F.lit(number)).unionByName(
         newcomers.select("customer_id", F.lit(0).alias("frequency")), allowMissingColumns=True

@@ -13,7 +13,7 @@ from buyerlens.functions.scores import DEFAULT_THRESHOLDS, Thresholds
 from buyerlens.operators import products, profile, sales, spend
 from buyerlens.sources.outputs import replace_outputs
 from buyerlens.sources.scratch import materialize, output_folder, scratch_scope
-from buyerlens.sources.tables import read_shop, read_table
+from buyerlens.sources.tables import read_shop, read_table, read_tables
 
 # Default lengths and thresholds of the reports.
 TOP_CUSTOMERS = 10
@@ -40,7 +40,8 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(profile.accounts(read_shop(spark, data_dir)))
+    orders, items = read_tables(spark, data_dir, "shop_orders", "order_items")
+    return materialize(profile.accounts(orders, items))
 
 
 def top_customers(spark: SparkSession, data_dir: str, *, limit: int = TOP_CUSTOMERS) -> DataFrame:
@@ -98,7 +99,8 @@ def buyers_over_threshold(
     spark: SparkSession, data_dir: str, *, over: Decimal = REVENUE_OVER
 ) -> DataFrame:
     """The customer ids on orders, guests as one, whose spend exceeds a fixed amount."""
-    return sales.buyers_over_threshold(read_shop(spark, data_dir), over)
+    orders, items = read_tables(spark, data_dir, "shop_orders", "order_items")
+    return sales.buyers_over_threshold(profile.order_totals(orders, items), over)
 
 
 def top_products(

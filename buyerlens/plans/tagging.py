@@ -76,7 +76,11 @@ class StoredTags:
 
     def sync_segments(self, scores: DataFrame, sync: int) -> None:
         """Leave each scored customer with the tag of their segment, and nobody with another."""
-        self.dictionary.append(tag_changes.missing_segment_tags(self.dictionary.read()))
+        missing = tag_changes.missing_segment_tags(self.dictionary.read())
+        if not missing.isEmpty():
+            # Links that lead nowhere go first, or a new tag could take over their id.
+            self.links.replace(tags.named_links(self.links.read(), self.dictionary.read()))
+            self.dictionary.append(missing)
         links, dictionary = self.links.read(), self.dictionary.read()
         self.links.replace(tag_changes.sync_segment_links(links, dictionary, scores, sync))
 

@@ -50,13 +50,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
     """Read the three tables that most jobs start from."""
-    return Shop(
-        customers=read_table(spark, data_dir, "shop_customers"),
-        orders=read_table(spark, data_dir, "shop_orders"),
-        items=read_table(spark, data_dir, "order_items"),
-    )
+    return Shop(*read_tables(spark, data_dir, "shop_customers", "shop_orders", "order_items"))
 
 
 def read_tags(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

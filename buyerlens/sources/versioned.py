@@ -53,7 +53,8 @@ class VersionedTable:
 
     def last_version(self) -> int:
         """The newest complete version, or -1 if the table doesn't exist yet."""
-        return max((folder.version for folder in self._live_folders()), default=-1)
+        complete = filter(self._is_complete, reversed(self._folders()))
+        return next((folder.version for folder in complete), -1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: now, or as they stood before the given version."""
@@ -116,6 +117,10 @@ class VersionedTable:
             changes = merged(changes.unionByName(stored))
         self.upsert(changes, version)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder. Its version stays, so loads and streams can go on."""
+        self.replace(self.read(), max(self.last_version(), 0))
+
     def superseded_paths(self) -> list[str]:
         """Folders that neither a reader nor a replay needs, for a retention job to expire."""
         last = self.last_version()
@@ -130,13 +135,16 @@ class VersionedTable:
         matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
         return sorted(_Folder(int(m[1]), int(m[2]), m[3]) for m in matches if m)
 
+    def _is_complete(self, folder: _Folder) -> bool:
+        return files.is_file(self.spark, f"{self.path}/{folder.name}/_SUCCESS")
+
     def _live_folders(self, before: int | None = None) -> list[_Folder]:
         """The last complete try at each version since the newest full one, oldest first."""
         live = []
         for folder in reversed(self._folders()):
             if before is not None and folder.version >= before:
                 continue
-            if files.is_file(self.spark, f"{self.path}/{folder.name}/_SUCCESS"):
+            if self._is_complete(folder):
                 live.append(folder)
                 before = folder.version
                 if folder.kind == "full":

@@ -13,7 +13,7 @@ from buyerlens.operators import loyalty, purchases, rfm
 from buyerlens.plans.segmentation import scoring_rate
 from buyerlens.sources.schemas import SCORES
 from buyerlens.sources.scratch import materialize, output_folder
-from buyerlens.sources.tables import read_shop
+from buyerlens.sources.tables import read_shop, read_table
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -82,8 +82,8 @@ def stream_lapse_alerts(
     alerts = VersionedTable(spark, f"{folder}/alerts", schema, ["customer_id", "last_order_day"])
 
     def store(orders: DataFrame, version: int) -> None:
-        shop = replace(read_shop(spark, data_dir), orders=orders)
-        new_days = materialize(loyalty.order_days(shop))
+        customers = read_table(spark, data_dir, "shop_customers")
+        new_days = materialize(loyalty.order_days(customers, orders))
         their_rows = alerts.read(before=version).join(new_days, "customer_id", "left_semi")
         known_days = their_rows.select("customer_id", F.col("last_order_day").alias("day"))
         absences = loyalty.absences(known_days.union(new_days).distinct(), lapse_days)

@@ -16,7 +16,7 @@ from buyerlens.operators.tag_changes import PAIR, check_link_ends
 from buyerlens.session import run_together
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import materialize, output_folder
-from buyerlens.sources.tables import read_table
+from buyerlens.sources.tables import read_table, read_tables
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -75,9 +75,8 @@ def stream_tag_requests(
     links.create_if_missing(read_table(spark, data_dir, "customer_tags").distinct())
 
     def store(batch: DataFrame, version: int) -> None:
-        customers, tags, given_links = (
-            read_table(spark, data_dir, name)
-            for name in ("shop_customers", "shop_tags", "customer_tags")
+        customers, tags, given_links = read_tables(
+            spark, data_dir, "shop_customers", "shop_tags", "customer_tags"
         )
         fresh = _first_deliveries(batch, "request_id", version, accepted, quarantine)
         checked = materialize(check_link_ends(fresh, customers, tags))

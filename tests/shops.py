@@ -156,6 +156,8 @@ AWKWARD_SHOP = {
         *((c, tag) for c in _REGULARS for tag in (1, 3, 4, 9, 12, 13) if c * (tag + 1) % 7 < 3),
         *[(4, 1), (4, 1), (4, 3), (4, 9), (4, 12), (4, 15), (4, 20)],
         *[(999, 1), (999, 3), (0, 77), (10, 77)],
+        # These lead nowhere, but to the id that the next new tag will get.
+        *((customer, 21) for customer in _REGULARS),
     ],
     "tag_name_requests": [
         *[(9, "b"), (-1, "Premium"), (2, "b"), (3, ""), (4, None), (5, "newsletter")],

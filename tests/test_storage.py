@@ -65,6 +65,16 @@ def test_replayed_versions_count_once_across_compactions(table, rows):
     assert len(superseded) == 8 and not superseded & read_folders
 
 
+def test_an_appended_table_can_be_compacted_between_a_batch_and_its_replay(spark, out, rows):
+    table = VersionedTable(spark, out, SCHEMA)
+    table.append(rows(("a", 1)), 1)
+    table.append(rows(("a", 2)), 2)
+    table.compact()
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+    table.append(rows(("a", 2)), 2)
+    assert rows_of(table.read()) == [("a", 1), ("a", 2)]
+
+
 def test_an_earlier_version_cannot_be_rewritten(table, rows):
     table.upsert(rows(("a", 1)), 2)
     with pytest.raises(ValueError):
