@@ -18,5 +18,5 @@ LAPSE_DAYS = 120
 # Predictions learn from the orders before this day and are tested on those after it.
 PREDICTION_CUTOFF = date(2011, 9, 1)
 
-# Holders of this tag are left out of every campaign list.
+# Holders of this tag are left out of win-back lists and audiences.
 OPT_OUT_TAG = "Do not contact"

@@ -97,7 +97,8 @@ def fit_clusters(metrics: DataFrame, clusters: int, seed: int) -> Clustering:
         .sortWithinPartitions("customer_id")
     )
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(laid_out)
-    fitted = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    fitted = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
     centres = [dict(zip(FEATURES, c.tolist(), strict=True)) for c in fitted.clusterCenters()]
     centres.sort(key=lambda centre: -centre["z_spend"])
     return replace(scaling, centres=centres)

@@ -17,6 +17,9 @@ from buyerlens.operators.purchases import clean_invoices, of_known_customers
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
 
+# Keeps a prediction finite when a model fitted on very few customers is applied far from them.
+_LARGEST_AMOUNT = 1e26
+
 
 class Examples(NamedTuple):
     training: DataFrame
@@ -93,4 +96,4 @@ def fit_spend(training: DataFrame) -> LinearModel:
 
 def predicted_spend(model: LinearModel) -> Column:
     """The typical spend by a ``fit_spend`` model. Being typical, it sums to less than revenue."""
-    return F.expm1(F.greatest(model.estimate(), F.lit(0.0)))
+    return F.least(F.expm1(F.greatest(model.estimate(), F.lit(0.0))), F.lit(_LARGEST_AMOUNT))

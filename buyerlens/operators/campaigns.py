@@ -1,5 +1,7 @@
 """Whom to contact, and how much to spend on each of them."""
 
+import logging
+import math
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 from decimal import Decimal
@@ -15,6 +17,8 @@ from buyerlens.operators.sales import highest_first
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
 
+log = logging.getLogger(__name__)
+
 WIN_BACK_SEGMENTS = ("At Risk", "Cant Lose Them")
 
 # The most that marketing can add to a customer's expected revenue, as a share of it. These are
@@ -81,6 +85,8 @@ def allocate_budget(
         .first()
     )
     level = (float(funded_heights) - float(budget) / saturation) / max(num_funded, 1)
+    if num_funded:
+        log.info("The last unit of the budget returns %.2f", math.exp(level) / saturation)
 
     def spent_on_first(count: Column, their_heights: Column) -> Column:
         unrounded = (their_heights - count * level) * saturation

@@ -1,17 +1,23 @@
 """Segments over time: past snapshots, the moves between two of them, and a forecast."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import calendar_day, elapsed_days, midnight
-from buyerlens.functions.numbers import percent, sum_money
+from buyerlens.functions.numbers import or_zero, percent, ratio, sum_money
 from buyerlens.functions.scores import SEGMENTS
 from buyerlens.operators.purchases import clean_invoices, of_known_customers, purchase_aggregates
-from buyerlens.operators.rfm import STANDARD_SCORING, Scoring, score_within_groups
+from buyerlens.operators.rfm import (
+    STANDARD_SCORING,
+    Scoring,
+    measure_buyers,
+    quintile_scores,
+    score_within_groups,
+)
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop, literal_rows
 
@@ -61,13 +67,12 @@ def segments_at(
     return scored.withColumn("cutoff", days[F.col("snapshot")]).drop("snapshot")
 
 
-def segment_migration(shop: Shop, since: date) -> DataFrame:
-    """``from_segment, to_segment, customers, pct``: the moves from a past day to now.
+def segment_moves(shop: Shop, since: date) -> DataFrame:
+    """``customer_id, from_segment, to_segment``: each buyer's segment on a past day and now.
 
     Buyers who weren't scored on that day come from 'New'.
     """
     is_now = F.col("cutoff").isNull()
-    from_same_segment = F.sum("customers").over(Window.partitionBy("from_segment"))
     return (
         segments_at(shop, [since, None])
         .groupBy("customer_id")
@@ -76,12 +81,48 @@ def segment_migration(shop: Shop, since: date) -> DataFrame:
             F.max(F.when(is_now, F.col("segment"))).alias("to_segment"),
         )
         .fillna({"from_segment": NEWCOMER})
-        .groupBy("from_segment", "to_segment")
+    )
+
+
+def segment_migration(moves: DataFrame) -> DataFrame:
+    """``from_segment, to_segment, customers, pct``: how many of each segment made each move."""
+    from_same_segment = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return (
+        moves.groupBy("from_segment", "to_segment")
         .agg(F.count("*").alias("customers"))
         .withColumn("pct", percent(F.col("customers"), from_same_segment))
     )
 
 
+def segment_outcomes(
+    shop: Shop, cutoff: date, horizon_days: int, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
+    """Per segment as of a cutoff: how many bought again within the horizon, and for how much."""
+    is_past = F.col("invoice_date") < midnight(cutoff)
+    totals = (
+        clean_invoices(shop.before(cutoff + timedelta(horizon_days)))
+        .groupBy("customer_id")
+        .agg(
+            *purchase_aggregates(where=is_past),
+            sum_money(F.when(~is_past, F.col("total"))).alias("later_spend"),
+        )
+        .where(F.col("num_orders") > 0)
+    )
+    metrics = measure_buyers(of_known_customers(totals, shop.customers), scoring=scoring)
+    customers, returned, revenue = F.count("*"), F.count("later_spend"), sum_money("later_spend")
+    return (
+        quintile_scores(metrics, scoring)
+        .groupBy("segment")
+        .agg(
+            customers.alias("customers"),
+            returned.alias("returned"),
+            percent(returned, customers).alias("returned_pct"),
+            or_zero(revenue).alias("later_revenue"),
+            ratio(or_zero(revenue), customers).alias("revenue_per_customer"),
+        )
+    )
+
+
 def forecast_segment_sizes(migration: DataFrame, steps: int) -> DataFrame:
     """``step, segment, expected_customers`` if the observed moves repeat, from today's sizes on.
 

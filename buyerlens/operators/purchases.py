@@ -89,13 +89,17 @@ def clean_invoices(shop: Shop) -> DataFrame:
     return orders.join(invoice_totals(shop.items), "invoice_no")
 
 
-def purchase_aggregates() -> list[Column]:
-    """What scoring needs to know about a set of ``clean_invoices``."""
+def purchase_aggregates(where: Column | None = None) -> list[Column]:
+    """What scoring needs to know about some ``clean_invoices``, or those that meet a condition."""
+
+    def counted(column: str) -> Column:
+        return F.col(column) if where is None else F.when(where, F.col(column))
+
     return [
-        F.max("invoice_date").alias("last_purchase"),
-        F.sum("num_lines").alias("num_lines"),
-        F.count("*").alias("num_orders"),
-        sum_money("total").alias("spend"),
+        F.max(counted("invoice_date")).alias("last_purchase"),
+        F.sum(counted("num_lines")).alias("num_lines"),
+        F.count(counted("num_lines")).alias("num_orders"),
+        sum_money(counted("total")).alias("spend"),
     ]
 
 

@@ -3,8 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from buyerlens.defaults import MID_YEAR, OPT_OUT_TAG, YEAR_END, YEAR_START
+from pyspark.sql import functions as F
+
+from buyerlens.defaults import (
+    LAPSE_DAYS,
+    MID_YEAR,
+    OPT_OUT_TAG,
+    PREDICTION_CUTOFF,
+    YEAR_END,
+    YEAR_START,
+)
 from buyerlens.operators import breakdowns, campaigns, history, products, profile, rfm, tags
 from buyerlens.plans.sales import MIN_LINES, TOP_PRODUCTS
 from buyerlens.plans.segmentation import current_scores
@@ -98,7 +106,27 @@ def segment_history(
 
 def segment_migration(spark: SparkSession, data_dir: str, *, since: date = MID_YEAR) -> DataFrame:
     """How the customers moved between segments from a past day to now."""
-    return history.segment_migration(read_shop(spark, data_dir), since)
+    return history.segment_migration(history.segment_moves(read_shop(spark, data_dir), since))
+
+
+def segment_changes(spark: SparkSession, data_dir: str, *, since: date = MID_YEAR) -> DataFrame:
+    """The customers whose segment changed since a past day, as triggers for campaigns."""
+    moves = history.segment_moves(read_shop(spark, data_dir), since)
+    return moves.where(F.col("from_segment") != F.col("to_segment"))
+
+
+def segment_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = PREDICTION_CUTOFF,
+    horizon_days: int = LAPSE_DAYS,
+    frequency: str = "lines",
+    recency_top: int = 6,
+) -> DataFrame:
+    """A test of the segments: what the members of each went on to buy after a past day, in GBP."""
+    scoring = rfm.Scoring(frequency, recency_top)
+    return history.segment_outcomes(read_shop(spark, data_dir), cutoff, horizon_days, scoring)
 
 
 def segment_share_forecast(

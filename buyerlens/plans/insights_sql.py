@@ -107,6 +107,22 @@ FROM ({CUSTOMER_SEGMENTS}) today LEFT JOIN ({MID_YEAR_SEGMENTS}) earlier USING (
 GROUP BY from_segment, to_segment
 """
 
+SEGMENT_CHANGES = f"""
+SELECT customer_id, coalesce(earlier.segment, 'New') AS from_segment, today.segment AS to_segment
+FROM ({CUSTOMER_SEGMENTS}) today LEFT JOIN ({MID_YEAR_SEGMENTS}) earlier USING (customer_id)
+WHERE earlier.segment IS DISTINCT FROM today.segment
+"""
+
+SEGMENT_BACKTEST = f"""
+SELECT segment, count(DISTINCT s.customer_id) AS customers,
+       count(DISTINCT later.customer_id) AS returned, 100 * returned / customers AS returned_pct,
+       coalesce(sum(line_total), 0)::DECIMAL(28,2) AS later_revenue,
+       later_revenue::DOUBLE / customers AS revenue_per_customer
+FROM ({segments_of(metrics_of("invoice_date < '2011-09-01'"))}) s LEFT JOIN ({CLEAN_LINES}) later
+  ON later.customer_id = s.customer_id AND invoice_date::DATE BETWEEN '2011-09-01' AND '2011-12-29'
+GROUP BY segment
+"""
+
 SEGMENT_SHARE_FORECAST = f"""
 WITH RECURSIVE moves AS MATERIALIZED ({SEGMENT_MIGRATION}), chances AS MATERIALIZED (
     SELECT from_segment, to_segment, pct / 100 AS chance FROM moves

@@ -9,10 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.defaults import FALLBACK_RATE
 from buyerlens.operators import purchases, quantiles, rates, rfm
 from buyerlens.operators.integrity import require_primary_key
 from buyerlens.session import run_together
 from buyerlens.sources import database as jdbc
+from buyerlens.sources import files
 from buyerlens.sources.scores import (
     SCORE_COLUMNS,
     read_scores_csv,
@@ -20,13 +22,16 @@ from buyerlens.sources.scores import (
     write_scores_table,
 )
 from buyerlens.sources.scratch import output_folder, scratch_scope
-from buyerlens.sources.tables import read_shop, read_table
+from buyerlens.sources.tables import read_shop, read_table, table_path
 
 log = logging.getLogger(__name__)
 
 
 def scoring_rate(spark: SparkSession, data_dir: str) -> Decimal:
-    """The GBP to EUR rate of the latest fetch, or the fallback if that fetch is unusable."""
+    """The GBP to EUR rate of the latest fetch, or the fallback if it is unusable or missing."""
+    if not files.exists(spark, table_path(data_dir, "rate_payloads")):
+        log.warning("There are no rate payloads; going on with %s", FALLBACK_RATE)
+        return FALLBACK_RATE
     return rates.latest_rate(read_table(spark, data_dir, "rate_payloads"))
 
 

@@ -9,6 +9,11 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.isFile(location)

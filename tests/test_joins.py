@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerlens.operators.joins import flag_matches, lookup_join
-from tests.support import plan_of, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 SIZE = 60_000
 
@@ -40,6 +40,18 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed, lookup, as_if_large):
     assert largest_share(lookup_join(skewed, lookup, "key", "left")) < 1 / 4
 
 
+def test_shuffle_output_lost_midway_is_rebuilt_the_same(spark, skewed, lookup, as_if_large):
+    joined = lookup_join(skewed, lookup, "key", "left").rdd
+    partitions = list(range(joined.getNumPartitions()))
+    first_half = spark.sparkContext.runJob(joined, iter, partitions[::2])
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    second_half = spark.sparkContext.runJob(joined, iter, partitions[1::2])
+    assert in_order(first_half + second_half) == rows_of(skewed.join(lookup, "key", "left"))
+
+
 def test_keys_of_different_widths_still_match(skewed, lookup, as_if_large):
     narrow = lookup.withColumn("key", F.col("key").cast("int"))
     assert lookup_join(skewed, narrow, "key").count() == skewed.join(narrow, "key").count()

@@ -140,6 +140,14 @@ def test_clusters_do_not_depend_on_the_layout_of_the_rows(spark, tiny_dir):
     assert groupings[0] == groupings[1]
 
 
+def test_fewer_kinds_of_customers_than_clusters(spark):
+    metrics = spark.range(9).selectExpr(
+        "id AS customer_id", "id % 2 AS recency", "3 AS frequency", "id % 2 AS spend"
+    )
+    assigned = clusters.fit_clusters(metrics, 7, seed=0).assign(metrics)
+    assert set(rows_of(assigned, "spend", "z_frequency", "cluster_id")) == {(1, 0, 0), (0, 0, 1)}
+
+
 def test_outcomes_are_exact_and_estimates_defined_on_odd_shops(spark, odd_dir):
     expected = in_order(sql_rows(odd_dir, OUTCOMES))
     lapses = rows_of(predictions.lapse_prediction(spark, odd_dir))
