@@ -1,4 +1,4 @@
-"""A few file system questions, asked through Hadoop so that any store Spark reads will do."""
+"""A few file system calls, made through Hadoop so that any store Spark reads will do."""
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,13 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path in full."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)

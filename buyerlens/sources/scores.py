@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.numbers import MONEY
+from buyerlens.sources import files
 from buyerlens.sources.schemas import SCORES, SCORES_TABLE, column_names
 
 SCORE_COLUMNS = column_names(SCORES)
@@ -25,6 +26,8 @@ def ensure_scores_table(spark: SparkSession, name: str, location: str | None = N
     if location is None:
         spark.sql(statement, {"name": name})
     else:
+        # The catalog would take a relative location to lie inside the warehouse.
+        location = files.make_folder(spark, location)
         spark.sql(f"{statement} LOCATION :location", {"name": name, "location": location})
 
 

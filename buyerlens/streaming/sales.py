@@ -1,6 +1,8 @@
 """Sales kept current: invoice totals from two streams, daily revenue and exchange rates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import order_day
@@ -86,15 +88,19 @@ def stream_daily_country_revenue(
 def stream_latest_rates(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the newest usable rate of each currency as the service's replies arrive."""
+    """Keep the newest usable rate of each currency as the service's replies arrive.
+
+    Currencies are few, so the table itself is the state. A state store would be spread over all
+    shuffle partitions, nearly all of them empty.
+    """
     folder = f"{output_folder(spark, output_dir)}/latest_rates"
     schema = "quote string, rate decimal(18,6), fetched_at timestamp_ntz, fetch_id bigint"
     table = VersionedTable(spark, f"{folder}/rates", schema, key=["quote"])
-    newest = (
-        quoted_rates(read_stream(spark, data_dir, "rate_payloads", pace))
-        .groupBy("quote")
-        .agg(F.max(F.struct("fetched_at", "fetch_id", "rate")).alias("newest"))
-        .select("quote", "newest.*")
-    )
-    run_stream(newest, table.upsert, folder, pace)
+
+    def of_newest_fetch(column: str) -> Column:
+        return F.max_by(column, F.struct("fetched_at", "fetch_id"))
+
+    combine = dict.fromkeys(("rate", "fetched_at", "fetch_id"), of_newest_fetch)
+    quotes = quoted_rates(read_stream(spark, data_dir, "rate_payloads", pace))
+    run_stream(quotes, partial(table.accumulate, combine=combine), folder, pace)
     return table.read()

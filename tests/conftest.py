@@ -3,8 +3,7 @@ import os
 import pytest
 
 from buyerlens.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -41,26 +40,6 @@ def out(tmp_path):
 
 
 @pytest.fixture
-def configure(spark):
-    """A function that changes session settings until the test ends."""
-    previous = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in previous.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Plan small inputs like large ones: no side is broadcast and no partitions are merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield

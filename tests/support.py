@@ -16,6 +16,12 @@ import pytest
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.versioned import VersionedTable
 
+# Plans small inputs like large ones: no side is broadcast and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 # Each column type, and how a test's shorthand for a value becomes one.
 _TYPES = {
     "bigint": (pa.int64(), int),
@@ -116,6 +122,18 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def configured(spark, settings):
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def stopped_before_writing(table_name, version=None):
     """Expect the enclosed job to be stopped just before it writes to the named stored table."""

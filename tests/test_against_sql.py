@@ -1,10 +1,12 @@
 """Every job with an exact result gives the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from buyerlens.cli import jobs
 from tests.shops import AWKWARD_SHOP
-from tests.support import assert_matches_sql, statement_of, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured, statement_of, write_tables
 
 SORTED_REPORTS = {
     "buyers_over_threshold",
@@ -18,39 +20,34 @@ SORTED_REPORTS = {
     "top_products",
 }
 
-each_exact_job = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in jobs().items() if statement_of(job)]
-)
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD_SHOP)
-
+EXACT_JOBS = {name: job for name, job in jobs().items() if statement_of(job)}
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-def check(spark, job, data_dir):
-    ordered = job.__name__ in SORTED_REPORTS
-    assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job), ordered)
+# The awkward shop is planned like a large one, in a zone where one of its times doesn't exist.
+AWKWARD_SETTINGS = {
+    **AS_IF_LARGE,
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+}
 
 
-@each_exact_job
-def test_generated_shop(spark, tiny_dir, job):
-    check(spark, job, tiny_dir)
+@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
+def comparisons(request, spark, sample_dir, tmp_path_factory):
+    """The selected jobs' comparisons on one shop. Being small, they run side by side."""
+    data_dir, is_awkward = sample_dir, request.param == "awkward"
+    if request.param != "generated":
+        tables = AWKWARD_SHOP if is_awkward else {}
+        data_dir = write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
+    def compare(name):
+        result, statement = EXACT_JOBS[name](spark, data_dir), statement_of(EXACT_JOBS[name])
+        assert_matches_sql(result, data_dir, statement, ordered=name in SORTED_REPORTS)
 
-@each_exact_job
-def test_awkward_shop_planned_as_a_large_one(spark, awkward_dir, job, as_if_large, configure):
-    # In this time zone one of the shop's order times doesn't exist.
-    configure({"spark.sql.session.timeZone": "America/Sao_Paulo"})
-    configure({"spark.sql.shuffle.partitions": "3"})
-    check(spark, job, awkward_dir)
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = sorted({test.callspec.params["name"] for test in tests})
+    with configured(spark, AWKWARD_SETTINGS if is_awkward else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@each_exact_job
-def test_empty_shop(spark, empty_dir, job):
-    check(spark, job, empty_dir)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_gives_the_rows_of_its_sql(comparisons, name):
+    comparisons[name].result()

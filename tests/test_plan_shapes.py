@@ -7,14 +7,15 @@ import pytest
 from buyerlens.operators import purchases
 from buyerlens.plans import insights, profiles, sales, segmentation
 from buyerlens.sources.tables import Shop, read_shop
-from tests.support import plan_of
+from tests.support import configured, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large", "whole_plans")
 
 
 @pytest.fixture
-def whole_plans(configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+def whole_plans(spark):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield
 
 
 def scan_of(plan, table):
@@ -63,10 +64,10 @@ def test_top_lists_are_cut_down_before_they_are_gathered(spark, tiny_dir):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_a_small_batch_of_orders_drops_other_lines_before_summing(spark, tiny_dir, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+def test_a_small_batch_of_orders_drops_other_lines_before_summing(spark, tiny_dir):
     shop = read_shop(spark, tiny_dir)
-    plan = plan_of(purchases.invoice_totals(purchases.with_orders(shop, shop.orders).items))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = plan_of(purchases.invoice_totals(purchases.with_orders(shop, shop.orders).items))
     assert re.search(r"HashAggregate.*partial_sum.*\n.*BroadcastHashJoin.*LeftSemi", plan)
 
 
