@@ -19,6 +19,9 @@ SAMPLE_FRACTION = 0.01
 # Fewer sightings than this in the sample may be chance, and are few rows in any case.
 MIN_SIGHTINGS = 10
 
+# Parts land on tasks at random, so a hot key is cut into this many for each task it would fill.
+PARTS_PER_TASK = 8
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -88,5 +91,5 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .where((F.col("count") >= MIN_SIGHTINGS) & (F.col("share") >= 0.5 / tasks))
         .collect()
     )
-    spreads = [(key.key_hash, math.ceil(8 * tasks * key.share)) for key in hot]
+    spreads = [(key.key_hash, math.ceil(PARTS_PER_TASK * tasks * key.share)) for key in hot]
     return literal_rows(spark, spreads, "_key_hash bigint, _spread int") if spreads else None

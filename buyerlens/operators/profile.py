@@ -4,6 +4,7 @@ Unlike quintile scoring, the profile covers every customer and every order, coun
 than lines, leaves money in GBP and counts calendar days up to a given day.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -44,13 +45,13 @@ def accounts(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+def order_totals(orders: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``customer_id, last_order_date, frequency, monetary_value`` for each id found on orders.
 
-    Guests form the null group, and orders without lines count.
+    Guests form the null group, and orders without lines count. ``by`` splits the groups further.
     """
     invoices = orders.join(invoice_totals(items), "invoice_no", "left")
-    return invoices.groupBy("customer_id").agg(*_order_aggregates())
+    return invoices.groupBy("customer_id", *by).agg(*_order_aggregates())
 
 
 def profile_from(customers: DataFrame, totals: DataFrame, as_of: date = YEAR_END) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact, linearly interpolated quantiles of counts and amounts, and the bins they define.
 
 Spark's exact ``percentile`` gathers every distinct value in one task, and ``ntile`` both does that
-and parts equal values. Here values are counted first, then summed up in blocks of equal width.
+and parts equal values. Here values are counted first, then summed up in narrow blocks.
 The block totals tell which few blocks hold a quantile, and only those are sorted.
 
 Edges are kept multiplied by the number of bins, which makes the interpolation exact.
@@ -20,10 +20,6 @@ from buyerlens.sources.scratch import materialize
 QUINTILES = 5
 MAX_BINS = 100
 
-# A block holds at most 3,200 distinct amounts in cents. And values in b different blocks add up
-# to about 8 b² or more in size, so the number of blocks grows with the root of the column's total.
-BLOCK_WIDTH = 32
-
 
 def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often each non-null value of each measure occurs: ``*by, measure, value, n``."""
@@ -42,7 +38,7 @@ def scaled_edges(counts: DataFrame, bins: int = QUINTILES, by: Sequence[str] = (
     # Struct keys are never null: null groups match, and both uses of the counts share a shuffle.
     counts = counts.select(
         F.struct(*by, "measure").alias("series"),
-        F.struct(F.rint(F.col("value").cast("double") / BLOCK_WIDTH)).alias("block"),
+        F.struct(_block(F.col("value"))).alias("block"),
         "value",
         "n",
     )
@@ -73,6 +69,15 @@ def scaled_edges(counts: DataFrame, bins: int = QUINTILES, by: Sequence[str] = (
     )
 
 
+def _block(value: Column) -> Column:
+    """The number of the block that a value lies in; it never falls as the value rises.
+
+    A block is 10 wide, plus a thousandth of the size of its values. So all amounts up to 1e26 fit
+    in about 100,000 blocks, and a block of everyday amounts holds about 1,000 distinct ones.
+    """
+    return (F.signum(value) * 1000 * F.log1p(F.abs(value.cast("double")) / 10_000)).cast("int")
+
+
 def _edges_touched(runs: DataFrame, bins: int) -> DataFrame:
     """Each run of sorted values once per edge it has a part in, with ``step`` and ``weight``.
 

@@ -2,7 +2,6 @@
 
 import logging
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,8 +123,8 @@ def profile_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/profile", schema, key=["customer_id"])
 
 
-def merge_order_load(table: VersionedTable, load: Shop, number: int) -> None:
-    """Add one numbered load of orders to the stored profile, unless it is in there already.
+def merge_load(table: VersionedTable, number: int, totals: DataFrame, customers: DataFrame) -> None:
+    """Add one numbered load's ``order_totals`` to the stored profile, unless it is there already.
 
     Only customers who are in the load or new to the table are written.
     """
@@ -135,8 +134,8 @@ def merge_order_load(table: VersionedTable, load: Shop, number: int) -> None:
         return
     if number > merged + 1:
         raise ValueError(f"Load {merged + 1} must be merged before load {number}.")
-    ordered = of_known_customers(profile.order_totals(load.orders, load.items), load.customers)
-    newcomers = load.customers.join(table.read(), "customer_id", "left_anti")
+    ordered = of_known_customers(totals, customers)
+    newcomers = customers.join(table.read(), "customer_id", "left_anti")
     changes = ordered.withColumn("last_load", F.lit(number)).unionByName(
         newcomers.select("customer_id", F.lit(0).alias("frequency")), allowMissingColumns=True
     )
@@ -162,13 +161,19 @@ def incremental_customer_profile(
 
     The boundaries cut the orders into loads by ``loaded_at``. With ``include_rest``, those from
     the last boundary on form a closing load. A job that runs on a schedule switches that off and
-    adds one boundary each time.
+    adds one boundary each time. One pass over the lines serves all the unfinished loads.
     """
     table = profile_table(spark, output_folder(spark, output_dir))
+    past_boundary = [F.col("loaded_at") >= midnight(day) for day in sorted(load_boundaries)]
+    after_load = [F.lit(True), *past_boundary, F.lit(False)]
+    done, last = max(table.last_version(), 0), len(past_boundary) + include_rest
+    if done >= last:
+        return table.read()
     shop = read_shop(spark, data_dir)
-    loaded_before = [F.col("loaded_at") < midnight(day) for day in sorted(load_boundaries)]
-    ends = [F.lit(False), *loaded_before, *([F.lit(True)] if include_rest else [])]
-    for number, (in_earlier_load, up_to_this_load) in enumerate(pairwise(ends), start=1):
-        orders = shop.orders.where(~in_earlier_load & up_to_this_load)
-        merge_order_load(table, with_orders(shop, orders), number)
+    pending = with_orders(shop, shop.orders.where(after_load[done] & ~after_load[last]))
+    orders = pending.orders.withColumn("load", sum(after.cast("int") for after in after_load))
+    with scratch_scope(spark):
+        totals = materialize(profile.order_totals(orders, pending.items, by=["load"]))
+        for number in range(done + 1, last + 1):
+            merge_load(table, number, totals.where(F.col("load") == number), shop.customers)
     return table.read()

@@ -14,8 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Hash joins save sorting on invoice numbers wherever the measured partitions are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Scratch tables are small files of costly rows, so even a few megabytes are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
+    # Decimals take few bytes and much work, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Load times are stored in Parquet's standard form, not the slower legacy one.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job runs more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

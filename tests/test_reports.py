@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from buyerlens.operators.profile import order_totals
 from buyerlens.plans import profiles, quality, sales
 from buyerlens.sources.tables import read_shop
 from tests.shops import SMALL_SHOP
@@ -112,12 +113,13 @@ def test_score_updates_build_on_the_stored_table_and_can_be_repeated(spark, shop
 def test_the_stored_profile_resumes_with_the_first_unfinished_load(spark, tiny_dir, out):
     with stopped_before_writing("profile", version=2):
         profiles.incremental_customer_profile(spark, tiny_dir, output_dir=out)
-    table, everything = profiles.profile_table(spark, out), read_shop(spark, tiny_dir)
+    table, shop = profiles.profile_table(spark, out), read_shop(spark, tiny_dir)
+    everything = order_totals(shop.orders, shop.items)
     assert table.last_version() == 1
 
-    profiles.merge_order_load(table, everything, 1)
+    profiles.merge_load(table, 1, everything, shop.customers)
     with pytest.raises(ValueError):
-        profiles.merge_order_load(table, everything, 3)
+        profiles.merge_load(table, 3, everything, shop.customers)
     resumed = profiles.incremental_customer_profile(spark, tiny_dir, output_dir=out)
 
     columns = ("customer_id", "last_order_date", "frequency", "monetary_value")
