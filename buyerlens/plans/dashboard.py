@@ -15,7 +15,7 @@ from buyerlens.operators.rfm import UNCONVERTED
 from buyerlens.plans.segmentation import current_scores
 from buyerlens.sources.outputs import replace_outputs
 from buyerlens.sources.scores import read_scores_csv, write_scores_csv
-from buyerlens.sources.scratch import fresh_folder, materialize, output_folder, scratch_scope
+from buyerlens.sources.scratch import materialize, output_folder, scratch_path, scratch_scope
 
 
 def _scores(
@@ -31,7 +31,7 @@ def _scores(
 
 
 def _fresh_export(spark: SparkSession, data_dir: str) -> str:
-    path = fresh_folder(spark, "scores_csv")
+    path = scratch_path(spark)
     with scratch_scope(spark):
         write_scores_csv(current_scores(spark, data_dir), path)
     return path

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,18 +43,26 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else fresh_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them as a table without lineage.
+@cache
+def _application_scratch(spark: SparkSession, shared: str) -> str:
+    """A new folder inside ``shared`` that Hadoop discards when the application ends."""
+    folder = files.make_folder(spark, f"{shared}/scratch-{uuid.uuid4().hex}")
+    file_system, location = files.resolve(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    folder = _scope.get() or _application_scratch(spark, shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
 
-    The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
-    """
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, and return them as a table without lineage at a ``scratch_path``."""
     spark = rows.sparkSession
-    scope = _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "scratch")
+    path = scratch_path(spark)
     rows.write.parquet(path)
-    if not scope:
-        file_system, location = files.resolve(spark, path)
-        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

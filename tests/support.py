@@ -31,6 +31,14 @@ _TYPES = {
     "decimal(18,2)": (pa.decimal128(18, 2), lambda text: Decimal(str(text))),
 }
 
+# The DuckDB types that Spark knows by another name.
+_SPARK_TYPES = {
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+}
+
 
 def arrow_table(name, rows):
     columns = {}
@@ -66,12 +74,13 @@ def order(invoice_no, customer_id, invoice_date, loaded_at="2012-01-01"):
 
 
 def run_sql(data_dir, sql):
-    """The column names and rows of a DuckDB query over the input tables."""
+    """The columns, typed as Spark would, and the rows of a DuckDB query over the input tables."""
     with duckdb.connect() as connection:
         for name, table in load_tables(data_dir).items():
             connection.register(name, table)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def statement_of(job):
@@ -113,7 +122,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(frame, data_dir, sql, ordered=False):
     columns, expected = run_sql(data_dir, sql)
-    assert frame.columns == columns
+    assert frame.dtypes == columns
     arrange = list if ordered else in_order
     assert_same_rows(arrange(frame.collect()), arrange(expected))
 
