@@ -10,10 +10,20 @@ MONEY = "decimal(28,2)"
 CONVERTED_MONEY = "decimal(28,8)"
 RATE = "decimal(18,6)"
 
+_BELOW_A_MILLION = "decimal(8,2)"
+
 
 def sum_money(amount: Column | str) -> Column:
-    """The exact sum of recorded amounts; null if all are null."""
-    return F.sum(amount).cast(MONEY)
+    """The exact sum of amounts in whole cents; null if all are null.
+
+    Spark adds decimals of up to eight digits as 64-bit integers, and wider ones much more slowly
+    as objects. So the whole millions, which few amounts have, are added apart from the rest.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    small = amount.try_cast(_BELOW_A_MILLION)
+    millions = F.sum(F.when(small.isNull(), whole_quotient(amount, 1_000_000)))
+    rest = F.sum(F.coalesce(small, (amount % 1_000_000).cast(_BELOW_A_MILLION)))
+    return F.coalesce((millions.cast("decimal(19,0)") * 1_000_000 + rest).cast(MONEY), rest)
 
 
 def sum_converted(amount: Column | str) -> Column:

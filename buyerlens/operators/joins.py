@@ -46,11 +46,11 @@ def lookup_join(
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
         return side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
 
-    spread = F.coalesce("_spread", F.lit(1))
     # The partition id parts wholly equal rows. Unlike a random number or a row counter, it doesn't
     # depend on the order of rows, so a task that is run again deals them out the same way.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), spread).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
+    row_hash = F.hash(F.spark_partition_id(), *rows.columns)
+    salt = F.when(not_null("_spread"), F.pmod(row_hash, "_spread")).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_spread", F.lit(1)) - 1))
     dealt = with_spread(rows).select(*rows.columns, salt.alias("_salt"))
     repeated = with_spread(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

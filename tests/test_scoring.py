@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from buyerlens.functions.numbers import convert_currency
+from buyerlens.functions.numbers import convert_currency, sum_money
 from buyerlens.functions.scores import DEFAULT_THRESHOLDS, Thresholds, segment_label
 from buyerlens.operators import dashboard, rfm
 from buyerlens.plans import segmentation
@@ -98,6 +98,14 @@ def test_thresholds_can_be_changed_but_must_be_in_order(twelve):
         Thresholds(min_orders=(2, 3, 4, 5))
 
 
+def test_sums_are_exact_for_small_and_huge_amounts(spark):
+    sizes = ["0.01", "999999.99", "1000000.00", "1000000.01", "9999999999999999.99"]
+    amounts = [None, *(sign * Decimal(size) for size in sizes for sign in (1, -1))]
+    rows = [(n, x) for n, group in enumerate(product(amounts, repeat=3)) for x in group]
+    groups = literal_rows(spark, rows, "n int, amount decimal(18,2)").groupBy("n")
+    assert rows_of(groups.agg(sum_money("amount"))) == rows_of(groups.sum("amount"))
+
+
 def test_conversion_keeps_every_digit(spark):
     amounts = spark.sql("SELECT CAST(123456789012345.67 AS DECIMAL(28,2)) AS amount")
     converted = amounts.select(convert_currency(F.col("amount"), Decimal("14680.208701")))
