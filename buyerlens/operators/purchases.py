@@ -30,16 +30,14 @@ def cleaned(shop: Shop) -> Shop:
     return shop.where_orders(usable_order).where_items(is_complete_line())
 
 
-def with_orders(shop: Shop, orders: DataFrame) -> Shop:
-    """The shop with one batch of orders in place of all.
+def narrowed_to(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines or invoice totals, ahead of their join with one batch of orders.
 
-    If the batch is small enough to broadcast, other orders' lines are dropped as they are read,
-    so that the shuffles follow the size of the batch and not that of the line table.
+    If the batch is small enough to broadcast, other orders' rows are dropped as they are read, so
+    that the shuffles follow the size of the batch and not that of the line table.
     """
     invoices = orders.select("invoice_no")
-    if is_small(invoices):
-        return Shop(shop.customers, orders, shop.items.join(invoices, "invoice_no", "left_semi"))
-    return Shop(shop.customers, orders, shop.items)
+    return rows.join(invoices, "invoice_no", "left_semi") if is_small(invoices) else rows
 
 
 def of_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -103,7 +101,12 @@ def purchase_aggregates(where: Column | None = None) -> list[Column]:
     ]
 
 
+def totals_per_buyer(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ``buyer_totals`` of some ``clean_invoices``."""
+    totals = invoices.groupBy("customer_id").agg(*purchase_aggregates())
+    return of_known_customers(totals, customers)
+
+
 def buyer_totals(shop: Shop) -> DataFrame:
     """``customer_id, last_purchase, num_lines, num_orders, spend`` over the clean lines."""
-    totals = clean_invoices(shop).groupBy("customer_id").agg(*purchase_aggregates())
-    return of_known_customers(totals, shop.customers)
+    return totals_per_buyer(clean_invoices(shop), shop.customers)

@@ -11,7 +11,7 @@ from buyerlens.functions.dates import midnight
 from buyerlens.functions.numbers import sum_money
 from buyerlens.functions.scores import DEFAULT_THRESHOLDS, Thresholds
 from buyerlens.operators import profile
-from buyerlens.operators.purchases import of_known_customers, with_orders
+from buyerlens.operators.purchases import narrowed_to, of_known_customers
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import materialize, output_folder, scratch_scope
 from buyerlens.sources.tables import read_shop, read_table, read_tables
@@ -170,10 +170,11 @@ def incremental_customer_profile(
     if done >= last:
         return table.read()
     shop = read_shop(spark, data_dir)
-    pending = with_orders(shop, shop.orders.where(after_load[done] & ~after_load[last]))
-    orders = pending.orders.withColumn("load", sum(after.cast("int") for after in after_load))
+    pending = shop.orders.where(after_load[done] & ~after_load[last])
+    orders = pending.withColumn("load", sum(after.cast("int") for after in after_load))
     with scratch_scope(spark):
-        totals = materialize(profile.order_totals(orders, pending.items, by=["load"]))
+        lines = narrowed_to(shop.items, orders)
+        totals = materialize(profile.order_totals(orders, lines, by=["load"]))
         for number in range(done + 1, last + 1):
             merge_load(table, number, totals.where(F.col("load") == number), shop.customers)
     return table.read()

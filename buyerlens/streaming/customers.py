@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.defaults import LAPSE_DAYS, YEAR_END
 from buyerlens.functions.dates import calendar_day
+from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import sum_money
 from buyerlens.operators import loyalty, purchases, rfm
 from buyerlens.plans.segmentation import scoring_rate
@@ -15,7 +16,7 @@ from buyerlens.sources.schemas import SCORES
 from buyerlens.sources.scratch import materialize, output_folder
 from buyerlens.sources.tables import read_shop, read_table
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, static_input
 
 _TOTALS = "customer_id bigint, last_purchase timestamp_ntz, num_lines bigint, spend decimal(28,2)"
 _COMBINE_TOTALS = {"last_purchase": F.max, "num_lines": F.sum, "spend": sum_money}
@@ -53,8 +54,16 @@ def stream_customer_segments(
     totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, key=["customer_id"])
     published = VersionedTable(spark, f"{folder}/scores", SCORES)
 
+    def sum_complete_lines() -> DataFrame:
+        items = read_table(spark, data_dir, "order_items")
+        return purchases.invoice_totals(items.where(purchases.is_complete_line()))
+
+    line_sums = static_input(sum_complete_lines, pace)
+
     def store(orders: DataFrame, version: int) -> None:
-        added = purchases.buyer_totals(purchases.with_orders(read_shop(spark, data_dir), orders))
+        orders = orders.where(not_null("invoice_date"))
+        invoices = orders.join(purchases.narrowed_to(line_sums(), orders), "invoice_no")
+        added = purchases.totals_per_buyer(invoices, read_table(spark, data_dir, "shop_customers"))
         totals.accumulate(added, version, _COMBINE_TOTALS)
         metrics = rfm.measure_buyers(totals.read(), scoring_rate(spark, data_dir))
         published.replace(rfm.quintile_scores(metrics), version)

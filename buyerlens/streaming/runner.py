@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.sources import files
 from buyerlens.sources.schemas import INPUT_TABLES
-from buyerlens.sources.scratch import scratch_scope
+from buyerlens.sources.scratch import materialize, scratch_scope
 from buyerlens.sources.tables import table_path
 
 
@@ -39,6 +39,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return reader.parquet(path)
 
 
+def static_input(build: Callable[[], DataFrame], pace: Pace) -> Callable[[], DataFrame]:
+    """What each batch calls to get a costly result of the tables that aren't streamed.
+
+    For a backlog that is worked off in several batches, it is computed once. A job that keeps
+    polling builds it anew for each batch, because new files may have arrived there too.
+    """
+    if pace.files_per_batch and pace.poll_seconds is None:
+        stored = materialize(build())
+        return lambda: stored
+    return build
+
+
 def run_stream(
     rows: DataFrame, store_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace
 ) -> None:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from buyerlens.functions.dates import order_day
 from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import sum_money
-from buyerlens.operators.purchases import invoice_totals, with_orders
+from buyerlens.operators.purchases import invoice_totals, narrowed_to
 from buyerlens.operators.rates import quoted_rates
 from buyerlens.sources.scratch import output_folder
-from buyerlens.sources.tables import read_shop
+from buyerlens.sources.tables import read_table
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, static_input
 
 
 def stream_invoice_totals(
@@ -66,12 +66,15 @@ def stream_daily_country_revenue(
     allowed_delay = F.make_dt_interval(hours=F.lit(late_after_hours))
     is_late = F.col("loaded_at") - F.col("invoice_date") > allowed_delay
     combine = {"num_orders": F.sum, "late_orders": F.sum, "revenue": sum_money}
+    line_sums = static_input(
+        lambda: invoice_totals(read_table(spark, data_dir, "order_items")), pace
+    )
 
     def store(orders: DataFrame, version: int) -> None:
-        shop = with_orders(read_shop(spark, data_dir), orders)
+        customers = read_table(spark, data_dir, "shop_customers")
         per_customer_and_day = (
             orders.where(not_null("customer_id", "invoice_date"))
-            .join(invoice_totals(shop.items), "invoice_no", "left")
+            .join(narrowed_to(line_sums(), orders), "invoice_no", "left")
             .groupBy("customer_id", order_day().alias("order_day"))
             .agg(
                 F.count("*").alias("num_orders"),
@@ -79,7 +82,7 @@ def stream_daily_country_revenue(
                 sum_money("total").alias("revenue"),
             )
         )
-        table.accumulate(per_customer_and_day.join(shop.customers, "customer_id"), version, combine)
+        table.accumulate(per_customer_and_day.join(customers, "customer_id"), version, combine)
 
     run_stream(read_stream(spark, data_dir, "shop_orders", pace), store, folder, pace)
     return table.read()

@@ -55,7 +55,10 @@ def add_file(data_dir, name, rows):
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    target = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    # A running stream must never see half a file.
+    pq.write_table(table, folder.parent / "landing")
+    (folder.parent / "landing").rename(target)
 
 
 def write_tables(folder, **tables):

@@ -67,7 +67,7 @@ def test_top_lists_are_cut_down_before_they_are_gathered(spark, tiny_dir):
 def test_a_small_batch_of_orders_drops_other_lines_before_summing(spark, tiny_dir):
     shop = read_shop(spark, tiny_dir)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        plan = plan_of(purchases.invoice_totals(purchases.with_orders(shop, shop.orders).items))
+        plan = plan_of(purchases.narrowed_to(purchases.invoice_totals(shop.items), shop.orders))
     assert re.search(r"HashAggregate.*partial_sum.*\n.*BroadcastHashJoin.*LeftSemi", plan)
 
 

@@ -2,7 +2,10 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -85,6 +88,26 @@ def test_a_late_order_corrects_and_then_withdraws_an_alert(spark, tmp_path, out)
     assert alerts_after("2011-05-01") == []
 
 
+def test_a_polling_job_sees_the_lines_that_arrive_with_new_orders(spark, tmp_path, out):
+    shop_dir = write_tables(tmp_path / "shop", shop_customers=[(1, "UK")])
+    job = partial(sales.stream_daily_country_revenue, output_dir=out, pace=Pace(poll_seconds=1))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, shop_dir)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for invoice_no in ("a", "b"):
+                add_file(shop_dir, "order_items", [(invoice_no, "mug", 1, 5, 5)])
+                add_file(shop_dir, "shop_orders", [order(invoice_no, 1, "2012-01-01")])
+                # The first wait may end with a look at the folder that began too early.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result()) == [(date(2012, 1, 1), "UK", 2, 0, 10)]
+
+
 def test_a_file_with_an_old_time_stamp_is_not_dropped(spark, tmp_path, out):
     shop_dir = write_tables(tmp_path / "shop", invoice_feed=[(1, "new.csv", "2012-01-06", "")])
     ingest.stream_invoice_feed(spark, shop_dir, output_dir=out)
