@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import ratio, sum_money
+from buyerlens.functions.text import without_case_and_accents
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.purchases import cleaned, customer_lines
 from buyerlens.operators.sales import highest_first
 from buyerlens.sources.tables import Shop
 
-# Compares letters only: case, accents and Unicode form are ignored, blanks and punctuation count.
-CASE_AND_ACCENT_BLIND = "UNICODE_CI_AI"
-
 
 def has_product_name() -> Column:
     return F.col("product_name").isNotNull()
@@ -80,14 +78,14 @@ def favourite_products(shop: Shop) -> DataFrame:
 def product_sales_folded(items: DataFrame) -> DataFrame:
     """Sales per product, where names that differ only in case or accents are one product.
 
-    Exact spellings are summed first, so the costly collation runs once per spelling and not once
-    per line. A product goes by its most frequent spelling.
+    Exact spellings are summed first, so names are folded once per spelling and not once per line.
+    A product goes by its most frequent spelling.
     """
     return (
         items.where(has_product_name())
         .groupBy("product_name")
         .agg(F.count("*").alias("lines"), sum_money("line_total").alias("revenue"))
-        .groupBy(F.collate("product_name", CASE_AND_ACCENT_BLIND).alias("folded"))
+        .groupBy(without_case_and_accents(F.col("product_name")).alias("folded"))
         .agg(
             _name_with_most("lines").alias("product_name"),
             F.count("*").alias("spellings"),

@@ -63,6 +63,19 @@ def test_products_count_from_the_first_instant_of_the_day(spark, shop_dir):
     ]
 
 
+def test_names_fold_by_case_and_accents_and_nothing_else(spark, tmp_path):
+    products = [
+        ["ROSE", "Rosé", "Rose\u0301", "rose"],
+        ["VIET", "Việt", "Vie\u0323\u0302t"],
+        ["ΟΔΟΣ", "οδός"],
+        *([name] for name in ("rose ", "rose\u00a0", "rose\u200b", "ro-se", "ｒose", "")),
+    ]
+    lines = [(None, name, 1, 1, 1) for spellings in products for name in spellings]
+    folded = sales.product_sales_folded(spark, write_tables(tmp_path, order_items=lines))
+    expected = sorted((spellings[0], len(spellings)) for spellings in products)
+    assert rows_of(folded, "product_name", "spellings") == expected
+
+
 def test_the_average_is_per_invoice_and_guests_are_one_buyer(spark, shop_dir):
     average = rows_of(sales.average_invoice_total(spark, shop_dir))
     assert average == [(5, Decimal("344.85"), pytest.approx(68.97))]
