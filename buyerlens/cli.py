@@ -28,6 +28,7 @@ from buyerlens.plans import (
     quality,
     sales,
     segmentation,
+    storage,
     tagging,
 )
 from buyerlens.session import build_session
@@ -51,6 +52,7 @@ JOB_MODULES = (
     streamed_customers,
     streamed_sales,
     streamed_ingest,
+    storage,
 )
 
 # By default Spark trims CSV text and escapes quotes with backslashes, which other tools misread.

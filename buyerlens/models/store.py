@@ -16,7 +16,4 @@ def save_parameters(spark: SparkSession, path: str, parameters: Mapping[str, flo
 
 
 def load_parameters(spark: SparkSession, path: str) -> dict[str, float]:
-    table = VersionedTable(spark, path, _SCHEMA)
-    if table.last_version() < 0:
-        raise FileNotFoundError(f"Nothing is stored at {path}.")
-    return dict(table.read().collect())
+    return dict(VersionedTable.open(spark, path).read().collect())

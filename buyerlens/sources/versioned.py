@@ -27,6 +27,9 @@ from buyerlens.sources.tables import literal_rows
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-(full|changes)")
 
+# The key is stored with the rows, under this name in the metadata of the first column.
+_KEY_METADATA = "table_key"
+
 
 class _Folder(NamedTuple):
     version: int
@@ -51,6 +54,15 @@ class VersionedTable:
     key: Sequence[str] = ()
     max_folders: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """An existing table, with the schema and key that were stored in its files."""
+        folders = cls(spark, path, schema="")._live_folders()
+        if not folders:
+            raise FileNotFoundError(f"No table is stored at {path}.")
+        stored = spark.read.parquet(f"{path}/{folders[-1].name}").schema
+        return cls(spark, path, stored.toNullable().toDDL(), stored[0].metadata[_KEY_METADATA])
+
     def last_version(self) -> int:
         """The newest complete version, or -1 if the table doesn't exist yet."""
         complete = filter(self._is_complete, reversed(self._folders()))
@@ -175,8 +187,9 @@ class VersionedTable:
             raise ValueError(f"{self.path} is at version {last}; can't write version {version}.")
         tries = [folder.attempt for folder in self._folders() if folder.version == version]
         folder = _Folder(version, max(tries, default=-1) + 1, kind)
+        rows = self._conform(rows)
         (
-            self._conform(rows)
+            rows.withMetadata(rows.columns[0], {_KEY_METADATA: list(self.key)})
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/{folder.name}")
         )

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from buyerlens.plans import storage
 from buyerlens.session import run_together
 from buyerlens.sources.scratch import materialize, scratch_scope, shared_folder
 from buyerlens.sources.tables import literal_rows
@@ -75,6 +76,22 @@ def test_an_appended_table_can_be_compacted_between_a_batch_and_its_replay(spark
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
 
 
+def test_a_table_is_read_and_compacted_by_its_path_alone(spark, table, rows):
+    with pytest.raises(FileNotFoundError):
+        storage.stored_table(spark, table.path)
+    table.upsert(rows(("a", 0)), 1)
+    table.upsert(rows(("a", 1), ("b", 1)), 1)
+    table.upsert(rows(("a", 2)), 2)
+    table.upsert(rows(), 3)
+    assert rows_of(storage.stored_table(spark, table.path)) == [("a", 2), ("b", 1)]
+
+    spare = storage.compact_stored_table(spark, table.path)
+
+    assert rows_of(spare) == [(f"{table.path}/000000001-000-changes",)]
+    assert VersionedTable.open(spark, table.path).key == ["name"]
+    assert rows_of(storage.stored_table(spark, table.path)) == [("a", 2), ("b", 1)]
+
+
 def test_an_earlier_version_cannot_be_rewritten(table, rows):
     table.upsert(rows(("a", 1)), 2)
     with pytest.raises(ValueError):

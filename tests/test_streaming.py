@@ -10,10 +10,11 @@ from pathlib import Path
 
 import pytest
 
-from buyerlens.sources.versioned import VersionedTable
+from buyerlens.operators.tag_changes import PAIR
+from buyerlens.plans.storage import stored_table
 from buyerlens.streaming import customers, ingest, sales
 from buyerlens.streaming.runner import Pace
-from tests.shops import AWKWARD_SHOP
+from tests.shops import AWKWARD_SHOP, HUGE_ID
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -70,7 +71,9 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, tmp_path, out, job, st
         (commits / note).unlink()
     land_next_piece()
     assert_matches_sql(catch_up(), shop_dir, statement_of(job))
+    stored = rows_of(stored_table(spark, str(commits.parents[1] / written)))
     assert_matches_sql(catch_up(), shop_dir, statement_of(job))
+    assert rows_of(stored_table(spark, str(commits.parents[1] / written))) == stored
 
 
 def test_a_late_order_corrects_and_then_withdraws_an_alert(spark, tmp_path, out):
@@ -119,16 +122,18 @@ def test_a_file_with_an_old_time_stamp_is_not_dropped(spark, tmp_path, out):
     assert rows_of(summary, "file_name", "num_malformed") == [("new.csv", 1), ("old.csv", 1)]
 
 
-def test_invalid_tag_requests_are_quarantined_once_with_their_reason(spark, tmp_path, out):
+def test_tag_requests_delivered_again_are_linked_or_quarantined_once(spark, tmp_path, out):
     shop_dir = write_tables(tmp_path / "shop", **AWKWARD_SHOP)
     add_file(shop_dir, "tag_link_requests", AWKWARD_SHOP["tag_link_requests"])
 
     ingest.stream_tag_requests(spark, shop_dir, output_dir=out, pace=FILE_BY_FILE)
 
-    schema = "request_id bigint, reason string"
-    assert rows_of(VersionedTable(spark, f"{out}/tag_requests/quarantine", schema).read()) == [
+    quarantine = stored_table(spark, f"{out}/tag_requests/quarantine")
+    assert rows_of(quarantine, "request_id", "reason") == [
         (2, "null_end"),
         (3, "null_end"),
         (4, "unknown_customer"),
         (6, "unknown_tag"),
     ]
+    links = rows_of(stored_table(spark, f"{out}/tag_requests/customer_tags"), *PAIR)
+    assert links == sorted({*AWKWARD_SHOP["customer_tags"], (1, 1), (HUGE_ID, 20)})
