@@ -1,4 +1,5 @@
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,11 @@ def test_every_job_has_help(capsys):
     assert "--recency-top" in capsys.readouterr().out
 
 
+def test_the_readme_lists_exactly_the_jobs():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- `(\w+)`", readme, re.MULTILINE)) == sorted(cli.jobs())
+
+
 def test_options_reach_the_job(spark, run, out):
     options = "--frequency orders --recency-top 5 --before 2011-12-02 --rate 2".split()
     run("current_scores", *options, "--save", out)

@@ -63,6 +63,14 @@ def test_composite_keys(skewed, as_if_large):
     assert rows_of(lookup_join(skewed, pairs, key)) == rows_of(skewed.join(pairs, key))
 
 
+def test_struct_keys_let_a_hot_null_match(skewed, as_if_large):
+    rows = skewed.withColumn("key", F.struct("key"))
+    sizes = rows.groupBy("key").count()
+    salted = lookup_join(rows, sizes, "key")
+    assert "_salt" in plan_of(salted)
+    assert rows_of(salted.drop("key")) == rows_of(rows.join(sizes, "key").drop("key"))
+
+
 def test_a_small_side_is_left_to_spark(skewed, lookup):
     plan = plan_of(lookup_join(skewed, lookup, "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
