@@ -1,5 +1,6 @@
 """The scoring rules: segments from quintile scores, and marks from fixed thresholds."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -33,12 +34,18 @@ SEGMENTS = (*(rule.name for rule in SEGMENT_RULES), OTHER_SEGMENT)
 def segment_label(
     r_score: Column, f_score: Column, rules: Sequence[SegmentRule] = SEGMENT_RULES
 ) -> Column:
-    """The segment for a recency and a frequency score. Spend plays no part."""
-    matches = [
-        F.when((r_score >= rule.min_r_score) & (f_score >= rule.min_f_score), rule.name)
-        for rule in rules
-    ]
-    return F.coalesce(*matches, F.lit(OTHER_SEGMENT))
+    """The segment for a one-digit recency and frequency score. Spend plays no part.
+
+    The rules are laid out as a table, so each score is read once. A chain of conditions would
+    repeat the scores' expressions wherever Spark inlines them, beyond what the JVM compiles.
+    """
+
+    def first_match(r: int, f: int) -> str:
+        reached = (rule.name for rule in rules if r >= rule.min_r_score and f >= rule.min_f_score)
+        return next(reached, OTHER_SEGMENT)
+
+    table = json.dumps([first_match(r, f) for r in range(10) for f in range(10)])
+    return F.from_json(F.lit(table), "array<string>")[r_score * 10 + f_score]
 
 
 def score_code(r_score: Column, f_score: Column, m_score: Column) -> Column:

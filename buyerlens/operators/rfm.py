@@ -135,15 +135,16 @@ def score_within_groups(
 
     Groups may be many and of any size, and null is a group like any other.
     """
-    buyers = rank_rows(metrics, [*by, *_FREQUENCY_ORDER]).rows.withColumn("peers", F.struct(*by))
+    peers = F.struct(*by).alias("peers")
+    buyers = rank_rows(metrics, [*by, *_FREQUENCY_ORDER]).rows.select("*", peers)
     cuts = (
         scaled_edges(value_counts(buyers, ["recency", "spend"], by), by=by)
-        .groupBy(F.struct(*by).alias("peers"), "size")
+        .groupBy(peers, "size")
         .pivot("measure", ["recency", "spend"])
         .agg(F.first(bin_cuts(F.col("edges"))))
         .withColumnsRenamed({"recency": "recency_cuts", "spend": "spend_cuts"})
     )
-    starts = buyers.groupBy("peers").agg((F.min("rank") - 1).alias("start"))
+    starts = buyers.groupBy(*by).agg(peers, (F.min("rank") - 1).alias("start")).drop(*by)
     scored = scoring.with_scores(
         lookup_join(buyers, materialize(cuts.join(starts, "peers")), "peers"),
         value_bin(F.col("recency"), F.col("recency_cuts")),
