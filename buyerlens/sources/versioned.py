@@ -80,7 +80,8 @@ class VersionedTable:
         )
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return self._overlay(self._scan([oldest]), latest.drop("_version", "_age"))
+        unchanged = self._matching(self._scan([oldest]), changes, "left_anti")
+        return unchanged.unionByName(latest.drop("_version", "_age"))
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
@@ -111,7 +112,8 @@ class VersionedTable:
             self.append(rows, version)
         else:
             changes = materialize(self._conform(rows))
-            self.replace(self._overlay(self.read(before=version), changes), version)
+            unchanged = self._matching(self.read(before=version), changes, "left_anti")
+            self.replace(unchanged.unionByName(changes), version)
 
     def accumulate(
         self, rows: DataFrame, version: int, combine: Mapping[str, Callable[[str], Column]]
@@ -177,9 +179,6 @@ class VersionedTable:
         same_key = [F.col(f"stored.{k}").eqNullSafe(F.col(f"changes.{k}")) for k in self.key]
         return stored.alias("stored").join(changes.alias("changes"), same_key, how)
 
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._matching(stored, changes, "left_anti").unionByName(changes)
-
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         last = self.last_version()
         version = last + 1 if version is None else version
