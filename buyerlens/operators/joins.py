@@ -5,6 +5,7 @@ the joins that must keep every row: one reseller's orders, one invoice's lines,
 """
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -48,7 +49,8 @@ def lookup_join(
 
     # The partition id parts wholly equal rows. Unlike a random number or a row counter, it doesn't
     # depend on the order of rows, so a task that is run again deals them out the same way.
-    row_hash = F.hash(F.spark_partition_id(), *rows.columns)
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"map<|variant", kind)]
+    row_hash = F.hash(F.spark_partition_id(), *hashable)
     salt = F.when(not_null("_spread"), F.pmod(row_hash, "_spread")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_spread", F.lit(1)) - 1))
     dealt = with_spread(rows).select(*rows.columns, salt.alias("_salt"))

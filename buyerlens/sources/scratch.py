@@ -58,10 +58,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, and return them as a table without lineage at a ``scratch_path``."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, and return them as a table without lineage at a ``scratch_path``.
+
+    A ``path`` taken before entering a ``scratch_scope`` lets the table outlast that scope.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
