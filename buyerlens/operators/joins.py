@@ -7,7 +7,8 @@ the joins that must keep every row: one reseller's orders, one invoice's lines,
 import math
 import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,26 +26,36 @@ PARTS_PER_TASK = 8
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+# The hot keys of this many tables are remembered, so that each is sampled once.
+_REMEMBERED_TABLES = 256
+
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_of: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``rows.join(lookup, on, how)``, for a lookup with few rows per key.
 
     If either side is within Spark's broadcast limit, no key can overload a task and the join is
     left to Spark. Otherwise a sample finds the hot keys, null included. Their rows are dealt over
     as many tasks as their share calls for, and only their lookup rows are repeated to match.
-    The sample decides where rows go, never which rows come out.
+    The sample decides where rows go, never which rows come out. It is taken from ``keys_of`` if
+    that is given: a table with the same keys as ``rows`` that is cheaper to read.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = None if is_small(lookup) or is_small(rows) else _hot_keys(rows, keys)
+    sampled = rows if keys_of is None else keys_of
+    hot = None if is_small(lookup) or is_small(sampled) else _hot_keys(sampled, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
 
     def with_spread(side: DataFrame) -> DataFrame:
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        fields = rows.schema.toNullable()
+        key_hash = F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
         return side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
 
     # The partition id parts wholly equal rows. Unlike a random number or a row counter, it doesn't
@@ -59,10 +70,15 @@ def lookup_join(
 
 
 def flag_matches(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], flag: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    flag: str,
+    keys_of: DataFrame | None = None,
 ) -> DataFrame:
     """``rows`` with a boolean column saying whether ``lookup``, unique on the key, has a match."""
-    matched = lookup_join(rows, lookup.select(on).withColumn(flag, F.lit(True)), on, "left")
+    flags = lookup.select(on).withColumn(flag, F.lit(True))
+    matched = lookup_join(rows, flags, on, "left", keys_of)
     return matched.withColumn(flag, F.col(flag).isNotNull())
 
 
@@ -75,7 +91,11 @@ def not_yet_in(rows: DataFrame, tables: Iterable[DataFrame], key: Sequence[str])
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -85,13 +105,27 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
-    sightings = sample.groupBy("key_hash").count()
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    spreads = _spreads(_KeyHashes(hashes, hashes.semanticHash(), _estimated_bytes(rows)), tasks)
+    return literal_rows(spark, spreads, "_key_hash bigint, _spread int") if spreads else None
+
+
+@dataclass(frozen=True)
+class _KeyHashes:
+    """Counts as equal to any of the same plan and size. A mistake here costs balance, not rows."""
+
+    rows: DataFrame = field(compare=False)
+    plan: int
+    size: int
+
+
+@lru_cache(_REMEMBERED_TABLES)
+def _spreads(hashes: _KeyHashes, tasks: int) -> list[tuple[int, int]]:
+    sightings = hashes.rows.sample(SAMPLE_FRACTION, seed=0).groupBy("key_hash").count()
     share = F.col("count") / sightings.agg(F.sum("count")).scalar()
     hot = (
         sightings.withColumn("share", share)
         .where((F.col("count") >= MIN_SIGHTINGS) & (F.col("share") >= 0.5 / tasks))
         .collect()
     )
-    spreads = [(key.key_hash, math.ceil(PARTS_PER_TASK * tasks * key.share)) for key in hot]
-    return literal_rows(spark, spreads, "_key_hash bigint, _spread int") if spreads else None
+    return [(key.key_hash, math.ceil(PARTS_PER_TASK * tasks * key.share)) for key in hot]

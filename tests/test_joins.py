@@ -71,6 +71,22 @@ def test_struct_keys_let_a_hot_null_match(skewed, as_if_large):
     assert rows_of(salted.drop("key")) == rows_of(rows.join(sizes, "key").drop("key"))
 
 
+def test_rows_with_maps_and_keys_that_cannot_be_null_are_salted(skewed, as_if_large):
+    rows = skewed.fillna(0).select(F.struct("key").alias("key"), F.create_map("key", "payload"))
+    rows = rows.toDF("key", "pairs")
+    keys = skewed.select(F.struct("key").alias("key")).distinct()
+    salted = lookup_join(rows, keys, "key", "left")
+    assert "_salt" in plan_of(salted) and len(salted.collect()) == SIZE
+
+
+def test_a_table_is_sampled_once_for_all_its_joins(spark, skewed, lookup, as_if_large):
+    joined = lookup_join(skewed, lookup, "key", "left")
+    spark.sparkContext.setJobGroup("further joins", "")
+    again = lookup_join(joined, lookup.toDF("key", "found_again"), "key", keys_of=skewed)
+    assert "_salt" in plan_of(again)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("further joins") == []
+
+
 def test_a_small_side_is_left_to_spark(skewed, lookup):
     plan = plan_of(lookup_join(skewed, lookup, "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
