@@ -1,28 +1,41 @@
 """Comparing names loosely."""
 
+import re
 import unicodedata
+from collections import defaultdict
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode's blocks of combining diacritical marks. Other marks, such as the vowel signs of Hindi
+# and Thai or the voicing marks of Japanese, make different words.
+_ACCENT = "[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\ufe20-\ufe2f]"
+
 
 def without_case_and_accents(text: Column) -> Column:
-    """A key shared by texts that differ only in case, in accents or in how accents are encoded.
+    """A key shared by texts that differ only in case, in accents or in how marks are encoded.
 
     Spark's accent-blind collations go further: they also take a no-break space for a space, and
     skip control characters.
     """
-    accented, plain = _base_letters()
-    return F.upper(F.regexp_replace(F.translate(text, accented, plain), r"\p{Mn}", ""))
+    bases, letters_by_marks = _decompositions()
+    for marks, letters in letters_by_marks.items():
+        text = F.regexp_replace(text, f"[{letters}]", f"$0{marks}")
+    taken_apart = F.translate(text, "".join(bases), "".join(bases.values()))
+    # Only lowering and then raising brings ß, ẞ and SS together. Spark would drop the first of the
+    # two steps if they were adjacent.
+    return F.upper(F.regexp_replace(F.lower(taken_apart), _ACCENT, ""))
 
 
 @cache
-def _base_letters() -> tuple[str, str]:
-    """Every letter that Unicode takes apart into one letter and accents, and that one letter."""
-    bases = {}
+def _decompositions() -> tuple[dict[str, str], dict[str, str]]:
+    """The base of every letter that has marks, and those letters by their marks but for accents."""
+    bases, letters_by_marks = {}, defaultdict(str)
     for letter in filter(str.isalpha, map(chr, range(0x80, 0x10000))):
         base, *marks = unicodedata.normalize("NFD", letter)
         if base != letter and all(unicodedata.category(mark) == "Mn" for mark in marks):
             bases[letter] = base
-    return "".join(bases), "".join(bases.values())
+            if kept := re.sub(_ACCENT, "", "".join(marks)):
+                letters_by_marks[kept] += letter
+    return bases, letters_by_marks
