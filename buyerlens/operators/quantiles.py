@@ -7,6 +7,7 @@ The block totals tell which few blocks hold a quantile, and only those are sorte
 Edges are kept multiplied by the number of bins, which makes the interpolation exact.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,18 +28,25 @@ def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = (
     return values.groupBy(*by, "measure", "value").agg(F.count("*").alias("n"))
 
 
-def scaled_edges(counts: DataFrame, bins: int = QUINTILES, by: Sequence[str] = ()) -> DataFrame:
+def scaled_edges(
+    counts: DataFrame, bins: int = QUINTILES, by: Sequence[str] = (), dense: bool = False
+) -> DataFrame:
     """From ``value_counts``, one row per group and measure: ``*by, measure, size, edges``.
 
     ``size`` is the number of values. ``edges`` lists the ``bins + 1`` quantiles from the minimum
-    to the maximum, each times ``bins``.
+    to the maximum, each times ``bins``. Values that lie much closer together than cents are
+    ``dense``: their blocks are cut by rank, which costs a distributed sort of the distinct ones.
     """
     if not 1 <= bins <= MAX_BINS:
         raise ValueError(f"There must be from 1 to {MAX_BINS} bins.")
+    block = _block(F.col("value"))
+    if dense:
+        counts, distinct = rank_rows(counts, [*by, "measure", "value"])
+        block = whole_quotient(F.col("rank"), math.isqrt(distinct) + 1)
     # Struct keys are never null: null groups match, and both uses of the counts share a shuffle.
     counts = counts.select(
         F.struct(*by, "measure").alias("series"),
-        F.struct(_block(F.col("value"))).alias("block"),
+        F.struct(block).alias("block"),
         "value",
         "n",
     )
@@ -112,13 +120,13 @@ def position_bin(position: Column, size: Column, bins: int = QUINTILES) -> Colum
 
 
 def table_bins(
-    rows: DataFrame, measures: Sequence[str], bins: int = QUINTILES
+    rows: DataFrame, measures: Sequence[str], bins: int = QUINTILES, dense: bool = False
 ) -> dict[str, Column]:
     """Each measure's zero-based bin among all rows, with the edges as literals.
 
     One short row per measure is collected, whatever the size of the table.
     """
-    edges = scaled_edges(value_counts(rows, measures), bins)
+    edges = scaled_edges(value_counts(rows, measures), bins, dense=dense)
     edge_type = edges.schema["edges"].dataType.elementType.simpleString()
     found = dict.fromkeys(measures, [0]) | {row.measure: row.edges for row in edges.collect()}
     return {
@@ -130,11 +138,24 @@ def table_bins(
 def key_bin(rows: DataFrame, key: Sequence[str], bins: int = QUINTILES) -> Column:
     """The zero-based bin of a row's position in ascending order of a unique key.
 
-    Only the keys are ranked. The last key of each bin is collected, and a row is binned by
-    comparing its own key with those.
+    The key starts with a count, which takes few distinct values. Their frequencies tell in which
+    of them each bin ends, and only the keys that start with those are ranked. The last key of each
+    bin is collected, and a row is binned by comparing its own key with those.
     """
-    ranked, size = rank_rows(rows.select(*key), key)
-    last_ranks = [step * (size - 1) // bins + 1 for step in range(1, bins) if size]
+    everything = Window.partitionBy("measure")
+    last_rank = whole_quotient(F.col("step") * (F.col("size") - 1), bins) + 1
+    ends = (
+        value_counts(rows, key[:1])
+        .withColumn("size", F.sum("n").over(everything))
+        .withColumn("before", F.sum("n").over(everything.orderBy("value")) - F.col("n"))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+        .withColumn("place", last_rank - F.col("before"))
+        .where((F.col("step") < bins) & F.col("place").between(1, F.col("n")))
+        .collect()
+    )
+    sizes = {end.value: end.n for end in ends}
+    ranked, _ = rank_rows(rows.select(*key).where(F.col(key[0]).isin(*sizes)), key)
+    last_ranks = [end.place + sum(n for v, n in sizes.items() if v < end.value) for end in ends]
     last_rows = {row["rank"]: row for row in ranked.where(F.col("rank").isin(last_ranks)).collect()}
     last_keys = (F.struct(*(F.lit(last_rows[at][k]).alias(k) for k in key)) for at in last_ranks)
     return sum(((F.struct(*key) > last).cast("int") for last in last_keys), F.lit(0))
@@ -143,8 +164,8 @@ def key_bin(rows: DataFrame, key: Sequence[str], bins: int = QUINTILES) -> Colum
 def with_quantile_bin(
     rows: DataFrame, column: str, bins: int = QUINTILES, name: str = "bin"
 ) -> DataFrame:
-    """``rows`` with the zero-based quantile bin of one column."""
-    return rows.withColumn(name, table_bins(rows, [column], bins)[column])
+    """``rows`` with the zero-based quantile bin of one column, however close its values lie."""
+    return rows.withColumn(name, table_bins(rows, [column], bins, dense=True)[column])
 
 
 def quantile_edges(rows: DataFrame, measures: Sequence[str], bins: int = QUINTILES) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate
+from unittest import mock
 
 import pandas as pd
 import pytest
@@ -84,6 +85,22 @@ def test_key_bins_split_ties_by_id(spark, size):
     assert [row[2] for row in rows_of(found)] == [exact_bin(at, edges) for at in range(size)]
 
 
+def test_key_bins_rank_only_the_frequencies_that_hold_a_cut(spark):
+    table = spark.range(10_000).select((F.col("id") % 100).alias("frequency"), "id")
+    with mock.patch.object(quantiles, "rank_rows", wraps=rank_rows) as ranking:
+        bins = quantiles.key_bin(table, ["frequency", "id"])
+    assert ranking.call_args.args[0].count() == 400
+    assert rows_of(table.groupBy(bins).count()) == [(number, 2000) for number in range(5)]
+
+
+def test_close_values_are_sorted_in_small_blocks_only(spark):
+    table = spark.range(40_000).select((F.col("id") / 10_000).cast("decimal(18,8)").alias("x"))
+    with mock.patch.object(quantiles, "_edges_touched", wraps=quantiles._edges_touched) as sorting:
+        binned = quantiles.with_quantile_bin(table, "x")
+    assert max(call.args[0].count() for call in sorting.call_args_list) < 2500
+    assert rows_of(binned.groupBy("bin").count()) == [(number, 8000) for number in range(5)]
+
+
 @pytest.mark.parametrize("size", [0, 3, 5000])
 def test_ranks_and_running_totals_across_ranges(spark, size, as_if_large):
     chance = random.Random(size)
