@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.models.evaluation import NotConverged
 from buyerlens.models.store import load_parameters, save_parameters
 
 FEATURES = ("z_recency", "z_frequency", "z_spend")
@@ -68,11 +69,14 @@ class Clustering:
         return cls(mean, deviation, centres)
 
 
-def fit_clusters(metrics: DataFrame, clusters: int, seed: int) -> Clustering:
+def fit_clusters(
+    metrics: DataFrame, clusters: int, seed: int, max_passes: int = 1000
+) -> Clustering:
     """Learn up to ``clusters`` groups, numbered from the highest spend to the lowest.
 
     The random start depends on how rows are laid out. They are therefore laid out by id and by
-    their number alone, which gives the same groups on any cluster and for any row order.
+    their number alone, which gives the same groups on any cluster and for any row order. Centres
+    that still move after ``max_passes`` are an error.
     """
 
     def moments(value: Column) -> Column:
@@ -98,7 +102,9 @@ def fit_clusters(metrics: DataFrame, clusters: int, seed: int) -> Clustering:
     )
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(laid_out)
     # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
-    fitted = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+    fitted = KMeans(k=clusters, seed=seed, maxIter=max_passes, tol=0.01, solver="row").fit(points)
+    if fitted.summary.numIter >= max_passes:
+        raise NotConverged(max_passes)
     centres = [dict(zip(FEATURES, c.tolist(), strict=True)) for c in fitted.clusterCenters()]
     centres.sort(key=lambda centre: -centre["z_spend"])
     return replace(scaling, centres=centres)

@@ -1,14 +1,31 @@
 """How good an estimate is."""
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.nulls import not_null
+from buyerlens.functions.numbers import ratio
+from buyerlens.operators.ranking import rank_rows
 
-def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float:
-    """The chance that a row with the outcome scores above one without; ties count half."""
-    pairs = rows.select(F.col(score).cast("double"), F.col(outcome).cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=outcome).evaluate(pairs)
+
+class NotConverged(RuntimeError):
+    """A fit used up the passes it was allowed before its parameters settled."""
+
+    def __init__(self, passes: int) -> None:
+        super().__init__(f"The fit had not converged after {passes} passes; raise max_passes.")
+
+
+def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float | None:
+    """The exact chance that a row with the outcome scores above one without; ties count half.
+
+    It is undefined unless there are rows of both kinds.
+    """
+    counts = rows.where(not_null(score)).groupBy(score)
+    counts = counts.agg(F.count_if(outcome).alias("_yes"), F.count_if(~F.col(outcome)).alias("_no"))
+    ranked, _ = rank_rows(counts, [score], {"_no_so_far": "_no"})
+    yes, no = F.col("_yes").cast("decimal(19,0)"), F.col("_no")
+    twice_won = F.sum(yes * (2 * F.col("_no_so_far") - no))
+    return ranked.agg(ratio(twice_won, 2 * F.sum(yes) * F.sum(no))).first()[0]
 
 
 def squared_errors(rows: DataFrame, actual: Column, **estimates: Column) -> dict[str, float | None]:

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.numbers import number_array
-
-MAX_PASSES = 60
+from buyerlens.models.evaluation import NotConverged
 
 # All in the logarithms of the parameters: the distance between trial points, the step that counts
 # as converged, and the width of a faint prior that keeps estimates finite when data is scarce.
@@ -32,13 +31,14 @@ def log_beta(a: Column, b: Column) -> Column:
 
 
 def maximize_likelihood(
-    cells: DataFrame, log_likelihood: Column, start: Mapping[str, float]
+    cells: DataFrame, log_likelihood: Column, start: Mapping[str, float], max_passes: int = 1000
 ) -> dict[str, float]:
     """The parameters that make ``cells``, each weighted by its ``count``, most likely.
 
     ``log_likelihood`` reads the parameters as columns of the names in ``start``. This is Newton's
     method: one aggregation gives the likelihood at a few points around the current estimate, and
-    with them its slope and curvature. A step that makes things worse is halved.
+    with them its slope and curvature. A step that makes things worse is halved. Not converging
+    within ``max_passes`` is an error.
     """
     names, size = list(start), len(start)
     axes = np.eye(size)
@@ -63,7 +63,7 @@ def maximize_likelihood(
         return prior + [sums.get(index, 0.0) for index in range(len(points))]
 
     best, best_value, step = origin, -math.inf, np.zeros(size)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         value, *around = evaluate(best + step + offsets)
         if value >= best_value:
             best, best_value = best + step, value
@@ -77,8 +77,8 @@ def maximize_likelihood(
         else:
             step = step / 2
         if np.abs(step).max() < _TOLERANCE:
-            break
-    return dict(zip(names, np.exp(best + step).tolist(), strict=True))
+            return dict(zip(names, np.exp(best + step).tolist(), strict=True))
+    raise NotConverged(max_passes)
 
 
 def _uphill_step(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:

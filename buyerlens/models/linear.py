@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.models.evaluation import NotConverged
 from buyerlens.models.store import load_parameters, save_parameters
 from buyerlens.sources.tables import literal_rows
 
@@ -44,24 +45,32 @@ class LinearModel:
         return cls(weights, intercept)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: Column) -> LinearModel:
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], outcome: Column, max_passes: int = 200
+) -> LinearModel:
     """Learn the probability of a boolean outcome, in a few passes of reweighted least squares."""
-    return _fit(GeneralizedLinearRegression(family="binomial", tol=1e-4), rows, features, outcome)
+    learner = GeneralizedLinearRegression(family="binomial", tol=1e-4, maxIter=max_passes)
+    fitted = _fit(learner, rows, features, outcome)
+    if fitted.summary.numIterations >= max_passes:
+        raise NotConverged(max_passes)
+    return _as_linear_model(fitted, features)
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
     """Learn a number by least squares, in one pass."""
-    return _fit(LinearRegression(solver="normal"), rows, features, target)
+    fitted = _fit(LinearRegression(solver="normal"), rows, features, target)
+    return _as_linear_model(fitted, features)
 
 
-def _fit(
-    learner: Estimator, rows: DataFrame, features: Sequence[str], label: Column
-) -> LinearModel:
+def _fit(learner: Estimator, rows: DataFrame, features: Sequence[str], label: Column) -> Model:
     prior = literal_rows(rows.sparkSession, _PRIOR, "label double, weight double").coalesce(1)
     examples = rows.select(
         label.cast("double").alias("label"), F.lit(1.0).alias("weight"), *features
     ).union(prior.select("*", *(F.lit(0.0) for _ in features)))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    fitted = learner.setWeightCol("weight").setRegParam(RIDGE).fit(vectors)
+    return learner.setWeightCol("weight").setRegParam(RIDGE).fit(vectors)
+
+
+def _as_linear_model(fitted: Model, features: Sequence[str]) -> LinearModel:
     weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(weights, fitted.intercept)

@@ -17,7 +17,7 @@ from buyerlens.operators.purchases import clean_invoices, of_known_customers
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Shop
 
-# Keeps a prediction finite when a model fitted on very few customers is applied far from them.
+# No money column holds more. Only a model that was fitted on quite other customers predicts it.
 _LARGEST_AMOUNT = 1e26
 
 
@@ -96,4 +96,6 @@ def fit_spend(training: DataFrame) -> LinearModel:
 
 def predicted_spend(model: LinearModel) -> Column:
     """The typical spend by a ``fit_spend`` model. Being typical, it sums to less than revenue."""
-    return F.least(F.expm1(F.greatest(model.estimate(), F.lit(0.0))), F.lit(_LARGEST_AMOUNT))
+    spend = F.expm1(F.greatest(model.estimate(), F.lit(0.0)))
+    broken = F.raise_error("The spend model predicts an impossible amount; fit it on more data.")
+    return F.when(spend < _LARGEST_AMOUNT, spend).otherwise(broken)

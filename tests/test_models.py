@@ -7,7 +7,9 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from buyerlens.models import clusters, lookalikes
+from buyerlens.models import clusters, evaluation, lookalikes, outlook
+from buyerlens.models.likelihood import maximize_likelihood
+from buyerlens.models.linear import LinearModel, fit_logistic
 from buyerlens.models.store import load_parameters
 from buyerlens.operators import rfm
 from buyerlens.plans import predictions
@@ -55,6 +57,28 @@ def area_under_roc(scores, outcomes):
     return (np.sign(scores[outcomes, None] - scores[~outcomes]).mean() + 1) / 2
 
 
+def test_the_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
+    rows = spark.range(6000, numPartitions=1).selectExpr(
+        "id - id % 7 % 2 AS score", "pmod(hash(id), 6000) < id AS outcome"
+    )
+    exact = area_under_roc(*zip(*rows.collect()))
+    assert evaluation.area_under_roc(rows, "score", "outcome") == pytest.approx(exact, abs=1e-12)
+    assert evaluation.area_under_roc(rows.where("outcome"), "score", "outcome") is None
+
+
+def test_no_fit_stops_and_no_prediction_is_clipped_in_silence(spark, tiny_dir):
+    metrics = rfm.rfm_metrics(read_shop(spark, tiny_dir))
+    poisson = F.col("recency") * F.ln("mean") - F.col("mean")
+    with pytest.raises(evaluation.NotConverged):
+        maximize_likelihood(metrics.groupBy("recency").count(), poisson, {"mean": 1}, max_passes=2)
+    with pytest.raises(evaluation.NotConverged):
+        clusters.fit_clusters(metrics, 7, seed=0, max_passes=1)
+    with pytest.raises(evaluation.NotConverged):
+        fit_logistic(metrics, ["recency"], F.col("recency") > 100, max_passes=1)
+    with pytest.raises(Exception, match="impossible amount"):
+        metrics.select(outlook.predicted_spend(LinearModel({"recency": 1.0}, 0.0))).collect()
+
+
 def test_lapse_prediction(spark, sample_dir, past_dir, out):
     found = as_table(predictions.lapse_prediction(spark, sample_dir, output_dir=out))
     area = area_under_roc(found.probability, found.lapsed)
