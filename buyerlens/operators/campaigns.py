@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 WIN_BACK_SEGMENTS = ("At Risk", "Cant Lose Them")
 
 # The most that marketing can add to a customer's expected revenue, as a share of it. These are
-# planning assumptions: the tables hold no campaign results to learn them from.
+# planning assumptions, to be held against what ``campaign_uplift`` measures.
 ASSUMED_UPLIFT = {
     "Champions": 0.05,
     "Loyal Customers": 0.10,
@@ -59,6 +59,7 @@ def allocate_budget(
     budget: Decimal,
     saturation: float,
     uplift: Mapping[str, float] = ASSUMED_UPLIFT,
+    min_return: float = 0.0,
 ) -> DataFrame:
     """Split ``budget`` over ``customer_id, segment, expected_revenue`` for the best return.
 
@@ -68,7 +69,8 @@ def allocate_budget(
     ``saturation * (ln(potential) - level)`` if that is positive. In order of potential, running
     totals give the level that uses up the budget directly, without a search.
 
-    Amounts are whole cents that add up to the budget, unless nobody has any potential.
+    Amounts are whole cents that add up to the budget, unless nobody has any potential. With a
+    ``min_return``, spending stops where one more unit would return less; 1 is break-even.
     """
     if budget < 0 or saturation <= 0:
         raise ValueError("The budget can't be negative, and the saturation must be positive.")
@@ -78,6 +80,10 @@ def allocate_budget(
     )
     ranked, _ = rank_rows(weighed, highest_first("height"), {"heights": "height"})
     rank, height, heights = F.col("rank"), F.col("height"), F.col("heights")
+    if min_return > 0:
+        worth = F.greatest(height - math.log(min_return * saturation), F.lit(0)) * saturation
+        (worthwhile,) = ranked.agg(F.floor(or_zero(F.sum(worth)), F.lit(2)).cast(MONEY)).first()
+        budget = min(budget, worthwhile)
     cost_to_reach = (heights - rank * height) * saturation
     num_funded, funded_heights = (
         ranked.where(cost_to_reach < budget)

@@ -96,6 +96,19 @@ def test_the_split_is_as_good_as_placing_each_cent_where_it_earns_most(spark, bu
         assert row.segment_budget == sum(o.budget for o in split if o.segment == row.segment)
 
 
+def test_spending_can_stop_at_break_even(spark):
+    rows = [(1, "a", 2 * math.e**3), (2, "a", 2 * math.e), (3, "a", 1.9), (4, "a", 0.0)]
+    schema = "customer_id int, segment string, expected_revenue double"
+    prospects = literal_rows(spark, rows, schema)
+
+    def budgets(total):
+        split = allocate_budget(prospects, Decimal(total), 2.0, {"a": 1.0}, min_return=1)
+        return [float(budget) for _, budget in rows_of(split, "customer_id", "budget")]
+
+    assert budgets(100) == pytest.approx([6, 2, 0, 0], abs=0.011)
+    assert budgets(6) == [5, 1, 0, 0]
+
+
 def test_the_budget_job_spends_a_share_of_next_years_revenue(spark, tiny_dir, out):
     values = predictions.customer_lifetime_value(spark, tiny_dir, output_dir=out)
     split = predictions.marketing_budget_allocation(spark, tiny_dir, model=f"{out}/lifetime/model")
