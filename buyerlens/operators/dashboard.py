@@ -102,18 +102,16 @@ def sample_per_segment(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample of ``size`` customers from each segment, or all of a smaller segment.
 
     ``weight`` is the number of customers that a row stands for. Customers draw a lot by hashing
-    their id with the seed and the lowest lots win, so row order plays no part. Only lots low
-    enough to stand a chance are shuffled; that this leaves a segment short has odds below 1e-21.
+    their id with the seed and the lowest lots win, so row order plays no part. Up to a size of
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, each task passes on only its own winners.
     """
-    contenders = size + 10 * size**0.5 + 100
     lot = F.xxhash64(F.lit(seed).cast("bigint"), "customer_id")
     one_row_per_segment = F.broadcast(rows.groupBy("segment").agg(F.count("*").alias("_members")))
     by_lot = Window.partitionBy("segment").orderBy(lot, "customer_id")
     weight = F.col("_members") / F.least("_members", F.lit(size))
     return (
-        rows.join(one_row_per_segment, "segment")
-        .where((lot / 2.0**64 + 0.5) * F.col("_members") <= contenders)
-        .withColumn("_draw", F.row_number().over(by_lot))
+        rows.withColumn("_draw", F.row_number().over(by_lot))
         .where(F.col("_draw") <= size)
+        .join(one_row_per_segment, "segment")
         .select(*rows.columns, weight.alias("weight"))
     )

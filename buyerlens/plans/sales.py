@@ -165,21 +165,22 @@ def sales_report_batch(
     total, as read back. One pass over the lines serves all but the product report.
     """
     shop = read_shop(spark, data_dir)
-    stored = read_table(spark, data_dir, "stored_scores")
+    stored, folder = read_table(spark, data_dir, "stored_scores"), output_folder(spark, output_dir)
     with scratch_scope(spark):
         accounts = _accounts(spark, data_dir)
-        profiles = materialize(profile.profile_from(shop.customers, accounts, as_of))
+        first = {"customer_profile": profile.profile_from(shop.customers, accounts, as_of)}
+        written = replace_outputs(spark, folder, first)
+        profiles = written["customer_profile"]
         outputs = {
             "top_customers": sales.top_customers(profiles, customer_limit),
             "country_revenue": sales.country_revenue(profiles, min_customers, revenue_over),
             "top_products": products.top_products(shop.since(since), min_lines, product_limit),
             "customers_above_average": sales.customers_above_average(accounts, shop.customers),
             "customer_ranking": sales.customer_ranking(profiles, customer_limit),
-            "customer_profile": profiles,
             "fixed_scores": profile.fixed_scores(profiles, thresholds),
             "refresh_recency_scores": profile.refresh_recency_scores(stored, profiles, thresholds),
         }
-        written = replace_outputs(spark, output_folder(spark, output_dir), outputs)
+        written |= replace_outputs(spark, folder, outputs)
     controls = [
         rows.select(
             F.lit(name).alias("output_name"),
