@@ -11,14 +11,16 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.plans import (
     currency,
+    daily,
     dashboard,
+    database,
     estimates,
     ingest,
     insights,
@@ -37,6 +39,7 @@ from buyerlens.streaming import ingest as streamed_ingest
 from buyerlens.streaming import sales as streamed_sales
 
 JOB_MODULES = (
+    daily,
     segmentation,
     currency,
     profiles,
@@ -48,6 +51,7 @@ JOB_MODULES = (
     quality,
     ingest,
     tagging,
+    database,
     predictions,
     streamed_customers,
     streamed_sales,
@@ -70,11 +74,11 @@ _SAVE_OPTIONS = {
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every job by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }
@@ -82,9 +86,14 @@ def jobs() -> dict[str, Job]:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
+    required = [
+        name
+        for name, parameter in signature.parameters.items()
+        if parameter.kind is not parameter.KEYWORD_ONLY and parameter.default is parameter.empty
+    ]
     return (
         not function.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and required == ["spark", "data_dir"]
         and signature.return_annotation is DataFrame
     )
 
@@ -136,12 +145,13 @@ def _option_values(job: Job, given: Mapping[str, Any]) -> dict[str, Any]:
     return {option.name: value(option) for option in _options(job)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="buyerlens", description="Customer analytics on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="buyerlens", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder of the input tables")
         for option in _options(job):
             _add_option(command, option.name, option.annotation, option.default)
@@ -162,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and save or show its result."""
-    job = jobs()[arguments.job]
+    job = arguments.function
     result = job(spark, arguments.data_dir, **_option_values(job, vars(arguments)))
     if arguments.save:
         result.write.save(arguments.save, arguments.format, **_SAVE_OPTIONS[arguments.format])
@@ -170,8 +180,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("buyerlens").setLevel(logging.INFO)
     run(build_session(settings=dict(arguments.conf)), arguments)

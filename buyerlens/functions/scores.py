@@ -77,13 +77,16 @@ class Thresholds:
         """The three marks of the named columns as one number from 111 to 555."""
         return F.expr(self._rule(recency_days, orders, spend))
 
-    def register(self, spark: SparkSession, name: str = "fixed_rfm_score") -> None:
+    def register(
+        self, spark: SparkSession, name: str = "fixed_rfm_score", temporary: bool = True
+    ) -> None:
         """Make the rule callable from SQL as ``name(recency_days, orders, spend)``.
 
-        Spark inlines the function into the calling query. Spend is taken in whole cents.
+        Unless it is ``temporary``, the catalog keeps it for other sessions. Spark inlines the
+        function into the calling query. Spend is taken in whole cents.
         """
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}"
+            f"CREATE OR REPLACE {'TEMPORARY' if temporary else ''} FUNCTION {name}"
             f"(recency_days INT, orders BIGINT, spend {MONEY}) RETURNS INT "
             f"RETURN {self._rule('recency_days', 'orders', 'spend')}"
         )

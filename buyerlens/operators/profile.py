@@ -76,6 +76,25 @@ def customer_profile(shop: Shop, as_of: date = YEAR_END) -> DataFrame:
     return profile_from(shop.customers, order_totals(shop.orders, shop.items), as_of)
 
 
+def profile_statement(namespace: str, as_of: date = YEAR_END) -> str:
+    """The ``customer_profile`` of a namespace's tables as SQL, the only form a catalog can keep."""
+    return f"""
+        WITH invoices AS (
+            SELECT invoice_no, sum(line_total) AS total FROM {namespace}.order_items GROUP BY ALL
+        ), totals AS (
+            SELECT customer_id, max(invoice_date) AS last_order_date, count(*) AS orders,
+                   sum(total)::DECIMAL(28,2) AS spend
+            FROM {namespace}.shop_orders LEFT JOIN invoices USING (invoice_no) GROUP BY ALL
+        )
+        SELECT customer_id, country, last_order_date,
+               datediff(DATE '{as_of.isoformat()}', last_order_date::DATE) AS recency_days,
+               coalesce(orders, 0) AS frequency, spend AS monetary_value,
+               ((spend * 1000 - spend * 1000 % orders) / orders / 1000)::DECIMAL(29,2)
+                   AS avg_order_value
+        FROM {namespace}.shop_customers LEFT JOIN totals USING (customer_id)
+    """
+
+
 def profile_and_scores(shop: Shop, as_of: date = YEAR_END) -> tuple[DataFrame, DataFrame]:
     """The ``customer_profile`` and the quintile scores in GBP, from one pass over the lines."""
     invoices = shop.items.groupBy("invoice_no").agg(

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.nulls import not_null
-from buyerlens.functions.numbers import sum_money
-from buyerlens.operators.joins import is_small, lookup_join
+from buyerlens.functions.numbers import or_zero, sum_money
+from buyerlens.operators.joins import lookup_join
 from buyerlens.sources.tables import Shop
 
 LINE_NUMBERS = ("quantity", "unit_price", "line_total")
@@ -30,16 +30,6 @@ def cleaned(shop: Shop) -> Shop:
     return shop.where_orders(usable_order).where_items(is_complete_line())
 
 
-def narrowed_to(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines or invoice totals, ahead of their join with one batch of orders.
-
-    If the batch is small enough to broadcast, other orders' rows are dropped as they are read, so
-    that the shuffles follow the size of the batch and not that of the line table.
-    """
-    invoices = orders.select("invoice_no")
-    return rows.join(invoices, "invoice_no", "left_semi") if is_small(invoices) else rows
-
-
 def of_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Keep the rows of known customers, once they are down to a few rows per customer."""
     return rows.join(customers.select("customer_id"), "customer_id", "left_semi")
@@ -77,6 +67,35 @@ def invoice_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def order_summaries(shop: Shop, *columns: str) -> DataFrame:
+    """Every order with its customer's ``country``, ``num_lines``, ``total`` and given columns."""
+    summary = ["invoice_no", "customer_id", "invoice_date", "country", "num_lines", "total"]
+    return (
+        lookup_join(shop.orders, shop.customers, "customer_id", "left")
+        .join(invoice_totals(shop.items), "invoice_no", "left")
+        .withColumn("num_lines", or_zero("num_lines"))
+        .select(*summary, *columns)
+    )
+
+
+def order_changes(earlier: Shop, later: Shop) -> DataFrame:
+    """The last ``order_summaries`` of each order in either shop, and the ``outcome`` for it."""
+
+    def packed(shop: Shop, name: str) -> DataFrame:
+        return order_summaries(shop).select("invoice_no", F.struct("*").alias(name))
+
+    outcome = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(F.col("old") != F.col("new"), "changed")
+        .otherwise("same")
+    )
+    both = packed(earlier, "old").join(packed(later, "new"), "invoice_no", "full")
+    return both.withColumn("last", F.coalesce("new", "old")).select(
+        "last.*", outcome.alias("outcome")
+    )
+
+
 def clean_invoices(shop: Shop) -> DataFrame:
     """Each dated order that has complete lines, with their ``num_lines`` and ``total``.
 

@@ -12,10 +12,10 @@ from buyerlens.functions.display import segment_color
 from buyerlens.operators import dashboard
 from buyerlens.operators.dashboard import ALL
 from buyerlens.operators.rfm import UNCONVERTED
-from buyerlens.plans.segmentation import current_scores
+from buyerlens.plans.segmentation import current_scores, exported_or_current
 from buyerlens.sources.outputs import replace_outputs
 from buyerlens.sources.scores import read_scores_csv, write_scores_csv
-from buyerlens.sources.scratch import materialize, output_folder, scratch_path, scratch_scope
+from buyerlens.sources.scratch import output_folder, scratch_path, scratch_scope
 
 
 def _scores(
@@ -25,9 +25,7 @@ def _scores(
     choice: str = ALL,
     rate: Decimal | None = None,
 ) -> DataFrame:
-    if scores_csv:
-        return dashboard.select_segment(read_scores_csv(spark, scores_csv), choice)
-    return dashboard.select_segment(current_scores(spark, data_dir, rate=rate), choice)
+    return dashboard.select_segment(exported_or_current(scores_csv, spark, data_dir, rate), choice)
 
 
 def _fresh_export(spark: SparkSession, data_dir: str) -> str:
@@ -50,23 +48,22 @@ def dashboard_refresh(
     per segment, so a choice reads one folder or all. Returns the headline figures.
     """
     scores = read_scores_csv(spark, scores_csv or _fresh_export(spark, data_dir))
-    with scratch_scope(spark):
-        totals = materialize(dashboard.segment_totals(scores))
-        by_choice = dashboard.under_each_choice(totals)
-
-        def chart(measure: str) -> DataFrame:
-            shares = dashboard.segment_shares(by_choice, measure, ["choice"])
-            return shares.withColumn("color", segment_color(F.col("segment")))
-
-        outputs = {
-            "headline_figures": dashboard.headline_figures(totals),
-            "segment_counts": chart("customers"),
-            "segment_revenue": chart("revenue"),
-            "customer_points": dashboard.customer_points(scores),
-        }
-        written = replace_outputs(
-            spark, output_folder(spark, output_dir), outputs, {"customer_points": ["segment"]}
-        )
+    folder, by_segment = output_folder(spark, output_dir), {"customer_points": ["segment"]}
+    points = {"customer_points": dashboard.customer_points(scores)}
+    (stored_points,) = replace_outputs(spark, folder, points, by_segment).values()
+    one_row_per_segment = dashboard.segment_totals(stored_points).toArrow()
+    totals = spark.createDataFrame(one_row_per_segment).coalesce(1)
+
+    def chart(measure: str) -> DataFrame:
+        shares = dashboard.segment_shares(dashboard.under_each_choice(totals), measure, ["choice"])
+        return shares.withColumn("color", segment_color(F.col("segment")))
+
+    outputs = {
+        "headline_figures": dashboard.headline_figures(totals),
+        "segment_counts": chart("customers"),
+        "segment_revenue": chart("revenue"),
+    }
+    written = replace_outputs(spark, folder, outputs)
     return written["headline_figures"].drop("recency_label", "revenue_label")
 
 

@@ -41,27 +41,33 @@ FROM checked
 
 INVOICE_FEED_VALIDATE = f"SELECT * EXCLUDE (file_name) FROM ({PARSED_RECORDS})"
 
-SHOP_TABLES_LOAD = f"""
-WITH accepted AS MATERIALIZED (
+LOADED_TABLES = f"""
+new_records AS MATERIALIZED (
     SELECT * FROM ({PARSED_RECORDS}) ANTI JOIN shop_orders USING (invoice_no) WHERE status = 'ok'
 ), heads AS (
-    SELECT * FROM accepted QUALIFY record_id = min(record_id) OVER (PARTITION BY invoice_no)
-), customers AS (
+    SELECT * FROM new_records QUALIFY record_id = min(record_id) OVER (PARTITION BY invoice_no)
+), loaded_customers AS MATERIALIZED (
     SELECT * FROM shop_customers
     UNION ALL
     SELECT customer_id, country FROM heads ANTI JOIN shop_customers USING (customer_id)
+    WHERE customer_id IS NOT NULL
     QUALIFY record_id = min(record_id) OVER (PARTITION BY customer_id)
-), all_orders AS (
+), loaded_orders AS MATERIALIZED (
     SELECT invoice_no, customer_id, invoice_date, false AS is_new FROM shop_orders
     UNION ALL
     SELECT invoice_no, customer_id, invoice_date, true FROM heads
-), lines AS (
-    SELECT invoice_no, line_total FROM order_items
+), loaded_lines AS MATERIALIZED (
+    SELECT * FROM order_items
     UNION ALL
-    SELECT invoice_no, line_total FROM accepted
+    SELECT invoice_no, product_name, quantity, unit_price, line_total FROM new_records
 )
-SELECT o.invoice_no, o.customer_id, invoice_date, country, count(lines.invoice_no) AS num_lines,
+"""
+
+SHOP_TABLES_LOAD = f"""
+WITH {LOADED_TABLES}
+SELECT o.invoice_no, o.customer_id, invoice_date, country, count(l.invoice_no) AS num_lines,
        sum(line_total)::DECIMAL(28,2) AS total, is_new
-FROM all_orders o LEFT JOIN customers USING (customer_id) LEFT JOIN lines USING (invoice_no)
+FROM loaded_orders o LEFT JOIN loaded_customers USING (customer_id)
+LEFT JOIN loaded_lines l USING (invoice_no)
 GROUP BY ALL
 """

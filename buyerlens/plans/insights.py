@@ -1,4 +1,7 @@
-"""What the segments look like by country, tag and product, and how they change over time."""
+"""What the segments look like by country, tag and product, and how they change over time.
+
+Jobs that take ``scores_csv`` read that export of the main job instead of scoring the shop again.
+"""
 
 from datetime import date
 
@@ -13,11 +16,15 @@ from buyerlens.defaults import (
     YEAR_END,
     YEAR_START,
 )
-from buyerlens.operators import breakdowns, campaigns, history, products, profile, rfm, tags
+from buyerlens.functions.dates import calendar_day, midnight
+from buyerlens.functions.nulls import not_null
+from buyerlens.operators import breakdowns, campaigns, history, products, profile, rfm, tags, uplift
+from buyerlens.operators.joins import lookup_join
+from buyerlens.operators.purchases import clean_invoices
 from buyerlens.plans.sales import MIN_LINES, TOP_PRODUCTS
-from buyerlens.plans.segmentation import current_scores
+from buyerlens.plans.segmentation import exported_or_current
 from buyerlens.sources.outputs import replace_days
-from buyerlens.sources.scratch import output_folder, scratch_scope
+from buyerlens.sources.scratch import materialize, output_folder, scratch_scope
 from buyerlens.sources.tables import read_shop, read_table, read_tags
 
 # The first day of each month that follows a month of the reporting year.
@@ -26,34 +33,40 @@ MONTHLY_CUTOFFS = tuple(
 )
 
 
-def segment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_grid(spark: SparkSession, data_dir: str, *, scores_csv: str | None = None) -> DataFrame:
     """The grid of recency by frequency score, with each cell's segment, customers and revenue."""
-    return breakdowns.segment_grid(current_scores(spark, data_dir))
+    return breakdowns.segment_grid(exported_or_current(scores_csv, spark, data_dir))
 
 
-def segments_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def segments_by_country(
+    spark: SparkSession, data_dir: str, *, scores_csv: str | None = None
+) -> DataFrame:
     """Customers, revenue and share of each segment in each country."""
     customers = read_table(spark, data_dir, "shop_customers")
-    return breakdowns.segments_by_country(current_scores(spark, data_dir), customers)
+    scores = exported_or_current(scores_csv, spark, data_dir)
+    return breakdowns.segments_by_country(scores, customers)
 
 
-def segments_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def segments_by_tag(
+    spark: SparkSession, data_dir: str, *, scores_csv: str | None = None
+) -> DataFrame:
     """How the holders of each tag spread over the segments, and what they spend."""
     links = tags.named_links(*read_tags(spark, data_dir))
-    return breakdowns.segments_by_tag(current_scores(spark, data_dir), links)
+    return breakdowns.segments_by_tag(exported_or_current(scores_csv, spark, data_dir), links)
 
 
 def top_products_by_segment(
     spark: SparkSession,
     data_dir: str,
     *,
+    scores_csv: str | None = None,
     since: date = YEAR_START,
     min_lines: int = MIN_LINES,
     limit: int = TOP_PRODUCTS,
 ) -> DataFrame:
     """The products that each segment bought most often since a day."""
     shop = read_shop(spark, data_dir)
-    scores = rfm.segment_customers(shop)
+    scores = exported_or_current(scores_csv, spark, data_dir, rfm.UNCONVERTED)
     return products.top_products_by_segment(shop.since(since), scores, min_lines, limit)
 
 
@@ -76,12 +89,13 @@ def win_back_list(
     spark: SparkSession,
     data_dir: str,
     *,
+    scores_csv: str | None = None,
     segments: tuple[str, ...] = campaigns.WIN_BACK_SEGMENTS,
     opt_out_tag: str = OPT_OUT_TAG,
 ) -> DataFrame:
     """The customers to win back, most valuable first, each with the product they spent most on."""
     opted_out = tags.links_to(*read_tags(spark, data_dir), [opt_out_tag])
-    scores = current_scores(spark, data_dir)
+    scores = exported_or_current(scores_csv, spark, data_dir)
     return campaigns.win_back_list(read_shop(spark, data_dir), scores, opted_out, segments)
 
 
@@ -134,3 +148,35 @@ def segment_share_forecast(
 ) -> DataFrame:
     """The segments' expected sizes if the moves since a past day repeat, period after period."""
     return history.forecast_segment_sizes(segment_migration(spark, data_dir, since=since), steps)
+
+
+def campaign_uplift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_hours: int = 720,
+    cutoffs: tuple[date, ...] = MONTHLY_CUTOFFS,
+) -> DataFrame:
+    """Per segment, how much more in GBP contacted customers went on to spend than those held out.
+
+    A contact counts under the segment that its customer had at the last cutoff up to then, or else
+    under 'New'. Beside the uplift stand its standard error and the mean cost of a contact.
+    """
+    shop = read_shop(spark, data_dir)
+    delivered = read_table(spark, data_dir, "campaign_contacts")
+    usable = delivered.where(not_null("contacted_at", "is_control")).distinct()
+    contacts = materialize(
+        lookup_join(usable, shop.customers, "customer_id", "left_semi", keys_of=delivered)
+    )
+    outcomes = uplift.spend_after_contacts(contacts, clean_invoices(shop), window_hours)
+
+    snapshots = history.segments_at(shop, cutoffs).select("customer_id", "cutoff", "segment")
+    reached = (
+        F.when(F.col("contacted_at") >= midnight(day), calendar_day(day))
+        for day in sorted(cutoffs, reverse=True)
+    )
+    dated = contacts.withColumn("cutoff", F.coalesce(*reached))
+    segmented = lookup_join(dated, snapshots, ["customer_id", "cutoff"], "left")
+    return uplift.uplift_per_segment(
+        segmented.fillna({"segment": history.NEWCOMER}).join(outcomes, "contact_id")
+    )

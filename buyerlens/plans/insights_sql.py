@@ -138,3 +138,27 @@ WITH RECURSIVE moves AS MATERIALIZED ({SEGMENT_MIGRATION}), chances AS MATERIALI
 )
 SELECT * FROM sizes
 """
+
+CAMPAIGN_UPLIFT = f"""
+WITH contacts AS (
+    SELECT DISTINCT *, least(date_trunc('month', contacted_at)::DATE, DATE '2012-01-01') AS cutoff
+    FROM campaign_contacts SEMI JOIN shop_customers USING (customer_id)
+    WHERE contacted_at IS NOT NULL AND is_control IS NOT NULL
+), outcomes AS (
+    SELECT contact_id, coalesce(segment, 'New') AS segment, is_control, cost,
+           coalesce(sum(line_total), 0) AS outcome
+    FROM contacts c LEFT JOIN ({SEGMENT_HISTORY}) USING (customer_id, cutoff)
+    LEFT JOIN ({CLEAN_LINES}) l ON l.customer_id = c.customer_id AND invoice_date >= contacted_at
+                               AND invoice_date < contacted_at + INTERVAL 720 HOURS
+    GROUP BY ALL
+), sides AS (
+    SELECT *, CASE WHEN NOT is_control THEN outcome END AS mailed,
+           CASE WHEN is_control THEN outcome END AS held_out
+    FROM outcomes
+)
+SELECT segment, count(mailed) AS treated, count(held_out) AS controls, avg(mailed) AS treated_mean,
+       avg(held_out) AS control_mean, treated_mean - control_mean AS uplift,
+       sqrt(var_samp(mailed) / treated + var_samp(held_out) / controls) AS std_error,
+       avg(cost) FILTER (NOT is_control) AS mean_cost
+FROM sides GROUP BY segment
+"""

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +12,25 @@ from buyerlens.functions.dates import midnight
 from buyerlens.functions.numbers import sum_money
 from buyerlens.functions.scores import DEFAULT_THRESHOLDS, Thresholds
 from buyerlens.operators import profile
-from buyerlens.operators.purchases import narrowed_to, of_known_customers
+from buyerlens.operators.joins import lookup_join
+from buyerlens.operators.pruning import narrowed_to
+from buyerlens.operators.purchases import of_known_customers
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import materialize, output_folder, scratch_scope
-from buyerlens.sources.tables import read_shop, read_table, read_tables
+from buyerlens.sources.tables import read_shop, read_table, read_tables, store_folder
 from buyerlens.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 PROFILE_VIEW = "customer_profile"
 
+_COMBINE_PROFILES = {
+    "last_order_date": F.max,
+    "frequency": F.sum,
+    "monetary_value": sum_money,
+    "last_load": F.max,
+}
+
 
 def customer_profile(
     spark: SparkSession, data_dir: str, *, as_of: date = YEAR_END, view: str = PROFILE_VIEW
@@ -88,7 +98,7 @@ def refresh_recency_scores(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Reset the recency score of every known customer in the stored score table."""
-    table = stored_scores_table(spark, output_folder(spark, output_dir))
+    table = stored_scores_table(spark, store_folder(spark, data_dir, output_dir))
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     recency = profile.customer_recency(customers, orders, as_of)
     stored = _stored_scores(table, data_dir)
@@ -105,7 +115,7 @@ def stored_scores_upsert(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Merge fresh fixed scores into the stored score table, leaving one row per customer."""
-    table = stored_scores_table(spark, output_folder(spark, output_dir))
+    table = stored_scores_table(spark, store_folder(spark, data_dir, output_dir))
     profiles = profile.customer_profile(read_shop(spark, data_dir), as_of)
     scores = profile.fixed_scores(profiles, thresholds).select("customer_id", "rfm_score")
     with scratch_scope(spark):
@@ -115,7 +125,7 @@ def stored_scores_upsert(
 
 
 def profile_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The stored profile. Its versions are the numbers of the loads merged into it."""
+    """The stored profile. Each version notes up to when, and how many, orders are in it."""
     schema = (
         "customer_id bigint, last_order_date timestamp_ntz, frequency bigint, "
         "monetary_value decimal(28,2), last_load int"
@@ -123,30 +133,29 @@ def profile_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/profile", schema, key=["customer_id"])
 
 
-def merge_load(table: VersionedTable, number: int, totals: DataFrame, customers: DataFrame) -> None:
-    """Add one numbered load's ``order_totals`` to the stored profile, unless it is there already.
+def _profile_parts(totals: DataFrame, customers: DataFrame, newcomers: DataFrame) -> DataFrame:
+    return of_known_customers(totals, customers).unionByName(
+        newcomers.select("customer_id", F.lit(0).alias("frequency")), allowMissingColumns=True
+    )
+
+
+def merge_load(
+    table: VersionedTable, version: int, totals: DataFrame, customers: DataFrame, **notes: Any
+) -> None:
+    """Add a load's ``order_totals`` to the stored profile as this version, unless it has that.
 
     Only customers who are in the load or new to the table are written.
     """
     merged = max(table.last_version(), 0)
-    if number <= merged:
-        log.info("Load %d is merged already", number)
+    if version <= merged:
+        log.info("Version %d is merged already", version)
         return
-    if number > merged + 1:
-        raise ValueError(f"Load {merged + 1} must be merged before load {number}.")
-    ordered = of_known_customers(totals, customers)
+    if version > merged + 1:
+        raise ValueError(f"Version {merged + 1} must be merged before version {version}.")
     newcomers = customers.join(table.read(), "customer_id", "left_anti")
-    changes = ordered.withColumn("last_load", F.lit(number)).unionByName(
-        newcomers.select("customer_id", F.lit(0).alias("frequency")), allowMissingColumns=True
-    )
-    combine = {
-        "last_order_date": F.max,
-        "frequency": F.sum,
-        "monetary_value": sum_money,
-        "last_load": F.max,
-    }
     with scratch_scope(table.spark):
-        table.accumulate(changes, number, combine)
+        parts = _profile_parts(totals, customers, newcomers)
+        table.accumulate(parts, version, _COMBINE_PROFILES, **notes)
 
 
 def incremental_customer_profile(
@@ -156,25 +165,66 @@ def incremental_customer_profile(
     output_dir: str | None = None,
     load_boundaries: tuple[date, ...] = (MID_YEAR, date(2011, 12, 1)),
     include_rest: bool = True,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Bring the stored profile up to date, load by load, starting with the first unfinished one.
+    """Bring the stored profile up to date with the orders loaded since it was last merged.
 
-    The boundaries cut the orders into loads by ``loaded_at``. With ``include_rest``, those from
-    the last boundary on form a closing load. A job that runs on a schedule switches that off and
-    adds one boundary each time. One pass over the lines serves all the unfinished loads.
+    The boundaries cut the orders into numbered loads by ``loaded_at``; without ``include_rest``,
+    those from the last boundary on wait. Each merge is stored with the last load time it covers,
+    and the next starts after that, so no order counts twice however the boundaries change. A
+    customer who becomes known later gets their earlier orders too.
+
+    If orders have since appeared or vanished before that time, the job refuses to go on.
+    ``rebuild`` then computes the profile afresh.
     """
-    table = profile_table(spark, output_folder(spark, output_dir))
-    past_boundary = [F.col("loaded_at") >= midnight(day) for day in sorted(load_boundaries)]
-    after_load = [F.lit(True), *past_boundary, F.lit(False)]
-    done, last = max(table.last_version(), 0), len(past_boundary) + include_rest
-    if done >= last:
-        return table.read()
-    shop = read_shop(spark, data_dir)
-    pending = shop.orders.where(after_load[done] & ~after_load[last])
-    orders = pending.withColumn("load", sum(after.cast("int") for after in after_load))
+    table, shop = profile_table(spark, output_folder(spark, output_dir)), read_shop(spark, data_dir)
+    covered = {"loaded_until": None, "orders": 0, **({} if rebuild else table.notes())}
+    loaded_until = F.lit(covered["loaded_until"]).cast("timestamp_ntz")
+    is_merged = F.coalesce(F.col("loaded_at") <= loaded_until, F.lit(False))
+    passed = [(F.col("loaded_at") >= midnight(day)).cast("int") for day in set(load_boundaries)]
+    orders = shop.orders.withColumn("last_load", sum(passed, F.lit(1)))
+    orders = orders.where(is_merged | (F.col("last_load") <= len(passed) + include_rest))
+    loads = _pending_loads(orders.withColumn("is_merged", is_merged), covered["orders"])
+
     with scratch_scope(spark):
-        lines = narrowed_to(shop.items, orders)
-        totals = materialize(profile.order_totals(orders, lines, by=["load"]))
-        for number in range(done + 1, last + 1):
-            merge_load(table, number, totals.where(F.col("load") == number), shop.customers)
+        if rebuild:
+            totals = profile.order_totals(orders, shop.items, by=["last_load"])
+            parts = _profile_parts(totals, shop.customers, shop.customers).groupBy("customer_id")
+            combined = (combine(name).alias(name) for name, combine in _COMBINE_PROFILES.items())
+            table.replace(parts.agg(*combined), **[covered, *loads.values()][-1])
+            return table.read()
+
+        newcomers = materialize(shop.customers.join(table.read(), "customer_id", "left_anti"))
+        pending = orders.where(loaded_until.isNull() | (F.col("loaded_at") > loaded_until))
+        pending = pending.withColumn("turn", F.col("last_load"))
+        if not newcomers.isEmpty():
+            loads = loads or {0: covered}
+            theirs = lookup_join(orders.where(is_merged), newcomers, "customer_id", "left_semi")
+            pending = pending.unionByName(theirs.withColumn("turn", F.lit(min(loads))))
+        if loads:
+            pending = materialize(pending)
+            lines = narrowed_to(shop.items, pending)
+            totals = materialize(profile.order_totals(pending, lines, by=["turn", "last_load"]))
+            for turn, notes in loads.items():
+                version = max(table.last_version(), 0) + 1
+                merge_load(table, version, totals.where(f"turn = {turn}"), shop.customers, **notes)
     return table.read()
+
+
+def _pending_loads(orders: DataFrame, num_merged: int) -> dict[int, dict[str, Any]]:
+    """By the number of each load that has new orders, what the profile covers once it is in."""
+    counted = orders.groupBy(F.when(~F.col("is_merged"), F.col("last_load")).otherwise(0)).agg(
+        F.count("*"), F.max("loaded_at").cast("string")
+    )
+    sizes = {number: (size, until) for number, size, until in counted.collect()}
+    found, _ = sizes.pop(0, (0, None))
+    if found != num_merged:
+        raise ValueError(
+            f"The profile holds {num_merged} orders, but {found} are now marked as loaded by the "
+            "time of its last merge. Correct their loaded_at, or rebuild the profile."
+        )
+    loads = {}
+    for number, (size, until) in sorted(sizes.items()):
+        found += size
+        loads[number] = {"loaded_until": until, "orders": found}
+    return loads

@@ -16,20 +16,23 @@ from buyerlens.session import run_together
 from buyerlens.sources import database as jdbc
 from buyerlens.sources import files
 from buyerlens.sources.scores import (
+    MONEY_DIGITS,
     SCORE_COLUMNS,
+    ensure_scores_table,
     read_scores_csv,
+    require_amount_fits,
     write_scores_csv,
     write_scores_table,
 )
 from buyerlens.sources.scratch import output_folder, scratch_scope
-from buyerlens.sources.tables import read_shop, read_table, table_path
+from buyerlens.sources.tables import locate_table, read_shop, read_table
 
 log = logging.getLogger(__name__)
 
 
 def scoring_rate(spark: SparkSession, data_dir: str) -> Decimal:
     """The GBP to EUR rate of the latest fetch, or the fallback if it is unusable or missing."""
-    if not files.exists(spark, table_path(data_dir, "rate_payloads")):
+    if not files.exists(spark, locate_table(spark, data_dir, "rate_payloads")):
         log.warning("There are no rate payloads; going on with %s", FALLBACK_RATE)
         return FALLBACK_RATE
     return rates.latest_rate(read_table(spark, data_dir, "rate_payloads"))
@@ -53,10 +56,21 @@ def current_scores(
     return rfm.segment_customers(read_shop(spark, data_dir).before(before), rate, scoring)
 
 
-def check_scores(scores: DataFrame) -> None:
-    """Refuse scores with a null or repeated id, and report what is about to be published."""
+def exported_or_current(
+    scores_csv: str | None, spark: SparkSession, data_dir: str, rate: Decimal | None = None
+) -> DataFrame:
+    """The scores of the given export. Without one, the shop is scored now."""
+    if scores_csv:
+        return read_scores_csv(spark, scores_csv)
+    return current_scores(spark, data_dir, rate=rate)
+
+
+def check_scores(scores: DataFrame) -> Decimal:
+    """Refuse a null or repeated id, report what is to be published, and give its largest amount."""
     per_segment = scores.groupBy("segment").agg(
-        F.count("*").alias("customers"), F.sum("num_lines").alias("lines")
+        F.count("*").alias("customers"),
+        F.sum("num_lines").alias("lines"),
+        F.max(F.abs("monetary")).alias("largest"),
     )
     _, segments = run_together(
         scores.sparkSession,
@@ -66,19 +80,22 @@ def check_scores(scores: DataFrame) -> None:
     log.info("Loaded %d lines", sum(row.lines for row in segments))
     for row in sorted(segments, key=lambda row: -row.customers):
         log.info("%s: %d customers", row.segment, row.customers)
+    return max((row.largest or Decimal(0) for row in segments), default=Decimal(0))
 
 
-def publish_scores(scores: DataFrame, output_dir: str, table: str) -> DataFrame:
+def publish_scores(
+    scores: DataFrame, output_dir: str, table: str, money_digits: int = MONEY_DIGITS
+) -> DataFrame:
     """Check the scores, replace the table and the CSV export, and return the export as read back.
 
     Both outputs are replaced as a whole, so running again also repairs a run that was stopped.
     """
     spark, export = scores.sparkSession, f"{output_dir}/scores_csv"
-    check_scores(scores)
+    largest = check_scores(scores)
+    ensure_scores_table(spark, table, f"{output_dir}/scores_table", money_digits)
+    require_amount_fits(spark, table, largest)
     run_together(
-        spark,
-        partial(write_scores_table, scores, table, f"{output_dir}/scores_table"),
-        partial(write_scores_csv, scores, export),
+        spark, partial(write_scores_table, scores, table), partial(write_scores_csv, scores, export)
     )
     return read_scores_csv(spark, export)
 
@@ -94,6 +111,7 @@ def customer_segments(
     *,
     output_dir: str | None = None,
     table: str | None = None,
+    money_digits: int = MONEY_DIGITS,
     frequency: str = "lines",
     recency_top: int = 6,
     before: date | None = None,
@@ -102,14 +120,16 @@ def customer_segments(
     """Score and segment every buyer, and publish the result as a table and a CSV export.
 
     The export goes to ``<output_dir>/scores_csv``. The catalog table, if it is missing, is created
-    at ``<output_dir>/scores_table``. The other options are those of ``current_scores``.
+    at ``<output_dir>/scores_table``, with ``money_digits`` for an amount and its cents. The other
+    options are those of ``current_scores``.
     """
     output_dir = output_folder(spark, output_dir)
+    table = table or default_table_name(output_dir)
     with scratch_scope(spark):
         scores = current_scores(
             spark, data_dir, frequency=frequency, recency_top=recency_top, before=before, rate=rate
         )
-        return publish_scores(scores, output_dir, table or default_table_name(output_dir))
+        return publish_scores(scores, output_dir, table, money_digits)
 
 
 def customer_segments_documented(

@@ -1,13 +1,11 @@
 """The tag dictionary and the links between customers and tags: loading, syncing and selecting.
 
-The jobs share two stored tables in their ``output_dir``, which start as copies of the input
-tables. Each accepted row keeps the id of its request, and each refused request is quarantined
+The jobs share two stored tables in their ``output_dir``, which carry on the input tables without
+copying them. Each accepted row keeps the id of its request, and each refused request is quarantined
 under its id. A request is therefore decided once, however often it is delivered.
 """
 
-from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +13,21 @@ from pyspark.sql import functions as F
 from buyerlens.defaults import MID_YEAR, OPT_OUT_TAG, YEAR_END
 from buyerlens.functions.numbers import or_zero
 from buyerlens.operators import history, profile, tag_changes, tags
-from buyerlens.operators.joins import not_yet_in
-from buyerlens.operators.tag_changes import CANDIDATE_ORDER
-from buyerlens.session import run_together
+from buyerlens.operators.joins import lookup_join, not_yet_in
+from buyerlens.operators.pruning import narrowed_to
+from buyerlens.operators.tag_changes import CANDIDATE, CANDIDATE_ORDER
 from buyerlens.sources.schemas import INPUT_TABLES
-from buyerlens.sources.scratch import materialize, output_folder, scratch_scope
-from buyerlens.sources.tables import read_shop, read_table, read_tags
+from buyerlens.sources.scratch import materialize, scratch_scope
+from buyerlens.sources.tables import (
+    Shop,
+    locate_table,
+    read_shop,
+    read_table,
+    read_tags,
+    store_folder,
+)
 from buyerlens.sources.versioned import VersionedTable
 
-_CANDIDATE = "is_requested boolean, request_id bigint"
-
 
 class StoredTags:
     """The dictionary, the links and their two quarantines in an output folder."""
@@ -34,26 +37,22 @@ class StoredTags:
             return VersionedTable(spark, f"{output_dir}/{name}", schema)
 
         self._spark = spark
-        self.dictionary = table("shop_tags", f"{INPUT_TABLES['shop_tags']}, {_CANDIDATE}")
+        self.dictionary = table("shop_tags", f"{INPUT_TABLES['shop_tags']}, {CANDIDATE}")
         self.links = table(
             "customer_tags", f"{INPUT_TABLES['customer_tags']}, request_id bigint, added_by int"
         )
-        self.refused_names = table("refused_names", f"{_CANDIDATE}, tag_name string, reason string")
-        self.refused_links = table(
-            "refused_links", f"{INPUT_TABLES['tag_link_requests']}, reason string"
-        )
+        self.refused_names = table("refused_names", tag_changes.CHECKED_NAMES)
+        self.refused_links = table("refused_links", tag_changes.CHECKED_LINKS)
 
-    def create_if_missing(self, links: DataFrame, dictionary: DataFrame) -> None:
-        run_together(
-            self._spark,
-            partial(self.links.create_if_missing, links),
-            partial(self.dictionary.create_if_missing, dictionary),
-        )
+    def start_from(self, data_dir: str) -> None:
+        """Unless they exist, let the dictionary and the links carry on those of an input folder."""
+        self.dictionary.start_from(locate_table(self._spark, data_dir, "shop_tags"))
+        self.links.start_from(locate_table(self._spark, data_dir, "customer_tags"), distinct=True)
 
     def add_names(self, candidates: DataFrame) -> None:
         """Add the undecided ``name_candidates`` to the dictionary, or to the quarantine."""
         stored = self.dictionary.read()
-        pending = not_yet_in(candidates, [stored, self.refused_names.read()], CANDIDATE_ORDER)
+        pending = tag_changes.undecided_names(candidates, [stored, self.refused_names.read()])
         with scratch_scope(self._spark):
             checked = materialize(tag_changes.check_names(pending, stored))
             self.refused_names.append(checked.where(F.col("reason").isNotNull()))
@@ -74,7 +73,12 @@ class StoredTags:
             self.refused_links.append(checked.where(F.col("reason").isNotNull()))
             self.links.append(checked.where(F.col("reason").isNull()))
 
-    def sync_segments(self, scores: DataFrame, sync: int) -> None:
+    def last_sync(self) -> tuple[int, date]:
+        """The number of the last sync and the day of its segments; ``date.max`` stands for now."""
+        notes = self.links.notes()
+        return notes.get("sync", 0), date.fromisoformat(notes.get("sync_day", str(date.min)))
+
+    def sync_segments(self, scores: DataFrame, sync: int, day: date | None = None) -> None:
         """Leave each scored customer with the tag of their segment, and nobody with another."""
         missing = tag_changes.missing_segment_tags(self.dictionary.read())
         if not missing.isEmpty():
@@ -82,7 +86,8 @@ class StoredTags:
             self.links.replace(tags.named_links(self.links.read(), self.dictionary.read()))
             self.dictionary.append(missing)
         links, dictionary = self.links.read(), self.dictionary.read()
-        self.links.replace(tag_changes.sync_segment_links(links, dictionary, scores, sync))
+        synced = tag_changes.sync_segment_links(links, dictionary, scores, sync)
+        self.links.replace(synced, sync=sync, sync_day=str(day or date.max))
 
 
 def tag_dictionary_load(
@@ -93,8 +98,8 @@ def tag_dictionary_load(
     standard_tags: tuple[str, ...] = tag_changes.STANDARD_TAGS,
 ) -> DataFrame:
     """Add the standard and the requested names to the tag dictionary, with ids in that order."""
-    store = StoredTags(spark, output_folder(spark, output_dir))
-    store.dictionary.create_if_missing(read_table(spark, data_dir, "shop_tags"))
+    store = StoredTags(spark, store_folder(spark, data_dir, output_dir))
+    store.start_from(data_dir)
     requests = read_table(spark, data_dir, "tag_name_requests")
     store.add_names(tag_changes.name_candidates(requests, standard_tags))
     marked = store.dictionary.read_marking(store.dictionary.last_version(), "is_new")
@@ -105,10 +110,11 @@ def customer_tags_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Add the requested links whose customer and tag exist and that aren't stored yet."""
-    store = StoredTags(spark, output_folder(spark, output_dir))
-    store.create_if_missing(*read_tags(spark, data_dir))
+    folder = store_folder(spark, data_dir, output_dir)
+    store = StoredTags(spark, folder)
+    store.start_from(data_dir)
     requests = read_table(spark, data_dir, "tag_link_requests")
-    store.add_links(requests, read_table(spark, data_dir, "shop_customers"))
+    store.add_links(requests, read_table(spark, folder, "shop_customers"))
     return store.links.read().select("customer_id", "tag_id", "request_id")
 
 
@@ -123,14 +129,17 @@ def segment_tag_sync(
     """Tag every scored customer with their segment: as of some past days first, then as of now.
 
     The syncs are numbered from ``first_sync``. ``added_by`` is the one that last added a link, and
-    so tells since when a customer has been in their segment; it is 0 for all other links.
+    so tells since when a customer has been in their segment; it is 0 for all other links. A rerun
+    numbers on from the last stored sync, and never goes back to segments older than that one's.
     """
-    store = StoredTags(spark, output_folder(spark, output_dir))
-    store.create_if_missing(*read_tags(spark, data_dir))
-    cutoffs = [*sorted(set(past_days)), None]
+    folder = store_folder(spark, data_dir, output_dir)
+    store = StoredTags(spark, folder)
+    store.start_from(data_dir)
+    last_sync, last_day = store.last_sync()
+    cutoffs = [*sorted(day for day in set(past_days) if day > last_day), None]
     with scratch_scope(spark):
-        snapshots = history.segments_at(read_shop(spark, data_dir), cutoffs)
-        for sync, day in enumerate(cutoffs, start=first_sync):
+        snapshots = history.segments_at(read_shop(spark, folder), cutoffs)
+        for sync, day in enumerate(cutoffs, start=max(first_sync, last_sync + 1)):
             store.sync_segments(snapshots.where(F.col("cutoff").eqNullSafe(day)), sync)
     links = tags.named_links(store.links.read(), store.dictionary.read())
     return links.select("customer_id", "tag_name", or_zero("added_by").alias("added_by"))
@@ -145,10 +154,16 @@ def tag_audience(
     none_of: tuple[str, ...] = (OPT_OUT_TAG,),
     as_of: date = YEAR_END,
 ) -> DataFrame:
-    """A campaign audience chosen by required, alternative and excluded tags, with its spend."""
+    """A campaign audience chosen by required, alternative and excluded tags, with its spend.
+
+    The members are found first, and only their orders and lines are summed.
+    """
     shop = read_shop(spark, data_dir)
     members = tags.audience(shop.customers, *read_tags(spark, data_dir), all_of, any_of, none_of)
-    profiles = profile.customer_profile(replace(shop, customers=members), as_of)
+    members = materialize(members)
+    orders = materialize(lookup_join(shop.orders, members, "customer_id", "left_semi"))
+    theirs = Shop(members, orders, narrowed_to(shop.items, orders))
+    profiles = profile.customer_profile(theirs, as_of)
     return profiles.select("customer_id", "country", "recency_days", "monetary_value")
 
 

@@ -34,6 +34,13 @@ UNION ALL
 SELECT DISTINCT customer_id, tag_id, NULL FROM customer_tags
 """
 
+LOADED_TAGS = f"""
+loaded_tags AS MATERIALIZED (SELECT tag_id, tag_name FROM ({TAG_DICTIONARY_LOAD})),
+loaded_links AS MATERIALIZED (
+    WITH shop_tags AS (FROM loaded_tags) SELECT customer_id, tag_id FROM ({CUSTOMER_TAGS_LOAD})
+)
+"""
+
 SEGMENT_TAG_SYNC = f"""
 WITH given AS ({NAMED_LINKS})
 SELECT customer_id, tag_name, 0 AS added_by FROM given

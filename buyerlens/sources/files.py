@@ -1,19 +1,45 @@
 """A few file system calls, made through Hadoop so that any store Spark reads will do."""
 
+import re
+from contextlib import closing
+from functools import cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+_SCHEME_AND_AUTHORITY = re.compile(r"([\w+.-]+:)?(//[^/]*)?")
+
+
+@cache
+def _java(jvm, name: str):
+    """A Java class. Looking it up takes several calls to the JVM, so it is done once."""
+    return getattr(jvm, name)
+
+
+@cache
+def _file_system(context: SparkContext, root: str):
+    location = _java(context._jvm, _PATH)(f"{root}/")
+    return location.getFileSystem(context._jsc.hadoopConfiguration())
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    root = _SCHEME_AND_AUTHORITY.match(path)[0]
+    return _file_system(spark.sparkContext, root), _java(spark._jvm, _PATH)(path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, as it holds from any working directory."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path in full."""
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -27,8 +53,30 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if the folder doesn't exist."""
+    """The names in a folder, fetched from the JVM in one piece; none if it doesn't exist."""
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    statuses = file_system.listStatus(location)
+    paths = _java(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's content."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    file_system, location = resolve(spark, folder)
+    file_system.delete(location, True)

@@ -18,6 +18,10 @@ INPUT_TABLES = {
     "tag_link_requests": (
         "request_id bigint, customer_id bigint, tag_id bigint, requested_at timestamp_ntz"
     ),
+    "campaign_contacts": (
+        "contact_id bigint, customer_id bigint, contacted_at timestamp_ntz, is_control boolean, "
+        "cost decimal(18,2)"
+    ),
 }
 
 # Scored customers as computed and as exported. The score code is text, never a number.
@@ -27,9 +31,8 @@ SCORES = (
 )
 
 # Scored customers as stored for other systems: text id, money in cents and a load time.
-# Any computed amount fits, so a refresh can't fail on one after it has emptied the table.
 SCORES_TABLE = (
-    "customer_id string, recency int, frequency bigint, monetary decimal(28,2), "
+    "customer_id string, recency int, frequency bigint, monetary decimal({money_digits},2), "
     "r_score int, f_score int, m_score int, rfm_score string, segment string, "
     "created_at timestamp"
 )

@@ -1,7 +1,11 @@
 """The two published forms of the scores: a typed catalog table and a CSV export."""
 
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from buyerlens.functions.numbers import MONEY
 from buyerlens.sources import files
@@ -9,6 +13,9 @@ from buyerlens.sources.schemas import SCORES, SCORES_TABLE, column_names
 
 SCORE_COLUMNS = column_names(SCORES)
 
+# The digits of a stored amount, cents included. Any computed amount fits in this many.
+MONEY_DIGITS = 28
+
 
 def as_stored(scores: DataFrame) -> DataFrame:
     """The nine score columns as tables hold them: the id as text, money rounded to cents."""
@@ -20,9 +27,12 @@ def as_stored(scores: DataFrame) -> DataFrame:
     )
 
 
-def ensure_scores_table(spark: SparkSession, name: str, location: str | None = None) -> None:
+def ensure_scores_table(
+    spark: SparkSession, name: str, location: str | None = None, money_digits: int = MONEY_DIGITS
+) -> None:
     """Create the typed table unless it exists. Without a location it goes in the warehouse."""
-    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({SCORES_TABLE}) USING parquet"
+    columns = SCORES_TABLE.format(money_digits=money_digits)
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet"
     if location is None:
         spark.sql(statement, {"name": name})
     else:
@@ -31,9 +41,16 @@ def ensure_scores_table(spark: SparkSession, name: str, location: str | None = N
         spark.sql(f"{statement} LOCATION :location", {"name": name, "location": location})
 
 
-def write_scores_table(scores: DataFrame, name: str, location: str | None = None) -> None:
+def require_amount_fits(spark: SparkSession, name: str, amount: Decimal) -> None:
+    """Refuse an amount that the table can't hold, before an overwrite would fail on it midway."""
+    stored = spark.table(name).schema["monetary"].dataType
+    if isinstance(stored, DecimalType):
+        if amount >= 10 ** (stored.precision - stored.scale) - Fraction(1, 200):
+            raise ValueError(f"{amount} doesn't fit the {stored.simpleString()} of {name}.")
+
+
+def write_scores_table(scores: DataFrame, name: str) -> None:
     """Replace all rows of the named table, keeping its definition, and stamp the load time."""
-    ensure_scores_table(scores.sparkSession, name, location)
     stamped = as_stored(scores).withColumn("created_at", F.current_timestamp())
     in_table_order = stamped.select(scores.sparkSession.table(name).columns)
     in_table_order.write.insertInto(name, overwrite=True)

@@ -78,5 +78,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        file_system, location = files.resolve(spark, folder)
-        file_system.delete(location, True)
+        files.remove(spark, folder)

@@ -1,4 +1,8 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files.
+
+The output folder of a loader is an input folder too. It has the tables that were stored there,
+and for all others leads on to the folder that the loader read.
+"""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -11,7 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buyerlens.functions.dates import midnight
+from buyerlens.sources import files
 from buyerlens.sources.schemas import INPUT_TABLES
+from buyerlens.sources.scratch import output_folder
+from buyerlens.sources.versioned import VersionedTable, read_rows
+
+# In a loader's output folder, this file names its input folder.
+_INPUT_NOTE = "_input"
 
 
 @dataclass(frozen=True)
@@ -45,9 +55,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def store_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """The ``output_folder`` of a job that changes input tables, made to lead on to its input."""
+    folder, given = output_folder(spark, output_dir), files.qualified(spark, str(data_dir))
+    if given not in (files.qualified(spark, folder), _input_of(spark, folder)):
+        files.write_text(spark, f"{folder}/{_INPUT_NOTE}", given)
+    return folder
+
+
+def _input_of(spark: SparkSession, folder: str) -> str | None:
+    note = f"{folder}/{_INPUT_NOTE}"
+    return files.read_text(spark, note) if files.exists(spark, note) else None
+
+
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table is: stored in the folder, as plain files in it, or where the folder leads."""
+    stored, plain = f"{data_dir}/{name}", table_path(data_dir, name)
+    if VersionedTable.find(spark, stored):
+        return stored
+    onward = _input_of(spark, data_dir)
+    return locate_table(spark, onward, name) if onward and not files.exists(spark, plain) else plain
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_rows(spark, locate_table(spark, data_dir, name), INPUT_TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

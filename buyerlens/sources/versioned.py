@@ -1,21 +1,24 @@
 """Parquet tables that jobs both read and change.
 
 Spark can't overwrite files it is reading, and a stopped overwrite loses rows. So each change
-goes to a new numbered folder, which counts once Spark has put its ``_SUCCESS`` marker there::
+goes to a new numbered folder, which counts once it has its ``_SUCCESS`` marker::
 
-    000000000-000-full/     every row of the table
+    000000000-000-input/    no rows, but the path of the input table that this one carries on
     000000001-000-changes/  a first try at version 1, stopped midway
     000000001-001-changes/  the rows that version 1 adds or replaces
+    000000008-001-since1/   the rows of versions 1 to 8 once more, so that a read opens few folders
+    000000009-000-full/     every row of the table
 
-Nothing is overwritten or removed. Writing a version again supersedes the earlier try, which is
-what makes a replayed load or stream batch count once. A table has one writer at a time.
+Nothing is overwritten. Writing a version again supersedes the earlier try, which is what makes a
+replayed load or stream batch count once. A table has one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,12 +26,16 @@ from pyspark.sql.types import StructType
 
 from buyerlens.sources import files
 from buyerlens.sources.scratch import materialize
-from buyerlens.sources.tables import literal_rows
 
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-(full|changes)")
+# This many appended folders of like size are merged, so a read opens a logarithm of them all.
+MERGE_FOLDERS = 8
 
-# The key is stored with the rows, under this name in the metadata of the first column.
-_KEY_METADATA = "table_key"
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-(input|full|changes|since\d+)")
+_DESCRIPTION = "_table.json"
+_DESCRIBED = ("schema", "key", "sorted_by", "follows")
+_REMOVED = "_removed"
+
+Notes = Mapping[str, Any]
 
 
 class _Folder(NamedTuple):
@@ -40,12 +47,26 @@ class _Folder(NamedTuple):
     def name(self) -> str:
         return f"{self.version:09d}-{self.attempt:03d}-{self.kind}"
 
+    @property
+    def is_merged(self) -> bool:
+        return self.kind.startswith("since")
+
+    @property
+    def first_version(self) -> int:
+        """The earliest version that this folder stands for."""
+        if self.is_merged:
+            return int(self.kind.removeprefix("since"))
+        return self.version if self.kind == "changes" else 0
+
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table at ``path``. With a ``key``, a later row replaces an earlier one of the same key.
 
-    A keyed table is rewritten in full once a read would span ``max_folders`` folders.
+    A keyed table is rewritten in full once a read would span ``max_folders`` folders. Each folder
+    is ``sorted_by`` the given columns, so that a filter on them skips most of it. A table that
+    ``follows`` a neighbour shows a version only once that neighbour has it too. With ``expire``,
+    folders that were written through this object are removed once they are superseded.
     """
 
     spark: SparkSession
@@ -53,70 +74,117 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     max_folders: int = 16
+    sorted_by: Sequence[str] = ()
+    follows: str | None = None
+    expire: bool = False
+    _written: set[str] = field(default_factory=set, repr=False, compare=False)
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> "VersionedTable | None":
+        """The table stored at ``path``, as it was described when written, if there is one."""
+        described = cls(spark, path, schema="")._description()
+        return cls(spark, path, **{n: described[n] for n in _DESCRIBED}) if described else None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
-        """An existing table, with the schema and key that were stored in its files."""
-        folders = cls(spark, path, schema="")._live_folders()
-        if not folders:
+        table = cls.find(spark, path)
+        if table is None:
             raise FileNotFoundError(f"No table is stored at {path}.")
-        stored = spark.read.parquet(f"{path}/{folders[-1].name}").schema
-        return cls(spark, path, stored.toNullable().toDDL(), stored[0].metadata[_KEY_METADATA])
+        return table
 
     def last_version(self) -> int:
         """The newest complete version, or -1 if the table doesn't exist yet."""
-        complete = filter(self._is_complete, reversed(self._folders()))
-        return next((folder.version for folder in complete), -1)
+        newest = self._newest()
+        return newest.version if newest else -1
+
+    def notes(self, before: int | None = None) -> Notes:
+        """What writers have noted so far. A note counts exactly when the version it came with."""
+        return self._description(before).get("notes", {})
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: now, or as they stood before the given version."""
-        folders = self._live_folders(before)
+        folders = self._live_folders(self._first_unfinished() if before is None else before)
         if not self.key or len(folders) < 2:
             return self._scan(folders)
         oldest, *later = folders
+        reader = self.spark.read.schema(f"{self.schema}, {_REMOVED} boolean")
         changes = reduce(
             DataFrame.union,
-            (self._scan([part]).withColumn("_version", F.lit(part.version)) for part in later),
+            (reader.parquet(self._at(f)).withColumn("_version", F.lit(f.version)) for f in later),
         )
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         unchanged = self._matching(self._scan([oldest]), changes, "left_anti")
-        return unchanged.unionByName(latest.drop("_version", "_age"))
+        return unchanged.union(latest.where(F.col(_REMOVED).isNull()).select(unchanged.columns))
 
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
-        live = self._live_folders(before=version + 1)
-        return self._scan([folder for folder in live if folder.version == version])
+    def read_since(self, version: int) -> DataFrame:
+        """The rows that were appended from the given version on."""
+        return self._scan(self._live_folders(since=version, merged=False))
 
     def read_marking(self, version: int, flag: str) -> DataFrame:
-        """A table without key as of one version, with a flag on the rows that version appended."""
+        """A table without key, with a flag on the rows appended from the given version on."""
         earlier = self.read(before=version).withColumn(flag, F.lit(False))
-        return earlier.union(self.read_version(version).withColumn(flag, F.lit(True)))
-
-    def create_if_missing(self, rows: DataFrame) -> None:
-        """Store ``rows`` as version 0, unless the table exists."""
+        return earlier.union(self.read_since(version).withColumn(flag, F.lit(True)))
+
+    def parquet_paths(self, merged: bool = True) -> list[str]:
+        """The plain Parquet paths that together hold a table without key, oldest first.
+
+        Without ``merged`` they are the ones first written, which a row never leaves.
+        """
+        folders = self._live_folders(self._first_unfinished(), merged=merged)
+        own = [self._at(folder) for folder in folders if folder.kind != "input"]
+        if len(own) == len(folders):
+            return own
+        given = self.notes()["input"]
+        stored = self.find(self.spark, given)
+        return [*(stored.parquet_paths(merged) if stored else [given]), *own]
+
+    def start_from(self, path: str, distinct: bool = False) -> None:
+        """Unless the table exists, let version 0 be the table at ``path``, which is not copied."""
         if self.last_version() < 0:
-            self.replace(rows, version=0)
+            notes = {"input": files.qualified(self.spark, path), "input_distinct": distinct}
+            self._write(None, 0, "input", notes)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, version, "full")
+        self._write(self._conform(rows), version, "full", notes)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` without rewriting the stored ones."""
-        self._write(rows, version, "changes")
+    def append(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
+        """Add ``rows`` to a table without key."""
+        self._write(self._conform(rows), version, "changes", notes)
+        while folders := self._due_for_merging():
+            kind = f"since{folders[0].first_version}"
+            self._write(self._scan(folders), folders[-1].version, kind, {})
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows``, one per key, in place of any stored rows with the same keys."""
-        if len(self._live_folders(before=version)) < self.max_folders:
-            self.append(rows, version)
+    def annotate(self, **notes: Any) -> None:
+        """Add a version that changes nothing but these notes."""
+        self._write(None, None, "changes", notes)
+
+    def upsert(
+        self, rows: DataFrame, version: int, removed: DataFrame | None = None, **notes: Any
+    ) -> None:
+        """Add ``rows``, one per key, in place of any stored rows with the same keys.
+
+        The keys of ``removed``, which ``rows`` must not have, leave the table.
+        """
+        changes, stored_folders = self._conform(rows), len(self._live_folders(before=version))
+        if removed is not None and stored_folders:
+            marks = removed.select(*self.key, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        if stored_folders < self.max_folders:
+            self._write(changes, version, "changes", notes)
         else:
-            changes = materialize(self._conform(rows))
+            changes = materialize(changes)
             unchanged = self._matching(self.read(before=version), changes, "left_anti")
-            self.replace(unchanged.unionByName(changes), version)
+            added = changes if removed is None else changes.where(F.col(_REMOVED).isNull())
+            self.replace(unchanged.union(self._conform(added)), version, **notes)
 
     def accumulate(
-        self, rows: DataFrame, version: int, combine: Mapping[str, Callable[[str], Column]]
+        self,
+        rows: DataFrame,
+        version: int,
+        combine: Mapping[str, Callable[[str], Column]],
+        **notes: Any,
     ) -> None:
         """Merge partial results into the stored ones, with one aggregate function per column."""
 
@@ -125,51 +193,78 @@ class VersionedTable:
             return parts.groupBy(*self.key).agg(*columns)
 
         changes = merged(rows)
-        if self._live_folders(before=version):
+        if self._newest(before=version):
             changes = materialize(changes)
             stored = self._matching(self.read(before=version), changes, "left_semi")
             changes = merged(changes.unionByName(stored))
-        self.upsert(changes, version)
+        self.upsert(changes, version, **notes)
 
     def compact(self) -> None:
         """Rewrite the table as one folder. Its version stays, so loads and streams can go on."""
-        self.replace(self.read(), max(self.last_version(), 0))
+        version = max(self.last_version(), 0)
+        self._write(self.read(before=version + 1), version, "since0", self.notes())
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither a reader nor a replay needs, for a retention job to expire."""
         last = self.last_version()
         needed = {*self._live_folders(), *self._live_folders(before=last)}
-        return [
-            f"{self.path}/{folder.name}"
-            for folder in self._folders()
-            if folder.version < last and folder not in needed
-        ]
+        return [self._at(f) for f in self._folders() if f.version < last and f not in needed]
 
-    def _folders(self) -> list[_Folder]:
+    def _at(self, folder: _Folder) -> str:
+        return f"{self.path}/{folder.name}"
+
+    def _folders(self, before: int | None = None) -> list[_Folder]:
         matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
-        return sorted(_Folder(int(m[1]), int(m[2]), m[3]) for m in matches if m)
+        folders = (_Folder(int(m[1]), int(m[2]), m[3]) for m in matches if m)
+        return sorted(folder for folder in folders if before is None or folder.version < before)
 
     def _is_complete(self, folder: _Folder) -> bool:
-        return files.is_file(self.spark, f"{self.path}/{folder.name}/_SUCCESS")
-
-    def _live_folders(self, before: int | None = None) -> list[_Folder]:
-        """The last complete try at each version since the newest full one, oldest first."""
+        return files.is_file(self.spark, f"{self._at(folder)}/_SUCCESS")
+
+    def _newest(self, before: int | None = None) -> _Folder | None:
+        return next(filter(self._is_complete, reversed(self._folders(before))), None)
+
+    def _description(self, before: int | None = None) -> dict[str, Any]:
+        newest = self._newest(before)
+        if newest is None:
+            return {}
+        return json.loads(files.read_text(self.spark, f"{self._at(newest)}/{_DESCRIPTION}"))
+
+    def _first_unfinished(self) -> int | None:
+        if self.follows is None:
+            return None
+        neighbour = f"{self.path.rstrip('/').rpartition('/')[0]}/{self.follows}"
+        return VersionedTable(self.spark, neighbour, schema="").last_version() + 1
+
+    def _live_folders(
+        self, before: int | None = None, since: int = 0, merged: bool = True
+    ) -> list[_Folder]:
+        """The last complete folders that together stand for each version once, oldest first."""
         live = []
-        for folder in reversed(self._folders()):
-            if before is not None and folder.version >= before:
+        for folder in reversed(self._folders(before)):
+            if folder.version < since or (live and folder.version >= live[-1].first_version):
                 continue
-            if self._is_complete(folder):
+            if (merged or not folder.is_merged) and self._is_complete(folder):
                 live.append(folder)
-                before = folder.version
-                if folder.kind == "full":
-                    break
         return live[::-1]
 
+    def _due_for_merging(self) -> list[_Folder]:
+        appended = [folder for folder in self._live_folders() if folder.first_version > 0]
+        newest = appended[-MERGE_FOLDERS:]
+        spans = [folder.version - folder.first_version + 1 for folder in newest]
+        is_due = len(newest) == MERGE_FOLDERS and spans[0] < MERGE_FOLDERS * spans[-1]
+        return newest if is_due and not self.key else []
+
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        paths = [f"{self.path}/{folder.name}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        paths = [self._at(folder) for folder in folders if folder.kind != "input"]
+        parts = [self.spark.read.schema(self.schema).parquet(*paths)] if paths else []
+        if len(paths) < len(folders):
+            notes = self.notes()
+            given = read_rows(self.spark, notes["input"], self.schema)
+            parts.append(given.distinct() if notes["input_distinct"] else given)
+        if not parts:
+            return self._conform(self.spark.range(0).select()).limit(0)
+        return reduce(DataFrame.union, parts)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order and types; those that ``rows`` lack are null."""
@@ -179,16 +274,33 @@ class VersionedTable:
         same_key = [F.col(f"stored.{k}").eqNullSafe(F.col(f"changes.{k}")) for k in self.key]
         return stored.alias("stored").join(changes.alias("changes"), same_key, how)
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        last = self.last_version()
-        version = last + 1 if version is None else version
-        if version < last:
-            raise ValueError(f"{self.path} is at version {last}; can't write version {version}.")
-        tries = [folder.attempt for folder in self._folders() if folder.version == version]
+    def _write(self, rows: DataFrame | None, version: int | None, kind: str, notes: Notes) -> None:
+        version = self.last_version() + 1 if version is None else version
+        from_it_on = [folder for folder in self._folders() if folder.version >= version]
+        if any(folder.version > version and self._is_complete(folder) for folder in from_it_on):
+            raise ValueError(f"{self.path} has a later version than {version} already.")
+        tries = [folder.attempt for folder in from_it_on if folder.version == version]
         folder = _Folder(version, max(tries, default=-1) + 1, kind)
-        rows = self._conform(rows)
-        (
-            rows.withMetadata(rows.columns[0], {_KEY_METADATA: list(self.key)})
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{folder.name}")
-        )
+        description = {name: getattr(self, name) for name in _DESCRIBED}
+        description["notes"] = {**self.notes(before=version + folder.is_merged), **notes}
+        path = self._at(folder)
+        files.write_text(self.spark, f"{path}/{_DESCRIPTION}", json.dumps(description))
+        if rows is None:
+            files.write_text(self.spark, f"{path}/_SUCCESS", "")
+        else:
+            writer = (rows.orderBy(*self.sorted_by) if self.sorted_by else rows).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(path, mode="append")
+        if self.expire:
+            self._written.add(path)
+            for superseded in self._written.intersection(self.superseded_paths()):
+                files.remove(self.spark, superseded)
+                self._written.remove(superseded)
+
+
+def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The given columns of the stored table or the plain Parquet files at ``path``."""
+    stored = None if path.endswith(".parquet") else VersionedTable.find(spark, path)
+    if stored is None:
+        return spark.read.schema(schema).parquet(path)
+    return stored.read().to(StructType.fromDDL(schema))

@@ -1,6 +1,5 @@
 """Per-customer results kept current: totals, scores and lapse alerts."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,14 @@ from buyerlens.functions.dates import calendar_day
 from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import sum_money
 from buyerlens.operators import loyalty, purchases, rfm
+from buyerlens.operators.pruning import narrowed_to
 from buyerlens.plans.segmentation import scoring_rate
 from buyerlens.sources.schemas import SCORES
 from buyerlens.sources.scratch import materialize, output_folder
-from buyerlens.sources.tables import read_shop, read_table
+from buyerlens.sources.tables import Shop, read_table, read_tables
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, static_input
+from buyerlens.streaming.invoice_sums import InvoiceSums
+from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 _TOTALS = "customer_id bigint, last_purchase timestamp_ntz, num_lines bigint, spend decimal(28,2)"
 _COMBINE_TOTALS = {"last_purchase": F.max, "num_lines": F.sum, "spend": sum_money}
@@ -28,47 +29,51 @@ def stream_customer_totals(
     """Keep each buyer's last purchase, line count and spend current as order lines arrive.
 
     A batch is summed per invoice before it meets the orders, which a streaming aggregation could
-    not do ahead of a second one. Only the customers in the batch are written.
+    not do ahead of a second one. The first batch is the backlog. Each later one reads little more
+    than its own orders, and writes only its own customers.
     """
     folder = f"{output_folder(spark, output_dir)}/customer_totals"
     totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, key=["customer_id"])
 
     def store(lines: DataFrame, version: int) -> None:
-        added = purchases.buyer_totals(replace(read_shop(spark, data_dir), items=lines))
+        customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
+        orders = orders if version == 1 else narrowed_to(orders, lines)
+        added = purchases.buyer_totals(Shop(customers, orders, lines))
         totals.accumulate(added, version, _COMBINE_TOTALS)
 
-    numbers = read_stream(spark, data_dir, "order_items", pace).drop("product_name")
+    numbers = read_stream(spark, data_dir, "order_items", folder, pace).drop("product_name")
     run_stream(numbers, store, folder, pace)
     return totals.read().withColumnRenamed("num_lines", "frequency")
 
 
 def stream_customer_segments(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    expire: bool = False,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the published scores and segments current as orders arrive.
 
     The buyers' totals grow batch by batch. Quintiles depend on everyone, so all buyers are then
-    scored again from those totals, without going back to earlier orders.
+    scored again from those totals, without going back to earlier orders. Each batch thus adds a
+    copy of all scores. With ``expire``, a run keeps only the last two of the copies it wrote.
     """
     folder = f"{output_folder(spark, output_dir)}/customer_segments"
-    totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, key=["customer_id"])
-    published = VersionedTable(spark, f"{folder}/scores", SCORES)
-
-    def sum_complete_lines() -> DataFrame:
-        items = read_table(spark, data_dir, "order_items")
-        return purchases.invoice_totals(items.where(purchases.is_complete_line()))
-
-    line_sums = static_input(sum_complete_lines, pace)
+    totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, ["customer_id"], expire=expire)
+    published = VersionedTable(spark, f"{folder}/scores", SCORES, expire=expire)
+    line_sums = InvoiceSums(spark, data_dir, folder, purchases.is_complete_line())
 
     def store(orders: DataFrame, version: int) -> None:
-        orders = orders.where(not_null("invoice_date"))
-        invoices = orders.join(purchases.narrowed_to(line_sums(), orders), "invoice_no")
+        invoices = orders.join(line_sums.of(orders), "invoice_no")
         added = purchases.totals_per_buyer(invoices, read_table(spark, data_dir, "shop_customers"))
         totals.accumulate(added, version, _COMBINE_TOTALS)
         metrics = rfm.measure_buyers(totals.read(), scoring_rate(spark, data_dir))
         published.replace(rfm.quintile_scores(metrics), version)
 
-    run_stream(read_stream(spark, data_dir, "shop_orders", pace), store, folder, pace)
+    arrivals = read_stream(spark, data_dir, "shop_orders", folder, pace)
+    run_stream(arrivals.where(not_null("invoice_date")), store, folder, pace)
     return published.read()
 
 
@@ -83,20 +88,38 @@ def stream_lapse_alerts(
 ) -> DataFrame:
     """Keep a table of when customers lapsed and when they returned, as orders arrive.
 
-    The table has a row for each order day of a customer, with the next one. A batch rewrites the
-    rows whose next day it changes, so a late order withdraws or corrects the alert it falls into.
+    Beside the alerts, the job keeps each customer's order days. A batch works out the alerts of
+    its customers anew, so a late order withdraws or corrects the one it falls into. Under another
+    ``as_of`` or ``lapse_days``, it does so for everyone.
     """
     folder = f"{output_folder(spark, output_dir)}/lapse_alerts"
     schema = "customer_id bigint, last_order_day date, lapsed_on date, returned_on date"
-    alerts = VersionedTable(spark, f"{folder}/alerts", schema, ["customer_id", "last_order_day"])
+    key, rule = ["customer_id", "last_order_day"], f"{lapse_days} days, up to {as_of}"
+    alerts = VersionedTable(spark, f"{folder}/alerts", schema, key)
+    days = VersionedTable(spark, f"{folder}/order_days", "customer_id bigint, day date")
+
+    def alerts_from(order_days: DataFrame) -> DataFrame:
+        absences = loyalty.absences(order_days.distinct(), lapse_days)
+        return absences.where(F.col("lapsed_on") <= calendar_day(as_of))
 
     def store(orders: DataFrame, version: int) -> None:
         customers = read_table(spark, data_dir, "shop_customers")
-        new_days = materialize(loyalty.order_days(customers, orders))
-        their_rows = alerts.read(before=version).join(new_days, "customer_id", "left_semi")
-        known_days = their_rows.select("customer_id", F.col("last_order_day").alias("day"))
-        absences = loyalty.absences(known_days.union(new_days).distinct(), lapse_days)
-        alerts.upsert(absences.subtract(their_rows), version)
-
-    run_stream(read_stream(spark, data_dir, "shop_orders", pace), store, folder, pace)
-    return alerts.read().where(F.col("lapsed_on") <= calendar_day(as_of))
+        days.append(loyalty.order_days(customers, orders), version)
+        if alerts.notes(before=version).get("rule") != rule:
+            alerts.replace(alerts_from(days.read()), version, rule=rule)
+            return
+        new_days = days.read_since(version)
+
+        def of_this_batch(rows: DataFrame) -> DataFrame:
+            narrowed = narrowed_to(rows, new_days, "customer_id")
+            return narrowed.join(new_days, "customer_id", "left_semi")
+
+        due = materialize(alerts_from(of_this_batch(days.read())))
+        stored = materialize(of_this_batch(alerts.read(before=version)))
+        alerts.upsert(due.subtract(stored), version, removed=stored.join(due, key, "left_anti"))
+
+    if alerts.notes().get("rule", rule) != rule:
+        version = alerts.last_version()
+        alerts.replace(alerts_from(days.read(before=version + 1)), version, rule=rule)
+    run_stream(read_stream(spark, data_dir, "shop_orders", folder, pace), store, folder, pace)
+    return alerts.read()

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from buyerlens.functions.nulls import not_null
 from buyerlens.operators import feed
 from buyerlens.operators.joins import not_yet_in
+from buyerlens.operators.pruning import narrowed_to
 from buyerlens.operators.tag_changes import PAIR, check_link_ends
+from buyerlens.plans.tagging import StoredTags
 from buyerlens.session import run_together
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import materialize, output_folder
-from buyerlens.sources.tables import read_table, read_tables
+from buyerlens.sources.tables import read_tables, store_folder
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -40,8 +42,8 @@ def stream_invoice_feed(
 ) -> DataFrame:
     """Store each good record of the export once, quarantine each bad one, and sum up the files."""
     folder = f"{output_folder(spark, output_dir)}/invoice_feed"
-    fields = ", ".join(f"{name} {data_type}" for name, data_type in feed.FIELDS.items())
-    records = VersionedTable(spark, f"{folder}/records", f"{feed.RECORD_SCHEMA}, {fields}")
+    schema = f"{feed.RECORD_SCHEMA}, {feed.FIELD_SCHEMA}"
+    records = VersionedTable(spark, f"{folder}/records", schema)
     quarantine = VersionedTable(spark, f"{folder}/quarantine", feed.QUARANTINE_SCHEMA)
 
     def store(batch: DataFrame, version: int) -> None:
@@ -53,7 +55,7 @@ def stream_invoice_feed(
             partial(quarantine.append, parsed.where(~feed.is_ok()), version),
         )
 
-    deliveries = read_stream(spark, data_dir, "invoice_feed", pace).drop("landed_at")
+    deliveries = read_stream(spark, data_dir, "invoice_feed", folder, pace).drop("landed_at")
     run_stream(deliveries, store, folder, pace)
     good = records.read().withColumn("status", F.lit(feed.OK))
     return feed.file_summary(good.unionByName(quarantine.read(), allowMissingColumns=True))
@@ -64,38 +66,38 @@ def stream_tag_requests(
 ) -> DataFrame:
     """Merge valid tag requests into the stored links as they arrive; return the links added.
 
-    An added link keeps the time of its earliest request and the number of its requests.
+    The dictionary and the links are those that the batch loads keep in the same ``output_dir``. An
+    added link comes with the time of its earliest request and the number of its requests.
     """
-    folder = f"{output_folder(spark, output_dir)}/tag_requests"
+    shared = store_folder(spark, data_dir, output_dir)
+    tagged, folder = StoredTags(spark, shared), f"{shared}/tag_requests"
+    tagged.start_from(data_dir)
     request = INPUT_TABLES["tag_link_requests"]
     accepted = VersionedTable(spark, f"{folder}/accepted", request)
     quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{request}, reason string")
-    link = f"{INPUT_TABLES['customer_tags']}, first_requested_at timestamp_ntz, num_requests bigint"
-    links = VersionedTable(spark, f"{folder}/customer_tags", link, key=PAIR)
-    links.create_if_missing(read_table(spark, data_dir, "customer_tags").distinct())
 
     def store(batch: DataFrame, version: int) -> None:
-        customers, tags, given_links = read_tables(
-            spark, data_dir, "shop_customers", "shop_tags", "customer_tags"
-        )
+        customers, tags = read_tables(spark, shared, "shop_customers", "shop_tags")
         fresh = _first_deliveries(batch, "request_id", version, accepted, quarantine)
         checked = materialize(check_link_ends(fresh, customers, tags))
         valid = checked.where(F.col("reason").isNull())
+        # Only missing links are added, so a replayed batch adds none twice.
         added = (
             valid.groupBy(*PAIR)
-            .agg(
-                F.min("requested_at").alias("first_requested_at"),
-                F.count("*").alias("num_requests"),
-            )
-            .join(given_links, list(PAIR), "left_anti")
+            .agg(F.min("request_id").alias("request_id"))
+            .join(narrowed_to(tagged.links.read(), valid, "customer_id"), list(PAIR), "left_anti")
         )
-        combine = {"first_requested_at": F.min, "num_requests": F.sum}
         run_together(
             spark,
             partial(accepted.append, valid, version),
             partial(quarantine.append, checked.where(F.col("reason").isNotNull()), version),
-            partial(links.accumulate, added, version, combine),
+            partial(tagged.links.append, added),
         )
 
-    run_stream(read_stream(spark, data_dir, "tag_link_requests", pace), store, folder, pace)
-    return links.read().where(not_null("num_requests"))
+    run_stream(read_stream(spark, data_dir, "tag_link_requests", folder, pace), store, folder, pace)
+    return (
+        accepted.read()
+        .groupBy(*PAIR)
+        .agg(F.min("requested_at").alias("first_requested_at"), F.count("*").alias("num_requests"))
+        .join(tagged.links.read().where(not_null("request_id")), list(PAIR), "left_semi")
+    )

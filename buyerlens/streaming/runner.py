@@ -1,14 +1,16 @@
 """Reading an input table as a stream, and handing its batches to a job exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.sources import files
 from buyerlens.sources.schemas import INPUT_TABLES
-from buyerlens.sources.scratch import materialize, scratch_scope
-from buyerlens.sources.tables import table_path
+from buyerlens.sources.scratch import scratch_scope
+from buyerlens.sources.tables import locate_table
+from buyerlens.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -16,7 +18,7 @@ class Pace:
     """How many files a batch takes at most, and how often to look for new ones.
 
     Without ``poll_seconds`` a job works off the files that are there and then returns. Every batch
-    reads the static tables it is joined to, so a backlog is cheapest as one batch.
+    has a cost of its own, so a backlog is cheapest as one batch.
     """
 
     files_per_batch: int | None = None
@@ -26,29 +28,33 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """One input table as a file stream with its declared schema."""
-    path = table_path(data_dir, name)
-    if files.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
-        path = table_path(data_dir, f"{{{name}}}")
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, folder: str, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """One input table as a file stream with its declared schema, for the job kept in ``folder``."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path)
-
-
-def static_input(build: Callable[[], DataFrame], pace: Pace) -> Callable[[], DataFrame]:
-    """What each batch calls to get a costly result of the tables that aren't streamed.
-
-    For a backlog that is worked off in several batches, it is computed once. A job that keeps
-    polling builds it anew for each batch, because new files may have arrived there too.
-    """
-    if pace.files_per_batch and pace.poll_seconds is None:
-        stored = materialize(build())
-        return lambda: stored
-    return build
+    path = locate_table(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
+        return reader.parquet(_any_of([path]) if files.is_file(spark, path) else path)
+    if pace.poll_seconds is not None:
+        raise ValueError(f"The stored table {path} can't be polled; catch up after each load.")
+    paths = VersionedTable.open(spark, files.qualified(spark, path)).parquet_paths(merged=False)
+    origin = f"{folder}/{name}.origin"
+    if not files.exists(spark, origin):
+        files.write_text(spark, origin, paths[0])
+    if files.read_text(spark, origin) != paths[0]:
+        raise ValueError(f"{path} was replaced since this stream began; use a new output folder.")
+    return reader.parquet(_any_of(paths))
+
+
+def _any_of(paths: Sequence[str]) -> str:
+    """A pattern that matches just these paths of one file system."""
+    parent, slash, _ = commonprefix(paths).rpartition("/")
+    return f"{parent}{slash}{{{','.join(path.removeprefix(parent + slash) for path in paths)}}}"
 
 
 def run_stream(

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from buyerlens.functions.dates import order_day
 from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import sum_money
-from buyerlens.operators.purchases import invoice_totals, narrowed_to
 from buyerlens.operators.rates import quoted_rates
 from buyerlens.sources.scratch import output_folder
 from buyerlens.sources.tables import read_table
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, static_input
+from buyerlens.streaming.invoice_sums import InvoiceSums
+from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
 def stream_invoice_totals(
@@ -30,8 +30,10 @@ def stream_invoice_totals(
         "total decimal(28,2)"
     )
     table = VersionedTable(spark, f"{folder}/invoices", schema, key=["invoice_no"])
-    orders = read_stream(spark, data_dir, "shop_orders", pace).withColumn("is_order", F.lit(True))
-    lines = read_stream(spark, data_dir, "order_items", pace).withColumn("is_order", F.lit(False))
+    orders, lines = (
+        read_stream(spark, data_dir, name, folder, pace).withColumn("is_order", F.lit(is_order))
+        for name, is_order in (("shop_orders", True), ("order_items", False))
+    )
     matched = (
         orders.unionByName(lines.where(not_null("invoice_no")), allowMissingColumns=True)
         .groupBy("invoice_no")
@@ -66,15 +68,13 @@ def stream_daily_country_revenue(
     allowed_delay = F.make_dt_interval(hours=F.lit(late_after_hours))
     is_late = F.col("loaded_at") - F.col("invoice_date") > allowed_delay
     combine = {"num_orders": F.sum, "late_orders": F.sum, "revenue": sum_money}
-    line_sums = static_input(
-        lambda: invoice_totals(read_table(spark, data_dir, "order_items")), pace
-    )
+    line_sums = InvoiceSums(spark, data_dir, folder, not_null("line_total"))
 
     def store(orders: DataFrame, version: int) -> None:
         customers = read_table(spark, data_dir, "shop_customers")
         per_customer_and_day = (
             orders.where(not_null("customer_id", "invoice_date"))
-            .join(narrowed_to(line_sums(), orders), "invoice_no", "left")
+            .join(line_sums.of(orders), "invoice_no", "left")
             .groupBy("customer_id", order_day().alias("order_day"))
             .agg(
                 F.count("*").alias("num_orders"),
@@ -84,7 +84,7 @@ def stream_daily_country_revenue(
         )
         table.accumulate(per_customer_and_day.join(customers, "customer_id"), version, combine)
 
-    run_stream(read_stream(spark, data_dir, "shop_orders", pace), store, folder, pace)
+    run_stream(read_stream(spark, data_dir, "shop_orders", folder, pace), store, folder, pace)
     return table.read()
 
 
@@ -104,6 +104,6 @@ def stream_latest_rates(
         return F.max_by(column, F.struct("fetched_at", "fetch_id"))
 
     combine = dict.fromkeys(("rate", "fetched_at", "fetch_id"), of_newest_fetch)
-    quotes = quoted_rates(read_stream(spark, data_dir, "rate_payloads", pace))
+    quotes = quoted_rates(read_stream(spark, data_dir, "rate_payloads", folder, pace))
     run_stream(quotes, partial(table.accumulate, combine=combine), folder, pace)
     return table.read()

@@ -16,22 +16,28 @@ def spark(tmp_path_factory):
     return session
 
 
+def generated_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Generated tables with about 200 customers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """Generated tables with about 2,000 customers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Generated tables with about 20,000 customers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return generated_tables("sf0.1")
 
 
 @pytest.fixture

@@ -53,7 +53,7 @@ def _regular_lines():
             yield (invoice_no, _PRODUCTS[(placed.day + number) % 10], 1, price, price)
 
 
-# Nulls, repeats, ties, extreme values and rows on every boundary, in all ten tables.
+# Nulls, repeats, ties, extreme values and rows on every boundary, in all the tables.
 AWKWARD_SHOP = {
     "shop_customers": [
         *((customer, _COUNTRIES[customer % 8]) for customer in _REGULARS),
@@ -119,6 +119,18 @@ AWKWARD_SHOP = {
             (17, "n8,503,Named,2012-01-10 00:00:00,mug,1,1,1"),
         ]
     ],
+    "campaign_contacts": [
+        *((c, c, f"2011-0{1 + c % 5}-01", c % 3 == 0, c % 4 or None) for c in _REGULARS),
+        *[(1, -5, "2011-07-01 00:00", False, "0.50")] * 2,
+        (2, -5, "2011-08-02 00:00", True, "0.50"),
+        (3, -5, "2011-08-02 00:01", False, "0.00"),
+        (4, HUGE_ID, "2011-10-01", False, HUGE_AMOUNT),
+        (5, 10, "2013-01-01", True, None),
+        (6, None, "2011-03-01", False, 1),
+        (7, 999, "2012-01-01", False, 1),
+        (8, 10, None, False, 1),
+        (9, 10, "2011-03-01", None, 1),
+    ],
     "rate_payloads": [
         (1, "2010-09-01 09:00", '{"base":"GBP","rates":{"EUR":1.2000005,"USD":"1.5","GBP":1}}'),
         (2, "2011-01-01 00:00", '{"base":7,"rates":{"EUR":1.1,"EUR":1.3,"USD":null}}'),

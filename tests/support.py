@@ -25,6 +25,7 @@ AS_IF_LARGE = {
 # Each column type, and how a test's shorthand for a value becomes one.
 _TYPES = {
     "bigint": (pa.int64(), int),
+    "boolean": (pa.bool_(), bool),
     "int": (pa.int32(), int),
     "string": (pa.string(), str),
     "timestamp_ntz": (pa.timestamp("us"), lambda text: datetime.fromisoformat(str(text))),
@@ -151,10 +152,10 @@ def stopped_before_writing(table_name, version=None):
     """Expect the enclosed job to be stopped just before it writes to the named stored table."""
     write = VersionedTable._write
 
-    def failing_write(table, rows, number, kind):
+    def failing_write(table, rows, number, *details):
         if table.path.endswith(f"/{table_name}") and number != 0 and version in (None, number):
             raise RuntimeError("stopped on purpose")
-        write(table, rows, number, kind)
+        write(table, rows, number, *details)
 
     with mock.patch.object(VersionedTable, "_write", failing_write):
         with pytest.raises(Exception, match="stopped on purpose"):

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from buyerlens.operators import purchases
-from buyerlens.plans import insights, profiles, sales, segmentation
+from buyerlens.operators.pruning import narrowed_to
+from buyerlens.plans import dashboard, insights, profiles, sales, segmentation
 from buyerlens.sources.tables import Shop, read_shop
 from tests.support import configured, plan_of
 
@@ -60,14 +61,13 @@ def test_ranks_over_all_customers_need_no_window(spark, tiny_dir, job):
 
 def test_top_lists_are_cut_down_before_they_are_gathered(spark, tiny_dir):
     assert "TakeOrderedAndProject" in plan_of(sales.customer_ranking(spark, tiny_dir))
-    plan = plan_of(insights.top_products_by_segment(spark, tiny_dir))
-    assert re.search("WindowGroupLimit.*Partial", plan)
+    for job in insights.top_products_by_segment, dashboard.customer_scatter_sample:
+        assert re.search("WindowGroupLimit.*Partial", plan_of(job(spark, tiny_dir)))
 
 
-def test_a_small_batch_of_orders_drops_other_lines_before_summing(spark, tiny_dir):
+def test_a_batch_of_orders_drops_other_lines_before_summing(spark, tiny_dir):
     shop = read_shop(spark, tiny_dir)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        plan = plan_of(purchases.narrowed_to(purchases.invoice_totals(shop.items), shop.orders))
+    plan = plan_of(purchases.invoice_totals(narrowed_to(shop.items, shop.orders)))
     assert re.search(r"HashAggregate.*partial_sum.*\n.*BroadcastHashJoin.*LeftSemi", plan)
 
 

@@ -79,6 +79,16 @@ def test_null_and_repeated_ids_are_refused_before_any_write(spark, shop_dir, out
     assert [record[0] for record in exported_records(out)] == ["1", "2", "3"]
 
 
+def test_a_narrow_table_keeps_its_type_and_refuses_what_it_cannot_hold(spark, shop_dir, out):
+    options = {"output_dir": out, "table": "narrow_scores", "money_digits": 5}
+    segmentation.customer_segments(spark, shop_dir, **options)
+    with pytest.raises(ValueError, match="decimal"):
+        segmentation.customer_segments(spark, shop_dir, **options, rate=Decimal(10))
+    stored = spark.table("narrow_scores").select("monetary")
+    assert stored.dtypes == [("monetary", "decimal(5,2)")]
+    assert rows_of(stored)[-1] == (Decimal("127.43"),)
+
+
 def test_an_export_with_other_columns_is_not_misread(spark, tmp_path):
     swapped = ["recency", "customer_id", *SCORE_COLUMNS[2:]]
     (tmp_path / "scores.csv").write_text(",".join(swapped) + "\n0,1,3,1.5,6,5,5,655,Champions\n")

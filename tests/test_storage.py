@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.plans import storage
 from buyerlens.session import run_together
+from buyerlens.sources import versioned
 from buyerlens.sources.scratch import materialize, scratch_scope, shared_folder
 from buyerlens.sources.tables import literal_rows
 from buyerlens.sources.versioned import VersionedTable
@@ -92,6 +93,48 @@ def test_a_table_is_read_and_compacted_by_its_path_alone(spark, table, rows):
     assert rows_of(storage.stored_table(spark, table.path)) == [("a", 2), ("b", 1)]
 
 
+def test_a_read_opens_few_folders_after_hundreds_of_batches(spark, out, monkeypatch):
+    # Only the folders matter here, so the batches are written without any file of rows.
+    write = VersionedTable._write
+    monkeypatch.setattr(VersionedTable, "_write", lambda t, _, *rest: write(t, None, *rest))
+    table, nothing = VersionedTable(spark, out, SCHEMA), literal_rows(spark, [], SCHEMA)
+    for version in range(1, 201):
+        table.append(nothing, version)
+    assert [Path(path).name for path in table.parquet_paths()] == [
+        "000000064-002-since1",
+        "000000128-002-since65",
+        "000000192-002-since129",
+        "000000200-001-since193",
+    ]
+
+
+def test_merged_folders_hold_each_replayed_batch_once(spark, out, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_FOLDERS", 2)
+    table = VersionedTable(spark, out, SCHEMA, expire=True)
+    for version in (1, 2, 2, 3, 4, 4, 5):
+        table.append(rows(("a", version)), version, batch=version)
+    assert rows_of(table.read()) == [("a", version) for version in range(1, 6)]
+    assert len(table.parquet_paths()) == len(list(Path(out).iterdir())) == 2
+    assert (table.notes(), table.notes(before=5)) == ({"batch": 5}, {"batch": 4})
+
+
+def test_removed_keys_stay_away_until_they_are_added_again(table, rows):
+    table.upsert(rows(("a", 1), ("b", 1), (None, 1)), 1, removed=rows(("z", 0)))
+    table.upsert(rows(), 2, removed=rows(("a", 0), (None, 0)))
+    assert rows_of(table.read()) == [("b", 1)]
+    table.upsert(rows(("a", 3)), 3)
+    table.upsert(rows(("c", 4)), 4, removed=rows(("b", 0)))
+    assert rows_of(table.read()) == [("a", 3), ("c", 4)]
+
+
+def test_expiry_spares_what_another_run_wrote(spark, out, rows):
+    VersionedTable(spark, out, SCHEMA).replace(rows(("a", 0)))
+    table = VersionedTable(spark, out, SCHEMA, expire=True)
+    for total in range(1, 5):
+        table.replace(rows(("a", total)))
+    assert sorted(int(folder.name[:9]) for folder in Path(out).iterdir()) == [0, 3, 4]
+
+
 def test_an_earlier_version_cannot_be_rewritten(table, rows):
     table.upsert(rows(("a", 1)), 2)
     with pytest.raises(ValueError):

@@ -135,5 +135,31 @@ def test_tag_requests_delivered_again_are_linked_or_quarantined_once(spark, tmp_
         (4, "unknown_customer"),
         (6, "unknown_tag"),
     ]
-    links = rows_of(stored_table(spark, f"{out}/tag_requests/customer_tags"), *PAIR)
+    links = rows_of(stored_table(spark, f"{out}/customer_tags"), *PAIR)
     assert links == sorted({*AWKWARD_SHOP["customer_tags"], (1, 1), (HUGE_ID, 20)})
+
+
+def test_the_stored_table_holds_just_the_alerts_after_every_batch(spark, tmp_path, out):
+    shop_dir = write_tables(tmp_path / "shop", shop_customers=[(1, None), (2, None)])
+
+    def stored_after(*orders, as_of=date(2011, 9, 1)):
+        if orders:
+            add_file(shop_dir, "shop_orders", [order(f"{c} {day}", c, day) for c, day in orders])
+        returned = customers.stream_lapse_alerts(spark, shop_dir, output_dir=out, as_of=as_of)
+        stored = rows_of(stored_table(spark, f"{out}/lapse_alerts/alerts"))
+        assert stored == rows_of(returned)
+        return [(customer, day.month) for customer, day, *_ in stored]
+
+    assert stored_after((1, "2011-01-01"), (2, "2011-02-01"), (2, "2011-03-01")) == [(1, 1), (2, 3)]
+    assert stored_after((2, "2011-06-01")) == [(1, 1)]
+    assert stored_after(as_of=date(2011, 12, 31)) == [(1, 1), (2, 6)]
+
+
+def test_old_copies_of_the_scores_can_expire(spark, tmp_path, out):
+    shop_dir = write_tables(tmp_path / "shop", **AWKWARD_SHOP)
+    for _ in range(2):
+        add_file(shop_dir, "shop_orders", [])
+    job = customers.stream_customer_segments
+    scores = job(spark, shop_dir, output_dir=out, expire=True, pace=FILE_BY_FILE)
+    assert_matches_sql(scores, shop_dir, statement_of(job))
+    assert len(list(Path(out, "customer_segments", "scores").iterdir())) == 2

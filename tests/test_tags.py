@@ -74,6 +74,26 @@ def test_a_repeated_sync_changes_nothing_and_keeps_tag_ids(spark, shop_dir, out)
     assert [tag_id for tag_id, _ in dictionary[9:]] == [21, 22, 23, 24, 25]
 
 
+def test_a_rerun_never_goes_back_to_older_segments(spark, shop_dir, out):
+    links = tagging.StoredTags(spark, out).links
+    tagging.segment_tag_sync(spark, shop_dir, output_dir=out)
+    current, version = rows_of(links.read()), links.last_version()
+
+    tagging.segment_tag_sync(spark, shop_dir, output_dir=out)
+
+    assert links.last_version() == version + 1
+    assert rows_of(links.read()) == current
+
+
+def test_every_name_of_a_changed_standard_list_is_added_or_quarantined(spark, tmp_path, out):
+    shop_dir = write_tables(tmp_path / "shop", shop_tags=[(1, "Given")])
+    for standard in ("VIP", "Premium"), ("Gold", "Given", "VIP"):
+        tags = tagging.tag_dictionary_load(spark, shop_dir, output_dir=out, standard_tags=standard)
+    assert [name for _, name, _ in rows_of(tags)] == ["Given", "VIP", "Premium", "Gold"]
+    refused = tagging.StoredTags(spark, out).refused_names.read()
+    assert rows_of(refused, "tag_name", "reason") == [("Given", "already_stored")]
+
+
 @pytest.mark.parametrize(
     ("all_of", "any_of", "none_of", "members"),
     [
