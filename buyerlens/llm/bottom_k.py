@@ -29,7 +29,7 @@ class Similarity:
     """
 
     shingle_words: int = 5
-    min_percent: int = 85
+    min_percent: int = 80
     sketch_size: int = 128
     miss_chance: float = 1e-9
 

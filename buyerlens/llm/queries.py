@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.llm.bottom_k import Similarity
 from buyerlens.llm.codec import Codec
 from buyerlens.llm.decontamination import find_contamination
 from buyerlens.llm.html_text import extract_text
@@ -144,9 +145,11 @@ def benchmark_overlap(
     )
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, *, similarity: Similarity = Similarity(min_percent=85)
+) -> DataFrame:
     """The group of exact and near copies that every document is in, and whether it is the first."""
-    return near_duplicates(_documents(spark, data_dir))
+    return near_duplicates(_documents(spark, data_dir), similarity)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
