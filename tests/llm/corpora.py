@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -63,3 +64,10 @@ def kept_their_columns(rows):
 def table_rows(data_dir, name, *columns):
     table = pq.read_table(f"{data_dir}/{name}.parquet")
     return list(zip(*(table[column].to_pylist() for column in columns)))
+
+
+def sql_rows(data_dir, statement):
+    with duckdb.connect() as connection:
+        for name in "documents", "pages", "benchmark":
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        return sorted(connection.sql(statement).fetchall())

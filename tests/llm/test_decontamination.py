@@ -1,6 +1,6 @@
 import pytest
 
-from buyerlens.llm import phrase_index, queries
+from buyerlens.llm import phrase_index, queries, queries_sql
 from buyerlens.llm.decontamination import drop_contaminated, find_contamination
 from buyerlens.llm.phrase_index import PhraseIndex
 from buyerlens.sources.tables import literal_rows
@@ -11,6 +11,7 @@ from tests.llm.corpora import (
     documents,
     kept_their_columns,
     prose,
+    sql_rows,
     table_rows,
     with_clashing_columns,
 )
@@ -87,12 +88,14 @@ def test_no_documents_or_no_items(spark):
     assert rows_of(found, "doc_id", "n_words", "contaminated") == [(1, 2, False), (2, 0, False)]
 
 
-def test_the_job_matches_brute_force(spark, sample_dir):
+def test_the_job_matches_brute_force_and_its_sql(spark, sample_dir):
     expected = brute_force.contamination(
         table_rows(sample_dir, "documents", "doc_id", "text"),
         table_rows(sample_dir, "benchmark", "item_id", "text"),
     )
-    assert rows_of(queries.benchmark_overlap(spark, sample_dir)) == in_order(
+    found = rows_of(queries.benchmark_overlap(spark, sample_dir))
+    assert found == sql_rows(sample_dir, queries_sql.BENCHMARK_OVERLAP)
+    assert found == in_order(
         (i, words, hit, len(items), brute_force.sha256(",".join(sorted(map(str, items)))), hit > 0)
         for i, words, hit, items in expected
     )

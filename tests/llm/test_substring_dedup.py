@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from buyerlens.llm import queries
+from buyerlens.llm import queries, queries_sql
 from buyerlens.llm.arrays import mix, opens_run
 from buyerlens.llm.recompression import anchors
 from buyerlens.llm.substring_dedup import remove_repeated_passages
@@ -13,6 +13,7 @@ from tests.llm.corpora import (
     documents,
     kept_their_columns,
     prose,
+    sql_rows,
     table_rows,
     with_clashing_columns,
 )
@@ -72,8 +73,9 @@ def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_the_job_matches_brute_force(spark, sample_dir):
+def test_the_job_matches_brute_force_and_its_sql(spark, sample_dir):
     rows = table_rows(sample_dir, "documents", "doc_id", "text")
     expected = brute_force.without_repeated_passages(rows)
     digested = in_order((*counts, brute_force.sha256(kept)) for *counts, kept in expected)
     assert rows_of(queries.repeated_passages(spark, sample_dir)) == digested
+    assert sql_rows(sample_dir, queries_sql.REPEATED_PASSAGES) == digested

@@ -1,11 +1,11 @@
 import random
 import re
 
-from buyerlens.llm import queries, url_filter
+from buyerlens.llm import queries, queries_sql, url_filter
 from buyerlens.llm.url_filter import judge_urls
 from buyerlens.sources.tables import literal_rows
 from tests.llm.brute_force import fold
-from tests.llm.corpora import kept_their_columns, table_rows, with_clashing_columns
+from tests.llm.corpora import kept_their_columns, sql_rows, table_rows, with_clashing_columns
 from tests.support import in_order, rows_of
 
 RESULT = ("page_id", "host", "path", "rule", "verdict")
@@ -80,7 +80,8 @@ def test_incomplete_rules_and_empty_tables(spark):
     assert judged(spark, [], rules).count() == 0
 
 
-def test_the_job_matches_brute_force(spark, sample_dir):
+def test_the_job_matches_brute_force_and_its_sql(spark, sample_dir):
     urls = table_rows(sample_dir, "pages", "page_id", "url")
     expected = in_order(by_trying_every_rule(urls, queries.URL_RULES))
     assert rows_of(queries.url_verdicts(spark, sample_dir)) == expected
+    assert sql_rows(sample_dir, queries_sql.URL_VERDICTS) == expected
