@@ -199,8 +199,10 @@ def incremental_customer_profile(
         pending = pending.withColumn("turn", F.col("last_load"))
         if not newcomers.isEmpty():
             loads = loads or {0: covered}
-            theirs = lookup_join(orders.where(is_merged), newcomers, "customer_id", "left_semi")
-            pending = pending.unionByName(theirs.withColumn("turn", F.lit(min(loads))))
+            if covered["orders"]:
+                earlier = narrowed_to(orders.where(is_merged), newcomers, "customer_id")
+                theirs = lookup_join(earlier, newcomers, "customer_id", "left_semi")
+                pending = pending.unionByName(theirs.withColumn("turn", F.lit(min(loads))))
         if loads:
             pending = materialize(pending)
             lines = narrowed_to(shop.items, pending)

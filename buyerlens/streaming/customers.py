@@ -14,10 +14,10 @@ from buyerlens.operators.pruning import narrowed_to
 from buyerlens.plans.segmentation import scoring_rate
 from buyerlens.sources.schemas import SCORES
 from buyerlens.sources.scratch import materialize, output_folder
-from buyerlens.sources.tables import Shop, read_table, read_tables
+from buyerlens.sources.tables import Shop, read_table
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.streaming.invoice_sums import InvoiceSums
-from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from buyerlens.streaming.runner import CATCH_UP, Pace, customers_for, read_stream, run_stream
 
 _TOTALS = "customer_id bigint, last_purchase timestamp_ntz, num_lines bigint, spend decimal(28,2)"
 _COMBINE_TOTALS = {"last_purchase": F.max, "num_lines": F.sum, "spend": sum_money}
@@ -36,10 +36,11 @@ def stream_customer_totals(
     totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, key=["customer_id"])
 
     def store(lines: DataFrame, version: int) -> None:
-        customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
-        orders = orders if version == 1 else narrowed_to(orders, lines)
-        added = purchases.buyer_totals(Shop(customers, orders, lines))
-        totals.accumulate(added, version, _COMBINE_TOTALS)
+        orders = read_table(spark, data_dir, "shop_orders")
+        if version > 1:
+            orders = materialize(narrowed_to(orders, lines))
+        shop = Shop(customers_for(orders, version, data_dir), orders, lines)
+        totals.accumulate(purchases.buyer_totals(shop), version, _COMBINE_TOTALS)
 
     numbers = read_stream(spark, data_dir, "order_items", folder, pace).drop("product_name")
     run_stream(numbers, store, folder, pace)
@@ -67,7 +68,7 @@ def stream_customer_segments(
 
     def store(orders: DataFrame, version: int) -> None:
         invoices = orders.join(line_sums.of(orders), "invoice_no")
-        added = purchases.totals_per_buyer(invoices, read_table(spark, data_dir, "shop_customers"))
+        added = purchases.totals_per_buyer(invoices, customers_for(orders, version, data_dir))
         totals.accumulate(added, version, _COMBINE_TOTALS)
         metrics = rfm.measure_buyers(totals.read(), scoring_rate(spark, data_dir))
         published.replace(rfm.quintile_scores(metrics), version)
@@ -103,8 +104,7 @@ def stream_lapse_alerts(
         return absences.where(F.col("lapsed_on") <= calendar_day(as_of))
 
     def store(orders: DataFrame, version: int) -> None:
-        customers = read_table(spark, data_dir, "shop_customers")
-        days.append(loyalty.order_days(customers, orders), version)
+        days.append(loyalty.order_days(customers_for(orders, version, data_dir), orders), version)
         if alerts.notes(before=version).get("rule") != rule:
             alerts.replace(alerts_from(days.read()), version, rule=rule)
             return

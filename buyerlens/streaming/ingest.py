@@ -18,9 +18,9 @@ from buyerlens.plans.tagging import StoredTags
 from buyerlens.session import run_together
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import materialize, output_folder
-from buyerlens.sources.tables import read_tables, store_folder
+from buyerlens.sources.tables import store_folder
 from buyerlens.sources.versioned import VersionedTable
-from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from buyerlens.streaming.runner import CATCH_UP, Pace, customers_for, read_stream, run_stream
 
 
 def _first_deliveries(
@@ -77,7 +77,7 @@ def stream_tag_requests(
     quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{request}, reason string")
 
     def store(batch: DataFrame, version: int) -> None:
-        customers, tags = read_tables(spark, shared, "shop_customers", "shop_tags")
+        customers, tags = customers_for(batch, version, shared), tagged.dictionary.read()
         fresh = _first_deliveries(batch, "request_id", version, accepted, quarantine)
         checked = materialize(check_link_ends(fresh, customers, tags))
         valid = checked.where(F.col("reason").isNull())

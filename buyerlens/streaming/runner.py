@@ -6,10 +6,11 @@ from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerlens.operators.pruning import narrowed_to
 from buyerlens.sources import files
 from buyerlens.sources.schemas import INPUT_TABLES
 from buyerlens.sources.scratch import scratch_scope
-from buyerlens.sources.tables import locate_table
+from buyerlens.sources.tables import locate_table, read_table
 from buyerlens.sources.versioned import VersionedTable
 
 
@@ -57,6 +58,12 @@ def _any_of(paths: Sequence[str]) -> str:
     return f"{parent}{slash}{{{','.join(path.removeprefix(parent + slash) for path in paths)}}}"
 
 
+def customers_for(batch: DataFrame, version: int, data_dir: str) -> DataFrame:
+    """The customers to join a batch with: all for the first, the backlog, then mostly its own."""
+    customers = read_table(batch.sparkSession, data_dir, "shop_customers")
+    return customers if version == 1 else narrowed_to(customers, batch, "customer_id")
+
+
 def run_stream(
     rows: DataFrame, store_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace
 ) -> None:

@@ -10,10 +10,9 @@ from buyerlens.functions.nulls import not_null
 from buyerlens.functions.numbers import sum_money
 from buyerlens.operators.rates import quoted_rates
 from buyerlens.sources.scratch import output_folder
-from buyerlens.sources.tables import read_table
 from buyerlens.sources.versioned import VersionedTable
 from buyerlens.streaming.invoice_sums import InvoiceSums
-from buyerlens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from buyerlens.streaming.runner import CATCH_UP, Pace, customers_for, read_stream, run_stream
 
 
 def stream_invoice_totals(
@@ -71,7 +70,7 @@ def stream_daily_country_revenue(
     line_sums = InvoiceSums(spark, data_dir, folder, not_null("line_total"))
 
     def store(orders: DataFrame, version: int) -> None:
-        customers = read_table(spark, data_dir, "shop_customers")
+        customers = customers_for(orders, version, data_dir)
         per_customer_and_day = (
             orders.where(not_null("customer_id", "invoice_date"))
             .join(line_sums.of(orders), "invoice_no", "left")

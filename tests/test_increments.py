@@ -53,8 +53,8 @@ def costs(monkeypatch):
     """The ``rows_read_and_kept`` of each time that a job narrows a large table."""
     measured = []
 
-    def measuring(rows, batch):
-        narrowed = narrowed_to(rows, batch)
+    def measuring(*arguments):
+        narrowed = narrowed_to(*arguments)
         measured.append(rows_read_and_kept(narrowed))
         return narrowed
 
