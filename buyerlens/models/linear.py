@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ RIDGE = 0.001
 _PRIOR = [(0.0, 1e-6), (1.0, 1e-6)]
 
 _INTERCEPT = "(intercept)"
+_REWEIGHTING_PASSES = 20
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,20 @@ class LinearModel:
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[str], outcome: Column, max_passes: int = 200
+    rows: DataFrame, features: Sequence[str], outcome: Column, max_passes: int = 1000
 ) -> LinearModel:
-    """Learn the probability of a boolean outcome, in a few passes of reweighted least squares."""
-    learner = GeneralizedLinearRegression(family="binomial", tol=1e-4, maxIter=max_passes)
-    fitted = _fit(learner, rows, features, outcome)
-    if fitted.summary.numIterations >= max_passes:
-        raise NotConverged(max_passes)
+    """Learn the probability of a boolean outcome. Not converging in ``max_passes`` is an error.
+
+    Reweighted least squares mostly needs a few passes, but can swing for ever where a handful of
+    rows is easy to separate. A solver with a line search then takes over.
+    """
+    quick_passes = min(_REWEIGHTING_PASSES, max_passes)
+    reweighting = GeneralizedLinearRegression(family="binomial", tol=1e-4, maxIter=quick_passes)
+    fitted = _fit(reweighting, rows, features, outcome)
+    if fitted.summary.numIterations >= quick_passes:
+        fitted = _fit(LogisticRegression(maxIter=max_passes), rows, features, outcome)
+        if fitted.summary.totalIterations >= max_passes:
+            raise NotConverged(max_passes)
     return _as_linear_model(fitted, features)
 
 
