@@ -22,10 +22,14 @@ from buyerlens.llm.codec import Codec
 from buyerlens.llm.frames import store
 from buyerlens.llm.tokens import encode_texts
 from buyerlens.operators.ranking import rank_rows
+from buyerlens.sources.files import qualified
 
 BLOCK_TOKENS = 1 << 22
 BLOCKS_PER_TASK = 16
 
+# The stores of which Arrow can read a range, by Hadoop's name for each and its own.
+_ARROW_SCHEMES = {"file": "file", "gs": "gs", "hdfs": "hdfs", "s3": "s3", "s3a": "s3"}
+
 
 @dataclass(frozen=True)
 class TokenFiles:
@@ -46,7 +50,8 @@ def write_token_files(
     """Encode ``docs`` into the new folder ``path``: a file per partition, in the order of rows.
 
     The separator's spelling within a text is encoded as ordinary text, so it ends no document. A
-    null or empty text is a document of no tokens.
+    null or empty text is a document of no tokens, and a repeated row is written again. Other
+    columns are ignored, and an empty table gives files without documents.
     """
     files = TokenFiles(path, codec.special_ids[separator], 2 if codec.size <= 1 << 16 else 4)
     tokens = encode_texts(docs.select("text"), codec, id_bytes=files.id_bytes, special=False)
@@ -69,8 +74,9 @@ def count_tokens(
     ``n_tokens``    its length without the separator; 0 between two separators
     ``terminated``  false for tokens that end a file without a separator
 
-    Empty files hold no documents, and a file that ends within an id is an error. Spark lists the
-    files, and tasks read ranges of them through Arrow, which knows local, HDFS, S3 and GCS paths.
+    Empty files hold no documents, and a file that ends within an id is an error. Tasks read just
+    their blocks of local, HDFS, S3 and GCS files, which may thus be of any size. On other stores
+    Spark reads each file whole, so there it must fit in a task's memory.
     """
     blocks = _blocks(spark, files, block_tokens)
     fields = "path string, block bigint, ends array<bigint>, open_end boolean"
@@ -106,17 +112,21 @@ def length_profile(counts: DataFrame) -> DataFrame:
 
 
 def _blocks(spark: SparkSession, files: TokenFiles, block_tokens: int) -> DataFrame:
-    """Every ``block`` of every file, dealt evenly over the tasks whatever the files' sizes."""
+    """Every ``block`` of every file: dealt evenly to be read, or else with its ``content``."""
     listed = spark.read.format("binaryFile").load(files.path).where(F.col("length") > 0)
-    listed = listed.select("path", "length")
-    per_file = F.ceil(F.col("length") / (block_tokens * files.id_bytes))
+    block_bytes = block_tokens * files.id_bytes
+    per_file = F.ceil(F.col("length") / block_bytes)
     cut_off = F.min(F.when(F.col("length") % files.id_bytes != 0, F.col("path")))
     total, damaged = listed.agg(F.sum(per_file), cut_off).first()
     if damaged:
         raise ValueError(f"{damaged} doesn't hold a whole number of {files.id_bytes}-byte ids.")
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((total or 0) / BLOCKS_PER_TASK))
     blocks = listed.withColumn("block", F.explode(F.sequence(F.lit(0), per_file - 1)))
-    return blocks.repartition(tasks, "path", "block")
+    if qualified(spark, files.path).partition(":")[0] not in _ARROW_SCHEMES:
+        first_byte = (F.col("block") * block_bytes + 1).cast("int")
+        content = F.substring("content", first_byte, block_bytes)
+        return blocks.select("path", "length", "block", content.alias("content"))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((total or 0) / BLOCKS_PER_TASK))
+    return blocks.select("path", "length", "block").repartition(tasks, "path", "block")
 
 
 def _find_ends(
@@ -127,7 +137,8 @@ def _find_ends(
     for row in (row for batch in batches for row in batch.to_pylist()):
         offset = row["block"] * block_bytes
         size = min(block_bytes, row["length"] - offset)
-        ids = np.frombuffer(_read_range(row["path"], offset, size), f"<u{files.id_bytes}")
+        content = row.get("content") or _read_range(row["path"], offset, size)
+        ids = np.frombuffer(content, f"<u{files.id_bytes}")
         ends = np.flatnonzero(ids == files.separator)
         open_end = offset + size == row["length"] and int(ids[-1]) != files.separator
         if open_end:
@@ -139,7 +150,7 @@ def _find_ends(
 
 def _read_range(hadoop_path: str, offset: int, size: int) -> bytes:
     scheme, rest = hadoop_path.split(":", 1)
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+    uri = f"{_ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}"
     file_system, path = FileSystem.from_uri(uri)
     with file_system.open_input_file(path) as file:
         content = file.read_at(size, offset)

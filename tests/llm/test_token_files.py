@@ -39,6 +39,14 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, as_if_large, id_b
     assert found == list(enumerate(documents_in_files()))
 
 
+def test_a_store_that_only_spark_can_read(spark, tmp_path):
+    for name, ids in FILES.items():
+        np.array(ids, "<u2").tofile(tmp_path / name)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", tmp_path.as_uri())
+    counts = rows_of(count_tokens(spark, TokenFiles("viewfs://far/in", END), block_tokens=4))
+    assert [(Path(path).name, *rest) for _, path, *rest in counts] == list(documents_in_files())
+
+
 def test_written_files_hold_each_odd_row_as_one_document(spark, out):
     codec, rows = load_codec(), [*ODD_DOCUMENTS, (20, "the spelling <|endoftext|> ends nothing")]
     docs = with_clashing_columns(documents(spark, rows), "tokens")
