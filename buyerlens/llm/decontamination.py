@@ -38,6 +38,7 @@ def contamination_in_index(
 
     A row is judged by its text alone, so ids may be null or repeated. Texts and items without
     words match nothing. An item given twice counts once. One without an id is found, not listed.
+    Texts of any length are searched whole, other columns are ignored, and either side may be empty.
     """
     found = index.search(benchmark_windows(benchmark, window), slop)
     hits = found.groupBy(*DOCUMENT_KEY).agg(

@@ -19,7 +19,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     a tag, class or id. Linked style sheets are not fetched and scripts are not run.
 
     Broken markup is mended as browsers do, and null or empty HTML gives an empty text. Each row
-    depends on its own HTML alone, so other columns may be null and equal rows fare alike.
+    depends on its own HTML alone, so other columns may be null and equal rows fare alike. Pages of
+    any length are read whole, an input column ``text`` is replaced, and no rows give no rows.
     """
 
     def extract(html: pa.Array) -> Columns:

@@ -113,7 +113,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``perplexity``             10 to the power of minus ``score`` per token
 
     A row is scored by its text alone, so ids may be null or repeated. A null or blank text is
-    just the end mark. Other columns are ignored.
+    just the end mark, and scaling keeps the longest from underflowing. Other columns are ignored,
+    and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
     # Dividing by each class's weight leaves the word's own smoothed count as the missing factor.

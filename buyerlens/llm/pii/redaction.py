@@ -18,7 +18,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     is ``certain`` if it is a well-formed e-mail address, IPv4 address, card number or
     international phone number; those are always reported, even where they overlap. Any other
     candidate is reported if it reaches its kind's threshold and lies within no other such span.
-    A null or empty text has no spans.
+    Of equal spans, the kind that sorts first stays. A null or empty text has no spans, an input
+    column ``spans`` is replaced, and an empty table stays empty.
     """
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     return docs.withColumn("spans", let(text, lambda text: _selected_spans(text, model)))

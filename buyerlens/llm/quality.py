@@ -65,7 +65,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Each row is judged by its whole text alone, so ids may be null or repeated and equal rows fare
     alike. A null or empty text measures 0 throughout and is too short. A text that just reaches
-    a limit is kept.
+    a limit is kept. Input columns of these names are replaced, and an empty table stays empty.
     """
     measures = per_value(partial(_measure, min_repeat=rules.min_repeat_words), _MEASURES, "text")
     is_short = F.col("n_words") < rules.min_words

@@ -26,7 +26,8 @@ def encode_texts(
 
     No token is added, and a null or empty text has none. Unless ``special`` is set, the spelling
     of a special token is ordinary text. ``decode_again`` adds what the tokens decode to as
-    ``decoded_text`` in the same pass, which shows what the vocabulary loses.
+    ``decoded_text`` in the same pass, which shows what the vocabulary loses. Input columns of
+    these names are replaced, and an empty table stays empty.
     """
     if codec.size > 256**id_bytes:
         raise ValueError(f"{codec.size} ids don't fit in {id_bytes} bytes.")

@@ -38,6 +38,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     Nothing is decoded or stripped, so a port is part of the host. A URL that is null or has no
     ``://`` has an empty host and path, which no rule fits. A rule with a null path holds for its
     whole host, and one without a host or a known verdict is ignored. Rows and rules may repeat.
+    Input columns with a new column's name are replaced, and either table may be empty.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW!r} or {BLOCK!r}, not {default!r}.")

@@ -59,6 +59,14 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, corpus, out):
     assert result[7].n_chars == len(redacted)
 
 
+def test_the_later_stages_pass_null_and_empty_texts_on(spark, corpus):
+    data_dir = corpus([*ROWS[:2], (None, None)])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        passed = rows_of(stage(spark, docs, data_dir), "doc_id", "n_chars")
+        assert passed == [(1, None), (2, 0), (None, None)]
+
+
 def test_single_jobs_run_from_the_command_line(spark, corpus, out):
     command = ["quality_verdicts", corpus(ROWS[:4]), "--save", out]
     cli.run(spark, cli.build_parser([queries]).parse_args(command))
