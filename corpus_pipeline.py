@@ -2,8 +2,8 @@
 
 Each stage takes all that the one before kept, and is stored as Parquet before the next begins. The
 cheap filter runs first, copies go before anything is indexed, and redaction comes after the
-comparisons, which it would otherwise distort. Null, empty and repeated rows fare as each stage's
-operator describes, and further columns pass through to the last stage unchanged.
+comparisons, which it would otherwise distort. Every stage reads texts of any length whole, makes an
+empty table of an empty one, and passes further columns on unchanged, whatever they are called.
 """
 
 import argparse
@@ -25,22 +25,34 @@ from buyerlens.sources.scratch import output_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or too repetitive, null and empty ones among them."""
+    """Drop the documents that are too short or too repetitive, null and empty ones among them.
+
+    Each row is judged by its text alone, whatever its id, and one that just reaches a limit stays.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, from each group of exact and near copies."""
+    """Keep one row, of the smallest id, from each group of exact and near copies.
+
+    A repeated row stays once. Rows without an id or without words are nobody's copy.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the ``benchmark`` table of the input folder."""
+    """Drop the documents that quote the ``benchmark`` table of the input folder.
+
+    Each row is judged by its text alone, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with labels, and keep ``n_chars`` true where there is such a column."""
+    """Replace personal data with labels, and keep ``n_chars`` true where there is such a column.
+
+    No row goes, and null and empty texts stay as they are.
+    """
     redacted = redact_personal_data(docs, train_span_model(made_up_examples(spark)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -48,7 +60,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its packed ``tokens``, and a digest of what they decode to."""
+    """Replace each text with its packed ``tokens``, and a digest of what they decode to.
+
+    No row goes. A null or empty text has no tokens, and columns of the new names are replaced.
+    """
     encoded = encode_texts(docs, load_codec(), decode_again=True)
     digested = encoded.withColumn("decoded_sha256", F.sha2("decoded_text", 256))
     return digested.drop("text", "decoded_text")
