@@ -6,6 +6,7 @@
 ``sources``    schemas, readers, stored tables and the shared scratch folder
 ``plans``      batch jobs and reports, each a function of ``(spark, data_dir)``
 ``streaming``  jobs that keep stored tables current while their input arrives
+``llm``        an optional, separate part that prepares text as training data
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
