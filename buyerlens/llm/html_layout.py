@@ -16,6 +16,9 @@ _INDENTS = {"blockquote": "  ", "dd": "  "}
 _COLUMN_GAP = 2
 _SPACES = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 
+# Every row passes the cells that reach down into it, so further right none does.
+_SPANNING_COLUMNS = 256
+
 
 class _Cell(NamedTuple):
     lines: list[str]
@@ -131,7 +134,8 @@ def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
             while column in spanning and spanning[column][0] > number:
                 column = spanning[column][1]
             end = column + max(_integer(cell, "colspan", 1), 1)
-            spanning[column] = (number + (_integer(cell, "rowspan", 1) or len(rows)), end)
+            if column < _SPANNING_COLUMNS:
+                spanning[column] = (number + (_integer(cell, "rowspan", 1) or len(rows)), end)
             if lines := lay_out(cell):
                 cells.append(_Cell(lines, column, end))
             column = end

@@ -122,7 +122,7 @@ class _TreeBuilder:
         parts = re.split("([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", css))
         depth = 0
         for before, brace, after in zip(parts[0::2], parts[1::2], parts[2::2]):
-            if brace == "{" and depth == 0 and (style := _DECLARATION.findall(after.lower())):
+            if brace == "{" and depth == 0 and (style := dict(_DECLARATION.findall(after.lower()))):
                 for selector in before.rpartition(";")[2].split(","):
                     self._style_rules[selector.strip()].update(style)
             depth = depth + 1 if brace == "{" else max(depth - 1, 0)
