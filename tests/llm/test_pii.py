@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerlens.llm import queries
-from buyerlens.llm.pii.boosting import SpanModel, train_span_model
+from buyerlens.llm.pii.boosting import train_span_model
 from buyerlens.llm.pii.examples import made_up_examples
 from buyerlens.llm.pii.redaction import find_personal_data, redact_personal_data
 from tests.llm.brute_force import certain_spans, sha256
@@ -43,32 +43,28 @@ HARMLESS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    return SpanModel.from_json(train_span_model(made_up_examples(spark)).to_json())
-
-
 def certain(row):
     return sorted((span.kind, span.start, span.end) for span in row.spans if span.certain)
 
 
-def test_context_tells_personal_data_from_its_look_alikes(spark, model):
-    redacted = redact_personal_data(documents(spark, enumerate([*REDACTIONS, *HARMLESS])), model)
+def test_context_tells_personal_data_from_its_look_alikes(spark, span_model):
+    docs = documents(spark, enumerate([*REDACTIONS, *HARMLESS]))
+    redacted = redact_personal_data(docs, span_model)
     assert [text for _, text in rows_of(redacted)] == [*REDACTIONS.values(), *HARMLESS]
 
 
-def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
+def test_certain_spans_are_those_of_the_plain_patterns(spark, span_model):
     draw = random.Random(0)
     pieces = [*"@@..  -+_()é😀\n", "a", "b.c", "1", "025", "256", "1.2", "+4", "0000", "4111"]
     pieces += ["x@y.z", "4111111111111111", "9.9.9.9", "555 0147"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(2000)]
-    found = find_personal_data(documents(spark, enumerate(texts)), model).collect()
+    found = find_personal_data(documents(spark, enumerate(texts)), span_model).collect()
     assert [row.text for row in found if certain(row) != sorted(certain_spans(row.text))] == []
 
 
-def test_unseen_examples_are_found_with_few_mistakes(spark, model):
+def test_unseen_examples_are_found_with_few_mistakes(spark, span_model):
     examples = made_up_examples(spark, 3000, seed=1).withColumnRenamed("spans", "truth")
-    rows = find_personal_data(examples, model).collect()
+    rows = find_personal_data(examples, span_model).collect()
     personal = [row for row in rows if row.truth]
     covered = [
         any(s.start <= row.truth[0].start and s.end >= row.truth[0].end for s in row.spans)
@@ -77,26 +73,26 @@ def test_unseen_examples_are_found_with_few_mistakes(spark, model):
     assert sum(covered) >= 0.98 * len(personal)
     needless = [span for row in rows if not row.truth for span in row.spans if not span.certain]
     assert len(needless) <= 0.01 * len(rows)
-    assert all(found.caught > 10 * found.missed for found in model.calibration.values())
+    assert all(found.caught > 10 * found.missed for found in span_model.calibration.values())
 
 
-def test_odd_rows_stay_as_they_are(spark, model):
+def test_odd_rows_stay_as_they_are(spark, span_model):
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS), "spans", "kind")
-    redacted = redact_personal_data(docs, model)
+    redacted = redact_personal_data(docs, span_model)
     assert redacted.dtypes == docs.dtypes and kept_their_columns(redacted.collect())
     assert rows_of(redacted, "doc_id", "text") == in_order(ODD_DOCUMENTS)
-    assert rows_of(find_personal_data(docs, model), "spans") == [([],)] * len(ODD_DOCUMENTS)
-    assert redact_personal_data(documents(spark, []), model).count() == 0
+    assert rows_of(find_personal_data(docs, span_model), "spans") == [([],)] * len(ODD_DOCUMENTS)
+    assert redact_personal_data(documents(spark, []), span_model).count() == 0
 
 
-def test_long_runs_and_thousands_of_spans(spark, model):
+def test_long_runs_and_thousands_of_spans(spark, span_model):
     runs = " | ".join(piece * 50_000 for piece in ("a", "1", "1 ", "a.", "+", "@", "a-"))
     texts = ["é a@b.co, 1.2.3.4;" * 3000, f"{runs} x@{'y.' * 50_000}z"]
     docs = documents(spark, enumerate(texts))
-    many, long = find_personal_data(docs, model).orderBy("doc_id").collect()
+    many, long = find_personal_data(docs, span_model).orderBy("doc_id").collect()
     assert certain(many) == sorted(certain_spans(texts[0]))
     assert certain(long) == [("email", len(runs) + 1, len(texts[1]))]
-    redacted = redact_personal_data(docs.where(F.col("doc_id") == 0), model)
+    redacted = redact_personal_data(docs.where(F.col("doc_id") == 0), span_model)
     assert redacted.first().text == "é [EMAIL], [IP];" * 3000
 
 

@@ -28,6 +28,11 @@ ROWS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def trained_once(span_model, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "train_span_model", lambda examples: span_model)
+
+
 @pytest.fixture
 def corpus(spark, tmp_path):
     def write(rows):
