@@ -8,18 +8,19 @@ No step makes a row per pair of documents, and no task holds more than two block
 3. Each list has a leader, its most typical document. A document joins the leader of its longest
    list, and is compared with that leader and with one block of its other followers. A group of
    copies thus comes together with work in proportion to its size.
-4. Where a list still holds several groups, the blocks concerned are compared with each other, so
-   no link is lost. This costs in proportion to the documents that resemble a large group without
-   belonging to it, times the size of that group.
+4. Where a list still holds several groups, most strays have too many shingles of their own to be
+   anyone's copy. The others are compared with the rest of that list, block by block, so no link is
+   lost. This alone can cost more than linear work: their number times the length of the list.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from buyerlens.llm.arrays import offsets_of, unpack
+from buyerlens.llm.arrays import offsets_of
 from buyerlens.llm.bottom_k import SetComparer, Similarity, shingle_sets
 from buyerlens.llm.components import connected_components
 from buyerlens.llm.frames import (
@@ -61,7 +62,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     places = _in_blocks(members.select("row", "doc_id", "n_shingles", F.col("home").alias("cell")))
     links = _link_tiles(_tiles_with_leaders(places), members, similarity)
     roots = connected_components(copies.select("doc_id", "first.doc_id").union(links))
-    open_entries = _open_entries(entries, _with_component(places, roots))
+    open_entries = _open_entries(entries, _with_component(places, roots), members, similarity)
     if not open_entries.isEmpty():
         links = _link_tiles(_tiles_across_blocks(open_entries), members, similarity)
         roots = connected_components(roots.union(links))
@@ -89,14 +90,12 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         sizes = np.array([len(values) for values in sets])
-        retained = np.concatenate([values[: similarity.sketch_size] for values in sets])
-        offsets = offsets_of(np.minimum(sizes, similarity.sketch_size))
         return {
             **{column: batch[column] for column in DOCUMENT_KEY},
             "n_shingles": sizes,
             "set_digest": [xxh3_128_digest(values.tobytes()) for values in sets],
             "fewest_shared": similarity.fewest_shared(sizes),
-            "sketch": pa.ListArray.from_arrays(offsets, retained),
+            "sketch": [values[: similarity.sketch_size] for values in sets],
         }
 
     fields = """
@@ -140,12 +139,12 @@ def _full_sets(
     def shingle(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         passed_on = {column: batch[column] for column in ("row", "doc_id", "n_shingles", "home")}
-        return {**passed_on, "shingles": [values.tobytes() for values in sets]}
+        return {**passed_on, "shingles": sets}
 
     homes = entries.groupBy("row").agg(F.max("head")["leader"].alias("home"))
     wanted = sketches.select("row", "n_shingles", *DOCUMENT_KEY).join(homes, "row")
     listed_texts = lookup_join(texts, wanted, DOCUMENT_KEY).dropDuplicates(list(DOCUMENT_KEY))
-    fields = "row bigint, doc_id bigint, n_shingles bigint, home bigint, shingles binary"
+    fields = "row bigint, doc_id bigint, n_shingles bigint, home bigint, shingles array<bigint>"
     return store(map_portions(listed_texts, shingle, fields))
 
 
@@ -154,16 +153,12 @@ def _share_of_a_block() -> Column:
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """``members`` with the number of ``blocks`` that their ``cell`` needs, and their ``block``."""
+    """``members`` dealt into as many blocks as their ``cell`` needs, with their ``block``."""
     cells = members.groupBy("cell").agg(F.ceil(F.sum(_share_of_a_block())).alias("blocks"))
     dealt = lookup_join(members, cells, "cell")
     return store(dealt.withColumn("block", F.pmod(F.xxhash64("row"), "blocks")))
 
 
-def _every_block() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-
-
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     known = lookup_join(rows, roots.toDF("doc_id", "component_id"), "doc_id", "left")
     return known.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -176,54 +171,76 @@ def _tiles_with_leaders(places: DataFrame) -> DataFrame:
     return seats.withColumns({"group": F.col("row"), "asks": F.lit(True), "answers": F.lit(True)})
 
 
-def _open_entries(entries: DataFrame, places: DataFrame) -> DataFrame:
-    """The entries of the lists that hold several groups and lie in several blocks."""
+@storing_only_the_result
+def _open_entries(
+    entries: DataFrame, places: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The entries that may still have a near copy in another group and block of their list."""
+    listed = _on_open_lists(entries.select("value", "row").join(places, "row"))
+    if listed.isEmpty():
+        return listed
+    shingles = members.join(listed, "row", "left_semi").select("row", F.explode("shingles"))
+    holders = shingles.toDF("row", "shingle").groupBy("shingle").agg(
+        F.min("row").alias("row"), F.count("*").alias("holders")
+    )
+    private = holders.where(F.col("holders") == 1).groupBy("row").agg(F.count("*").alias("private"))
+    # At best, the smallest set on the list has all of a document's shingles that any other has.
+    most_shared = F.col("n_shingles") - F.coalesce("private", F.lit(0))
+    least_union = F.col("n_shingles") + F.col("smallest") - most_shared
+    can_be_near = 100 * most_shared >= similarity.min_percent * least_union
+    return _on_open_lists(listed.join(private, "row", "left").where(can_be_near))
+
+
+def _on_open_lists(entries: DataFrame) -> DataFrame:
+    """The entries of lists with several groups and blocks, with the list's ``smallest`` size."""
 
-    def varies(column: Column) -> Column:
+    def varies(column: str) -> Column:
         return F.min(column) != F.max(column)
 
-    placed = store(entries.select("value", "row").join(places, "row"))
-    is_open = varies(F.col("component_id")) & (varies(F.col("cell")) | varies(F.col("block")))
-    lists = placed.groupBy("value").agg(is_open.alias("is_open")).where("is_open")
-    columns = ["value", "row", "n_shingles", "component_id", F.col("cell").alias("home")]
-    return store(lookup_join(placed.select(columns), lists, "value", "left_semi"))
+    entries = store(entries.select("value", "row", "n_shingles", "component_id", "cell", "block"))
+    is_open = varies("component_id") & (varies("cell") | varies("block"))
+    lists = entries.groupBy("value").agg(F.when(is_open, F.min("n_shingles")).alias("smallest"))
+    return store(lookup_join(entries, lists.dropna(), "value"))
 
 
 def _tiles_across_blocks(entries: DataFrame) -> DataFrame:
-    """A tile for any two blocks that share an open list and may hold different groups.
+    """A tile for any two blocks that may hold different groups, of the documents that share lists.
 
     A leader's followers are dealt anew: each sizeable group among them is a cell that needs no
     comparing with itself, and the strays are another.
     """
     by_group = ["home", "component_id"]
-    members = entries.drop("value").distinct()
+    members = entries.select("row", "n_shingles", "component_id", F.col("cell").alias("home"))
+    members = members.distinct()
     settled = F.when(F.sum(_share_of_a_block()) >= 1 / 8, F.col("component_id")).alias("settled")
-    cells = store(members.groupBy(by_group).agg(F.struct("home", settled).alias("cell")))
-    places = _in_blocks(lookup_join(members, cells, by_group))
-
-    on_list = store(lookup_join(entries, cells, by_group).select("value", "cell").distinct())
-    neighbours = (
-        on_list.join(on_list.toDF("value", "other"), "value")
+    cells = members.groupBy(by_group).agg(F.struct("home", settled).alias("cell"))
+    places = _in_blocks(store(lookup_join(members, cells, by_group))).select("row", "cell", "block")
+    placed = store(entries.select("value", "row", "component_id").join(places, "row"))
+
+    cells_on_list = placed.select("value", "cell").distinct()
+    blocks_on_list = placed.select("value", "cell", "block").distinct()
+    blocks_to_meet = (
+        cells_on_list.join(cells_on_list.toDF("value", "other"), "value")
         .where(F.coalesce(F.col("cell.settled") != F.col("other.settled"), F.lit(True)))
-        .select("cell", "other")
-        .distinct()
-        .join(places.select(F.col("cell").alias("other"), "blocks").distinct(), "other")
+        .join(blocks_on_list.toDF("value", "other", "other_block"), ["value", "other"])
     )
-    meetings = lookup_join(places.drop("blocks"), neighbours, "cell")
     own = F.struct("cell", "block")
     far = F.struct(F.col("other").alias("cell"), F.col("other_block").alias("block"))
-    return meetings.withColumn("other_block", _every_block()).select(
+    seats = lookup_join(placed, blocks_to_meet, ["value", "cell"]).select(
         F.array(F.least(own, far), F.greatest(own, far)).alias("tile"),
         "row",
         F.col("component_id").alias("group"),
         (own <= far).alias("asks"),
         (own >= far).alias("answers"),
     )
+    return store(seats.distinct())
 
 
 def _link_tiles(seats: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, SetComparer(*unpack(tile["shingles"], "i8"), similarity))
+        values, sizes = pc.list_flatten(tile["shingles"]), pc.list_value_length(tile["shingles"])
+        sets = SetComparer(values.to_numpy(), offsets_of(sizes.to_numpy()), similarity)
+        return _link_tile(tile, sets)
 
     tiles = lookup_join(seats, members.select("row", "doc_id", "shingles"), "row").groupBy("tile")
     return tiles.applyInArrow(link, "one bigint, other bigint")

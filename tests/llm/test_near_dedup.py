@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from buyerlens.llm import near_dedup, queries
+from buyerlens.llm import near_dedup, queries, queries_sql
 from buyerlens.llm.arrays import offsets_of
 from buyerlens.llm.bottom_k import SetComparer, Similarity
 from buyerlens.llm.components import connected_components
@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     edited,
     kept_their_columns,
     prose,
+    sql_rows,
     table_rows,
     with_clashing_columns,
 )
@@ -70,13 +71,15 @@ def test_no_link_is_lost_between_blocks(spark, small_blocks):
     assert rows_of(near_duplicates(documents(spark, rows), Similarity(min_percent=85))) == expected
 
 
-def test_a_large_group_of_copies_is_never_compared_block_by_block(
+def test_a_large_group_of_copies_and_its_strays_are_never_compared_block_by_block(
     spark, small_blocks, as_if_large, monkeypatch
 ):
     monkeypatch.setattr(near_dedup, "_tiles_across_blocks", None)
     base = prose("base", 300)
     rows = [(i, edited(base, i % 300, word=f"v{i}") if i % 3 else base) for i in range(5, 3005)]
-    assert set(rows_of(near_duplicates(documents(spark, rows)), "component_id")) == {(5,)}
+    strays = [(i, edited(base, *range(i % 30, 300, 30), word=f"v{i}")) for i in range(4000, 4500)]
+    groups = rows_of(near_duplicates(documents(spark, rows + strays)), "component_id")
+    assert groups == [(5,)] * len(rows) + [(doc_id,) for doc_id, _ in strays]
 
 
 def test_one_row_of_each_group_stays_unchanged(spark):
@@ -93,7 +96,8 @@ def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_the_job_matches_brute_force(spark, sample_dir):
+def test_the_job_matches_brute_force_and_its_sql(spark, sample_dir):
     rows = table_rows(sample_dir, "documents", "doc_id", "text")
     expected = in_order(brute_force.near_duplicate_groups(rows, 85))
     assert rows_of(queries.near_duplicate_groups(spark, sample_dir)) == expected
+    assert sql_rows(sample_dir, queries_sql.NEAR_DUPLICATE_GROUPS) == expected
