@@ -2,7 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 from os.path import commonprefix
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +52,8 @@ def read_stream(
         files.write_text(spark, origin, paths[0])
     if files.read_text(spark, origin) != paths[0]:
         raise ValueError(f"{path} was replaced since this stream began; use a new output folder.")
-    return reader.parquet(_any_of(paths))
+    by_store = groupby(paths, lambda part: urlsplit(part)[:2])
+    return reduce(DataFrame.union, (reader.parquet(_any_of(list(same))) for _, same in by_store))
 
 
 def _any_of(paths: Sequence[str]) -> str:
