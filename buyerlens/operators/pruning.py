@@ -16,21 +16,23 @@ FILTER_WORDS = 1 << 20
 _PREFIX_LENGTHS = range(1, 17)
 
 
-def narrowed_to(rows: DataFrame, batch: DataFrame, key: str = "invoice_no") -> DataFrame:
+def narrowed_to(
+    rows: DataFrame, batch: DataFrame, key: str = "invoice_no", null_is_key: bool = False
+) -> DataFrame:
     """All of ``rows`` whose key is in ``batch``, and few others, without shuffling ``rows``.
 
     The ranges let the scan skip files and row groups, and the Bloom filter drops most of the rest.
     With tens of millions of keys it lets more through, so an exact join must follow. ``batch`` is
     read several times, and its key must be of the same type.
     """
-    keys = batch.select(key).where(not_null(key))
+    keys = batch.select(key).where(not_null(key) | F.lit(null_is_key))
     in_a_range = [F.col(key).between(low, high) for low, high in _ranges(keys, key)]
     word = F.pmod(F.hash(key), F.lit(FILTER_WORDS))
     one_bit = [F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) >> {6 * n} & 63))") for n in range(3)]
     bits = reduce(lambda left, right: left.bitwiseOR(right), one_bit)
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    in_range = rows.where(reduce(operator.or_, in_a_range, F.lit(False)))
+    in_range = rows.where(reduce(operator.or_, in_a_range, F.col(key).isNull() & null_is_key))
     return in_range.join(F.broadcast(bloom), passes, "left_semi")
 
 

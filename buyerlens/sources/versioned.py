@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buyerlens.operators.pruning import narrowed_to
 from buyerlens.sources import files
 from buyerlens.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ MERGE_FOLDERS = 8
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-(input|full|changes|since\d+)")
 _DESCRIPTION = "_table.json"
 _DESCRIBED = ("schema", "key", "sorted_by", "follows")
-_REMOVED = "_removed"
+_REMOVED, _VERSION = "_removed", "_version"
 
 Notes = Mapping[str, Any]
 
@@ -107,15 +108,18 @@ class VersionedTable:
         if not self.key or len(folders) < 2:
             return self._scan(folders)
         oldest, *later = folders
-        reader = self.spark.read.schema(f"{self.schema}, {_REMOVED} boolean")
-        changes = reduce(
-            DataFrame.union,
-            (reader.parquet(self._at(f)).withColumn("_version", F.lit(f.version)) for f in later),
-        )
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        changes = self._with_versions(later)
         unchanged = self._matching(self._scan([oldest]), changes, "left_anti")
-        return unchanged.union(latest.where(F.col(_REMOVED).isNull()).select(unchanged.columns))
+        return unchanged.union(self._latest(changes))
+
+    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows of these keys before a version, without shuffling the rest of the table.
+
+        The table must exist by then. ``keys`` may lack later columns of the key.
+        """
+        stored = self._with_versions(self._live_folders(before))
+        narrowed = narrowed_to(stored, keys, self.key[0], null_is_key=True)
+        return self._matching(self._latest(narrowed), keys, "left_semi")
 
     def read_since(self, version: int) -> DataFrame:
         """The rows that were appended from the given version on."""
@@ -141,6 +145,8 @@ class VersionedTable:
 
     def start_from(self, path: str, distinct: bool = False) -> None:
         """Unless the table exists, let version 0 be the table at ``path``, which is not copied."""
+        if self.key:
+            raise ValueError("Only a table without key can carry on another.")
         if self.last_version() < 0:
             notes = {"input": files.qualified(self.spark, path), "input_distinct": distinct}
             self._write(None, 0, "input", notes)
@@ -194,9 +200,8 @@ class VersionedTable:
 
         changes = merged(rows)
         if self._newest(before=version):
-            changes = materialize(changes)
-            stored = self._matching(self.read(before=version), changes, "left_semi")
-            changes = merged(changes.unionByName(stored))
+            changes = materialize(self._conform(changes))
+            changes = merged(changes.union(self.look_up(changes, before=version)))
         self.upsert(changes, version, **notes)
 
     def compact(self) -> None:
@@ -266,12 +271,27 @@ class VersionedTable:
             return self._conform(self.spark.range(0).select()).limit(0)
         return reduce(DataFrame.union, parts)
 
+    def _with_versions(self, folders: Sequence[_Folder]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {_REMOVED} boolean")
+        parts = (
+            reader.parquet(self._at(folder)).withColumn(_VERSION, F.lit(folder.version))
+            for folder in folders
+        )
+        return reduce(DataFrame.union, parts)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        """The newest row of each key, unless that removes it."""
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return newest.where(F.col(_REMOVED).isNull()).drop("_age", _VERSION, _REMOVED)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order and types; those that ``rows`` lack are null."""
         return rows.to(StructType.fromDDL(self.schema))
 
     def _matching(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        same_key = [F.col(f"stored.{k}").eqNullSafe(F.col(f"changes.{k}")) for k in self.key]
+        given = [name for name in self.key if name in changes.columns]
+        same_key = [F.col(f"stored.{k}").eqNullSafe(F.col(f"changes.{k}")) for k in given]
         return stored.alias("stored").join(changes.alias("changes"), same_key, how)
 
     def _write(self, rows: DataFrame | None, version: int | None, kind: str, notes: Notes) -> None:

@@ -108,14 +108,10 @@ def stream_lapse_alerts(
         if alerts.notes(before=version).get("rule") != rule:
             alerts.replace(alerts_from(days.read()), version, rule=rule)
             return
-        new_days = days.read_since(version)
-
-        def of_this_batch(rows: DataFrame) -> DataFrame:
-            narrowed = narrowed_to(rows, new_days, "customer_id")
-            return narrowed.join(new_days, "customer_id", "left_semi")
-
-        due = materialize(alerts_from(of_this_batch(days.read())))
-        stored = materialize(of_this_batch(alerts.read(before=version)))
+        buyers = days.read_since(version).select("customer_id")
+        their_days = narrowed_to(days.read(), buyers, "customer_id")
+        due = materialize(alerts_from(their_days.join(buyers, "customer_id", "left_semi")))
+        stored = materialize(alerts.look_up(buyers, before=version))
         alerts.upsert(due.subtract(stored), version, removed=stored.join(due, key, "left_anti"))
 
     if alerts.notes().get("rule", rule) != rule:

@@ -122,6 +122,8 @@ def test_removed_keys_stay_away_until_they_are_added_again(table, rows):
     table.upsert(rows(("a", 1), ("b", 1), (None, 1)), 1, removed=rows(("z", 0)))
     table.upsert(rows(), 2, removed=rows(("a", 0), (None, 0)))
     assert rows_of(table.read()) == [("b", 1)]
+    assert rows_of(table.look_up(rows(("a", 0), (None, 0)), before=2)) == [("a", 1), (None, 1)]
+    assert rows_of(table.look_up(rows(("a", 0), ("b", 0)), before=3)) == [("b", 1)]
     table.upsert(rows(("a", 3)), 3)
     table.upsert(rows(("c", 4)), 4, removed=rows(("b", 0)))
     assert rows_of(table.read()) == [("a", 3), ("c", 4)]
