@@ -11,7 +11,7 @@ Occurrences are counted before they are joined, and frequent ones are joined sal
 may be in every document.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,10 @@ from buyerlens.llm.recompression import anchors
 from buyerlens.llm.words import sequence_hashes, split_words
 from buyerlens.operators.joins import lookup_join
 
+# Window names can't be compressed, so their shuffle is the largest thing on disk. They are verified
+# in this many slices, one after the other.
+VERIFIED_SLICES = 2
+
 _CUT_TEXT = """
     n_words bigint, n_removed bigint,
     removed_spans array<struct<start: bigint, end: bigint>>, kept_text string
@@ -90,10 +94,18 @@ def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
 @storing_only_the_result
 def _later_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
     """Per document, the ``starts`` of the windows that one with a smaller id has too."""
-    name = ["name_high", "name_low"]
     fields = "name_high bigint, name_low bigint, doc_id bigint, text_hash bigint, start int"
     suspect_texts = lookup_join(texts, suspects, "doc_id")
     windows = store(map_portions(suspect_texts, partial(_name_windows, window=window), fields))
+    slice_number = F.pmod("name_high", F.lit(VERIFIED_SLICES))
+    slices = [_verify(windows.where(slice_number == number)) for number in range(VERIFIED_SLICES)]
+    verified = reduce(DataFrame.union, slices).groupBy(*DOCUMENT_KEY)
+    return verified.agg(F.flatten(F.collect_list("starts")).alias("starts"))
+
+
+@storing_only_the_result
+def _verify(windows: DataFrame) -> DataFrame:
+    name = ["name_high", "name_low"]
     holders = windows.groupBy(name).agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")
     )
