@@ -29,18 +29,30 @@ class _TimeSteps:
         self.sequences = longest_first[ranges(0, running)]
         self.symbols = symbols[offsets[self.sequences] + owners(running)].astype(np.intp)
         self.steps = list(zip(offsets_of(running).tolist(), running.tolist()))
+        self._running = running
+
+    def predecessors(self) -> np.ndarray:
+        """For each place after the first step, that of the same sequence one step earlier."""
+        return ranges(offsets_of(self._running)[:-2], self._running[1:])
+
+
+def _emitted(model: HiddenMarkov, time: _TimeSteps) -> np.ndarray:
+    """A row per symbol with its probability in each state, so that a time step is contiguous."""
+    return np.ascontiguousarray(model.emissions.T).take(time.symbols, axis=0)
 
 
 def _forward(model: HiddenMarkov, time: _TimeSteps) -> tuple[np.ndarray, np.ndarray]:
     """The states' probabilities given the symbols so far, and each symbol's given those before."""
-    belief = model.emissions.take(time.symbols, axis=1)
-    scale = np.empty(len(time.symbols))
-    expected, onward = model.first[:, None], model.moves.T.copy()
+    belief = _emitted(model, time)
+    scale = np.empty(len(belief), belief.dtype)
+    expected, summing = model.first[None], np.ones_like(model.moves)
     for start, width in time.steps:
-        now = belief[:, start : start + width]
-        now *= expected[:, :width]
-        now /= np.add.reduce(now, axis=0, out=scale[start : start + width])
-        expected = onward @ now
+        now = belief[start : start + width]
+        now *= expected[:width]
+        sums = now.dot(summing)
+        now /= sums
+        scale[start : start + width] = sums[:, 0]
+        expected = now.dot(model.moves)
     return belief, scale
 
 
@@ -54,20 +66,26 @@ def log10_likelihoods(model: HiddenMarkov, symbols: np.ndarray, offsets: np.ndar
 def expected_counts(
     model: HiddenMarkov, symbols: np.ndarray, offsets: np.ndarray
 ) -> tuple[HiddenMarkov, float]:
-    """The Baum-Welch counts of non-empty sequences, and their log10 likelihood in all."""
+    """The Baum-Welch counts of non-empty sequences, and their log10 likelihood in all.
+
+    The recursions run in the precision of the model.
+    """
     time = _TimeSteps(symbols, offsets)
     belief, scale = _forward(model, time)
-    evidence = model.emissions.take(time.symbols, axis=1)
-    evidence /= scale
-    moves = np.zeros_like(model.moves)
+    evidence, back = _emitted(model, time), model.moves.T.copy()
+    evidence /= scale[:, None]
+    # Going backwards, each symbol's evidence for the states takes in that of all later ones.
     for (start, width), (earlier, _) in zip(time.steps[:0:-1], time.steps[-2::-1]):
-        from_here_on, before = evidence[:, start : start + width], slice(earlier, earlier + width)
-        moves += belief[:, before] @ from_here_on.T
-        backward = model.moves @ from_here_on
-        evidence[:, before] *= backward
-        belief[:, before] *= backward
-
+        before = evidence[earlier : earlier + width]
+        before *= evidence[start : start + width].dot(back)
+
+    firsts, others = np.split(evidence, [len(offsets) - 1])
+    belief = belief.take(time.predecessors(), axis=0)
+    moves = model.moves * (belief.T @ others)
+    # Times what the earlier symbols lead to expect, the evidence becomes each state's probability.
+    firsts *= model.first
+    others *= belief @ model.moves
     alphabet = model.emissions.shape[1]
-    emissions = np.stack([np.bincount(time.symbols, state, alphabet) for state in belief])
-    first = belief[:, : len(offsets) - 1].sum(axis=1)
-    return HiddenMarkov(first, moves * model.moves, emissions), float(np.log10(scale).sum())
+    emissions = np.stack([np.bincount(time.symbols, state, alphabet) for state in evidence.T])
+    likelihood = float(np.log10(scale).sum(dtype=float))
+    return HiddenMarkov(firsts.sum(axis=0, dtype=float), moves, emissions), likelihood

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.llm.arrays import list_sums, offsets_of, owners, pack, portions, unpack
+from buyerlens.llm.arrays import list_sums, offsets_of, pack, portions, unpack
 from buyerlens.llm.frames import Columns, map_portions, store, storing_only_the_result
 from buyerlens.llm.hmm import HiddenMarkov, expected_counts, log10_likelihoods
 from buyerlens.llm.words import split_words
@@ -33,7 +33,9 @@ PSEUDO_COUNT = 0.1
 HELD_WORDS = 1 << 18
 HELD_WORD_BYTES = 64
 
-# The recursions take this many tokens at a time, or one longer text.
+# Scoring looks up the words of this much text at a time, and the recursions take this many tokens.
+# A longer text is taken whole.
+SCORED_BYTES = 7 << 20
 PORTION_TOKENS = 1 << 19
 
 # No word holds white space, so none can be taken for the end mark.
@@ -122,7 +124,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     fields = """
         doc_id bigint, n_tokens bigint, log_states double, log_held double, others array<binary>
     """
-    scored = map_portions(texts, partial(_score, held=model.held, hmm=per_count), fields, 2 << 20)
+    score_portion = partial(_score, held=model.held, hmm=per_count)
+    scored = map_portions(texts, score_portion, fields, SCORED_BYTES)
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
 
     others = scored.select("row", F.explode("others").alias("word"))
@@ -197,15 +200,16 @@ def _expected_counts(sequences: DataFrame, hmm: HiddenMarkov) -> tuple[HiddenMar
     """
     states, classes = hmm.emissions.shape
     shape, columns = (states, 2 + states + classes), [f"state_{i}" for i in range(states)]
+    # Scaling keeps rounding errors from growing, so single precision will do for expected counts.
+    single = HiddenMarkov(*(part.astype(np.float32) for part in hmm))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
             lengths = np.asarray(pc.binary_length(batch["classes"])) // np.dtype(_CLASS).itemsize
-            by_length = np.argsort(lengths)
-            for portion in portions(lengths[by_length], PORTION_TOKENS):
-                packed = batch["classes"].take(by_length[portion])
-                counts, likelihood = expected_counts(hmm, *unpack(packed, _CLASS))
+            for texts in _of_like_length(lengths):
+                packed = batch["classes"].take(texts)
+                counts, likelihood = expected_counts(single, *unpack(packed, _CLASS))
                 sums[0, 0] += likelihood
                 sums[:, 1:] += np.column_stack(counts)
         used = np.flatnonzero(sums.any(axis=0))
@@ -219,6 +223,12 @@ def _expected_counts(sequences: DataFrame, hmm: HiddenMarkov) -> tuple[HiddenMar
     return HiddenMarkov(first[:, 0], moves, emissions), float(totals[0, 0])
 
 
+def _of_like_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The texts in portions of similar lengths, so that few of a portion's time steps run idle."""
+    by_length = np.argsort(lengths)
+    return (by_length[portion] for portion in portions(lengths[by_length], PORTION_TOKENS))
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Each token's place in the batch's distinct tokens, those, and where each text's begin."""
     words = split_words(texts, lower=True)
@@ -244,11 +254,14 @@ def _score(batch: pa.RecordBatch, held: pa.Table, hmm: HiddenMarkov) -> Columns:
     is_other = ranks == held.num_rows
     log_counts = np.append(np.log10(np.asarray(held["count"]) + PSEUDO_COUNT), 0)
     other_offsets = offsets_of(list_sums(is_other, offsets))
-    classes = np.minimum(ranks, hmm.emissions.shape[1] - 1)
+    classes = pack(np.minimum(ranks, hmm.emissions.shape[1] - 1).astype(_CLASS), offsets)
+    log_states = np.empty(len(classes))
+    for texts in _of_like_length(np.diff(offsets)):
+        log_states[texts] = log10_likelihoods(hmm, *unpack(classes.take(texts), _CLASS))
     return {
         "doc_id": batch["doc_id"],
         "n_tokens": np.diff(offsets),
-        "log_states": log10_likelihoods(hmm, classes, offsets),
-        "log_held": np.bincount(owners(np.diff(offsets)), log_counts[ranks]),
+        "log_states": log_states,
+        "log_held": np.add.reduceat(log_counts[ranks], offsets[:-1]),
         "others": pa.ListArray.from_arrays(other_offsets, distinct.take(numbers[is_other])),
     }
