@@ -118,7 +118,10 @@ def _write_table(flow: _Flow, table: Element) -> None:
 
     order = ["thead", "tbody", "tfoot"]
     groups = sorted(parts([table], order), key=lambda group: order.index(group.tag))
-    rows = _place_cells([parts([row], CELLS) for row in parts(groups, {"tr"})])
+    rows = []
+    # No cell reaches down beyond its own group of rows.
+    for group in groups:
+        rows += _place_cells([parts([row], CELLS) for row in parts([group], {"tr"})])
     _write_children(flow, strays)
     flow.end_line()
     flow.write("\n".join(_table_lines(rows)), keeps_spaces=True)

@@ -15,8 +15,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     items are marked and indented, table cells aligned, and preformatted text keeps its spaces.
 
     Left out are the head, scripts, comments, fallback content, closed details and dialogs, and
-    what is hidden by attribute, by inline style, or by an earlier style sheet in the page through
-    a tag, class or id. Linked style sheets are not fetched and scripts are not run.
+    what is hidden by attribute, by inline style, or by a style sheet in the page through a tag,
+    classes or an id. Linked style sheets are not fetched and scripts are not run.
 
     Broken markup is mended as browsers do, and null or empty HTML gives an empty text. Each row
     depends on its own HTML alone, so other columns may be null and equal rows fare alike. Pages of

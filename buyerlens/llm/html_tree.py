@@ -1,7 +1,7 @@
 """From HTML as it is found on the web to a tree of what a reader would see.
 
 Tags that the HTML standard implies are supplied, stray end tags are ignored, and hidden content
-is left out. Any input gives a tree, in time proportional to its length.
+is left out. Any input gives a tree, and no step takes longer for deeper nesting.
 """
 
 import re
@@ -9,6 +9,8 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
+from buyerlens.llm.html_style import StyleRules
+
 # Elements nested deeper than this still break lines, but their text joins the last ancestor.
 MAX_DEPTH = 128
 
@@ -37,6 +39,7 @@ _NEVER_SHOWN = _names(
 )
 _PREFORMATTED = _names("listing pre textarea xmp")
 _IMPLIED = _names("html head body colgroup")
+_HEAD_CONTENT = _names("base link meta noscript script style title")
 _SCOPE = CELLS | _names("caption object table template")
 _TABLE_SCOPE = _names("table template")
 
@@ -60,7 +63,6 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
@@ -77,8 +79,15 @@ class Element:
 
 def parse(html: str) -> Element:
     """The tree of a page's displayed elements and visible text."""
-    builder, position = _TreeBuilder(), 0
     html = html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
+    styles = StyleRules()
+    builder = _build(html, styles)
+    # A style sheet also holds for what stands before it, which takes a second reading.
+    return (_build(html, styles) if builder.has_late_styles else builder).root
+
+
+def _build(html: str, styles: StyleRules) -> "_TreeBuilder":
+    builder, position = _TreeBuilder(styles), 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(_decoded(html[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()
@@ -90,10 +99,10 @@ def parse(html: str) -> Element:
             end_tag = re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.I).search(html, position)
             content, position = html[position : end_tag.start()], end_tag.start()
             if tag == "style":
-                builder.add_style_sheet(content)
+                builder.add_style_sheet(content, position)
             builder.add_text(_decoded(content) if tag == "textarea" else content)
     builder.add_text(_decoded(html[position:]))
-    return builder.root
+    return builder
 
 
 def _decoded(text: str) -> str:
@@ -106,26 +115,24 @@ def _decoded(text: str) -> str:
 class _TreeBuilder:
     """A stack of open elements, indexed by tag so that no step has to walk it."""
 
-    def __init__(self) -> None:
+    def __init__(self, styles: StyleRules) -> None:
         self.root = Element("body")
+        self.has_late_styles = False
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
-        self._style_rules: dict[str, dict[str, str]] = defaultdict(dict)
+        self._styles = styles
+        self._is_in_body = False
 
     def add_text(self, text: str) -> None:
         if text and self._open[-1].is_visible and self._shows(""):
             self._parent().children.append(text)
 
-    def add_style_sheet(self, css: str) -> None:
-        """Note the unconditional rules. Those for a tag, class or id apply to what follows."""
-        parts = re.split("([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", css))
-        depth = 0
-        for before, brace, after in zip(parts[0::2], parts[1::2], parts[2::2]):
-            if brace == "{" and depth == 0 and (style := dict(_DECLARATION.findall(after.lower()))):
-                for selector in before.rpartition(";")[2].split(","):
-                    self._style_rules[selector.strip()].update(style)
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+    def add_style_sheet(self, css: str, position: int) -> None:
+        """Note the rules of the ``style`` element that was just opened."""
+        media = self._open[-1].attributes.get("media", "")
+        if not self._depths["template"] and self._styles.add_sheet(css, media, position):
+            self.has_late_styles |= self._is_in_body
 
     def start(self, tag: str, attributes: str = "") -> bool:
         """Add an element, and tell whether it is now open."""
@@ -148,6 +155,7 @@ class _TreeBuilder:
             elif tag == "tr" and self._open[-1].tag not in ROW_GROUPS:
                 self.start("tbody")
 
+        self._is_in_body |= tag not in _HEAD_CONTENT
         element = self._styled(tag, attributes)
         if element.is_displayed:
             self._parent().children.append(element)
@@ -182,12 +190,7 @@ class _TreeBuilder:
         attributes = {name.lower(): _decoded("".join(value)) for name, *value in found}
         is_closed = tag == "dialog" and "open" not in attributes
         style = {"display": "none"} if "hidden" in attributes or is_closed else {}
-        if self._style_rules:
-            names = [f".{name}" for name in attributes.get("class", "").split()]
-            by_id = f"#{attributes.get('id', '')}"
-            for selector in (tag, *names, *(tag + name for name in names), by_id, tag + by_id):
-                style.update(self._style_rules.get(selector, ()))
-        style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
+        style.update(self._styles.style_of(tag, attributes))
 
         parent = self._open[-1]
         display = style.get("display", "block" if tag in BLOCKS else "inline")

@@ -44,6 +44,9 @@ TABLES = {
         "a  b   c  f\n   dd  e"
     ),
     "<table><tr><td><div>a</td><td>b</div></table><td>c<td>d": "a  b\n\nc d",
+    "<table><thead><tr><td rowspan=3>a<td>b<tbody><tr><td rowspan=0>c<td>d<tr><td>e<tfoot><td>f": (
+        "a  b\nc  d\n   e\nf"
+    ),
 }
 
 HIDDEN = [
@@ -60,6 +63,19 @@ HIDDEN = [
     "<span hidden><div>no</span>yes<p title='never closed",
 ]
 
+CASCADES = [
+    "<style>.tab{display:none} .tab.on{display:block}</style><p class='on tab'>yes<p class=tab>no",
+    "<style>.a{display:none} .b{display:block}</style><p class='b a'>yes<p class=a>no",
+    "<style>#b{display:block} P.a.c{display:none}</style><p class='a c' id=b>yes<p class='c a'>no",
+    "<style>.a{display:none ! important}</style><p class=a style='display:block'>no</p>yes",
+    "<style>p{display:none!important}</style><p style='display:block!important;display:none'>yes",
+    "<style media=print>p{display:none}</style><style media='print, screen'>i{display:none}</style>"
+    "<p>yes<i>no</i>",
+    "<template><style>p{display:none}</style></template><p>yes",
+    "<style>p{display:none}</style><p>yes<i>no</i><style>p{display:block} i{display:none}</style>",
+    "<style>div p, p:hover, p[lang], , p.a.b {display:none}</style><p class=a>yes",
+]
+
 
 @pytest.mark.parametrize(("html", "text"), [*LAYOUTS.items(), *TABLES.items()])
 def test_blocks_lists_and_tables_are_laid_out(html, text):
@@ -71,6 +87,17 @@ def test_hidden_content_is_left_out(html):
     assert visible_text(html) == "yes"
 
 
+@pytest.mark.parametrize("html", CASCADES)
+def test_styles_hold_by_importance_then_specificity_then_order(html):
+    assert visible_text(html) == "yes"
+
+
+def test_thousands_of_sheets_and_rules_for_one_class():
+    piece = "<p class='a b{0}'>w{0}<style>.a.b{1}{{display:none}}</style>"
+    html = "".join(piece.format(i, 2 * i) for i in range(20_000))
+    assert visible_text(html).split() == [f"w{i}" for i in range(1, 20_000, 2)]
+
+
 def test_tag_soup_loses_and_doubles_no_word():
     draw = random.Random(0)
     tags = "a b br caption dd div dl h1 h2 li ol option p pre table tbody td tfoot th tr ul".split()
