@@ -15,7 +15,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.llm.codec import Codec
@@ -68,7 +68,7 @@ def count_tokens(
 ) -> DataFrame:
     """One row for each document in the files.
 
-    ``document``    its number from 0, through all files in the order of their paths
+    ``document``    its number from 0, through all files by path, with part-9 before part-10
     ``path``        its file
     ``start``       the offset of its first token in that file
     ``n_tokens``    its length without the separator; 0 between two separators
@@ -85,7 +85,8 @@ def count_tokens(
     summaries = found.select(
         "path", "block", F.size("ends").alias("size"), F.element_at("ends", -1).alias("last_end")
     )
-    scan = rank_rows(summaries, ["path", "block"], {"documents": "size"}).rows
+    order = [_with_padded_numbers("path"), "path", "block"]
+    scan = rank_rows(summaries, order, {"documents": "size"}).rows
     carried = scan.select("path", F.col("rank") + 1, "last_end").toDF("path", "rank", "carried_end")
     stitched = scan.join(carried, ["path", "rank"], "left").join(found, ["path", "block"])
 
@@ -111,6 +112,12 @@ def length_profile(counts: DataFrame) -> DataFrame:
     )
 
 
+def _with_padded_numbers(path: str) -> Column:
+    """Spark pads the numbers of its files to five digits, and a large corpus has more files."""
+    padded = F.regexp_replace(path, "[0-9]+", "0" * 20 + "$0")
+    return F.regexp_replace(padded, "(?<![0-9])0*([0-9]{20})", "$1")
+
+
 def _blocks(spark: SparkSession, files: TokenFiles, block_tokens: int) -> DataFrame:
     """Every ``block`` of every file: dealt evenly to be read, or else with its ``content``."""
     listed = spark.read.format("binaryFile").load(files.path).where(F.col("length") > 0)

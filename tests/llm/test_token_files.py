@@ -39,6 +39,14 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, as_if_large, id_b
     assert found == list(enumerate(documents_in_files()))
 
 
+def test_numbered_files_keep_their_order_beyond_five_digits(spark, tmp_path):
+    parts = [0, 2, 20_000, 99_999, 100_000, 100_001, 1_000_000]
+    for length, part in enumerate(parts):
+        np.array([7] * length + [END], "<u2").tofile(tmp_path / f"part-{part:05}-3f09-c000.txt")
+    counts = count_tokens(spark, TokenFiles(str(tmp_path), END))
+    assert rows_of(counts, "document", "n_tokens") == [(n, n) for n in range(len(parts))]
+
+
 def test_a_store_that_only_spark_can_read(spark, tmp_path):
     for name, ids in FILES.items():
         np.array(ids, "<u2").tofile(tmp_path / name)
