@@ -7,21 +7,23 @@ empty table of an empty one, and passes further columns on unchanged, whatever t
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.llm.decontamination import drop_contaminated
-from buyerlens.llm.frames import store
 from buyerlens.llm.near_dedup import drop_near_duplicates
 from buyerlens.llm.pii.boosting import train_span_model
 from buyerlens.llm.pii.examples import made_up_examples
 from buyerlens.llm.pii.redaction import redact_personal_data
 from buyerlens.llm.quality import drop_low_quality
 from buyerlens.llm.queries import load_codec, read_corpus_table
+from buyerlens.llm.stages import StoredStages
 from buyerlens.llm.tokens import encode_texts
 from buyerlens.session import build_session
-from buyerlens.sources.scratch import output_folder, scratch_scope
+from buyerlens.sources.scratch import output_folder
+from buyerlens.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,20 +83,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of an input folder, and return the last one's result.
 
-    Each is written to a new folder of its name in ``output_dir``, or else in the shared folder.
+    Each is written to a folder of its name in ``output_dir``, or else in the shared folder. A later
+    run with the same ``output_dir`` and input files takes over the stages that are finished, so
+    give it a new one if the stages or the vocabulary have changed.
     """
-    folder = output_folder(spark, output_dir)
+    inputs = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+    stored = StoredStages(spark, output_folder(spark, output_dir), inputs)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = stored.result(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
     parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output_dir", help="where each stage gets a new folder")
+    parser.add_argument("output_dir", help="where each stage is stored; a stopped run goes on")
     arguments = parser.parse_args()
     tokens = run(build_session(), arguments.data_dir, arguments.output_dir)
     tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
