@@ -64,6 +64,14 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, corpus, out):
     assert result[7].n_chars == len(redacted)
 
 
+def test_a_second_run_takes_over_the_finished_stages(spark, corpus, out, monkeypatch):
+    data_dir, (first, *_, last) = corpus(ROWS[:4]), corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first])
+    corpus_pipeline.run(spark, data_dir, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], pytest.fail), last])
+    assert rows_of(corpus_pipeline.run(spark, data_dir, out), "doc_id") == [(4,)]
+
+
 def test_the_later_stages_pass_null_and_empty_texts_on(spark, corpus):
     data_dir = corpus([*ROWS[:2], (None, None)])
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
