@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 WIN_BACK_SEGMENTS = ("At Risk", "Cant Lose Them")
 
 # The most that marketing can add to a customer's expected revenue, as a share of it. These are
-# planning assumptions, to be held against what ``campaign_uplift`` measures.
+# planning assumptions, which ``revised_uplift`` holds against what past campaigns achieved.
 ASSUMED_UPLIFT = {
     "Champions": 0.05,
     "Loyal Customers": 0.10,
@@ -33,6 +33,9 @@ ASSUMED_UPLIFT = {
     "Others": 0.05,
 }
 
+# How far such an assumption may well be off, as a standard error.
+ASSUMED_UPLIFT_ERROR = 0.10
+
 
 def win_back_list(
     shop: Shop, scores: DataFrame, opted_out: DataFrame, segments: Collection[str]
@@ -54,6 +57,31 @@ def win_back_list(
     )
 
 
+def revised_uplift(
+    results: DataFrame,
+    assumed: Mapping[str, float] = ASSUMED_UPLIFT,
+    assumed_error: float = ASSUMED_UPLIFT_ERROR,
+) -> dict[str, float]:
+    """Each segment's assumed uplift, moved towards the ``results`` of ``campaign_uplift``.
+
+    A result's uplift counts as a share of what its control group spent. Results and assumption are
+    averaged by their precision, so a large trial decides and a small one changes little. A segment
+    may have several results or none. Those without a standard error or control spend are left out,
+    and an uplift below 0 becomes 0.
+    """
+    uplift, control, error = F.col("uplift"), F.col("control_mean"), F.col("std_error")
+    is_usable = F.col("segment").isin(*assumed) & uplift.isNotNull() & (control > 0) & (error > 0)
+    weight, assumed_weight = (control / error) ** 2, assumed_error**-2
+    evidence = results.where(is_usable).groupBy("segment")
+    revised = dict(assumed)
+    for segment, weights, shares in evidence.agg(
+        F.sum(weight), F.sum(weight * uplift / control)
+    ).collect():
+        mean = (assumed_weight * assumed[segment] + shares) / (assumed_weight + weights)
+        revised[segment] = max(mean, 0.0)
+    return revised
+
+
 def allocate_budget(
     prospects: DataFrame,
     budget: Decimal,

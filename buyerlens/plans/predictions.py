@@ -173,14 +173,19 @@ def marketing_budget_allocation(
     revenue_share: float = 0.02,
     saturation: float = 3.0,
     min_return: float = 0.0,
+    campaign_results: str | None = None,
 ) -> DataFrame:
     """Split a marketing budget in EUR over segments and buyers for the best expected return.
 
     Without a ``budget``, it is a share of next year's expected revenue. ``saturation`` is the
     spend on one customer that wins 63% of what marketing can win from them. Money that would
     return less than ``min_return`` per euro is left unspent, so 1 stops at break-even. ``model`` is
-    a stored lifetime value model.
+    a stored lifetime value model. The uplift per segment is assumed, and revised by the Parquet
+    table ``campaign_results`` if that is given: what ``campaign_uplift`` measured.
     """
+    uplift = campaigns.ASSUMED_UPLIFT
+    if campaign_results:
+        uplift = campaigns.revised_uplift(spark.read.parquet(campaign_results))
     rate = scoring_rate(spark, data_dir)
     histories = lifetime.purchase_histories(read_shop(spark, data_dir), rate)
     fitted, scores = run_together(
@@ -192,4 +197,4 @@ def marketing_budget_allocation(
     if budget is None:
         expected = F.greatest(F.sum("expected_revenue"), F.lit(0))
         (budget,) = prospects.agg((expected * revenue_share).cast(MONEY)).first()
-    return campaigns.allocate_budget(prospects, budget, saturation, min_return=min_return)
+    return campaigns.allocate_budget(prospects, budget, saturation, uplift, min_return)

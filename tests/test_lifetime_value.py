@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from buyerlens.models import lifetime
 from buyerlens.models.likelihood import log_gamma
-from buyerlens.operators.campaigns import allocate_budget
-from buyerlens.plans import predictions
+from buyerlens.operators.campaigns import allocate_budget, revised_uplift
+from buyerlens.plans import insights, predictions
 from buyerlens.plans.segmentation_sql import CLEAN_LINES
 from buyerlens.sources.tables import literal_rows, read_shop
 from tests.support import rows_of, sql_rows
@@ -109,6 +109,33 @@ def test_spending_can_stop_at_break_even(spark):
     assert budgets(6) == [5, 1, 0, 0]
 
 
+def test_measured_uplift_counts_by_its_precision(spark):
+    rows = [
+        ("even", 20.0, 50.0, 5.0),
+        *[("twice", 25.0, 50.0, 5.0)] * 2,
+        ("certain", 5.0, 100.0, 0.001),
+        ("harmful", -30.0, 50.0, 5.0),
+        ("unusable", 9.0, 50.0, None),
+        ("unusable", 9.0, 0.0, 1.0),
+        ("unusable", None, 50.0, 1.0),
+        ("unplanned", 9.0, 50.0, 1.0),
+    ]
+    schema = "segment string, uplift double, control_mean double, std_error double"
+    expected = dict(even=0.3, twice=0.4, certain=0.05, harmful=0, unusable=0.2, untried=0.2)
+    revised = revised_uplift(literal_rows(spark, rows, schema), dict.fromkeys(expected, 0.2), 0.1)
+    assert revised == pytest.approx(expected)
+
+
+def test_the_budget_goes_where_past_campaigns_worked(spark, tiny_dir, out):
+    only_champions = F.when(F.col("segment") == "Champions", 5.0).otherwise(-5.0)
+    clear = {"uplift": only_champions, "control_mean": F.lit(50.0), "std_error": F.lit(0.1)}
+    insights.campaign_uplift(spark, tiny_dir).withColumns(clear).write.parquet(out)
+    measured = {segment for (segment,) in rows_of(spark.read.parquet(out), "segment")}
+    split = predictions.marketing_budget_allocation(spark, tiny_dir, campaign_results=out)
+    funded = {segment for (segment,) in rows_of(split.where("budget > 0"), "segment")}
+    assert len(measured) > 3 and funded & measured == {"Champions"}
+
+
 def test_the_budget_job_spends_a_share_of_next_years_revenue(spark, tiny_dir, out):
     values = predictions.customer_lifetime_value(spark, tiny_dir, output_dir=out)
     split = predictions.marketing_budget_allocation(spark, tiny_dir, model=f"{out}/lifetime/model")
