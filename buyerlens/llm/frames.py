@@ -16,6 +16,11 @@ from buyerlens.llm.arrays import portions
 from buyerlens.operators.joins import lookup_join
 from buyerlens.sources.scratch import materialize, scratch_path, scratch_scope
 
+# Spark hands Python this much at once, unless the session has a limit of its own. A task holds
+# several copies of a batch outside the heap, and by default one may have 64 MB.
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Python works on this much text at a time, or on one longer text, however large Spark's batches.
 PORTION_BYTES = 1 << 20
 
@@ -79,7 +84,15 @@ def map_portions(
             for portion in _portions_of(batch["text"], portion_bytes):
                 yield pa.record_batch(function(batch[portion]), schema=schema)
 
-    return rows.mapInArrow(apply, struct)
+    return _in_small_batches(rows).mapInArrow(apply, struct)
+
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """The limit stays set, as Spark reads it only when the rows are computed."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -108,7 +121,7 @@ def storing_only_the_result(steps: Callable[..., DataFrame]) -> Callable[..., Da
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """``rows`` with each field of ``struct`` as a column."""
     holder = _unused_name(rows)
-    return _spread(rows.withColumn(holder, struct), holder)
+    return _spread(_in_small_batches(rows).withColumn(holder, struct), holder)
 
 
 def with_found(rows: DataFrame, key: Mapping[str, Column], found: DataFrame) -> DataFrame:

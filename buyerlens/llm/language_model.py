@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.arrays import list_sums, offsets_of, pack, portions, unpack
-from buyerlens.llm.frames import Columns, map_portions, store, storing_only_the_result
+from buyerlens.llm.frames import BATCH_BYTES, Columns, map_portions, store, storing_only_the_result
 from buyerlens.llm.hmm import HiddenMarkov, expected_counts, log10_likelihoods
 from buyerlens.llm.words import split_words
 from buyerlens.operators.joins import lookup_join
@@ -35,7 +35,7 @@ HELD_WORD_BYTES = 64
 
 # Scoring looks up the words of this much text at a time, and the recursions take this many tokens.
 # A longer text is taken whole.
-SCORED_BYTES = 7 << 20
+SCORED_BYTES = BATCH_BYTES
 PORTION_TOKENS = 1 << 19
 
 # No word holds white space, so none can be taken for the end mark.
