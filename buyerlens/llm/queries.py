@@ -83,14 +83,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, *, rules_path: str | None = None) -> DataFrame:
-    """Whether each page's URL is allowed, by ``URL_RULES`` or by a Parquet table like them."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, *, rules_path: str | None = None, canonical: bool = False
+) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` or by a Parquet table like them.
+
+    With ``canonical``, a port, an escaped letter or a detour through ``..`` evades no rule.
+    """
     if rules_path:
         rules = spark.read.parquet(rules_path)
     else:
         rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+    judged = judge_urls(pages, rules, canonical=canonical)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

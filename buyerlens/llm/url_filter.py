@@ -5,12 +5,11 @@ expressions that a rule for it could have: a suffix of its host with a prefix of
 are equi-joined with the rules on four bytes of their SHA-256, and the full digest confirms a match.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.frames import store, with_found
+from buyerlens.llm.urls import canonical_host, canonical_path, fold_case, url_host, url_path
 from buyerlens.operators.joins import lookup_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -18,26 +17,21 @@ ALLOW, BLOCK = "allow", "block"
 HASH_PREFIX_BYTES = 4
 
 
-def url_host(url: Column | str) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
-    return _fold(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1))
-
-
-def url_path(url: Column | str) -> Column:
-    """What follows the host up to ``?`` or ``#``."""
-    return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
-
-
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, canonical: bool = False
+) -> DataFrame:
     """``pages`` with the ``host`` and ``path`` of each ``url``, its ``rule`` and its ``verdict``.
 
     Each of ``rules`` has a ``host``, a ``path`` and a ``verdict``. It fits that host and all its
     subdomains, where the URL's path starts with its own. The longest rule wins, then the one with
     the longer host, then blocking. Where none fits, ``rule`` is null and ``default`` holds.
 
-    Nothing is decoded or stripped, so a port is part of the host. A URL that is null or has no
-    ``://`` has an empty host and path, which no rule fits. A rule with a null path holds for its
-    whole host, and one without a host or a known verdict is ignored. Rows and rules may repeat.
+    With ``canonical``, host and path are judged and returned in that form, and rules must be
+    written in it. Otherwise nothing is decoded or stripped, so a port is part of the host.
+
+    A URL that is null or has no ``://`` has an empty host, which no rule fits, and an empty path,
+    which is ``/`` in canonical form. A rule with a null path holds for its whole host, and one
+    without a host or a known verdict is ignored. Rows and rules may repeat and be of any length.
     Input columns with a new column's name are replaced, and either table may be empty.
     """
     if default not in (ALLOW, BLOCK):
@@ -48,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         F.collect_set(F.size(F.split("rule_host", r"\."))), F.collect_set(F.length("rule_path"))
     ).first()
 
-    parsed = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
+    host_of, path_of = (canonical_host, canonical_path) if canonical else (url_host, url_path)
+    parsed = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
     site = {"host": F.col("host"), "stem": F.substring("path", 1, max(path_lengths, default=0))}
     sites = parsed.select(*(value.alias(name) for name, value in site.items())).distinct()
     expressions = _expressions(sites, label_counts, path_lengths)
@@ -62,8 +57,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
-def _fold(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """The rows of ``pages`` that ``judge_urls`` allows by their canonical URL, unchanged."""
+    wrapped = pages.select("url", F.struct("*").alias("row"))
+    judged = judge_urls(wrapped, rules, default, canonical=True)
+    return judged.where(F.col("verdict") == ALLOW).select("row.*")
 
 
 def _digest(host: str, path: str) -> Column:
@@ -78,7 +76,7 @@ def _with_hash_prefix(rows: DataFrame, digest: str) -> DataFrame:
 
 def _hashed_rules(rules: DataFrame) -> DataFrame:
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
-        _fold(F.col("host")).alias("rule_host"),
+        fold_case(F.col("host")).alias("rule_host"),
         F.coalesce("path", F.lit("")).alias("rule_path"),
         "verdict",
     )

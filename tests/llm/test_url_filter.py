@@ -1,8 +1,10 @@
+import posixpath
 import random
 import re
 
 from buyerlens.llm import queries, queries_sql, url_filter
-from buyerlens.llm.url_filter import judge_urls
+from buyerlens.llm.url_filter import drop_blocked, judge_urls
+from buyerlens.llm.urls import canonical_path
 from buyerlens.sources.tables import literal_rows
 from tests.llm.brute_force import fold
 from tests.llm.corpora import kept_their_columns, sql_rows, table_rows, with_clashing_columns
@@ -80,6 +82,46 @@ def test_incomplete_rules_and_empty_tables(spark):
     assert judged(spark, [], rules).count() == 0
 
 
+def test_no_spelling_of_a_blocked_page_gets_through(spark):
+    # The user and the password are made up for the test.
+    spellings = [
+        "http://example.com:8080/en/",
+        "http://www.example.com:secret@Example.COM.:/en/",
+        "http://%45xample..com/%65%6e/",
+        "http://example.com/fr/../en/.",
+        "http://example.com/../%2E%2e//en/a/..?to=/fr/",
+        " http:\\\\exam\tple.com\\en\\\n ",
+    ]
+    found = judged(spark, enumerate(spellings), queries.URL_RULES, canonical=True)
+    assert set(rows_of(found, "host", "path", "verdict")) == {("example.com", "/en/", "block")}
+
+    harmless = ["http://example.com@a.org/en/", "http://example.com/en/../fr/", "", None, None]
+    harmless += ["http://example.com/en%2F", "http://a.org/" + "long/" * 100_000]
+    urls = [(None, url) for url in spellings + harmless]
+    pages = with_clashing_columns(literal_rows(spark, urls, "page_id bigint, url string"), "host")
+    rules = literal_rows(spark, queries.URL_RULES, "host string, path string, verdict string")
+    kept = drop_blocked(pages, rules)
+    assert rows_of(kept, "url") == in_order((url,) for url in harmless)
+    assert kept.dtypes == pages.dtypes and kept_their_columns(kept.collect())
+
+
+def test_canonical_paths_equal_those_of_a_file_system(spark):
+    def unescape(match):
+        character = chr(int(match[1], 16))
+        return character if re.fullmatch("[A-Za-z0-9._~-]", character) else match[0]
+
+    def resolve(path):
+        plain = re.sub("%([0-9A-Fa-f]{2})", unescape, path)
+        normal = posixpath.normpath("/" + plain.lstrip("/"))
+        return normal.rstrip("/") + "/" if plain.endswith(("/", "/.", "/..")) else normal
+
+    draw, pieces = random.Random(0), [*"///..a+%é", "/..", "%2e", "%2F", "%25", "41"]
+    paths = ["/" + "".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(3000)]
+    paths += ["", *(f"/a%{code:02x}" for code in range(256))]
+    urls = literal_rows(spark, [(p, f"http://a.org{p}") for p in paths], "path string, url string")
+    assert rows_of(urls, "path", canonical_path("url")) == in_order((p, resolve(p)) for p in paths)
+
+
 def test_the_job_matches_brute_force_and_its_sql(spark, sample_dir):
     urls = table_rows(sample_dir, "pages", "page_id", "url")
     expected = in_order(by_trying_every_rule(urls, queries.URL_RULES))
