@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.llm.arrays import list_sums, offsets_of, pack, portions, unpack
@@ -78,6 +78,24 @@ class LanguageModel:
     hmm: HiddenMarkov
     history: tuple[float, ...]
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder. Its parameters come last, so half of one won't load."""
+        self.counts.write.parquet(f"{path}/counts")
+        parts = {**self.hmm._asdict(), "class_weights": self.class_weights, "history": self.history}
+        row = pa.table({name: [np.ravel(values)] for name, values in parts.items()})
+        self.counts.sparkSession.createDataFrame(row).write.parquet(f"{path}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """A saved model, to judge other texts by the corpus that it was learned from."""
+        row = spark.read.parquet(f"{path}/parameters").first()
+        shape = (len(row.first), -1)
+        hmm = HiddenMarkov(
+            np.array(row.first), np.reshape(row.moves, shape), np.reshape(row.emissions, shape)
+        )
+        counts, weights = spark.read.parquet(f"{path}/counts"), np.array(row.class_weights)
+        return cls(counts, *_take_stock(counts), weights, hmm, tuple(row.history))
+
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the whole ``text`` of every row. A null one is empty, and repeats count again.

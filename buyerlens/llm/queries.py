@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over an input folder, each with one result row per input row.
+"""The corpus operators as jobs over an input folder, most with one result row per input row.
 
 The folder holds ``<name>.parquet`` for the tables that a job needs: ``documents`` (doc_id, text),
 ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text). Long outputs are reported by
@@ -15,7 +15,13 @@ from buyerlens.llm.bottom_k import Similarity
 from buyerlens.llm.codec import Codec
 from buyerlens.llm.decontamination import find_contamination
 from buyerlens.llm.html_text import extract_text
-from buyerlens.llm.language_model import is_held_out, score_texts, train_language_model
+from buyerlens.llm.language_model import (
+    LanguageModel,
+    Training,
+    is_held_out,
+    score_texts,
+    train_language_model,
+)
 from buyerlens.llm.near_dedup import near_duplicates
 from buyerlens.llm.pii.boosting import train_span_model
 from buyerlens.llm.pii.candidates import KINDS
@@ -25,6 +31,7 @@ from buyerlens.llm.quality import judge_quality
 from buyerlens.llm.substring_dedup import remove_repeated_passages
 from buyerlens.llm.tokens import encode_texts
 from buyerlens.llm.url_filter import ALLOW, BLOCK, judge_urls
+from buyerlens.sources.scratch import output_folder
 from buyerlens.sources.tables import literal_rows, table_path
 
 # The crawl policy that holds unless another is given: host, path and verdict.
@@ -99,10 +106,32 @@ def url_verdicts(
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely every document is, under a model learned from nine tenths of them."""
+def language_model_training(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    training: Training = Training(),
+) -> DataFrame:
+    """Learn a model from nine tenths of the documents, and save it in a new folder.
+
+    The result has the log10 likelihood of the word classes per token as each pass began. If that
+    still rises at the end, more passes would give a better model.
+    """
+    model = train_language_model(_documents(spark, data_dir).where(~is_held_out()), training)
+    model.save(output_folder(spark, output_dir))
+    return literal_rows(spark, enumerate(model.history, 1), "pass int, likelihood double")
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """How likely every document is, under a saved model or one learned from nine tenths of them."""
     docs = _documents(spark, data_dir)
-    model = train_language_model(docs.where(~is_held_out()))
+    if model_dir:
+        model = LanguageModel.load(spark, model_dir)
+    else:
+        model = train_language_model(docs.where(~is_held_out()))
     return score_texts(docs, model).select(
         "doc_id",
         is_held_out().alias("held_out"),

@@ -7,10 +7,17 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from buyerlens import cli
 from buyerlens.llm import language_model, queries
 from buyerlens.llm.arrays import offsets_of
 from buyerlens.llm.hmm import HiddenMarkov, expected_counts, log10_likelihoods
-from buyerlens.llm.language_model import Training, is_held_out, score_texts, train_language_model
+from buyerlens.llm.language_model import (
+    LanguageModel,
+    Training,
+    is_held_out,
+    score_texts,
+    train_language_model,
+)
 from tests.llm.brute_force import fold, words_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, in_order, rows_of
@@ -109,6 +116,38 @@ def test_no_rows_to_learn_from_or_to_score(spark):
     assert documents(spark, [(None, "a")]).where(is_held_out()).count() == 1
 
 
+@pytest.mark.parametrize("size", [0, 30])
+def test_a_model_is_loaded_as_it_was_saved(spark, out, size):
+    rows = [(i, prose(i, 40, 100)) for i in range(size)]
+    model = train_language_model(documents(spark, rows), Training(states=3, passes=1))
+    model.save(out)
+    loaded = LanguageModel.load(spark, out)
+    assert all(map(np.array_equal, loaded.hmm, model.hmm))
+    assert np.array_equal(loaded.class_weights, model.class_weights)
+    for name in "tokens", "distinct", "held", "history":
+        assert getattr(loaded, name) == getattr(model, name)
+    with pytest.raises(Exception, match="already exists"):
+        model.save(out)
+
+
+def test_one_corpus_is_judged_by_the_saved_model_of_another(spark, tmp_path, out):
+    trusted = [(i, prose(i, 40, 20)) for i in range(40)]
+    crawled = [(1, prose("alike", 40, 20)), (2, prose("unlike", 40, 5000))]
+    for name, rows in ("trusted", trusted), ("crawled", crawled):
+        documents(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    command = ["language_model_training", f"{tmp_path}/trusted", "--output-dir", out, "--passes=1"]
+    cli.run(spark, cli.build_parser([queries]).parse_args(command))
+
+    scores = queries.language_model_scores(spark, f"{tmp_path}/crawled", model_dir=out)
+    training = [row for row in trusted if zlib.crc32(str(row[0]).encode()) % 10]
+    assert_same_rows(
+        rows_of(scores, "doc_id", "n_tokens", "n_known", "base_score"),
+        in_order(counted(crawled, training)),
+    )
+    alike, unlike = scores.orderBy("doc_id").collect()
+    assert unlike.perplexity > 10 * alike.perplexity
+
+
 def test_the_job_counts_exactly_and_beats_those_counts_on_held_out_texts(spark, sample_dir):
     rows = table_rows(sample_dir, "documents", "doc_id", "text")
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 10]
