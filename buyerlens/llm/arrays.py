@@ -1,10 +1,13 @@
 """NumPy idioms for many lists of different lengths that lie end to end in one flat array."""
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+_SHAPE = "<BQ"
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, and where the last one ends."""
@@ -84,6 +87,20 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray,
     return values, offsets_of(np.fromiter(map(len, blobs), np.int64)) // values.itemsize
 
 
+def deflate(values: np.ndarray) -> bytes:
+    """Non-negative integers, compressed. Bytes of like significance go together, as they repeat."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return struct.pack(_SHAPE, *planes.shape) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def inflate(blob: bytes) -> np.ndarray:
+    """The integers that ``deflate`` was given."""
+    (width, length), compressed = struct.unpack_from(_SHAPE, blob), blob[struct.calcsize(_SHAPE) :]
+    planes = np.frombuffer(pa.decompress(compressed, width * length, "zstd"), np.uint8)
+    return np.stack(planes.reshape(width, length), 1).ravel().view(f"<u{width}").astype(np.int64)
+
+
 def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Sorted spans of a flat array as ``(start, end)`` structs, counted within each list."""
     firsts = np.searchsorted(starts, offsets)

@@ -4,9 +4,10 @@ Texts that the model finds unlikely, token for token, are garbled or unlike the
 come to stand for languages and styles, so a text is judged against its own kind.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end mark.
-States emit classes: each common word is one, and all other words form the last. Within a class, a
-word's probability follows its count plus ``PSEUDO_COUNT``, and unseen words together count as one
-more word. Every word thus keeps its own count, while the part that tasks hold stays bounded.
+States emit classes: every word that occurs ``min_count`` times is one, however many there
+are, and the rarer words share one. Within that, a word's probability follows its count plus
+``PSEUDO_COUNT``, and unseen words together count as one more word. The emissions are a Spark table,
+from which each block of texts gets those of its own distinct words.
 """
 
 import math
@@ -20,45 +21,49 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.llm.arrays import list_sums, offsets_of, pack, portions, unpack
+from buyerlens.llm.arrays import deflate, inflate, list_sums, offsets_of, portions, ranges
 from buyerlens.llm.frames import BATCH_BYTES, Columns, map_portions, store, storing_only_the_result
 from buyerlens.llm.hmm import HiddenMarkov, expected_counts, log10_likelihoods
+from buyerlens.llm.shards import PART, Shards
 from buyerlens.llm.words import split_words
-from buyerlens.operators.joins import lookup_join
-from buyerlens.sources.scratch import scratch_scope
+from buyerlens.sources.scratch import scratch_path, scratch_scope
 
 PSEUDO_COUNT = 0.1
 
-# Tasks hold the counts of at most this many words, of at most this length. The rest are joined.
+# Tasks hold at most this many words, of at most this length. The rest are joined, to like effect.
 HELD_WORDS = 1 << 18
 HELD_WORD_BYTES = 64
 
-# Scoring looks up the words of this much text at a time, and the recursions take this many tokens.
+# A block looks up the words of this much text at a time, and the recursions take this many tokens.
 # A longer text is taken whole.
-SCORED_BYTES = BATCH_BYTES
+BLOCK_BYTES = BATCH_BYTES
 PORTION_TOKENS = 1 << 19
 
 # No word holds white space, so none can be taken for the end mark.
 _END = b"\n"
-_CLASS = "<u2"
+
+# The key of a held word's class is its rank, and the rare words' comes next. Others begin here.
+_FIRST_JOINED = 1 << 31
+
+# The shard in which a pass sums the likelihood, the first states and the moves.
+_CHAIN = -1
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, and how many Baum-Welch passes over all texts train it.
 
-    The ``common_words`` most frequent words get a class each, if they occur ``min_count`` times.
+    Every word that occurs ``min_count`` times gets a class of its own.
     """
 
     states: int = 8
     passes: int = 6
-    common_words: int = 16_383
     min_count: int = 5
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.states < 1 or not 0 <= self.common_words <= np.iinfo(_CLASS).max:
-            raise ValueError("There must be at least one state, and at most 65,535 common words.")
+        if self.states < 1:
+            raise ValueError("There must be at least one state.")
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,10 @@ class LanguageModel:
     """A trained model.
 
     ``counts`` has every ``word`` of the training texts with its ``count``; they number ``distinct``
-    and add up to ``tokens``. ``held`` is the top of that table. ``class_weights`` sums the smoothed
-    counts of each class. ``history`` has the log10 likelihood per token that each pass started at.
+    and add up to ``tokens``. ``held`` is the top of that table. ``hmm`` emits the held words'
+    classes and then that of the rare words, and ``class_weights`` sums the smoothed counts of each.
+    ``joined`` has every other class: its ``word``, ``count``, ``key`` and ``emissions`` by state.
+    ``history`` has the log10 likelihood per token that each pass started at.
     """
 
     counts: DataFrame
@@ -76,11 +83,13 @@ class LanguageModel:
     held: pa.Table
     class_weights: np.ndarray
     hmm: HiddenMarkov
+    joined: DataFrame
     history: tuple[float, ...]
 
     def save(self, path: str) -> None:
         """Store the model in a new folder. Its parameters come last, so half of one won't load."""
         self.counts.write.parquet(f"{path}/counts")
+        self.joined.write.parquet(f"{path}/joined")
         parts = {**self.hmm._asdict(), "class_weights": self.class_weights, "history": self.history}
         row = pa.table({name: [np.ravel(values)] for name, values in parts.items()})
         self.counts.sparkSession.createDataFrame(row).write.parquet(f"{path}/parameters")
@@ -94,7 +103,8 @@ class LanguageModel:
             np.array(row.first), np.reshape(row.moves, shape), np.reshape(row.emissions, shape)
         )
         counts, weights = spark.read.parquet(f"{path}/counts"), np.array(row.class_weights)
-        return cls(counts, *_take_stock(counts), weights, hmm, tuple(row.history))
+        joined = spark.read.parquet(f"{path}/joined")
+        return cls(counts, *_take_stock(counts), weights, hmm, joined, tuple(row.history))
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -102,25 +112,47 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     Without any text, there is only the unseen word, and every text has probability 1.
     """
+    return _train(docs.select(F.lit(None).alias("doc_id"), "text"), training)[0]
+
+
+def _train(
+    docs: DataFrame, training: Training, blocks_path: str | None = None
+) -> tuple[LanguageModel, DataFrame]:
+    """The model, and the blocks that it was learned from. They last only if given a path."""
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     sightings = map_portions(texts, _count_tokens, "word binary, count bigint")
     counts = store(sightings.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct, held = _take_stock(counts)
-    common = np.asarray(held["count"])[: training.common_words]
-    common = common[common >= training.min_count]
-    others = tokens - common.sum() + PSEUDO_COUNT * (distinct - len(common) + 1)
-    weights = np.append(common + PSEUDO_COUNT, others)
-    shares = weights / weights.sum()
-
-    hmm, history = _first_guess(shares, training), []
-    with scratch_scope(docs.sparkSession):
-        classify = partial(_classify, common=held["word"][: len(common)].combine_chunks())
-        sequences = store(map_portions(texts, classify, "classes binary"))
-        for _ in range(training.passes if tokens else 0):
-            expected, likelihood = _expected_counts(sequences, hmm)
-            hmm = _most_likely(expected, shares)
-            history.append(likelihood / tokens)
-    return LanguageModel(counts, tokens, distinct, held, weights, hmm, tuple(history))
+    held_counts = np.asarray(held["count"])
+    common = held_counts[held_counts >= training.min_count]
+    is_joined = (F.col("count") >= training.min_count) & ~_is_held(held)
+
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession)
+    with scratch_scope(spark):
+        key = _FIRST_JOINED + F.monotonically_increasing_id()
+        joined = store(counts.where(is_joined).withColumn("key", key))
+        words, occurrences = joined.agg(F.count("*"), F.sum("count")).first()
+        rare_tokens = tokens - common.sum() - (occurrences or 0)
+        rare_weight = rare_tokens + PSEUDO_COUNT * (distinct - len(common) - words + 1)
+        weights = np.append(common + PSEUDO_COUNT, rare_weight)
+
+        # No word is empty, so that spelling stands for the class of the rare ones.
+        spellings = [*held["word"][: len(common)].to_pylist(), b""]
+        head = pa.table({"word": spellings, "key": np.arange(len(weights)), "weight": weights})
+        tail = joined.select("word", "key", F.col("count") + PSEUDO_COUNT)
+        # Each state's counts are smoothed by one token per class, dealt out by the classes' shares.
+        smoothing = (len(weights) + words) / (tokens + PSEUDO_COUNT * (distinct + 1))
+        classes = spark.createDataFrame(head).union(tail)
+        classes = classes.withColumn("prior", F.col("weight") * smoothing)
+
+        blocks = _blocks(docs, counts, joined, held, len(common), blocks_path)
+        hmm, emissions, likelihoods = _baum_welch(blocks, classes, training)
+        head = emissions.where(F.col("key") < _FIRST_JOINED).toArrow().sort_by("key")
+        by_class = np.asarray(pc.list_flatten(head["emissions"])).reshape(-1, training.states)
+        joined = store(joined.join(emissions, "key"), path)
+    hmm = hmm._replace(emissions=by_class.T)
+    history = tuple(likelihood / tokens for likelihood in likelihoods)
+    return LanguageModel(counts, tokens, distinct, held, weights, hmm, joined, history), blocks
 
 
 @storing_only_the_result
@@ -136,36 +168,41 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     just the end mark, and scaling keeps the longest from underflowing. Other columns are ignored,
     and an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
+    return _score_blocks(_blocks_for(docs, model), model)
+
+
+@storing_only_the_result
+def train_and_score(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """``score_texts`` of all rows by a model of those not held out, and its ``train_tokens``.
+
+    This is quicker than the two steps apart, as the training texts' words are looked up once.
+    """
+    model, learned = _train(docs.where(~is_held_out()), training, scratch_path(docs.sparkSession))
+    spared = _blocks_for(docs.where(is_held_out()), model)
+    # Both tables number their blocks from 0.
+    blocks = learned.union(spared.withColumn("block", -1 - F.col("block")))
+    return _score_blocks(blocks, model).withColumn("train_tokens", F.lit(model.tokens))
+
+
+def _score_blocks(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    shards = Shards.serving(blocks, len(model.hmm.first), "<f8")
     # Dividing by each class's weight leaves the word's own smoothed count as the missing factor.
     per_count = model.hmm._replace(emissions=model.hmm.emissions / model.class_weights)
-    fields = """
-        doc_id bigint, n_tokens bigint, log_states double, log_held double, others array<binary>
-    """
-    score_portion = partial(_score, held=model.held, hmm=per_count)
-    scored = map_portions(texts, score_portion, fields, SCORED_BYTES)
-    scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    others = scored.select("row", F.explode("others").alias("word"))
-    gain = F.log10(F.col("count") / PSEUDO_COUNT + 1)
-    seen = lookup_join(others, model.counts, "word").groupBy("row")
-    seen = seen.agg(F.count("*").alias("n_seen"), F.sum(gain).alias("log_gain"))
-    n_others = F.col("n_others")
-    log_counts = F.col("log_held") + n_others * math.log10(PSEUDO_COUNT) + F.col("log_gain")
+    vector = F.transform("emissions", lambda chance: chance / (F.col("count") + PSEUDO_COUNT))
+    table = shards.summed(shards.parts_of(model.joined.withColumn("vector", vector)))
+    answers = shards.answers(shards.requests(blocks, _FIRST_JOINED), table)
+    fields = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_states double"
+    scored = shards.map_blocks(blocks, answers, partial(_score, hmm=per_count), fields)
+
     log_total = math.log10(model.tokens + PSEUDO_COUNT * (model.distinct + 1))
-    score = F.col("log_states") + log_counts
-    return (
-        scored.withColumn("n_others", F.size("others"))
-        .join(seen, "row", "left")
-        .fillna(0, ["n_seen", "log_gain"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - n_others + F.col("n_seen")).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            score.alias("score"),
-            F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-        )
+    score = F.col("log_states") + F.col("log_counts")
+    return scored.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -189,62 +226,144 @@ def _take_stock(counts: DataFrame) -> tuple[int, int, pa.Table]:
     return tokens, distinct, held.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _first_guess(shares: np.ndarray, training: Training) -> HiddenMarkov:
-    """States that mostly stay, each with the classes' shares distorted in its own way."""
-    random, states = np.random.default_rng(training.seed), training.states
-    emissions = shares * random.lognormal(0, 1, (states, len(shares)))
-    moves = 0.95 * np.eye(states) + 0.05 / states
-    return HiddenMarkov(np.full(states, 1 / states), moves, _normalised(emissions))
+def _is_held(held: pa.Table) -> Column:
+    lowest = pc.min(held["count"]).as_py() or math.inf
+    return (F.col("count") >= lowest) & (F.length("word") <= HELD_WORD_BYTES)
 
 
-def _most_likely(expected: HiddenMarkov, shares: np.ndarray) -> HiddenMarkov:
-    """The model that fits the counts, smoothed so that nothing is impossible."""
-    return HiddenMarkov(
-        _normalised(expected.first + PSEUDO_COUNT),
-        _normalised(expected.moves + PSEUDO_COUNT),
-        _normalised(expected.emissions + len(shares) * shares),
-    )
+def _blocks_for(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    return _blocks(docs, model.counts, model.joined, model.held, len(model.class_weights) - 1)
 
 
-def _normalised(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=-1, keepdims=True)
+def _blocks(
+    docs: DataFrame,
+    counts: DataFrame,
+    joined: DataFrame,
+    held: pa.Table,
+    rare: int,
+    path: str | None = None,
+) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
+    path = path or scratch_path(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        return store(_classified(texts, counts, joined, held, rare), path)
+
+
+def _classified(
+    texts: DataFrame, counts: DataFrame, joined: DataFrame, held: pa.Table, rare: int
+) -> DataFrame:
+    """A row per block of texts: the ``keys`` of its classes, and its tokens as places among them.
+
+    ``rare`` is the key of the rare words' class. A block asks for a word once, so none is hot.
+    """
+    shared = "doc_ids array<bigint>, offsets binary"
+    fields = f"{shared}, numbers binary, ranks binary, others array<binary>"
+    split = map_portions(texts, partial(_split, held=held), fields, BLOCK_BYTES)
+    split = store(split.withColumn("block", F.monotonically_increasing_id()))
+    others = split.select("block", F.posexplode("others").alias("place", "word"))
+    known = others.join(counts, "word").join(joined.select("word", "key"), "word", "left")
+    entry = F.struct("place", "count", F.coalesce("key", F.lit(rare)).alias("key"))
+    known = known.groupBy("block").agg(F.collect_list(entry).alias("known"))
+    held_counts = np.asarray(held["count"])
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield pa.record_batch(_classify(batch.slice(row, 1), held_counts, rare))
+
+    fields = f"""
+        block bigint, {shared}, keys binary, symbols binary,
+        n_known array<bigint>, log_counts array<double>
+    """
+    return split.drop("others").join(known, "block", "left").mapInArrow(classify, fields)
 
 
-def _expected_counts(sequences: DataFrame, hmm: HiddenMarkov) -> tuple[HiddenMarkov, float]:
-    """One pass: each task sums its sequences' counts, and Spark sums those of the tasks.
+def _baum_welch(
+    blocks: DataFrame, classes: DataFrame, training: Training
+) -> tuple[HiddenMarkov, DataFrame, list[float]]:
+    """The states and moves, each ``key`` with its ``emissions``, and each pass's likelihood.
 
-    The counts travel as a column per state, and a row each for the likelihood, the first state,
-    every next state and every class.
+    In a pass, blocks get the weights of their classes and return their expected counts. Summed by
+    class and added to its ``prior``, so that nothing is impossible, those are the next weights.
     """
-    states, classes = hmm.emissions.shape
-    shape, columns = (states, 2 + states + classes), [f"state_{i}" for i in range(states)]
+    states, likelihoods = training.states, []
+    blocks = blocks.select("block", "keys", "symbols", "offsets")
     # Scaling keeps rounding errors from growing, so single precision will do for expected counts.
-    single = HiddenMarkov(*(part.astype(np.float32) for part in hmm))
+    shards = Shards.serving(blocks, states, "<f4")
+    requests = store(shards.requests(blocks))
+    priors = store(shards.parts_of(classes.withColumn("vector", F.array_repeat("prior", states))))
+    guess = classes.withColumn("vector", _first_guess(training))
+    weights = store(shards.summed(shards.parts_of(guess)))
+    first, moves = np.full(states, 1 / states), 0.95 * np.eye(states) + 0.05 / states
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            lengths = np.asarray(pc.binary_length(batch["classes"])) // np.dtype(_CLASS).itemsize
-            for texts in _of_like_length(lengths):
-                packed = batch["classes"].take(texts)
-                counts, likelihood = expected_counts(single, *unpack(packed, _CLASS))
-                sums[0, 0] += likelihood
-                sums[:, 1:] += np.column_stack(counts)
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([used, *sums[:, used]], ["slot", *columns])
+    for _ in range(0 if requests.isEmpty() else training.passes):
+        totals = _totals(weights, states)
+        count = partial(_count_block, first=first, moves=moves, totals=totals, shards=shards)
+        expected = shards.map_blocks(blocks, shards.answers(requests, weights), count, PART)
+        sums = store(shards.summed(expected.union(priors)))
+        weights = sums.where(F.col("shard") != _CHAIN)
+        chain = shards.vectors(sums.where(F.col("shard") == _CHAIN).toArrow()).astype(float)
+        first, moves = _normalised(chain[1] + PSEUDO_COUNT), _normalised(chain[2:] + PSEUDO_COUNT)
+        likelihoods.append(float(chain[0, 0]))
+
+    chances = (F.col("vector")[i] / total for i, total in enumerate(_totals(weights, states)))
+    emissions = shards.rows_of(weights).select("key", F.array(*chances).alias("emissions"))
+    return HiddenMarkov(first, moves, np.empty((states, 0))), emissions, likelihoods
+
+
+def _first_guess(training: Training) -> Column:
+    """A class's ``prior``, distorted for each state by a log-normal factor drawn from its word."""
+
+    def uniform(state: int, draw: int) -> Column:
+        bits = F.xxhash64("word", F.lit(training.seed), F.lit(state), F.lit(draw))
+        return (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
+
+    def normal(state: int) -> Column:
+        return F.sqrt(-2 * F.log(uniform(state, 0))) * F.cos(2 * math.pi * uniform(state, 1))
+
+    return F.array(*(F.col("prior") * F.exp(normal(state)) for state in range(training.states)))
 
-    fields = ", ".join(["slot bigint", *(f"{column} double" for column in columns)])
-    slots, *sums = sequences.mapInArrow(count, fields).groupBy("slot").sum(*columns).toArrow()
-    totals = np.zeros(shape)
-    totals[:, np.asarray(slots)] = sums
-    _, first, moves, emissions = np.split(totals, [1, 2, 2 + states], axis=1)
-    return HiddenMarkov(first[:, 0], moves, emissions), float(totals[0, 0])
 
+def _totals(weights: DataFrame, states: int) -> list[float]:
+    return list(weights.agg(*(F.sum(F.col("total")[i]) for i in range(states))).first())
 
-def _of_like_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """The texts in portions of similar lengths, so that few of a portion's time steps run idle."""
-    by_length = np.argsort(lengths)
-    return (by_length[portion] for portion in portions(lengths[by_length], PORTION_TOKENS))
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+def _count_block(
+    block: dict,
+    keys: np.ndarray,
+    weights: np.ndarray,
+    first: np.ndarray,
+    moves: np.ndarray,
+    totals: list[float],
+    shards: Shards,
+) -> Columns:
+    """The expected counts by class, and a part with the likelihood, first states and moves."""
+    hmm = HiddenMarkov(np.float32(first), np.float32(moves), (weights / np.float32(totals)).T)
+    chain, emitted = np.zeros((2 + len(first), len(first))), np.zeros(hmm.emissions.shape)
+    for _, symbols, offsets in _of_like_length(block):
+        counts, likelihood = expected_counts(hmm, symbols, offsets)
+        chain[0, 0] += likelihood
+        chain[1:] += np.vstack([counts.first, counts.moves])
+        emitted += counts.emissions
+    parts = shards.parts(keys, emitted.T)
+    parts["shard"].append(_CHAIN)
+    parts["keys"].append(deflate(np.arange(len(chain))))
+    parts["vectors"].append(chain.astype(shards.dtype).tobytes())
+    return parts
+
+
+def _of_like_length(block: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts of similar lengths with their symbols and offsets, so that few time steps run idle."""
+    symbols, offsets = inflate(block["symbols"]), inflate(block["offsets"])
+    lengths = np.diff(offsets)
+    by_length = np.argsort(-lengths)
+    for portion in portions(lengths[by_length], PORTION_TOKENS):
+        texts = by_length[portion]
+        yield texts, symbols[ranges(offsets[texts], lengths[texts])], offsets_of(lengths[texts])
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -260,26 +379,45 @@ def _count_tokens(batch: pa.RecordBatch) -> Columns:
     return {"word": distinct, "count": np.bincount(numbers)}
 
 
-def _classify(batch: pa.RecordBatch, common: pa.Array) -> Columns:
+def _split(batch: pa.RecordBatch, held: pa.Table) -> Columns:
     numbers, distinct, offsets = _tokens(batch["text"])
-    classes = np.asarray(pc.index_in(distinct, common).fill_null(len(common)), _CLASS)
-    return {"classes": pack(classes[numbers], offsets)}
+    ranks = np.asarray(pc.index_in(distinct, held["word"]).fill_null(held.num_rows))
+    others = distinct.filter(ranks == held.num_rows)
+    return {
+        "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+        "offsets": [deflate(offsets)],
+        "numbers": [deflate(numbers)],
+        "ranks": [deflate(ranks)],
+        "others": pa.ListArray.from_arrays([0, len(others)], others),
+    }
 
 
-def _score(batch: pa.RecordBatch, held: pa.Table, hmm: HiddenMarkov) -> Columns:
-    numbers, distinct, offsets = _tokens(batch["text"])
-    ranks = np.asarray(pc.index_in(distinct, held["word"]).fill_null(held.num_rows))[numbers]
-    is_other = ranks == held.num_rows
-    log_counts = np.append(np.log10(np.asarray(held["count"]) + PSEUDO_COUNT), 0)
-    other_offsets = offsets_of(list_sums(is_other, offsets))
-    classes = pack(np.minimum(ranks, hmm.emissions.shape[1] - 1).astype(_CLASS), offsets)
-    log_states = np.empty(len(classes))
-    for texts in _of_like_length(np.diff(offsets)):
-        log_states[texts] = log10_likelihoods(hmm, *unpack(classes.take(texts), _CLASS))
+def _classify(block: pa.RecordBatch, held_counts: np.ndarray, rare: int) -> Columns:
+    deflated = (block[name][0].as_py() for name in ("offsets", "numbers", "ranks"))
+    offsets, numbers, ranks = map(inflate, deflated)
+    counts, classes = np.append(held_counts, 0)[ranks], np.minimum(ranks, rare)
+    known = block["known"].flatten()
+    places = np.flatnonzero(ranks == len(held_counts))[np.asarray(known.field("place"))]
+    counts[places], classes[places] = known.field("count"), known.field("key")
+    keys, symbols = np.unique(classes, return_inverse=True)
+    return {
+        **{name: block[name] for name in ("block", "doc_ids", "offsets")},
+        "keys": [deflate(keys)],
+        "symbols": [deflate(symbols[numbers])],
+        "n_known": [list_sums((counts > 0)[numbers], offsets)],
+        "log_counts": [np.add.reduceat(np.log10(counts + PSEUDO_COUNT)[numbers], offsets[:-1])],
+    }
+
+
+def _score(block: dict, keys: np.ndarray, joined: np.ndarray, hmm: HiddenMarkov) -> Columns:
+    own = hmm._replace(emissions=np.vstack([hmm.emissions.T[keys[keys < _FIRST_JOINED]], joined]).T)
+    log_states = np.empty(len(block["doc_ids"]))
+    for texts, symbols, offsets in _of_like_length(block):
+        log_states[texts] = log10_likelihoods(own, symbols, offsets)
     return {
-        "doc_id": batch["doc_id"],
-        "n_tokens": np.diff(offsets),
+        "doc_id": block["doc_ids"],
+        "n_tokens": np.diff(inflate(block["offsets"])),
+        "n_known": block["n_known"],
+        "log_counts": block["log_counts"],
         "log_states": log_states,
-        "log_held": np.add.reduceat(log_counts[ranks], offsets[:-1]),
-        "others": pa.ListArray.from_arrays(other_offsets, distinct.take(numbers[is_other])),
     }

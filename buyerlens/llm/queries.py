@@ -20,6 +20,7 @@ from buyerlens.llm.language_model import (
     Training,
     is_held_out,
     score_texts,
+    train_and_score,
     train_language_model,
 )
 from buyerlens.llm.near_dedup import near_duplicates
@@ -130,14 +131,15 @@ def language_model_scores(
     docs = _documents(spark, data_dir)
     if model_dir:
         model = LanguageModel.load(spark, model_dir)
+        scores = score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens))
     else:
-        model = train_language_model(docs.where(~is_held_out()))
-    return score_texts(docs, model).select(
+        scores = train_and_score(docs)
+    return scores.select(
         "doc_id",
         is_held_out().alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.col("train_tokens").cast("bigint"),
         "base_score",
         "score",
         "perplexity",

@@ -16,6 +16,7 @@ from buyerlens.llm.language_model import (
     Training,
     is_held_out,
     score_texts,
+    train_and_score,
     train_language_model,
 )
 from tests.llm.brute_force import fold, words_of
@@ -108,6 +109,59 @@ def test_the_states_learn_two_languages_and_give_true_probabilities(spark):
     assert short.score == pytest.approx(math.log10(chances.sum()))
 
 
+def test_the_states_tell_apart_every_word_of_a_large_vocabulary(spark):
+    def text(language, start, other):
+        return " ".join(f"{language}{i % 4} {other}_{i:05d}" for i in range(start, start + 50))
+
+    texts = [text(x, start, x) for x in "xy" for start in range(0, 35_000, 50)] * 5
+    model = train_language_model(documents(spark, enumerate(texts)))
+    last = [text(language, 34_950, other) for language, other in ("xx", "xy", "yy", "yx")]
+    scores = rows_of(score_texts(documents(spark, enumerate(last)), model), "doc_id", "score")
+    (_, xx), (_, xy), (_, yy), (_, yx) = scores
+    assert xx > xy + 10 and yy > yx + 10
+    assert model.hmm.emissions.shape[1] + model.joined.count() == 70_000 + 8 + 2
+
+
+@pytest.mark.parametrize("held_words", [0, 10])
+def test_joined_words_are_learned_saved_and_scored_like_held(spark, monkeypatch, out, held_words):
+    rows = [(i, f"the {prose(i, 40, 30)} {'long' * 20} rare{i}") for i in range(60)]
+    docs, training = documents(spark, rows).repartition(3), Training(states=3, passes=2)
+    expected = rows_of(score_texts(docs, train_language_model(docs, training)), "doc_id", "score")
+
+    monkeypatch.setattr(language_model, "HELD_WORDS", held_words)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    train_language_model(docs, training).save(out)
+    model = LanguageModel.load(spark, out)
+    joined = np.array([row.emissions for row in model.joined.collect()])
+    assert len(joined) >= 33 - held_words
+    assert joined.sum(axis=0) + model.hmm.emissions.sum(axis=1) == pytest.approx(np.ones(3))
+    scores = rows_of(score_texts(docs, model), "doc_id", "score")
+    assert dict(scores) == pytest.approx(dict(expected))
+
+
+def test_a_pass_over_blocks_equals_one_over_all_texts_at_once(spark):
+    rows = [(i, prose(i, 10 + i, 50)) for i in range(40)]
+    docs = documents(spark, rows).repartition(4)
+    before, after = (train_language_model(docs, Training(3, n, min_count=1)) for n in (0, 1))
+    words = [word.decode() for word in before.held["word"].to_pylist()]
+    texts = [[words.index(token) for token in tokens_of(text)] for _, text in rows]
+    offsets = offsets_of(np.array([len(text) for text in texts]))
+    counts, likelihood = expected_counts(before.hmm, np.concatenate(texts), offsets)
+    prior = before.class_weights / before.class_weights.mean()
+    for learned, count, added in zip(after.hmm, counts, (0.1, 0.1, prior)):
+        smoothed = count + added
+        assert learned == pytest.approx(smoothed / smoothed.sum(axis=-1, keepdims=True), rel=1e-4)
+    assert after.history == pytest.approx((likelihood / after.tokens,))
+
+
+def test_training_and_scoring_at_once_equal_the_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HELD_WORDS", 10)
+    docs, training = documents(spark, [(i, prose(i, 40, 30)) for i in range(60)]), Training(3, 1)
+    apart = score_texts(docs, train_language_model(docs.where(~is_held_out()), training))
+    at_once = rows_of(train_and_score(docs, training), "doc_id", "score")
+    assert dict(at_once) == pytest.approx(dict(rows_of(apart, "doc_id", "score")))
+
+
 def test_no_rows_to_learn_from_or_to_score(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
