@@ -2,12 +2,13 @@
 
 import re
 import unicodedata
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from buyerlens.llm.html_tree import CELLS, HEADINGS, LISTS, Element
 
-# Cells are padded to this width at most, so that one long cell doesn't widen every row. A table
-# that padding would make this many times longer is page layout, and its cells follow one another.
+# Cells are padded to this width at most, so that one long cell doesn't widen every row. If padding
+# would make a table this many times longer, its most padded rows are not aligned until it doesn't.
 MAX_COLUMN_WIDTH = 60
 MAX_TABLE_GROWTH = 16
 
@@ -25,6 +26,18 @@ class _Cell(NamedTuple):
     first_column: int
     end_column: int
 
+    @property
+    def height(self) -> int:
+        return len(self.lines)
+
+    @property
+    def size(self) -> int:
+        return sum(len(line) + _COLUMN_GAP for line in self.lines)
+
+    @property
+    def is_prose(self) -> bool:
+        return self.height > 1 and max(map(len, self.lines)) > MAX_COLUMN_WIDTH
+
 
 class _Flow:
     """Lines being written from top to bottom. Margins that meet collapse into one blank line."""
@@ -147,6 +160,41 @@ def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
 
 
 def _table_lines(rows: list[list[_Cell]]) -> list[str]:
+    aligned, lines = _rows_to_align(rows), []
+    left_edges = _left_edges(aligned.values())
+    for number, row in enumerate(rows):
+        if number and not (number in aligned and number - 1 in aligned):
+            lines.append("")
+        if number in aligned:
+            lines += _side_by_side(row, left_edges)
+        else:
+            lines += (line for cell in row for line in cell.lines)
+    return lines
+
+
+def _rows_to_align(rows: list[list[_Cell]]) -> dict[int, list[_Cell]]:
+    """By number, the rows whose cells stand side by side. In the others they follow one another."""
+    # Columns of running text, set side by side, would break each other's sentences apart.
+    aligned = {n: row for n, row in enumerate(rows) if not any(cell.is_prose for cell in row)}
+    left_edges = _left_edges(aligned.values())
+
+    def excess(number: int) -> int:
+        padded = height = 0
+        for cell in reversed(rows[number]):
+            padded += left_edges[cell.first_column] * max(cell.height - height, 0)
+            height = max(height, cell.height)
+        return padded - MAX_TABLE_GROWTH * sum(cell.size for cell in rows[number])
+
+    total = sum(map(excess, aligned))
+    for number in sorted(aligned, key=excess, reverse=True):
+        if total <= 0:
+            break
+        total -= excess(number)
+        del aligned[number]
+    return aligned
+
+
+def _left_edges(rows: Iterable[list[_Cell]]) -> dict[int, int]:
     cells = [cell for row in rows for cell in row]
     ending_at: dict[int, list[_Cell]] = {cell.first_column: [] for cell in cells}
     for cell in cells:
@@ -157,25 +205,18 @@ def _table_lines(rows: list[list[_Cell]]) -> list[str]:
             width = min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH)
             edge = max(edge, left_edges[cell.first_column] + width + _COLUMN_GAP)
         left_edges[column] = edge
-
-    in_sequence = [line for cell in cells for line in cell.lines]
-    heights = [max(len(cell.lines) for cell in row) for row in rows]
-    content = sum(len(line) + _COLUMN_GAP for line in in_sequence)
-    # Columns of running text, set side by side, would break each other's sentences apart.
-    has_prose = any(len(c.lines) > 1 and max(map(len, c.lines)) > MAX_COLUMN_WIDTH for c in cells)
-    if has_prose or edge * sum(heights) > MAX_TABLE_GROWTH * content:
-        return in_sequence
-
-    aligned = []
-    for row, height in zip(rows, heights):
-        pieces, widths = [[] for _ in range(height)], [0] * height
-        for cell in row:
-            for i, line in enumerate(cell.lines):
-                gap = max(left_edges[cell.first_column] - widths[i], _COLUMN_GAP * bool(widths[i]))
-                pieces[i].append(" " * gap + line)
-                widths[i] += gap + _width(line)
-        aligned += map("".join, pieces)
-    return aligned
+    return left_edges
+
+
+def _side_by_side(row: list[_Cell], left_edges: dict[int, int]) -> Iterable[str]:
+    height = max(cell.height for cell in row)
+    pieces, widths = [[] for _ in range(height)], [0] * height
+    for cell in row:
+        for i, line in enumerate(cell.lines):
+            gap = max(left_edges[cell.first_column] - widths[i], _COLUMN_GAP * bool(widths[i]))
+            pieces[i].append(" " * gap + line)
+            widths[i] += gap + _width(line)
+    return map("".join, pieces)
 
 
 def _children(parent: Element, tags) -> list[Element]:

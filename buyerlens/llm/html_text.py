@@ -14,6 +14,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks start new lines, and a blank line sets off paragraphs, headings, lists and tables. List
     items are marked and indented, table cells aligned, and preformatted text keeps its spaces.
 
+    A table row has its cells one under another, between blank lines, if a cell has several lines
+    and one of over 60 characters. So do the most padded rows of a table that padding would make 16
+    times longer. The other rows stay aligned.
+
     Left out are the head, scripts, comments, fallback content, closed details and dialogs, and
     what is hidden by attribute, by inline style, or by a style sheet in the page through a tag,
     classes or an id. Linked style sheets are not fetched and scripts are not run.

@@ -82,6 +82,21 @@ def test_blocks_lists_and_tables_are_laid_out(html, text):
     assert visible_text(html) == text
 
 
+def test_a_row_of_running_text_leaves_the_other_rows_aligned():
+    long = "word " * 13 + "end"
+    prose = f"<tr><td>Pie<td>{long}<br>more<td>2"
+    html = f"<table><tr><th>Name<th>Note<th>Qty{prose * 2}<tr><td>Apple<td>red<td>3</table>"
+    rows = ["Name   Note  Qty", *[f"Pie\n{long}\nmore\n2"] * 2, "Apple  red   3"]
+    assert visible_text(html) == "\n\n".join(rows)
+
+
+def test_a_row_of_mostly_padding_leaves_the_other_rows_aligned():
+    wide = "w" * 60
+    tall = f"<tr><td>{wide}<td>{wide}<td>" + "x<br>" * 500
+    html = f"<table><tr><td>a<td>b<td>c{tall}<tr><td>dd<td>e<td>f</table>"
+    assert visible_text(html) == f"a   b  c\n\n{wide}\n{wide}\n" + "x\n" * 500 + "\ndd  e  f"
+
+
 @pytest.mark.parametrize("html", HIDDEN)
 def test_hidden_content_is_left_out(html):
     assert visible_text(html) == "yes"
