@@ -2,7 +2,8 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 from buyerlens.llm.html_tree import CELLS, HEADINGS, LISTS, Element
@@ -12,6 +13,9 @@ from buyerlens.llm.html_tree import CELLS, HEADINGS, LISTS, Element
 MAX_COLUMN_WIDTH = 60
 MAX_TABLE_GROWTH = 16
 
+# Deeper blocks keep their markers but move no further right, or text would grow as depth squared.
+MAX_INDENT = 128
+
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _COLUMN_GAP = 2
@@ -20,34 +24,46 @@ _SPACES = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 # Every row passes the cells that reach down into it, so further right none does.
 _SPANNING_COLUMNS = 256
 
+# A step of the layout. It yields the steps that must be done before it goes on.
+_Step = Iterator["_Step"]
+
+
+class _Inset(NamedTuple):
+    """A cell's lines among others, not copied, so that nested tables don't each rewrite them."""
 
-class _Cell(NamedTuple):
-    lines: list[str]
-    first_column: int
-    end_column: int
+    prefix: str
+    indent: str
+    cell: "_Cell"
 
-    @property
-    def height(self) -> int:
-        return len(self.lines)
 
-    @property
-    def size(self) -> int:
-        return sum(len(line) + _COLUMN_GAP for line in self.lines)
+class _Cell:
+    """A cell's content and columns, with the measures of its lines."""
 
-    @property
-    def is_prose(self) -> bool:
-        return self.height > 1 and max(map(len, self.lines)) > MAX_COLUMN_WIDTH
+    def __init__(self, parts: list[str | _Inset], first_column: int, end_column: int) -> None:
+        self.parts, self.first_column, self.end_column = parts, first_column, end_column
+        self.height = self.size = self.length = self.width = 0
+        for part in parts:
+            if isinstance(part, str):
+                self._grow(1, len(part) + _COLUMN_GAP, len(part), _width(part, MAX_COLUMN_WIDTH))
+            else:
+                inner, shift = part.cell, len(part.prefix)
+                self._grow(inner.height, inner.size, shift + inner.length, shift + inner.width)
+        self.is_prose = self.height > 1 and self.length > MAX_COLUMN_WIDTH
+
+    def _grow(self, height: int, size: int, length: int, width: int) -> None:
+        self.height, self.size = self.height + height, self.size + size
+        self.length, self.width = max(self.length, length), max(self.width, width)
 
 
 class _Flow:
     """Lines being written from top to bottom. Margins that meet collapse into one blank line."""
 
     def __init__(self) -> None:
-        self._lines: list[str] = []
+        self._lines: list[str | _Inset] = []
         self._pieces: list[str] = []
         self._space_due = self._margin_due = False
         self.indent = ""
-        self.next_prefix: str | None = None
+        self.next_prefix: list[str] = []
 
     def write(self, text: str, keeps_spaces: bool = False) -> None:
         if keeps_spaces:
@@ -69,15 +85,23 @@ class _Flow:
     def end_line(self, even_if_empty: bool = False, margin: bool = False) -> None:
         line, self._pieces = "".join(self._pieces).rstrip(), []
         if line:
-            if self._margin_due and self._lines and self._lines[-1]:
-                self._lines.append("")
-            self._lines.append((self.next_prefix or self.indent) + line)
-            self._margin_due, self.next_prefix = False, None
+            self._lines.append(self._start_line() + line)
         elif even_if_empty and self._lines and not self._margin_due:
             self._lines.append("")
         self._margin_due |= margin
 
-    def finish(self) -> list[str]:
+    def inset(self, cell: _Cell) -> None:
+        self._lines.append(_Inset(self._start_line(), self.indent, cell))
+
+    def _start_line(self) -> str:
+        """Write the margin if one is due, and give what stands before the line's text."""
+        if self._margin_due and self._lines and self._lines[-1]:
+            self._lines.append("")
+        prefix = "".join(self.next_prefix) or self.indent
+        self._margin_due, self.next_prefix = False, []
+        return prefix
+
+    def finish(self) -> list[str | _Inset]:
         self.end_line()
         while self._lines and not self._lines[-1]:
             self._lines.pop()
@@ -87,11 +111,32 @@ class _Flow:
 def lay_out(element: Element) -> list[str]:
     """The lines of an element's content."""
     flow = _Flow()
-    _write_children(flow, element)
-    return flow.finish()
+    steps = [_write_children(flow, element)]
+    while steps:
+        if step := next(steps[-1], None):
+            steps.append(step)
+        else:
+            steps.pop()
+    return list(_lines_of(flow.finish()))
+
+
+def _lines_of(parts: list[str | _Inset]) -> Iterator[str]:
+    stack, prefix = [(iter(parts), "")], []
+    while stack:
+        rest, indent = stack[-1]
+        for part in rest:
+            if isinstance(part, _Inset):
+                if prefix or part.prefix.strip():
+                    prefix.append(part.prefix if prefix else indent + part.prefix)
+                stack.append((iter(part.cell.parts), (indent + part.indent)[:MAX_INDENT]))
+                break
+            yield part and ("".join(prefix) or indent) + part
+            prefix = []
+        else:
+            stack.pop()
 
 
-def _write_children(flow: _Flow, parent: Element) -> None:
+def _write_children(flow: _Flow, parent: Element) -> _Step:
     step = -1 if parent.tag == "ol" and "reversed" in parent.attributes else 1
     number = _integer(parent, "start", 1 if step > 0 else len(_children(parent, {"li"})))
     for child in parent.children:
@@ -100,27 +145,29 @@ def _write_children(flow: _Flow, parent: Element) -> None:
         elif child.tag == "br":
             flow.end_line(even_if_empty=True)
         elif not child.is_block:
-            _write_children(flow, child)
+            yield _write_children(flow, child)
         elif child.tag == "li":
             number = _integer(child, "value", number)
-            _write_block(flow, child, f"{number}. " if parent.tag == "ol" else "* ")
+            yield _write_block(flow, child, f"{number}. " if parent.tag == "ol" else "* ")
             number += step
         else:
-            _write_block(flow, child, _INDENTS.get(child.tag, ""))
+            yield _write_block(flow, child, _INDENTS.get(child.tag, ""))
 
 
-def _write_block(flow: _Flow, block: Element, marker: str) -> None:
+def _write_block(flow: _Flow, block: Element, marker: str) -> _Step:
     """Write a block with ``marker`` before its first line and as much indent before the others."""
     has_margin = block.tag in _SPACED and not (block.tag in LISTS and flow.indent)
     flow.end_line(margin=has_margin)
-    indent, prefix = flow.indent, flow.next_prefix
-    flow.indent, flow.next_prefix = indent + " " * len(marker), (prefix or indent) + marker
-    (_write_table if block.tag == "table" else _write_children)(flow, block)
+    indent, waiting = flow.indent, len(flow.next_prefix)
+    flow.next_prefix.append(marker if waiting else indent + marker)
+    flow.indent = (indent + " " * len(marker))[:MAX_INDENT]
+    yield (_write_table if block.tag == "table" else _write_children)(flow, block)
     flow.end_line(margin=has_margin)
-    flow.indent, flow.next_prefix = indent, None if flow.next_prefix is None else prefix
+    flow.indent = indent
+    del flow.next_prefix[waiting:]
 
 
-def _write_table(flow: _Flow, table: Element) -> None:
+def _write_table(flow: _Flow, table: Element) -> _Step:
     """The caption and whatever else is not in a cell comes first, as in a browser."""
     strays = Element("div")
 
@@ -134,16 +181,15 @@ def _write_table(flow: _Flow, table: Element) -> None:
     rows = []
     # No cell reaches down beyond its own group of rows.
     for group in groups:
-        rows += _place_cells([parts([row], CELLS) for row in parts([group], {"tr"})])
-    _write_children(flow, strays)
+        yield _place_cells([parts([row], CELLS) for row in parts([group], {"tr"})], rows)
+    yield _write_children(flow, strays)
     flow.end_line()
-    flow.write("\n".join(_table_lines(rows)), keeps_spaces=True)
+    _write_rows(flow, [cells for cells in rows if cells])
 
 
-def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
+def _place_cells(rows: list[list[Element]], placed: list[list[_Cell]]) -> _Step:
     """Give each cell its columns, passing those that a cell of an earlier row reaches down into."""
     spanning: dict[int, tuple[int, int]] = {}
-    placed = []
     for number, row in enumerate(rows):
         column, cells = 0, []
         for cell in row:
@@ -152,24 +198,24 @@ def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
             end = column + max(_integer(cell, "colspan", 1), 1)
             if column < _SPANNING_COLUMNS:
                 spanning[column] = (number + (_integer(cell, "rowspan", 1) or len(rows)), end)
-            if lines := lay_out(cell):
+            flow = _Flow()
+            yield _write_children(flow, cell)
+            if lines := flow.finish():
                 cells.append(_Cell(lines, column, end))
             column = end
         placed.append(cells)
-    return [cells for cells in placed if cells]
 
 
-def _table_lines(rows: list[list[_Cell]]) -> list[str]:
-    aligned, lines = _rows_to_align(rows), []
+def _write_rows(flow: _Flow, rows: list[list[_Cell]]) -> None:
+    aligned = _rows_to_align(rows)
     left_edges = _left_edges(aligned.values())
     for number, row in enumerate(rows):
-        if number and not (number in aligned and number - 1 in aligned):
-            lines.append("")
-        if number in aligned:
-            lines += _side_by_side(row, left_edges)
+        flow.end_line(margin=number > 0 and not (number in aligned and number - 1 in aligned))
+        if number in aligned and (len(row) > 1 or left_edges[row[0].first_column]):
+            flow.write("\n".join(_side_by_side(row, left_edges)), keeps_spaces=True)
         else:
-            lines += (line for cell in row for line in cell.lines)
-    return lines
+            for cell in row:
+                flow.inset(cell)
 
 
 def _rows_to_align(rows: list[list[_Cell]]) -> dict[int, list[_Cell]]:
@@ -202,7 +248,7 @@ def _left_edges(rows: Iterable[list[_Cell]]) -> dict[int, int]:
     left_edges, edge = {}, 0
     for column in sorted(ending_at):
         for cell in ending_at[column]:
-            width = min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH)
+            width = min(cell.width, MAX_COLUMN_WIDTH)
             edge = max(edge, left_edges[cell.first_column] + width + _COLUMN_GAP)
         left_edges[column] = edge
     return left_edges
@@ -212,10 +258,10 @@ def _side_by_side(row: list[_Cell], left_edges: dict[int, int]) -> Iterable[str]
     height = max(cell.height for cell in row)
     pieces, widths = [[] for _ in range(height)], [0] * height
     for cell in row:
-        for i, line in enumerate(cell.lines):
+        for i, line in enumerate(_lines_of(cell.parts)):
             gap = max(left_edges[cell.first_column] - widths[i], _COLUMN_GAP * bool(widths[i]))
             pieces[i].append(" " * gap + line)
-            widths[i] += gap + _width(line)
+            widths[i] += gap + _width(line, left_edges[row[-1].first_column])
     return map("".join, pieces)
 
 
@@ -228,9 +274,10 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
-def _width(line: str) -> int:
-    """The columns that a line takes in a fixed-width font."""
+def _width(line: str, enough: int) -> int:
+    """The columns that a line takes in a fixed-width font. Counting may stop at ``enough``."""
     if line.isascii():
         return len(line)
     spacing = (character for character in line if not unicodedata.combining(character))
-    return sum(2 if unicodedata.east_asian_width(c) in ("W", "F") else 1 for c in spacing)
+    counted = islice(spacing, enough)
+    return sum(2 if unicodedata.east_asian_width(c) in ("W", "F") else 1 for c in counted)

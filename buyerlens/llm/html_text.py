@@ -13,6 +13,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks start new lines, and a blank line sets off paragraphs, headings, lists and tables. List
     items are marked and indented, table cells aligned, and preformatted text keeps its spaces.
+    That holds at any depth of nesting, except that an indent stops growing at 128 columns.
 
     A table row has its cells one under another, between blank lines, if a cell has several lines
     and one of over 60 characters. So do the most padded rows of a table that padding would make 16

@@ -11,9 +11,6 @@ from html import unescape
 
 from buyerlens.llm.html_style import StyleRules
 
-# Elements nested deeper than this still break lines, but their text joins the last ancestor.
-MAX_DEPTH = 128
-
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -126,7 +123,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if text and self._open[-1].is_visible and self._shows(""):
-            self._parent().children.append(text)
+            self._open[-1].children.append(text)
 
     def add_style_sheet(self, css: str, position: int) -> None:
         """Note the rules of the ``style`` element that was just opened."""
@@ -158,7 +155,7 @@ class _TreeBuilder:
         self._is_in_body |= tag not in _HEAD_CONTENT
         element = self._styled(tag, attributes)
         if element.is_displayed:
-            self._parent().children.append(element)
+            self._open[-1].children.append(element)
         is_foreign = tag in ("svg", "math") or self._depths["svg"] or self._depths["math"]
         if tag in _VOID or (is_foreign and attributes.endswith("/")):
             return False
@@ -214,9 +211,6 @@ class _TreeBuilder:
         is_folded = parent.tag == "details" and "open" not in parent.attributes
         return parent.is_displayed and (not is_folded or tag == "summary")
 
-    def _parent(self) -> Element:
-        return self._open[min(len(self._open) - 1, MAX_DEPTH)]
-
     def _innermost(self, tags) -> int:
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
@@ -234,5 +228,3 @@ class _TreeBuilder:
             self._depths[element.tag].pop()
             if element.tag in BLOCKS:
                 self._block_depths.pop()
-            if element.is_block and element.is_displayed and len(self._open) > MAX_DEPTH:
-                self._parent().children.append(Element("div"))

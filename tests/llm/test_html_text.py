@@ -133,6 +133,18 @@ def test_endless_nesting_keeps_all_text_within_bounds(piece):
     assert len(text) < 200 * 10_000
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<font>", "<table><td>"])
+def test_layout_is_the_same_at_any_depth(unclosed):
+    html = "<ol><li>a<ul><li>b</ul><li>c</ol><table><td>dd<td>e<tr><td>f<td>g</table><pre> h  i"
+    assert visible_text(unclosed * 5000 + html) == "1. a\n   * b\n2. c\n\ndd  e\nf   g\n\n h  i"
+
+
+@pytest.mark.parametrize("piece", ["<ul><li>x", "<table><td><ul><li>x"])
+def test_deep_lists_stop_indenting_but_keep_their_markers(piece):
+    lines = [line for line in visible_text(piece * 2000).split("\n") if line]
+    assert lines == [" " * min(2 * depth, 128) + "* x" for depth in range(2000)]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (None, "<p>word " * 200_000)]
     pages = literal_rows(spark, rows, "page_id bigint, html string")
