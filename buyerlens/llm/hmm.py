@@ -10,6 +10,9 @@ import numpy as np
 
 from buyerlens.llm.arrays import offsets_of, owners, ranges
 
+# The two recursions are combined this many symbols at a time, which spares a third whole table.
+_STRETCH = 1 << 13
+
 
 class HiddenMarkov(NamedTuple):
     """Probabilities, or expected counts, of a first state, a move and a state's symbol."""
@@ -80,12 +83,19 @@ def expected_counts(
         before *= evidence[start : start + width].dot(back)
 
     firsts, others = np.split(evidence, [len(offsets) - 1])
-    belief = belief.take(time.predecessors(), axis=0)
-    moves = model.moves * (belief.T @ others)
+    stretches = [slice(at, at + _STRETCH) for at in range(0, len(others), _STRETCH)]
+    predecessors, preceding = time.predecessors(), belief[: len(others)]
+    # Rows only move towards the front, so none is overwritten before it has been read.
+    for rows in stretches:
+        preceding[rows] = belief.take(predecessors[rows], axis=0)
+    moves = model.moves * (preceding.T @ others)
     # Times what the earlier symbols lead to expect, the evidence becomes each state's probability.
     firsts *= model.first
-    others *= belief @ model.moves
-    alphabet = model.emissions.shape[1]
-    emissions = np.stack([np.bincount(time.symbols, state, alphabet) for state in evidence.T])
+    for rows in stretches:
+        others[rows] *= preceding[rows] @ model.moves
+    del belief, preceding, predecessors
+    emissions = np.empty(model.emissions.shape, evidence.dtype)
+    for emitted, chances in zip(emissions, evidence.T):
+        emitted[:] = np.bincount(time.symbols, chances, len(emitted))
     likelihood = float(np.log10(scale).sum(dtype=float))
     return HiddenMarkov(firsts.sum(axis=0, dtype=float), moves, emissions), likelihood

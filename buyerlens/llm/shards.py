@@ -1,15 +1,18 @@
 """A table of one vector per key, of any size, that blocks of data look up and add to.
 
 A block is a row with a ``block`` number and its distinct ``keys``. All that passes between one
-block and one shard of the table travels as a single row, so Spark doesn't handle a row per key.
+task and one shard of the table travels as a single row, so Spark doesn't handle a row per key.
+Keys below ``FIRST_JOINED`` are a bounded few that most blocks have, so tasks hold their vectors.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,19 +25,34 @@ PART = "shard bigint, keys binary, vectors binary"
 # There are enough shards that each serves no more keys, on average, than this many blocks hold.
 BLOCKS_PER_SHARD = 4
 
+# A task takes this many blocks in turn, on average, or up to twice as many so that the tasks come
+# in full waves. It takes fewer if cores would be left idle.
+BLOCKS_PER_TASK = 8
+
+FIRST_JOINED = 1 << 31
+
+# A block, its sorted keys, and the vectors of those from ``FIRST_JOINED`` on.
+Answered = tuple[dict, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shards:
-    """How a table is laid out: in ``count`` shards, with ``width`` numbers of ``dtype`` per key."""
+    """How a table with ``width`` numbers of ``dtype`` per key is laid out for ``tasks`` to use.
+
+    The held keys lie in the first ``count`` shards, and the joined keys in as many more.
+    """
 
     count: int
+    tasks: int
     width: int
     dtype: str
 
     @classmethod
     def serving(cls, blocks: DataFrame, width: int, dtype: str) -> "Shards":
-        tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(max(tasks, blocks.count() // BLOCKS_PER_SHARD), width, dtype)
+        spark, size = blocks.sparkSession, blocks.count()
+        count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BLOCKS_PER_SHARD)
+        cores = spark.sparkContext.defaultParallelism
+        return cls(count, cores * max(1, size // (cores * BLOCKS_PER_TASK)), width, dtype)
 
     def parts(self, keys: np.ndarray, vectors: np.ndarray) -> dict[str, list]:
         """The vectors of these keys as rows of ``PART``."""
@@ -59,41 +77,44 @@ class Shards:
         """The table of each key's sum: one part per shard, with the ``total`` of its vectors."""
 
         def add(group: pa.Table) -> pa.Table:
-            every_key = np.concatenate([inflate(keys) for keys in group["keys"].to_pylist()])
-            keys, places = np.unique(every_key, return_inverse=True)
-            sums = [np.bincount(places, column) for column in self.vectors(group).T]
-            sums = np.column_stack(sums).astype(self.dtype)
+            keys, sums = sum_by_key(_keys_of(group), self.vectors(group))
             part = {"shard": group["shard"][:1], "keys": [deflate(keys)]}
             return pa.table({**part, "vectors": [sums.tobytes()], "total": [sums.sum(0, float)]})
 
         return parts.groupBy("shard").applyInArrow(add, f"{PART}, total array<double>")
 
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        """A row of ``key`` and ``vector`` for each key of the table."""
+    def held(self, table: DataFrame) -> np.ndarray:
+        """The vectors of the table's held keys, in the order of the keys."""
+        parts = table.where(F.col("shard") < self.count).select("keys", "vectors").toArrow()
+        return self._in_order(parts)[1]
+
+    def joined_rows(self, table: DataFrame) -> DataFrame:
+        """A row of ``key`` and ``vector`` for each joined key of the table."""
 
         def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                keys = np.concatenate([inflate(keys) for keys in batch["keys"].to_pylist()])
+                keys = _keys_of(batch)
                 offsets = np.arange(len(keys) + 1) * self.width
                 lists = pa.ListArray.from_arrays(offsets, self.vectors(batch).ravel().astype(float))
                 yield pa.record_batch({"key": keys, "vector": lists})
 
-        return table.mapInArrow(spread, "key bigint, vector array<double>")
+        return self._joined(table).mapInArrow(spread, "key bigint, vector array<double>")
 
-    def requests(self, blocks: DataFrame, first_key: int = 0) -> DataFrame:
-        """Which of its keys, from ``first_key`` on, each block needs of each shard."""
+    def requests(self, blocks: DataFrame) -> DataFrame:
+        """Which joined keys each task needs of each shard, once however many blocks have them."""
+        fields = "task int, shard bigint, keys binary"
+        schema = to_arrow_schema(StructType.fromDDL(fields))
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (block for batch in batches for block in batch.to_pylist()):
-                keys = inflate(block["keys"])
-                keys = keys[keys >= first_key]
-                if places := self._places(keys):
-                    asked = [deflate(keys[own]) for own in places.values()]
-                    numbers = [block["block"]] * len(places)
-                    yield pa.record_batch({"block": numbers, "shard": list(places), "keys": asked})
+        def ask(group: pa.Table) -> pa.Table:
+            keys = _keys_of(group)
+            keys = np.sort(keys[keys >= FIRST_JOINED])
+            keys = keys[opens_run(keys)]
+            places = self._places(keys)
+            asked = [deflate(keys[own]) for own in places.values()]
+            tasks = [group["task"][0].as_py()] * len(places)
+            return pa.table({"task": tasks, "shard": list(places), "keys": asked}, schema=schema)
 
-        fields = "block bigint, shard bigint, keys binary"
-        return blocks.select("block", "keys").mapInArrow(ask, fields)
+        return self._dealt(blocks).select("task", "keys").groupBy("task").applyInArrow(ask, fields)
 
     def answers(self, requests: DataFrame, table: DataFrame) -> DataFrame:
         """The vectors of each request. The table must have every key that is asked for."""
@@ -102,39 +123,73 @@ class Shards:
             keys, vectors = inflate(shard["keys"][0].as_py()), self.vectors(shard)
             places = (np.searchsorted(keys, inflate(own)) for own in asked["keys"].to_pylist())
             found = pa.array([vectors.take(own, axis=0).tobytes() for own in places], pa.binary())
-            return asked.select(["block", "shard"]).append_column("vectors", found)
+            return asked.append_column("vectors", found)
 
-        by_shard = requests.groupBy("shard").cogroup(table.groupBy("shard"))
-        return by_shard.applyInArrow(answer, "block bigint, shard bigint, vectors binary")
+        by_shard = requests.groupBy("shard").cogroup(self._joined(table).groupBy("shard"))
+        return by_shard.applyInArrow(answer, f"task int, {PART}")
 
     def map_blocks(
         self,
         blocks: DataFrame,
         answers: DataFrame,
-        function: Callable[[dict, np.ndarray, np.ndarray], Columns],
+        function: Callable[[Iterator[Answered]], Iterator[Columns]],
         fields: str,
     ) -> DataFrame:
-        """What ``function`` makes of each block, its sorted keys and the vectors it asked for."""
+        """What ``function`` makes of the blocks of each task, which it gets one at a time."""
         schema = to_arrow_schema(StructType.fromDDL(fields))
 
-        def apply(rows: pa.Table, answered: pa.Table) -> pa.Table:
-            (block,) = rows.to_pylist()
-            keys, by_shard = inflate(block["keys"]), self.vectors(answered.sort_by("shard"))
-            places = np.empty(len(by_shard), np.intp)
-            places[self._by_shard(keys[len(keys) - len(places) :])] = np.arange(len(places))
-            return pa.table(function(block, keys, by_shard.take(places, axis=0)), schema=schema)
-
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, fields)
+        def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[Answered]:
+            known, vectors = np.empty(0, np.int64), np.empty((0, self.width), self.dtype)
+            rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+            for are_blocks, run in groupby(rows, lambda row: row["block"][0].is_valid):
+                if not are_blocks:
+                    known, vectors = self._in_order(pa.Table.from_batches(run))
+                    continue
+                for (block,) in (row.to_pylist() for row in run):
+                    keys = inflate(block["keys"])
+                    places = np.searchsorted(known, keys[keys >= FIRST_JOINED])
+                    yield block, keys, vectors.take(places, axis=0)
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for columns in function(answered(batches)):
+                yield pa.record_batch(columns, schema=schema)
+
+        # Answers have no block number, so a task reads them first.
+        rows = self._dealt(blocks).unionByName(answers, allowMissingColumns=True)
+        rows = rows.repartitionById(self.tasks, F.col("task")).sortWithinPartitions("block")
+        return rows.mapInArrow(apply, fields)
 
     def vectors(self, parts: pa.Table | pa.RecordBatch) -> np.ndarray:
         """The vectors of the parts, one under another."""
         return unpack(parts["vectors"], self.dtype)[0].reshape(-1, self.width)
 
-    def _by_shard(self, keys: np.ndarray) -> np.ndarray:
-        return np.argsort((keys % self.count).astype(np.min_scalar_type(self.count)), kind="stable")
+    def _joined(self, table: DataFrame) -> DataFrame:
+        return table.where(F.col("shard") >= self.count)
+
+    def _dealt(self, blocks: DataFrame) -> DataFrame:
+        return blocks.withColumn("task", F.pmod(F.hash("block"), F.lit(self.tasks)))
+
+    def _in_order(self, parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys = _keys_of(parts)
+        order = np.argsort(keys)
+        return keys[order], self.vectors(parts).take(order, axis=0)
 
     def _places(self, keys: np.ndarray) -> dict[int, np.ndarray]:
-        order = self._by_shard(keys)
-        shards = keys[order] % self.count
+        shards = keys % self.count + self.count * (keys >= FIRST_JOINED)
+        order = np.argsort(shards.astype(np.min_scalar_type(2 * self.count)), kind="stable")
+        shards = shards[order]
         starts = np.flatnonzero(opens_run(shards))
         return dict(zip(shards[starts].tolist(), np.split(order, starts[1:])))
+
+
+def sum_by_key(keys: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's vectors."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    sums = np.empty((len(distinct), vectors.shape[1]), vectors.dtype)
+    for total, column in zip(sums.T, vectors.T):
+        total[:] = np.bincount(places, column)
+    return distinct, sums
+
+
+def _keys_of(parts: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([inflate(keys) for keys in parts["keys"].to_pylist()])

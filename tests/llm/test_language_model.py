@@ -6,6 +6,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from buyerlens import cli
 from buyerlens.llm import language_model, queries
@@ -19,9 +20,10 @@ from buyerlens.llm.language_model import (
     train_and_score,
     train_language_model,
 )
+from buyerlens.llm.shards import Shards
 from tests.llm.brute_force import fold, words_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, table_rows, with_clashing_columns
-from tests.support import assert_same_rows, in_order, rows_of
+from tests.support import assert_same_rows, in_order, plan_of, rows_of
 
 
 def tokens_of(text):
@@ -63,6 +65,16 @@ def test_the_recursions_equal_a_sum_over_all_paths():
     assert all(np.allclose(a, b) for a, b in zip(counts, expected))
 
 
+def test_the_counts_of_many_sequences_are_the_sum_of_each_ones():
+    draw = np.random.default_rng(0)
+    first, *moves = draw.dirichlet(np.ones(3), 4)
+    model = HiddenMarkov(first, np.array(moves), draw.dirichlet(np.ones(4), 3))
+    sequences = draw.integers(0, 4, (40, 500))
+    apart = [expected_counts(model, symbols, np.array([0, 500]))[0] for symbols in sequences]
+    together, _ = expected_counts(model, sequences.ravel(), offsets_of(np.full(40, 500)))
+    assert all(np.allclose(a, sum(b)) for a, b in zip(together, zip(*apart)))
+
+
 def test_odd_rows_get_exact_counts_whether_words_are_held_or_joined(spark, monkeypatch):
     monkeypatch.setattr(language_model, "HELD_WORDS", 10)
     training = [row for row in ODD_DOCUMENTS if row[0] != 9]
@@ -154,6 +166,39 @@ def test_a_pass_over_blocks_equals_one_over_all_texts_at_once(spark):
     assert after.history == pytest.approx((likelihood / after.tokens,))
 
 
+@pytest.mark.parametrize("held_words", [0, 1000])
+def test_a_pass_does_not_shuffle_a_word_once_per_block(spark, monkeypatch, held_words):
+    moved, map_blocks = [], Shards.map_blocks
+
+    def measured(shards, blocks, answers, *others):
+        counts = map_blocks(shards, blocks, answers, *others)
+        for parts in answers, counts:
+            moved.append(parts.agg(F.sum(F.length("vectors"))).first()[0] or 0)
+        return counts
+
+    monkeypatch.setattr(Shards, "map_blocks", measured)
+    monkeypatch.setattr(language_model, "HELD_WORDS", held_words)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1)
+    texts = [" ".join(f"w{i}" for i in range(200))] * 8 * spark.sparkContext.defaultParallelism
+    train_language_model(documents(spark, enumerate(texts)), Training(states=8, passes=1))
+    once_per_block = len(texts) * np.empty((200, 8), "<f4").nbytes
+    answered, returned = moved
+    assert answered == 0 if held_words else 0 < answered < once_per_block / 3
+    assert 0 < returned < once_per_block / 3
+
+
+def test_the_first_weights_come_from_stored_words_and_not_from_a_local_table(spark, monkeypatch):
+    plans, parts_of = [], Shards.parts_of
+
+    def noted(shards, rows):
+        plans.append(plan_of(rows))
+        return parts_of(shards, rows)
+
+    monkeypatch.setattr(Shards, "parts_of", noted)
+    train_language_model(documents(spark, [(1, prose(1, 400, 20))]), Training(passes=0))
+    assert plans and not any("LocalTableScan" in plan for plan in plans)
+
+
 def test_training_and_scoring_at_once_equal_the_two_steps(spark, monkeypatch):
     monkeypatch.setattr(language_model, "HELD_WORDS", 10)
     docs, training = documents(spark, [(i, prose(i, 40, 30)) for i in range(60)]), Training(3, 1)
