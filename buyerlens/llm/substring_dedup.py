op6_substring_dedup: shuffle each anchor and window once

Symptom: Removing repeated passages from 0.51 GB of text wrote 4,935 MB of shuffle and read 4,944 MB.
Evidence: Anchors and window names were shuffled to be counted and again to be joined to the counts, 3,244 MB in all.
Fix: One window function finds the other holders of each key; frequent keys stay with their documents, and a text sends each name and each run of suspects once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 941 -> 745 s, shuffle 5.68 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 3.68 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 336 -> 368 MB; at 6 GB of input CPU 6196 -> 4997 s, shuffle 60.77 -> 39.77 GB, spill 0.00 -> 0.00 GB, read 79.40 -> 36.96 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 738 -> 304 MB; with hot keys, at 0.6 GB of input CPU 500 -> 509 s, shuffle 1.36 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 1.09 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 162 -> 195 MB.

@@ -7,16 +7,17 @@ Comparing every window of the corpus would shuffle several times its size. Inste
 2. An anchor that only one document has clears all its windows, and that is most of them.
 3. The other windows are verified by 128-bit names of all their words.
 
-Occurrences are counted before they are joined, and frequent ones are joined salted, so a passage
-may be in every document.
+Each anchor and each name is shuffled once, to meet its equals. Most occurrences of a frequent one
+need not meet at all, so a passage may be in every document.
 """
 
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.llm.arrays import (
@@ -44,12 +45,21 @@ from buyerlens.llm.frames import (
 )
 from buyerlens.llm.recompression import anchors
 from buyerlens.llm.words import sequence_hashes, split_words
-from buyerlens.operators.joins import lookup_join
+from buyerlens.operators.joins import MIN_SIGHTINGS, SAMPLE_FRACTION, lookup_join
 
-# Window names can't be compressed, so their shuffle is the largest thing on disk. They are verified
-# in this many slices, one after the other.
+# A text has several windows for each anchor, so each shuffle partition's share of the windows is
+# verified in this many slices, a task for each.
 VERIFIED_SLICES = 2
 
+# A key is frequent if it has one in this many rows, so no corpus has more such keys than this.
+MAX_FREQUENT_KEYS = 100_000
+
+# A text names each of its windows once. If it holds one again, `repeats` has the further starts.
+_NAMED_WINDOW = """
+    name_high bigint, name_low bigint, start int, repeats array<int>,
+    doc_id bigint, text_hash bigint
+"""
+
 _CUT_TEXT = """
     n_words bigint, n_removed bigint,
     removed_spans array<struct<start: bigint, end: bigint>>, kept_text string
@@ -80,44 +90,99 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 @storing_only_the_result
 def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
     """Per ``doc_id``, the ``stretches`` of windows whose anchor another document has too."""
-    fields = "anchor bigint, doc_id bigint, first int, size int"
-    stretches = store(map_portions(texts, partial(_anchor_stretches, window=window), fields))
-    holders = stretches.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    shared = store(holders.where("several").select("anchor"))
-    return (
-        lookup_join(stretches, shared, "anchor", "left_semi")
+    fields = "anchor bigint, first int, size int, doc_id bigint"
+
+    def stretches_of(part: DataFrame) -> DataFrame:
+        return map_portions(part, partial(_anchor_stretches, window=window), fields)
+
+    shared = (
+        _with_other_holders(texts, stretches_of, ["anchor"])
+        .where("has_earlier OR has_later")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first", "size")).alias("stretches"))
+        .agg(F.sort_array(F.collect_set(F.struct("first", "size"))).alias("stretches"))
     )
+    return _join_adjacent(shared)
 
 
 @storing_only_the_result
 def _later_windows(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
     """Per document, the ``starts`` of the windows that one with a smaller id has too."""
-    fields = "name_high bigint, name_low bigint, doc_id bigint, text_hash bigint, start int"
-    suspect_texts = lookup_join(texts, suspects, "doc_id")
-    windows = store(map_portions(suspect_texts, partial(_name_windows, window=window), fields))
-    slice_number = F.pmod("name_high", F.lit(VERIFIED_SLICES))
-    slices = [_verify(windows.where(slice_number == number)) for number in range(VERIFIED_SLICES)]
-    verified = reduce(DataFrame.union, slices).groupBy(*DOCUMENT_KEY)
-    return verified.agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
+    def windows_of(part: DataFrame) -> DataFrame:
+        suspect_texts = lookup_join(part, suspects, "doc_id")
+        return map_portions(suspect_texts, partial(_name_windows, window=window), _NAMED_WINDOW)
 
-@storing_only_the_result
-def _verify(windows: DataFrame) -> DataFrame:
-    name = ["name_high", "name_low"]
-    holders = windows.groupBy(name).agg(
-        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")
-    )
-    repeated = store(holders.where(F.col("owner") < F.col("last")).drop("last"))
+    starts = F.array_append(F.coalesce("repeats", F.array()), F.col("start"))
     return (
-        lookup_join(windows, repeated, name)
-        .where(F.col("doc_id") > F.col("owner"))
+        _with_other_holders(texts, windows_of, ["name_high", "name_low"], VERIFIED_SLICES)
+        .where("has_earlier")
+        .select(*DOCUMENT_KEY, F.explode(starts).alias("start"))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set("start").alias("starts"))
     )
 
 
+def _with_other_holders(
+    texts: DataFrame, rows_of: Callable[[DataFrame], DataFrame], key: list[str], slices: int = 1
+) -> DataFrame:
+    """The ``rows_of`` the texts, with ``has_earlier`` and ``has_later`` in place of their ``key``.
+
+    These say whether a row with a smaller ``doc_id``, or with a greater one, has the same key.
+
+    A row that lies between two sampled holders of a frequent key is settled: it has both. It stays
+    with its own document and leaves the key behind. The key's few other rows meet as usual, the
+    first and the last among them. The sample thus decides where rows go, never what is found.
+    """
+    doc_id = F.col("doc_id")
+    rows = rows_of(texts)
+    frequent = _frequent_keys(store(rows_of(texts.sample(SAMPLE_FRACTION, seed=0))), key)
+    # Spark's hash table for a single number is far smaller than that for a key of several.
+    frequent = frequent.select(key[0], F.struct(*key).alias("key"), "low_id", "high_id")
+    is_between = (F.col("low_id") < doc_id) & (doc_id < F.col("high_id"))
+    is_settled = is_between & (F.col("key") == F.struct(*key))
+    marked = rows.join(F.broadcast(frequent), key[0], "left").select(
+        *(F.when(is_settled, None).otherwise(F.col(name)).alias(name) for name in key),
+        *rows.drop(*key).columns,
+        F.when(is_settled, F.hash(F.spark_partition_id(), doc_id)).alias("settled_in"),
+    )
+    tasks = slices * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    equals, settled = Window.partitionBy(*key, "settled_in"), F.col("settled_in").isNotNull()
+    return marked.repartition(tasks, *key, "settled_in").select(
+        *rows.drop(*key).columns,
+        (settled | (F.min(doc_id).over(equals) < doc_id)).alias("has_earlier"),
+        (settled | (doc_id < F.max(doc_id).over(equals))).alias("has_later"),
+    )
+
+
+def _frequent_keys(sample: DataFrame, key: list[str]) -> DataFrame:
+    """The keys that are frequent in ``sample``, with the ``low_id`` and ``high_id`` seen there."""
+    sightings = sample.groupBy(key).agg(
+        F.count("*").alias("count"),
+        F.min("doc_id").alias("low_id"),
+        F.max("doc_id").alias("high_id"),
+    )
+    least = max(sample.count() / MAX_FREQUENT_KEYS, MIN_SIGHTINGS)
+    return store(sightings.where(F.col("count") >= least).drop("count"))
+
+
+def _join_adjacent(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of their sorted ``stretches`` made one that follow without a gap."""
+    stretches = F.col("stretches")
+
+    def end_of(stretch: Column) -> Column:
+        return stretch["first"] + stretch["size"]
+
+    def has_gap_before(place: Column) -> Column:
+        return ~end_of(F.get(stretches, place - 1)).eqNullSafe(F.get(stretches, place)["first"])
+
+    def joined(head: Column, tail: Column) -> Column:
+        return F.struct(head["first"].alias("first"), (end_of(tail) - head["first"]).alias("size"))
+
+    heads = F.filter(stretches, lambda _, place: has_gap_before(place))
+    tails = F.filter(stretches, lambda _, place: has_gap_before(place + 1))
+    return rows.withColumn("stretches", F.zip_with(heads, tails, joined))
+
+
 def _anchor_stretches(batch: pa.RecordBatch, window: int) -> Columns:
     words = split_words(batch["text"])
     starts, per_text = words.windows(window)
@@ -140,11 +205,20 @@ def _name_windows(batch: pa.RecordBatch, window: int) -> Columns:
     fits = within + window <= words.counts[text]
     text, within = text[fits], within[fits]
     starts, hashes = words.offsets[text] + within, words.hashes()
+    high = sequence_hashes(hashes, starts, starts + window).view(np.int64)
+    low = sequence_hashes(mix(hashes), starts, starts + window).view(np.int64)
+    order = np.lexsort((high, text))
+    text, within, high, low = text[order], within[order], high[order], low[order]
+    is_new = opens_run(text) | opens_run(high) | opens_run(low)
+    n_repeats = np.diff(np.flatnonzero(is_new), append=len(text)) - 1
     return {
-        "name_high": sequence_hashes(hashes, starts, starts + window).view(np.int64),
-        "name_low": sequence_hashes(mix(hashes), starts, starts + window).view(np.int64),
-        **{column: batch[column].take(text) for column in DOCUMENT_KEY},
-        "start": within,
+        "name_high": high[is_new],
+        "name_low": low[is_new],
+        "start": within[is_new],
+        "repeats": pa.ListArray.from_arrays(
+            offsets_of(n_repeats), within[~is_new], mask=pa.array(n_repeats == 0)
+        ),
+        **{column: batch[column].take(text[is_new]) for column in DOCUMENT_KEY},
     }
 
 

@@ -1,10 +1,25 @@
 import pytest
 
+from buyerlens.llm import frames
 from buyerlens.llm.pii.boosting import SpanModel, train_span_model
 from buyerlens.llm.pii.examples import made_up_examples
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
 def span_model(spark):
     """The default model for personal data, trained once, as it is after being saved and loaded."""
     return SpanModel.from_json(train_span_model(made_up_examples(spark)).to_json())
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the steps that are stored during the test."""
+    plans, materialize = [], frames.materialize
+
+    def recording(rows, path=None):
+        plans.append(plan_of(rows))
+        return materialize(rows, path)
+
+    monkeypatch.setattr(frames, "materialize", recording)
+    return plans

@@ -1,9 +1,12 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from buyerlens.llm import queries, queries_sql
+from buyerlens.llm import queries, queries_sql, substring_dedup
 from buyerlens.llm.arrays import mix, opens_run
 from buyerlens.llm.recompression import anchors
 from buyerlens.llm.substring_dedup import remove_repeated_passages
@@ -17,7 +20,7 @@ from tests.llm.corpora import (
     table_rows,
     with_clashing_columns,
 )
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 RESULT = ("doc_id", "n_words", "n_removed", "kept_text")
 
@@ -69,6 +72,54 @@ def test_few_words_and_a_passage_in_every_third_document(spark, as_if_large):
     assert rows_of(cut, *RESULT) == in_order(brute_force.without_repeated_passages(rows, 8))
 
 
+def test_anchors_and_windows_are_shuffled_once(spark, as_if_large, stored_plans):
+    cut = remove_repeated_passages(documents(spark, [(i, prose(i % 5, 40)) for i in range(10)]))
+    plans = [*stored_plans, plan_of(cut)]
+    without_sample_counts = "".join(plan for plan in plans if "partial_count" not in plan)
+    for key in "anchor", "name_high":
+        assert without_sample_counts.count(f"Exchange hashpartitioning({key}#") == 1
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.3, 1.0])
+def test_odd_rows_and_frequent_passages_fare_alike_whatever_is_sampled(
+    spark, as_if_large, monkeypatch, fraction
+):
+    monkeypatch.setattr(substring_dedup, "SAMPLE_FRACTION", fraction)
+    common = prose("common", 20)
+    ids = [None, None, -1, -1, 300, 300, *range(20, 120), *range(20, 40)]
+    rows = [(doc_id, f"{prose(i, i % 9)} {common}") for i, doc_id in enumerate(ids)]
+    rows += [*ODD_DOCUMENTS, *[(400, prose("only here", 15))] * 40]
+    cut = remove_repeated_passages(documents(spark, rows))
+    assert rows_of(cut, *RESULT) == in_order(brute_force.without_repeated_passages(rows))
+
+
+def test_a_key_in_every_document_is_spread_over_all_tasks(spark, as_if_large):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(7).alias("anchor"))
+    judged = substring_dedup._with_other_holders(rows, lambda part: part, ["anchor"])
+    judged = judged.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.doc_id for row in judged if not row.has_earlier] == [0]
+    assert [row.doc_id for row in judged if not row.has_later] == [19_999]
+    assert max(Counter(row.task for row in judged).values()) < 0.2 * len(judged)
+
+
+def test_a_text_names_a_window_once_however_often_it_holds_it():
+    batch = pa.record_batch(
+        {
+            "doc_id": [1, 2],
+            "text_hash": [0, 0],
+            "text": [b"a b a b a b c", b"a b"],
+            "stretches": [[{"first": 0, "size": 6}]] * 2,
+        }
+    )
+    named = pa.table(substring_dedup._name_windows(batch, 2)).to_pylist()
+    assert sorted((row["doc_id"], row["start"], row["repeats"]) for row in named) == [
+        (1, 0, [2, 4]),
+        (1, 1, [3]),
+        (1, 5, None),
+        (2, 0, None),
+    ]
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
