@@ -4,13 +4,17 @@ The index is cut by documents into shards of a few megabytes of text. A shard ha
 with the positions at which it stands, and a directory of its documents. Building it shuffles
 nothing, and even the most frequent term has no list longer than its shard.
 
-A search reads the lists of its own terms only. It sends each phrase to the shards that hold the
-phrase's rarest term, and there intersects the lists from the rarest to the most frequent.
+A search brings the phrases to the index, one block of bounded size at a time. The task that reads a
+shard takes the phrases whose rarest term it holds, and intersects their lists from the rarest to
+the most frequent. Lists are shuffled only if their shard is cut by the end of a task's input.
 """
 
 import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -28,7 +32,7 @@ from buyerlens.operators.joins import lookup_join
 
 SHARD_BYTES = 4 << 20
 
-# A task looks for about this many phrases in a shard at once, and tries this many places at once.
+# About this many phrases are broadcast at once, and a task tries this many places at once.
 BLOCK_PHRASES = 100_000
 PORTION_CANDIDATES = 1 << 20
 
@@ -78,7 +82,7 @@ class PhraseIndex:
         blocks = max(1, math.ceil(wanted.count() / BLOCK_PHRASES))
         wanted = wanted.withColumn("block", F.pmod(F.hash("phrase_id", "terms"), F.lit(blocks)))
         uses = wanted.select("*", F.posexplode("terms").alias("place", "term"))
-        vocabulary = store(uses.groupBy("term").agg(F.collect_set("block").alias("blocks")))
+        vocabulary = store(uses.select("term").distinct())
         lists = lookup_join(self.entries.drop("documents"), vocabulary, "term")
 
         frequencies = store(lists.groupBy("term").agg(F.sum("frequency").alias("frequency")))
@@ -88,26 +92,62 @@ class PhraseIndex:
             .groupBy(wanted.columns)
             .agg(by_rarity.alias("by_rarity"))
             .where(F.size("by_rarity") == F.size("terms"))
-            .withColumn("term", F.get("terms", F.col("by_rarity")[0]))
+            .withColumn("rarest", F.get("terms", F.col("by_rarity")[0]))
         )
-        probes = lookup_join(lists.select("shard", "term"), plans, "term").drop("term")
+        parts = (plans.where(F.col("block") == block).drop("block") for block in range(blocks))
+        return reduce(DataFrame.union, (self._search_block(part, slop) for part in parts))
 
-        directories = self.entries.where(F.col("documents").isNotNull())
-        directories = directories.withColumn("blocks", F.sequence(F.lit(0), F.lit(blocks - 1)))
-        shards = lists.unionByName(directories, allowMissingColumns=True).select(
-            "shard", F.explode("blocks").alias("block"), "term", "positions", "documents"
-        )
+    def _search_block(self, plans: DataFrame, slop: int) -> DataFrame:
+        """The matches of one block of phrases, stored, so that its broadcast can be dropped."""
         fields = StructType.fromDDL("doc_id bigint, text_hash bigint, start bigint, end bigint")
-        schema = to_arrow_schema(fields.add("phrase_id", wanted.schema["phrase_id"].dataType))
-
-        def search_shard(probes: pa.Table, entries: pa.Table) -> pa.Table:
+        schema = to_arrow_schema(fields.add("phrase_id", plans.schema["phrase_id"].dataType))
+        either = StructType([*fields, *self.entries.schema])
+        no_rows = to_arrow_schema(either).empty_table()
+        phrases = plans.toArrow()
+        terms = pc.unique(pc.list_flatten(phrases["terms"]))
+        block = plans.sparkSession.sparkContext.broadcast((phrases, terms))
+
+        def search_shard(entries: pa.Table) -> pa.Table:
+            phrases, _ = block.value
+            probes = phrases.filter(pc.is_in(phrases["rarest"], entries["term"]))
             if not probes.num_rows:
                 return schema.empty_table()
             return pa.table(_ShardSearch(probes, entries, slop).matches(), schema=schema)
 
-        # Both sides stem from the index, so one needs columns of its own to be grouped by.
-        probes = probes.toDF(*probes.columns).groupBy("shard", "block")
-        return probes.cogroup(shards.groupBy("shard", "block")).applyInArrow(search_shard, fields)
+        def search_whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The matches in each whole shard, and of any other the entries that are needed."""
+            _, terms = block.value
+            for entries in _shard_runs(batches):
+                is_needed = pc.or_(pc.is_in(entries["term"], terms), entries["term"].is_null())
+                needed = entries.filter(is_needed)
+                rows = search_shard(needed) if _is_whole(entries) else needed
+                yield from pa.concat_tables([no_rows, rows], promote_options="default").to_batches()
+
+        # Spark takes quadratic time to hand Python a run of null lists, but not of empty ones.
+        index = self.entries.withColumn("documents", F.coalesce("documents", F.array()))
+        found = store(index.mapInArrow(search_whole_shards, either))
+        is_entry = F.col("shard").isNotNull()
+        rest = found.where(is_entry).groupBy("shard").applyInArrow(search_shard, fields)
+        matches = store(found.where(~is_entry).select(fields.names).union(rest))
+        block.destroy()
+        return matches
+
+
+def _shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each run of consecutive entries that belong to one shard, wherever the batches end."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["shard"]).run_ends.to_pylist()])
+    )
+    for _, run in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+        yield pa.Table.from_batches(run)
+
+
+def _is_whole(entries: pa.Table) -> bool:
+    """Whether these entries of a shard have just as many positions as their directory has words."""
+    n_words = pc.struct_field(pc.list_flatten(entries["documents"]), "n_words")
+    return pc.sum(entries["frequency"]).as_py() == pc.sum(n_words).as_py()
 
 
 def _index_shard(batch: pa.RecordBatch) -> Columns:

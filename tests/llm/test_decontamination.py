@@ -15,7 +15,7 @@ from tests.llm.corpora import (
     table_rows,
     with_clashing_columns,
 )
-from tests.support import in_order, rows_of
+from tests.support import configured, in_order, plan_of, rows_of
 
 ODD_ITEMS = [
     (10, SHARED.upper().replace(" ", ", ")),
@@ -64,6 +64,34 @@ def test_search_finds_every_occurrence_across_shards_and_blocks(
     )
 
 
+def test_whole_shards_are_searched_where_they_are_read(spark, as_if_large, monkeypatch):
+    index = PhraseIndex.build(documents(spark, [(i, f"{prose(i, 30)} a b") for i in range(9)]))
+    steps, store = [], phrase_index.store
+
+    def recording(rows):
+        steps.append((plan_of(rows), store(rows)))
+        return steps[-1][1]
+
+    monkeypatch.setattr(phrase_index, "store", recording)
+    phrases = literal_rows(spark, [(1, ["a", "b"])], "phrase_id int, terms array<string>")
+    assert rows_of(index.search(phrases), "doc_id", "start") == [(i, 30) for i in range(9)]
+    [(plan, found)] = [(plan, rows) for plan, rows in steps if "MapInArrow" in plan]
+    assert "Exchange" not in plan
+    assert rows_of(found, "doc_id", "positions") == [(i, None) for i in range(9)]
+
+
+def test_shards_that_are_cut_over_files_and_batches_lose_no_match(spark):
+    rows = [row for row in ODD_DOCUMENTS if len(row[1] or "") < 1000]
+    settings = {
+        "spark.sql.files.maxRecordsPerFile": "20",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with configured(spark, settings):
+        found = find_contamination(documents(spark, rows), benchmark(spark, ODD_ITEMS))
+    expected = in_order(brute_force.contamination(rows, ODD_ITEMS))
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
+
+
 def test_odd_rows_and_items_match_as_by_brute_force(spark):
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS), "n_hit")
     found = find_contamination(docs, with_clashing_columns(benchmark(spark, ODD_ITEMS), "terms"))
